@@ -1,5 +1,8 @@
 """Tokens, terms and word sequences of a text."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ STOP_WORDS = ("the", "a", "an", "of", "in", "for", "by", "on")
 SENTIMENTS = ("positive", "negative", "unknown")
 
 
+def string_array(values: Iterable[str]) -> Column:
+    """A constant array of strings, made with one call into the JVM rather than several for each."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def or_empty(text: Column | str) -> Column:
     """`text`, with null as the empty string."""
     return F.coalesce(text, F.lit(""))

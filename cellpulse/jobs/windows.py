@@ -71,7 +71,7 @@ class WrittenTimeSummaries:
         keys = self._table.keys
         members = in_windows(on_grid(posts), self._window, "created_at")
         touched = members.where(self._late).select(*keys).distinct()
-        remade = summarize_cells(members.join(touched, keys, "left_semi"), keys[:1], WRITING_ORDER)
+        remade = summarize_cells(members.join(touched, keys, "semi").groupBy(*keys), WRITING_ORDER)
         stored = self.read().select(*keys, F.col("n").alias("stored_n"), "action")
         stale = remade.join(stored, keys, "left").where(~F.col("n").eqNullSafe(F.col("stored_n")))
         action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")

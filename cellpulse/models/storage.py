@@ -1,11 +1,8 @@
 """Model folders. Each table of a model lies at `<name>.parquet` or `<name>.json`."""
 
-from functools import reduce
-from operator import and_
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.sources import files, schemas
@@ -14,6 +11,8 @@ from cellpulse.sources.tables import Source, table_source
 
 FORMATS = ("parquet", "json")
 
+_HAS_VALUE = {"string": "{} IS NOT NULL", "double": "abs({}) < double('inf')"}
+
 
 class ModelError(ValueError):
     """A model that cannot be used. It is raised on loading, before any post is read."""
@@ -25,9 +24,8 @@ def load_model_table(spark: SparkSession, folder: str, name: str) -> Lookup:
     schema = schemas.BY_TABLE[name]
     try:
         rows = spark.read.load(source.path, source.format, schema, mode="FAILFAST")
-        complete = reduce(and_, (_has_value(column, kind) for column, kind in rows.dtypes))
-        refusal = F.raise_error(F.lit("a value is missing or not finite"))
-        table = Lookup(rows.where(F.when(complete, True).otherwise(refusal)))
+        complete = " AND ".join(_HAS_VALUE[kind].format(column) for column, kind in rows.dtypes)
+        table = Lookup(rows.where(f"if({complete}, true, raise_error('a value is missing'))"))
         if table.local is None:
             table.rows.count()
     except (PySparkException, Py4JJavaError) as error:
@@ -54,7 +52,3 @@ def _find(spark: SparkSession, folder: str, name: str) -> Source:
         if files.exists(spark, source.path):
             return source
     raise ModelError(f"{folder} has neither {name}.parquet nor {name}.json")
-
-
-def _has_value(column: str, kind: str) -> Column:
-    return F.abs(column) < float("inf") if kind == "double" else F.col(column).isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cellpulse.functions.text import sentiment_of, tokens
+from cellpulse.functions.text import sentiment_of, string_array, tokens
 from cellpulse.models import Models, SentimentModel, TopicModel, packed
 from cellpulse.operators.features import bag_of_pairs, bag_of_words
 from cellpulse.operators.ordered import top_per_group
@@ -77,15 +77,15 @@ def _score_by_join(
 
 
 def _label_scores(topics: TopicModel) -> Column:
-    evidence = F.col("evidence")
-    return F.array(*(evidence[i] + bias for i, bias in enumerate(topics.biases.values())))
+    scores = (f"evidence[{i}] + {bias!r}D" for i, bias in enumerate(topics.biases.values()))
+    return F.expr(f"array({', '.join(scores)})")
 
 
 def top_topic(scored: DataFrame, topics: TopicModel) -> DataFrame:
     """Add `topic` and its `score` from `evidence`. Ties go to the label that sorts first."""
     best = F.array_max("_totals")
     place = F.array_position("_totals", best).cast("int")
-    chosen = {"topic": F.element_at(F.lit(list(topics.biases)), place), "score": best}
+    chosen = {"topic": F.element_at(string_array(topics.biases), place), "score": best}
     return scored.withColumn("_totals", _label_scores(topics)).withColumns(chosen).drop("_totals")
 
 
@@ -98,7 +98,7 @@ def topic_scores(
     rows: DataFrame, keep: Sequence[str], topics: TopicModel, text: str = "text"
 ) -> DataFrame:
     """The columns `keep` with every `label` of the model and the text's `score` for it."""
-    scores = F.map_from_arrays(F.lit(list(topics.biases)), _label_scores(topics))
+    scores = F.map_from_arrays(string_array(topics.biases), _label_scores(topics))
     return score_texts(rows, topics, text=text).select(
         *keep, F.explode(scores).alias("label", "score")
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.functions.text import SENTIMENTS
+from cellpulse.functions.text import SENTIMENTS, string_array
 from cellpulse.models import Models, SentimentModel
 from cellpulse.operators.classify import sentiment_labels, top_topic
 from cellpulse.operators.ordered import with_chunks
@@ -26,31 +26,34 @@ def label_groups(
     how many of the group's rows get that label when read alone.
     """
     labels = list(models.topics.biases)
-    evidence = {f"evidence_{i}": F.col("evidence")[i] for i in range(len(labels))}
     choices = {"topic": labels, "sentiment": SENTIMENTS}
+    chosen = {
+        f"{kind}_number": F.array_position(string_array(names), F.col(kind)).cast("int")
+        for kind, names in choices.items()
+    }
     votes = {
-        f"{kind}_{i}": (F.col(kind) == choice).cast("long")
-        for kind in choices
-        for i, choice in enumerate(choices[kind])
+        kind: {f"{kind}_{i}": f"int({kind}_number = {i})" for i in range(1, len(names) + 1)}
+        for kind, names in choices.items()
     }
-    additive = {"n": F.lit(1), **evidence, **votes}
+    evidence = {f"evidence_{i}": f"evidence[{i}]" for i in range(len(labels))}
+    additive = {"n": "1", **evidence, **votes["topic"], **votes["sentiment"]}
+
+    def labelled(parts: DataFrame) -> DataFrame:
+        return sentiment_labels(top_topic(parts, models.topics)).withColumns(chosen)
 
-    # Copies of one row tie in the order; the partition they were read in lets a chunk end among them.
-    posts = with_chunks(scored.withColumn("_part", F.spark_partition_id()), [*keys, *order, "_part"])
-    posts = sentiment_labels(top_topic(posts, models.topics)).withColumns(additive)
+    # Copies of a row tie in the order. Adding where they were read lets a chunk end among them.
+    placed = scored.withColumn("_read_in", F.spark_partition_id())
+    posts = labelled(with_chunks(placed, [*keys, *order, "_read_in"])).selectExpr(
+        "*", *(f"{amount} AS {name}" for name, amount in additive.items())
+    )
     chunks = _concatenate(posts, [*keys, "chunk"], order, list(additive), models.sentiment)
     groups = _concatenate(chunks, keys, ["chunk"], list(additive), models.sentiment)
 
-    groups = groups.withColumn("evidence", F.array(*evidence))
-    agreeing = [
-        F.element_at(
-            F.array(*(f"{kind}_{i}" for i in range(len(choices[kind])))),
-            F.array_position(F.lit(list(choices[kind])), F.col(kind)).cast("int"),
-        ).alias(f"same_{kind}")
-        for kind in choices
-    ]
-    labelled = sentiment_labels(top_topic(groups, models.topics))
-    return labelled.select(*keys, "n", "topic", "score", "margin", "sentiment", *agreeing)
+    whole = labelled(groups.withColumn("evidence", F.expr(f"array({', '.join(evidence)})")))
+    agreeing = (
+        f"element_at(array({', '.join(votes[kind])}), {kind}_number) AS same_{kind}" for kind in votes
+    )
+    return whole.selectExpr(*keys, "n", "topic", "score", "margin", "sentiment", *agreeing)
 
 
 def _concatenate(
@@ -70,7 +73,7 @@ def _concatenate(
         spanning.join(sentiment.effects, "term", "left")
         .groupBy(*keys)
         .agg(
-            *(F.sum(name).alias(name) for name in additive),
+            *(F.expr(f"sum({name}) AS {name}") for name in additive),
             F.sum(F.col("margin") + F.zeroifnull("effect")).alias("margin"),
             F.max_by("first_token", place).alias("first_token"),
             F.min_by("last_token", place).alias("last_token"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.defaults import CELLS_PER_DEGREE, TTL
@@ -14,7 +14,7 @@ from cellpulse.sources.scratch import materialize
 
 # Running sums of positions are kept as whole numbers of this many steps per degree, measured from
 # the cell's corner, so that an entry which expires leaves no floating-point residue behind.
-_STEPS_PER_DEGREE = 1e15
+_STEPS_PER_DEGREE = 10**15
 
 
 def _slots(cells: DataFrame, ttl: timedelta) -> DataFrame:
@@ -86,28 +86,29 @@ def track_cells(
     lifetimes = sorted(set(ttl_seconds))
     if not lifetimes or lifetimes[0] <= 0:
         raise ValueError("ttl_seconds must hold positive lifetimes")
-    corner = {axis: F.col(f"cell_{axis}") / cells_per_degree for axis in ("lat", "lng")}
-    steps = [F.rint((F.col(axis) - corner[axis]) * _STEPS_PER_DEGREE).alias(axis) for axis in corner]
-    serial = F.monotonically_increasing_id().alias("serial")
-    entries = materialize(cells.select(*CELL, "received_at", "post_id", *steps, serial), "entries")
+    corners = {axis: f"cell_{axis} / {cells_per_degree}" for axis in ("lat", "lng")}
+    offsets = (f"rint(({a} - {corners[a]}) * {_STEPS_PER_DEGREE}) AS {a}" for a in corners)
+    serial = "monotonically_increasing_id() AS serial"
+    entries = cells.selectExpr(*CELL, "received_at", "post_id", *offsets, serial)
 
     # An event is a post reaching an age: 0 on arrival, or a lifetime. Expiries sort first.
-    age = F.col("age")
-    events = entries.withColumn("age", F.explode(F.lit([0, *lifetimes]))).withColumns(
-        {"at": F.unix_micros("received_at") + age.cast("long") * 1_000_000, "arrives": age == 0}
+    changes = {
+        f"{name}_{ttl}": F.expr(f"CASE age WHEN 0 THEN {amount} WHEN {ttl} THEN -{amount} ELSE 0 END")
+        for ttl in lifetimes
+        for name, amount in (("n", 1), ("lat", "lat"), ("lng", "lng"))
+    }
+    events = (
+        materialize(entries, "entries")
+        .withColumn("age", F.explode(F.lit([0, *lifetimes])))
+        .selectExpr("*", "unix_micros(received_at) + age * 1000000L AS at", "age = 0 AS arrives")
+        .withColumns(changes)
     )
-    totals = {}
-    for ttl in lifetimes:
-        sign = F.when(age == 0, 1).when(age == ttl, -1).otherwise(0)
-        totals |= {f"n_{ttl}": sign, **{f"{axis}_{ttl}": sign * F.col(axis) for axis in corner}}
-    running = running_totals(events, CELL, ["at", "arrives", "post_id", "serial"], totals)
-
-    def state(ttl: int) -> Column:
-        n = F.col(f"n_{ttl}")
-        means = (corner[axis] + F.col(f"{axis}_{ttl}") / n / _STEPS_PER_DEGREE for axis in corner)
-        named = (mean.alias(axis) for mean, axis in zip(means, corner))
-        return F.struct(F.lit(ttl).alias("ttl_s"), n.alias("n"), *named)
-
-    states = F.inline(F.array(*map(state, lifetimes)))
-    tracked = running.where("arrives").select(*CELL, "received_at", "post_id", states)
+    running = running_totals(events, CELL, ["at", "arrives", "post_id", "serial"], list(changes))
+
+    def state(ttl: int) -> str:
+        means = (f"{corners[a]} + {a}_{ttl} / n_{ttl} / {_STEPS_PER_DEGREE} AS {a}" for a in corners)
+        return f"struct({ttl} AS ttl_s, n_{ttl} AS n, {', '.join(means)})"
+
+    states = f"inline(array({', '.join(map(state, lifetimes))}))"
+    tracked = running.where("arrives").selectExpr(*CELL, "received_at", "post_id", states)
     return tracked.select("ttl_s", *CELL, "received_at", "n", "post_id", "lat", "lng")

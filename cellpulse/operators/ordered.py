@@ -1,12 +1,14 @@
 """Ordered work on tables in which one key may hold any share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 _CHUNKS_PER_PARTITION = 8
 _MAX_CHUNKS = 20_000
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def top_per_group(
@@ -24,60 +26,56 @@ def with_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     which the next chunk begins. The cuts are a bounded sample that is fixed in the plan, so every
     use of the result and every retried task sees the same chunks.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumn("_place", F.struct(*order))
+    n_cuts, cuts = _sample_cuts(placed.select("_place"))
+
+    # A binary search for the number of cuts at or before the row, one column per halving.
+    depth = n_cuts.bit_length()
+    search = [f"0 AS _passed{depth}"]
+    for bit in reversed(range(depth)):
+        passed, stride = f"_passed{bit + 1}", 1 << bit
+        reached = f"get(_cuts, {passed} + {stride - 1}) <= _place"
+        search.append(f"{passed} + if({reached}, {stride}, 0) AS _passed{bit}")
+    searched = placed.withColumn("_cuts", cuts).selectExpr("*", *search)
+    # Exploding one element keeps the optimizer from unrolling the search into later filters.
+    chunked = searched.select(*rows.columns, F.explode(F.array("_passed0")).alias("chunk"))
+    return chunked.withColumn("chunk_end", F.get(cuts, F.col("chunk")))
+
+
+def _sample_cuts(places: DataFrame) -> tuple[int, Column]:
+    """A few of the `_place` structs per shuffle partition: how many, and a sorted constant array."""
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _CHUNKS_PER_PARTITION, _MAX_CHUNKS)
-    places = rows.select(F.struct(*order).alias("place"))
     sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0)
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    encoded = ",".join({row[0] for row in sample.select(F.to_json("place", exact)).collect()})
-    place_type = places.schema["place"].dataType.simpleString()
-    cuts = F.sort_array(F.from_json(F.lit(f"[{encoded}]"), f"array<{place_type}>", exact))
-
-    def search(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + stride) <= F.col("_place")
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    strides = F.lit([1 << bit for bit in reversed(range((2 * wanted).bit_length()))])
-    chunked = rows.withColumn("_place", F.struct(*order))
-    chunked = chunked.withColumn("chunk", F.aggregate(strides, F.lit(0), search)).drop("_place")
-    return chunked.withColumn("chunk_end", F.get(cuts, F.col("chunk")))
+    cuts = {cut for (cut,) in sample.select(F.to_json("_place", _EXACT_JSON)).collect()}
+    array_type = ArrayType(places.schema["_place"].dataType)
+    return len(cuts), F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_JSON))
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Add, under each name in `totals`, its sum over the key's rows up to and including this one.
+    """Replace each column of `amounts` by its sum over the key's rows up to and including this one.
 
     This is a window sum that splits large keys, or the whole table if there are no keys, over many
     tasks. `keys` and `order` must be non-null and tell all rows apart. The rows are read several
     times, so they should be stored ones, or cheaply derived from such.
     """
-    amounts = {name: f"_{name}_amount" for name in totals}
-    chunked = with_chunks(rows, [*keys, *order]).withColumns(
-        {amounts[name]: amount for name, amount in totals.items()}
-    )
+    chunked = with_chunks(rows, [*keys, *order])
 
     # Only the key in which a chunk ends hands a total on, so there is at most one row per chunk.
-    unfinished = chunked.where(F.col("chunk_end").isNotNull())
-    for key in keys:
-        unfinished = unfinished.where(F.col("chunk_end")[key] == F.col(key))
+    goes_on = " AND ".join(["chunk_end IS NOT NULL", *(f"chunk_end.{key} = {key}" for key in keys)])
     earlier_chunks = Window.partitionBy(*keys).orderBy("chunk")
-    carried = (
-        unfinished.groupBy(*keys, "chunk")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts.values()))
-        .select(
-            *keys,
-            (F.col("chunk") + 1).alias("chunk"),
-            F.struct(*(F.sum(a).over(earlier_chunks).alias(a) for a in amounts.values())).alias(
-                "_carried"
-            ),
-        )
+    carried = chunked.where(goes_on).groupBy(*keys, "chunk").agg(
+        *(F.sum(F.sum(name)).over(earlier_chunks).alias(f"_before_{name}") for name in amounts)
     )
+    carried = F.broadcast(carried.withColumn("chunk", F.col("chunk") + 1))
 
     so_far = Window.partitionBy(*keys, "chunk").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = chunked.withColumns({name: F.sum(a).over(so_far) for name, a in amounts.items()})
-    return within.join(F.broadcast(carried), [*keys, "chunk"], "left").select(
-        *rows.columns,
-        *((F.col(name) + F.zeroifnull(f"_carried.{a}")).alias(name) for name, a in amounts.items()),
+    return (
+        chunked.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+        .join(carried, [*keys, "chunk"], "left")
+        .withColumns({name: F.expr(f"{name} + zeroifnull(_before_{name})") for name in amounts})
+        .select(*rows.columns)
     )

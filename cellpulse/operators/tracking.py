@@ -29,6 +29,27 @@ BULK_SLICE = timedelta(seconds=30)
 # Slices end one watermark tick after a whole step, so entries made on the step are out at once.
 _SLICE_PHASE = timedelta(milliseconds=1)
 
+# The changes in the slice [start, end), from its `entries`, newest first. After a change the `n`
+# entries from index `newest` on are live. First come the entries made in the slice; their means
+# are printed with all digits, so they are summed in a fixed order. Then come the expiries that no
+# newer entry forestalls.
+_CHANGES = """concat(
+  transform(
+    filter(entries, entry -> entry.at >= {start}),
+    (entry, i) -> if(
+      {conflate} AND get(entries, i - 1).at = entry.at,
+      struct(entry.at, i AS newest, NULL AS n, NULL AS lat, NULL AS lng),
+      aggregate(
+        filter(entries, (other, j) -> j >= i AND other.at > entry.at - {ttl}),
+        struct(0 AS n, 0D AS lat, 0D AS lng),
+        (sums, live) -> struct(sums.n + 1, sums.lat + live.lat, sums.lng + live.lng),
+        sums -> struct(
+          entry.at, i AS newest, sums.n, sums.lat / sums.n AS lat, sums.lng / sums.n AS lng)))),
+  transform(
+    filter(entries, (entry, i) ->
+      entry.at + {ttl} < {end} AND entry.at + {ttl} <= coalesce(get(entries, i - 1).at, {end})),
+    entry -> struct(entry.at + {ttl} AS at, NULL AS newest, 0 AS n, 0D AS lat, 0D AS lng)))"""
+
 
 def replay_windows(cells: DataFrame, window: SlidingWindow = WINDOW) -> DataFrame:
     """Entries in which a post enters its cell at the end of every window that holds it."""
@@ -63,71 +84,28 @@ def cell_updates(
     slices = entries.groupBy(slicing.over("emit_ts"), *CELL).agg(
         F.sort_array(F.collect_list(entry), asc=False).alias("entries")
     )
-    end = F.unix_micros("window.end")
-    newest_first = F.col("entries")
-    changes = F.concat(
-        _arrivals(newest_first, end - micros(step), micros(ttl), conflate),
-        _tombstones(newest_first, end, micros(ttl)),
+    end = "unix_micros(window.end)"
+    changes = _CHANGES.format(
+        start=f"{end} - {micros(step)}", end=end, ttl=micros(ttl), conflate=conflate
     )
     # Texts are cut out after the explode, so no row ever holds more than one summary's worth.
-    exploded = slices.select(*CELL, "entries", changes.alias("changes")).select(
-        *CELL, "entries", F.inline_outer("changes")
-    )
-    own = F.when(~F.col("n").eqNullSafe(0), newest_first[F.col("index")])
-    updates = exploded.where(F.col("at").isNotNull()).select(
-        F.timestamp_micros("at").alias("emit_ts"),
-        *CELL,
-        F.col("n").cast("long").alias("n"),
-        own["post_id"].alias("post_id"),
-        own["lat"].alias("post_lat"),
-        own["lng"].alias("post_lng"),
-        "lat",
-        "lng",
-        F.slice(newest_first, F.col("index") + 1, F.col("n"))["text"].alias("texts"),
-    )
-    return updates.withColumn("text", joined_text("texts"))
-
-
-def _change(at: Column, index: Column, n: Column, lat: Column, lng: Column) -> Column:
-    """A change at `at`, after which the `n` entries from `index` on are live."""
-    return F.struct(
-        at.alias("at"), index.alias("index"), n.alias("n"), lat.alias("lat"), lng.alias("lng")
-    )
-
-
-def _arrivals(entries: Column, start: Column, ttl: int, conflate: bool) -> Column:
-    """The change that each of the newest-first `entries` from `start` on makes."""
-
-    def totals(n: Column, lat: Column, lng: Column) -> Column:
-        return F.struct(n.alias("n"), lat.alias("lat"), lng.alias("lng"))
-
-    def arrival(entry: Column, i: Column) -> Column:
-        live = F.filter(entries, lambda other, j: (j >= i) & (other["at"] > entry["at"] - ttl))
-        # Means are printed with all their digits, so they are summed in a fixed order.
-        summary = F.aggregate(
-            live,
-            totals(F.lit(0), F.lit(0.0), F.lit(0.0)),
-            lambda s, other: totals(s["n"] + 1, s["lat"] + other["lat"], s["lng"] + other["lng"]),
-            lambda s: _change(entry["at"], i, s["n"], s["lat"] / s["n"], s["lng"] / s["n"]),
+    return (
+        slices.withColumn("changes", F.expr(changes))
+        .selectExpr(*CELL, "entries", "inline_outer(changes)")
+        .where("at IS NOT NULL")
+        .selectExpr(
+            "timestamp_micros(at) AS emit_ts",
+            *CELL,
+            "bigint(n) AS n",
+            "get(entries, newest).post_id AS post_id",
+            "get(entries, newest).lat AS post_lat",
+            "get(entries, newest).lng AS post_lng",
+            "lat",
+            "lng",
+            "slice(entries, coalesce(newest, 0) + 1, n).text AS texts",
         )
-        if not conflate:
-            return summary
-        superseded = _change(entry["at"], i, F.lit(None), F.lit(None), F.lit(None))
-        return F.when(F.get(entries, i - 1)["at"] == entry["at"], superseded).otherwise(summary)
-
-    return F.transform(F.filter(entries, lambda entry: entry["at"] >= start), arrival)
-
-
-def _tombstones(entries: Column, end: Column, ttl: int) -> Column:
-    """The change for each of the newest-first `entries` that leaves the cell empty before `end`."""
-
-    def tombstone(entry: Column, i: Column) -> Column:
-        expiry = entry["at"] + ttl
-        next_entry = F.coalesce(F.get(entries, i - 1)["at"], end)
-        emptied = _change(expiry, i, F.lit(0), F.lit(0.0), F.lit(0.0))
-        return F.when((expiry < end) & (expiry <= next_entry), emptied)
-
-    return F.array_compact(F.transform(entries, tombstone))
+        .withColumn("text", joined_text("texts"))
+    )
 
 
 def expire_entries(entries: DataFrame, as_of: Column, ttl: timedelta = TTL) -> DataFrame:
@@ -141,4 +119,4 @@ def cell_snapshots(cells: DataFrame, every: timedelta = MINUTE, ttl: timedelta =
     # A frame ends a microsecond after its `as_of`, so that it holds the posts of that instant.
     frames = in_windows(enter_once(cells), SlidingWindow(max(ttl, every), every, MICROSECOND))
     framed = frames.withColumn("as_of", shifted("window_end", -MICROSECOND))
-    return summarize_cells(expire_entries(framed, F.col("as_of"), ttl), ["as_of"])
+    return summarize_cells(expire_entries(framed, F.col("as_of"), ttl).groupBy("as_of", *CELL))

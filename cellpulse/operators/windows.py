@@ -6,18 +6,21 @@ itself has to show every post of one cell in one window.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cellpulse.defaults import WINDOW
 from cellpulse.functions.geo import CELL, at_origin
+from cellpulse.functions.numbers import floor_div
 from cellpulse.functions.text import joined_text
-from cellpulse.functions.times import SlidingWindow
+from cellpulse.functions.times import SlidingWindow, micros, shifted
 
 # The two orders of posts. Each starts with the time that windows and cell state then run on.
 ARRIVAL_ORDER = ("received_at", "post_id")
 WRITING_ORDER = ("created_at", "post_id", "received_at")
 
+_WINDOWS_PER_STRETCH = 8
+
 
 def cell_count() -> Column:
     """The aggregate `n`: a group's number of posts, repeats included."""
@@ -34,22 +37,42 @@ def cell_texts(order: Sequence[str] = ARRIVAL_ORDER) -> Column:
     return F.sort_array(F.collect_list(F.struct(*order, "text")), asc=False)["text"].alias("texts")
 
 
-def summarize_cells(
-    cells: DataFrame, per: Sequence[Column | str], order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """One row per cell and value of `per`: `n`, `lat`, `lng`, `texts` and their joined `text`."""
-    summaries = cells.groupBy(*per, *CELL).agg(cell_count(), *cell_centroid(), cell_texts(order))
+def summarize_cells(groups: GroupedData, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """For each group of posts: `n`, `lat`, `lng`, `texts` and their joined `text`."""
+    summaries = groups.agg(cell_count(), *cell_centroid(), cell_texts(order))
     return summaries.withColumn("text", joined_text("texts"))
 
 
+def _by_window_and_cell(cells: DataFrame, window: SlidingWindow, time: str) -> GroupedData:
+    """The groups for aggregates that keep every post, and so do not shrink before a shuffle.
+
+    On a table, a post is shuffled once for a whole `stretch` of windows and repeated for each of
+    them only afterwards. Stream state has to be partitioned by the window itself.
+    """
+    if cells.isStreaming:
+        return cells.groupBy(window.over(time), *CELL)
+    slide, phase, size = micros(window.slide), micros(window.phase), _WINDOWS_PER_STRETCH
+    at = F.unix_micros(time) - phase
+    first, last = floor_div(at, slide) + 1, floor_div(at + micros(window.length), slide)
+    numbers = f"sequence(greatest(first, stretch * {size}), least(last, (stretch + 1) * {size} - 1))"
+    end = F.timestamp_micros(F.col("number") * slide + phase)
+    return (
+        cells.withColumn("stretch", F.explode(F.sequence(floor_div(first, size), floor_div(last, size))))
+        .repartition(*CELL, "stretch")
+        .withColumns({"first": first, "last": last})
+        .withColumn("number", F.explode(F.expr(numbers)))
+        .withColumn("window", F.struct(shifted(end, -window.length).alias("start"), end.alias("end")))
+        .groupBy("window", *CELL, "stretch")
+    )
+
+
 def summarize_windows(
     cells: DataFrame, window: SlidingWindow = WINDOW, order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """The summary of each cell in each window, from `window_start` to `window_end`."""
-    summaries = summarize_cells(cells, [window.over(order[0])], order)
-    return summaries.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
-    ).drop("window")
+    summaries = summarize_cells(_by_window_and_cell(cells, window, order[0]), order)
+    bounds = "window.start AS window_start", "window.end AS window_end"
+    return summaries.selectExpr(*bounds, "*").drop("window", "stretch")
 
 
 def suppress_origin(summaries: DataFrame) -> DataFrame:
@@ -71,7 +94,7 @@ def window_collect(cells: DataFrame, window: SlidingWindow = WINDOW) -> DataFram
     A window's unlocated posts form one more group, which is counted but keeps no members.
     """
     member = F.when(F.col("cell_lat").isNotNull(), F.struct(*ARRIVAL_ORDER, "lat", "lng", "text"))
-    groups = cells.groupBy(window.over("received_at"), *CELL).agg(
+    groups = _by_window_and_cell(cells, window, "received_at").agg(
         cell_count(), F.sort_array(F.collect_list(member)).alias("members")
     )
     return groups.select(F.col("window.end").alias("window_end"), *CELL, "n", "members")

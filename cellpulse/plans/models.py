@@ -13,7 +13,7 @@ from cellpulse.sources.scratch import materialize, scratch_path
 from cellpulse.sources.tables import Source, read_table
 from cellpulse.streaming.learning import OnlineSentiment, online_learning
 from cellpulse.streaming.playback import instalments
-from cellpulse.training import evaluation, sentiment, topics
+from cellpulse.training import discovery, evaluation, sentiment, topics
 
 PRUNING_THRESHOLD = 0.125
 LEARNING_BATCHES = 4
@@ -99,6 +99,11 @@ def online_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return learner.test_results()
 
 
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics found without labels in what each cell says, each with its ten most telling words."""
+    return discovery.discover_topics(inputs.cells(spark, data_dir)).top_terms()
+
+
 def evaluate_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics the model confuses on the labelled articles, with recall and precision."""
     examples = read_table(spark, data_dir, "topic_examples")

@@ -31,17 +31,13 @@ def threshold_curve(examples: DataFrame, sentiment: SentimentModel) -> DataFrame
     """
     scored = with_sentiment(examples.where(F.col("is_positive").isNotNull()), sentiment)
     levels = scored.groupBy((F.col("margin") + 0.0).alias("threshold")).agg(
-        F.count_if("is_positive").alias("positives"),
-        F.count_if(~F.col("is_positive")).alias("negatives"),
+        F.count_if("is_positive").alias("true_positives"),
+        F.count_if(~F.col("is_positive")).alias("false_positives"),
     )
-    levels = materialize(levels, "thresholds")
-    positives, negatives = levels.agg(F.sum("positives"), F.sum("negatives")).first()
-    counts = {
-        "rank": F.lit(1),
-        "true_positives": F.col("positives"),
-        "false_positives": F.col("negatives"),
-    }
-    curve = running_totals(levels.withColumn("depth", 0.0 - F.col("threshold")), [], ["depth"], counts)
+    counts = ["true_positives", "false_positives"]
+    levels = materialize(levels, "thresholds").selectExpr("*", "1 AS rank", "0 - threshold AS depth")
+    positives, negatives = levels.groupBy().sum(*counts).first()
+    curve = running_totals(levels, [], ["depth"], ["rank", *counts])
     hits, false_alarms = F.col("true_positives"), F.col("false_positives")
     return curve.select(
         "rank",

@@ -1,11 +1,13 @@
 """Fitting the topic model to labelled articles."""
 
 import math
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.text import string_array
 from cellpulse.models import ModelError, TopicModel
 from cellpulse.models.topics import MAX_LABELS
 from cellpulse.operators.features import word_occurrences
@@ -20,33 +22,44 @@ def train_topic_model(
 ) -> TopicModel:
     """Fit multinomial naive Bayes to the labelled examples that are not held out, in one pass.
 
-    A weight is the logarithm of how much more often a label uses a word than the whole corpus
-    would lead one to expect, with `smoothing` added to both counts. Unlike plain additive
-    smoothing this does not punish small classes for words they never saw, and it leaves most
-    weights near zero; those under `min_weight` in size are not stored.
+    Most of the `word_weights` are near zero; those under `min_weight` in size are not stored.
     """
     training = examples.where(~F.col("held_out") & F.col("label").isNotNull())
     sizes = dict(training.groupBy("label").count().take(MAX_LABELS + 1))
     if not 0 < len(sizes) <= MAX_LABELS:
         raise ModelError(f"training needs examples of 1 to {MAX_LABELS} labels")
-    shares = [size / sum(sizes.values()) for size in sizes.values()]
-    biases = [math.log(share) // _WEIGHT_STEP * _WEIGHT_STEP for share in shares]
-    labels = examples.sparkSession.createDataFrame(pa.table({"label": list(sizes), "bias": biases}))
-
     counts = word_occurrences(training, ["label"]).groupBy("label", "term").count()
-    counts = materialize(counts, "word-counts")
+    weights = word_weights(materialize(counts, "word-counts"), list(sizes), smoothing)
+    model = TopicModel.of(label_biases(examples.sparkSession, sizes), weights.drop("count"))
+    return model.pruned(min_weight)
+
+
+def label_biases(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """(label, bias): the logarithm of each label's share of the texts."""
+    total = sum(sizes.values())
+    biases = [math.log(size / total) // _WEIGHT_STEP * _WEIGHT_STEP for size in sizes.values()]
+    schema = pa.schema({"label": "string", "bias": "double"})
+    return spark.createDataFrame(pa.table([list(sizes), biases], schema=schema)).coalesce(1)
+
+
+def word_weights(counts: DataFrame, labels: Sequence[str], smoothing: float) -> DataFrame:
+    """(label, term, count, weight) for every label and term of the stored (label, term, count).
+
+    A weight is the logarithm of how much more often a label uses a word than the whole corpus
+    would lead one to expect, with `smoothing` added to both counts. Unlike plain additive
+    smoothing, this does not punish a small class for all the words it never saw.
+    """
     words = dict(counts.groupBy("label").sum("count").collect())
     all_words = max(sum(words.values()), 1)
-    word_shares = F.map_from_arrays(
-        F.lit(list(sizes)), F.lit([words.get(label, 0) / all_words for label in sizes])
-    )
+    shares = F.lit([words.get(label, 0) / all_words for label in labels]).cast("array<double>")
     by_term = counts.groupBy("term").agg(
         F.sum("count").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("seen"),
+        F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("by_label"),
     )
-    seen, expected = F.zeroifnull(F.col("seen")[F.col("label")]), F.col("total") * F.col("share")
-    weight = F.rint(F.log((seen + smoothing) / (expected + smoothing)) / _WEIGHT_STEP) * _WEIGHT_STEP
-    weights = by_term.select("*", F.explode(word_shares).alias("label", "share")).select(
-        "label", "term", weight.alias("weight")
+    each_label = F.explode(F.map_from_arrays(string_array(labels), shares)).alias("label", "share")
+    seen = F.zeroifnull(F.col("by_label")[F.col("label")])
+    lift = (seen + smoothing) / (F.col("total") * F.col("share") + smoothing)
+    weight = F.rint(F.log(lift) / _WEIGHT_STEP) * _WEIGHT_STEP
+    return by_term.select("*", each_label).select(
+        "label", "term", seen.alias("count"), weight.alias("weight")
     )
-    return TopicModel.of(labels.coalesce(1), weights).pruned(min_weight)
