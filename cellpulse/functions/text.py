@@ -30,34 +30,6 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TOKEN_PATTERN), 0)
 
 
-def ngrams(words: Column, n: int) -> Column:
-    """Every run of `n` adjacent elements of the array `words`, joined by one space."""
-    count = F.greatest(F.size(words) - (n - 1), F.lit(0))
-    runs = F.slice(words, 1, count)
-    for start in range(2, n + 1):
-        runs = F.zip_with(runs, F.slice(words, start, count), lambda a, b: F.concat_ws(" ", a, b))
-    return runs
-
-
-def element_counts(ordered: Column) -> Column:
-    """An array of (`term`, `tf`): each distinct element of a sorted array with its count."""
-
-    def end_of_run(term: Column, i: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i)
-
-    def counted(ends: Column) -> Column:
-        return F.transform(
-            ends,
-            lambda end, run: F.struct(
-                ordered[end].alias("term"),
-                (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("long").alias("tf"),
-            ),
-        )
-
-    # Passing the run ends through a one-element array computes them once, not once per run.
-    return F.transform(F.array(F.array_compact(F.transform(ordered, end_of_run))), counted)[0]
-
-
 def is_token_run(term: Column, n: int) -> Column:
     """Whether some text could give `term` as `n` adjacent tokens."""
     return term.rlike(r"\A" + " ".join([TOKEN_PATTERN] * n) + r"\z") & (F.lower(term) == term)

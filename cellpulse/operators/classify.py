@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from cellpulse.functions.text import sentiment_of, string_array, tokens
 from cellpulse.models import Models, SentimentModel, TopicModel, packed
-from cellpulse.operators.features import bag_of_pairs, bag_of_words
+from cellpulse.operators.features import bag_of_words, ngram_tokens, word_occurrences
 from cellpulse.operators.ordered import top_per_group
 from cellpulse.sources.scratch import materialize
 
@@ -53,18 +53,19 @@ def _score_by_join(
 ) -> DataFrame:
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
     whole = F.array_join(texts, " ")
+    documents = numbered.select("_row", whole.alias("text"))
     scored, evidence, margin = numbered, F.array().cast("array<double>"), F.lit(0.0)
     if topics:
-        words = bag_of_words(numbered, ["_row"], text=whole)
-        words = words.join(topics.weights.join_side(topics.scoring_weights()), "term")
-        gain = F.col("tf") * F.col("weight")
-        sums = [F.sum(F.when(F.col("label") == name, gain).otherwise(0.0)) for name in topics.biases]
+        weights = topics.weights.join_side(topics.scoring_weights())
+        words = word_occurrences(documents, ["_row"]).join(weights, "term")
+        label, weight = F.col("label"), F.col("weight")
+        sums = [F.sum(F.when(label == name, weight).otherwise(0.0)) for name in topics.biases]
         totals = words.groupBy("_row").agg(F.array(*sums).alias("_evidence"))
         scored = scored.join(totals, "_row", "left")
         evidence = F.coalesce("_evidence", F.array_repeat(F.lit(0.0), len(sums)))
     if sentiment:
-        pairs = bag_of_pairs(numbered, ["_row"], whole).join(sentiment.effects, "term")
-        totals = pairs.groupBy("_row").agg(F.sum(F.col("tf") * F.col("effect")).alias("_margin"))
+        pairs = ngram_tokens(documents, ["_row"]).join(sentiment.effects, "term")
+        totals = pairs.groupBy("_row").agg(F.sum("effect").alias("_margin"))
         scored = scored.join(totals, "_row", "left")
         margin = F.coalesce("_margin", F.lit(0.0))
     return scored.withColumn("_tokens", tokens(whole)).select(

@@ -5,13 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.functions.text import STOP_WORDS, element_counts, ngrams, tokens
+from cellpulse.functions.text import STOP_WORDS, tokens
 from cellpulse.sources.lookup import Lookup
 
 
-def _term_counts(rows: DataFrame, keep: Sequence[str], terms: Column) -> DataFrame:
-    ordered = rows.select(*keep, F.sort_array(terms).alias("terms"))
-    return ordered.select(*keep, F.inline(element_counts(F.col("terms"))))
+def _element_counts(rows: DataFrame, keep: Sequence[str], elements: Column) -> DataFrame:
+    """The columns `keep` with each distinct element `term` of a row's array and its count `tf`.
+
+    Equal elements are adjacent once sorted, and only a repeated one has to look for its run's start.
+    """
+    run_length = "if(term = get(terms, last - 1), last + 2 - array_position(terms, term), 1)"
+    return (
+        rows.select(*keep, F.sort_array(elements).alias("terms"))
+        .selectExpr("*", "posexplode_outer(terms) AS (last, term)")
+        .where("NOT term <=> get(terms, last + 1)")
+        .selectExpr(*keep, "term", f"{run_length} AS tf")
+    )
 
 
 def word_occurrences(
@@ -24,19 +33,19 @@ def word_occurrences(
 
 
 def bag_of_words(
-    rows: DataFrame,
-    keep: Sequence[str],
-    stop_words: Sequence[str] = STOP_WORDS,
-    text: Column | str = "text",
+    rows: DataFrame, keep: Sequence[str], stop_words: Sequence[str] = STOP_WORDS, text: str = "text"
 ) -> DataFrame:
     """The columns `keep` with each distinct `term` of a row's text and its count `tf` there."""
-    return _term_counts(rows, keep, tokens(text)).where(~F.col("term").isin(list(stop_words)))
+    return _element_counts(rows, keep, tokens(text)).where(~F.col("term").isin(list(stop_words)))
 
 
-def bag_of_pairs(rows: DataFrame, keep: Sequence[str], text: Column | str = "text") -> DataFrame:
+def bag_of_pairs(rows: DataFrame, keep: Sequence[str], text: str = "text") -> DataFrame:
     """The columns `keep` with each distinct word pair `term` of a row's text and its count `tf`."""
     split = rows.select(*keep, tokens(text).alias("tokens"))
-    return _term_counts(split, keep, ngrams(F.col("tokens"), 2))
+    n_pairs = "greatest(size(tokens) - 1, 0)"
+    pairs = F.expr(f"arrays_zip(slice(tokens, 1, {n_pairs}), slice(tokens, 2, {n_pairs}))")
+    counts = _element_counts(split, keep, pairs)
+    return counts.withColumn("term", F.concat_ws(" ", "term.0", "term.1"))
 
 
 def ngram_tokens(

@@ -5,7 +5,7 @@ is their sum plus the pairs that span from one part's last token to the next one
 of any size can thus be reduced in chunks, and the chunks once more in the same way.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +43,9 @@ def label_groups(
 
     # Copies of a row tie in the order. Adding where they were read lets a chunk end among them.
     placed = scored.withColumn("_read_in", F.spark_partition_id())
-    posts = labelled(with_chunks(placed, [*keys, *order, "_read_in"])).selectExpr(
-        "*", *(f"{amount} AS {name}" for name, amount in additive.items())
-    )
-    chunks = _concatenate(posts, [*keys, "chunk"], order, list(additive), models.sentiment)
-    groups = _concatenate(chunks, keys, ["chunk"], list(additive), models.sentiment)
+    posts = labelled(with_chunks(placed, [*keys, *order, "_read_in"]))
+    chunks = _concatenate(posts, [*keys, "chunk"], order, additive, models.sentiment)
+    groups = _concatenate(chunks, keys, ["chunk"], {name: name for name in additive}, models.sentiment)
 
     whole = labelled(groups.withColumn("evidence", F.expr(f"array({', '.join(evidence)})")))
     agreeing = (
@@ -60,7 +58,7 @@ def _concatenate(
     parts: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    additive: Sequence[str],
+    additive: Mapping[str, str],
     sentiment: SentimentModel,
 ) -> DataFrame:
     """Reduce each group's parts, taken in descending `order`, to one part of the same form."""
@@ -73,7 +71,7 @@ def _concatenate(
         spanning.join(sentiment.effects, "term", "left")
         .groupBy(*keys)
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in additive),
+            *(F.expr(f"sum({amount}) AS {name}") for name, amount in additive.items()),
             F.sum(F.col("margin") + F.zeroifnull("effect")).alias("margin"),
             F.max_by("first_token", place).alias("first_token"),
             F.min_by("last_token", place).alias("last_token"),

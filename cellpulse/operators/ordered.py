@@ -29,13 +29,13 @@ def with_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     placed = rows.withColumn("_place", F.struct(*order))
     n_cuts, cuts = _sample_cuts(placed.select("_place"))
 
-    # A binary search for the number of cuts at or before the row, one column per halving.
+    # A binary search for the number of cuts at or before the row, one column per bit.
     depth = n_cuts.bit_length()
     search = [f"0 AS _passed{depth}"]
     for bit in reversed(range(depth)):
         passed, stride = f"_passed{bit + 1}", 1 << bit
-        reached = f"get(_cuts, {passed} + {stride - 1}) <= _place"
-        search.append(f"{passed} + if({reached}, {stride}, 0) AS _passed{bit}")
+        reached = f"get(_cuts, {passed} | {stride - 1}) <= _place"
+        search.append(f"{passed} | if({reached}, {stride}, 0) AS _passed{bit}")
     searched = placed.withColumn("_cuts", cuts).selectExpr("*", *search)
     # Exploding one element keeps the optimizer from unrolling the search into later filters.
     chunked = searched.select(*rows.columns, F.explode(F.array("_passed0")).alias("chunk"))

@@ -7,12 +7,12 @@ principal components of that, turned by varimax so that each rests on few words
 Every cell then joins its closest topic, which gives every word of the vocabulary its weights.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.stat import Correlation
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +69,14 @@ def discover_topics(
     uses = materialize(word_occurrences(prose, CELL).distinct(), "cell-words")
     n_cells = uses.select(*CELL).distinct().count()
     candidates = uses.groupBy("term").count().where(F.col("count").between(2, max_share * n_cells))
-    reach = dict(candidates.orderBy(F.desc("count"), "term").take(seed_words))
+    seeds = [row.term for row in candidates.orderBy(F.desc("count"), "term").take(seed_words)]
 
     # A document holds at most `seed_words` terms, however much was said in its cell.
-    seeds = cells.sparkSession.createDataFrame(pa.table({"term": pa.array(list(reach), "string")}))
-    documents = uses.join(F.broadcast(seeds), "term").groupBy(*CELL)
+    seed_terms = cells.sparkSession.createDataFrame(pa.table({"term": pa.array(seeds, "string")}))
+    documents = uses.join(F.broadcast(seed_terms), "term").groupBy(*CELL)
     documents = materialize(documents.agg(F.sort_array(F.collect_list("term")).alias("terms")), "cells")
-    if reach:
-        assigned = with_topic(documents, _sketch_topics(documents, reach, n_topics), "terms")
+    if seeds:
+        assigned = with_topic(documents, _sketch_topics(documents, seeds, n_topics), "terms")
     else:
         assigned = documents.withColumn("topic", F.lit(""))
     assigned = materialize(assigned.select(*CELL, F.col("topic").alias("label")), "cell-topics")
@@ -87,22 +87,21 @@ def discover_topics(
     return DiscoveredTopics(sizes, words)
 
 
-def _sketch_topics(documents: DataFrame, reach: dict[str, int], n_topics: int) -> TopicModel:
-    """A model over the seed words alone; `reach` says how many cells use each."""
-    counted = CountVectorizerModel.from_vocabulary(list(reach), "terms", "used").transform(documents)
-    vectors = Normalizer(inputCol="used", outputCol="vector").transform(counted)
-    together = np.nan_to_num(Correlation.corr(vectors, "vector").head()[0].toArray())
+def _sketch_topics(documents: DataFrame, seeds: list[str], n_topics: int) -> TopicModel:
+    """A model over the seed words alone."""
+    together = _co_occurrence(documents, seeds)
     np.fill_diagonal(together, 0)
-    # The correlations of rarer words are noisier, so they are trusted less.
-    spread = np.array(list(reach.values()))
-    trust = np.sqrt(spread / (spread + spread.mean()))
-    strengths, directions = np.linalg.eigh(together * np.outer(trust, trust))
+    # Take away what chance explains, and scale so that neither common nor rare words dominate.
+    totals = together.sum(axis=0) + np.finfo(float).eps
+    scale = np.sqrt(totals + totals.mean())
+    surplus = (together - np.outer(totals, totals) / totals.sum()) / np.outer(scale, scale)
+    strengths, directions = np.linalg.eigh(surplus)
     loadings = _varimax(directions[:, -n_topics:] * np.sqrt(strengths[-n_topics:].clip(0)))
 
     labels = [f"topic_{number + 1:02}" for number in range(loadings.shape[1])]
     weights = {
-        "label": labels * len(reach),
-        "term": np.repeat(list(reach), len(labels)).tolist(),
+        "label": labels * len(seeds),
+        "term": np.repeat(seeds, len(labels)).tolist(),
         "weight": loadings.ravel(),
     }
     spark = documents.sparkSession
@@ -111,6 +110,26 @@ def _sketch_topics(documents: DataFrame, reach: dict[str, int], n_topics: int) -
     )
 
 
+def _co_occurrence(documents: DataFrame, seeds: list[str]) -> np.ndarray:
+    """The seeds x seeds matrix X'X, where X has a unit-length row of zeros and ones per document."""
+
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros((len(seeds), len(seeds)))
+        for (terms,) in (batch.columns for batch in batches):
+            used = np.zeros((len(terms), len(seeds)))
+            document = pc.list_parent_indices(terms).to_numpy()
+            seed = pc.index_in(terms.flatten(), pa.array(seeds)).to_numpy()
+            used[document, seed] = np.bincount(document)[document] ** -0.5
+            product += used.T @ used
+        (entry,) = np.triu(product).ravel().nonzero()
+        yield pa.record_batch({"entry": entry, "value": product.ravel()[entry]})
+
+    parts = documents.select("terms").mapInArrow(multiply, "entry bigint, value double")
+    entries, values = parts.groupBy("entry").sum("value").toArrow().columns
+    upper = np.bincount(entries.to_numpy(), values.to_numpy(), len(seeds) ** 2).reshape(len(seeds), -1)
+    return upper + np.triu(upper, 1).T
+
+
 def _varimax(loadings: np.ndarray) -> np.ndarray:
     """The columns rotated until each has a few large positive entries, the most marked first."""
     turned = loadings

@@ -12,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.functions.text import ngrams, tokens
 from cellpulse.models import SentimentModel
-from cellpulse.operators.features import tfidf_features
+from cellpulse.operators.features import bag_of_pairs, tfidf_features
 from cellpulse.sources import schemas
 from cellpulse.sources.lookup import Lookup
 from cellpulse.sources.scratch import materialize
@@ -28,10 +27,7 @@ def fit_idf(examples: DataFrame) -> DataFrame:
     """`term`, `df` and `idf` = ln((N + 1) / (df + 1)) of every word pair not held out."""
     documents = examples.where(~F.col("held_out"))
     n_documents = documents.agg(F.count("*")).scalar()
-    pairs = documents.select(tokens("text").alias("tokens")).select(
-        F.explode(F.array_distinct(ngrams(F.col("tokens"), 2))).alias("term")
-    )
-    frequencies = pairs.groupBy("term").agg(F.count("*").alias("df"))
+    frequencies = bag_of_pairs(documents, []).groupBy("term").agg(F.count("*").alias("df"))
     return frequencies.withColumn("idf", F.log((n_documents + 1) / (F.col("df") + 1)))
 
 
