@@ -1,7 +1,10 @@
 """Layers for the map: tiles, sampled points and centres of activity."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import AREA, CELL
@@ -11,8 +14,6 @@ from cellpulse.operators.ordered import top_per_group
 from cellpulse.operators.posts import first_deliveries
 from cellpulse.operators.windows import cell_centroid, cell_count
 
-_CENTRES = pa.schema({"centre": "int32", "lat": "double", "lng": "double", "n": "int64"})
-
 
 def heatmap_pyramid(cells: DataFrame, levels: int = 5) -> DataFrame:
     """Count, cells and centre of every tile; a tile of `level` is 10 ** level cells wide."""
@@ -71,24 +72,34 @@ def activity_centres(posts: DataFrame, k: int = 32, iterations: int = 10) -> Dat
     try:
         squares = points.groupBy(F.floor("lat").alias("area_lat"), F.floor("lng").alias("area_lng"))
         busiest = squares.agg(*cell_centroid(), cell_count()).orderBy(F.desc("n"), *AREA).take(k)
-        centres = [
-            {"centre": number, "lat": square.lat, "lng": square.lng, "n": square.n}
-            for number, square in enumerate(busiest, start=1)
-        ]
-        for _ in range(iterations if centres else 0):
-            members = points.withColumn("distances", _squared_distances(centres)).groupBy(
-                F.array_position("distances", F.array_min("distances")).alias("centre")
-            )
-            means = members.agg(*cell_centroid(), cell_count()).collect()
-            moved = {mean.centre: mean.asDict() for mean in means}
-            previous, centres = centres, [moved.get(c["centre"], {**c, "n": 0}) for c in centres]
-            if centres == previous:
+        centres = np.array([(square.lat, square.lng) for square in busiest]).reshape(-1, 2)
+        sizes = np.array([square.n for square in busiest], np.int64)
+        for _ in range(iterations if busiest else 0):
+            previous, sizes = centres.copy(), np.zeros_like(sizes)
+            for centre, n, lat_sum, lng_sum in _totals_by_nearest(points, previous).collect():
+                centres[centre], sizes[centre] = (lat_sum / n, lng_sum / n), n
+            if np.array_equal(centres, previous):
                 break
     finally:
         points.unpersist()
-    return posts.sparkSession.createDataFrame(pa.Table.from_pylist(centres, _CENTRES))
+    numbers = np.arange(1, len(centres) + 1, dtype=np.int32)
+    result = pa.table([numbers, *centres.T, sizes], ["centre", "lat", "lng", "n"])
+    return posts.sparkSession.createDataFrame(result)
+
+
+def _totals_by_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Per centre, the count and coordinate sums of the points nearest to it; ties go to the first.
+
+    An expression that holds the centres would have to be compiled anew in every iteration.
+    """
 
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lat, lng = (column.to_numpy() for column in batch.columns)
+            distances = (lat[:, None] - centres[:, 0]) ** 2 + (lng[:, None] - centres[:, 1]) ** 2
+            centre, member = np.unique(distances.argmin(axis=1), return_inverse=True)
+            totals = [np.bincount(member, amounts) for amounts in (None, lat, lng)]
+            yield pa.record_batch([centre, *totals], ["centre", "n", "lat", "lng"])
 
-def _squared_distances(centres: list[dict]) -> Column:
-    term = "(lat - {lat!r}D) * (lat - {lat!r}D) + (lng - {lng!r}D) * (lng - {lng!r}D)"
-    return F.expr(f"array({', '.join(term.format_map(centre) for centre in centres)})")
+    parts = points.mapInArrow(add_up, "centre bigint, n bigint, lat double, lng double")
+    return parts.groupBy("centre").sum("n", "lat", "lng")

@@ -17,6 +17,11 @@ class Models(NamedTuple):
     topics: TopicModel
     sentiment: SentimentModel
 
+    @property
+    def fit_in_tasks(self) -> bool:
+        """Whether both are small enough to be applied without a join, and so on a stream."""
+        return self.topics.shipped is not None and self.sentiment.shipped is not None
+
     @classmethod
     def load(
         cls, spark: SparkSession, topic_folder: str, sentiment_folder: str | None = None

@@ -49,15 +49,6 @@ def read_table(spark: SparkSession, folder: str, name: str, format: str = "parqu
     return table_source(folder, name, format).read(spark, schemas.BY_TABLE[name])
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """`scan` dealt out to all cores, if it has too few splits to keep even half of them busy.
-
-    Worth it ahead of heavy work on text. A table of any size has enough splits and is not moved.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     row = F.lit(None).cast(f"struct<{schema}>")

@@ -24,6 +24,12 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted file system Spark's default manager starts several processes for every rename.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamJob:
@@ -130,9 +136,12 @@ class StreamJob:
 
     @contextmanager
     def _started(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
+        settings = dict(_STATE_SETTINGS)
+        if files.scheme(self.spark, self._checkpoint) == "file":
+            settings |= _MOUNTED_CHECKPOINT_SETTINGS
         queries = []
         try:
-            with _session_defaults(self.spark, _STATE_SETTINGS):
+            with _session_defaults(self.spark, settings):
                 for name, writer in self._writers.items():
                     location = f"{self._checkpoint}/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
