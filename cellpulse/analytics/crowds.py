@@ -25,12 +25,11 @@ _REGION_SALTS = 64
 
 def _towards_neighbours(rows: DataFrame) -> DataFrame:
     """Each row four times, moved to the cell of each forward neighbour."""
-    neighbours = (
-        F.struct((F.col("cell_lat") + up).alias("cell_lat"), (F.col("cell_lng") + east).alias("cell_lng"))
-        for up, east in _FORWARD_STEPS
+    neighbours = ", ".join(
+        f"struct(cell_lat + {north} AS cell_lat, cell_lng + {east} AS cell_lng)"
+        for north, east in _FORWARD_STEPS
     )
-    others = [name for name in rows.columns if name not in CELL]
-    return rows.select(*others, F.inline(F.array(*neighbours)))
+    return rows.selectExpr("* EXCEPT (cell_lat, cell_lng)", f"inline(array({neighbours}))")
 
 
 def nearby_post_counts(cells: DataFrame, span: timedelta = WINDOW.length) -> DataFrame:
@@ -122,7 +121,8 @@ def hotspot_regions(cells: DataFrame, min_posts: int = 3) -> DataFrame:
         F.sum("cells").over(Window.partitionBy(*region)).alias("region_cells"),
         F.sum("n").over(Window.partitionBy(*region)).alias("region_rows"),
     )
-    return members.join(totals, [*region, "salt"]).select(*CELL, *region, "region_cells", "region_rows")
+    placed = members.join(totals, [*region, "salt"])
+    return placed.select(*CELL, *region, "region_cells", "region_rows")
 
 
 def crowd_events(cells: DataFrame, ttl: timedelta = TTL) -> DataFrame:

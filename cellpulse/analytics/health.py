@@ -13,6 +13,7 @@ from cellpulse.functions.times import HOUR, SlidingWindow, micros, period_start,
 from cellpulse.models import Models
 from cellpulse.operators.features import ngram_tokens, word_occurrences
 from cellpulse.operators.posts import delay_micros, is_late
+from cellpulse.sources.lookup import Lookup
 
 _SLOTS_PER_STRETCH = 4096
 
@@ -94,12 +95,12 @@ def delay_quantiles(posts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
 
 def model_coverage_daily(posts: DataFrame, models: Models) -> DataFrame:
-    """Per `day` and `model`: its terms, how many it knows, the rows it is blind to, the top miss."""
+    """Per `day` and `model`: terms seen and known, rows with none known, and the top miss."""
     rows = posts.select(
         utc_day("received_at").alias("day"), F.monotonically_increasing_id().alias("row"), "text"
     )
     topics, sentiment = models
-    vocabulary = topics.weights.join_side(topics.scoring_weights().select("term").distinct())
+    vocabulary = topics.weights.part(topics.scoring_weights().select("term").distinct())
     coverage = _coverage("topic", word_occurrences(rows, ["day", "row"]), vocabulary).unionByName(
         _coverage("sentiment", ngram_tokens(rows, ["day", "row"]), sentiment.effects)
     )
@@ -116,8 +117,9 @@ def model_coverage_daily(posts: DataFrame, models: Models) -> DataFrame:
     )
 
 
-def _coverage(model: str, occurrences: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    marked = occurrences.join(vocabulary.select("term", F.lit(True).alias("hit")), "term", "left")
+def _coverage(model: str, occurrences: DataFrame, vocabulary: Lookup) -> DataFrame:
+    hits = vocabulary.part(vocabulary.rows.selectExpr("term", "true AS hit"))
+    marked = hits.join_to(occurrences, ["term"], "left")
     # One pass serves both questions: known terms are counted by row, and unknown ones by term.
     counts = marked.groupBy(
         "day",

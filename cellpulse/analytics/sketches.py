@@ -66,7 +66,7 @@ def update_heavy_cells(summaries: DataFrame, cells: DataFrame, one_in: int = 1_0
 
 
 def heavy_cells(summaries: DataFrame, one_in: int = 1_000) -> DataFrame:
-    """The cells sure to hold one in `one_in` of a day's rows; all with twice that are among them."""
+    """The cells sure to hold one in `one_in` of a day's rows; none with twice that is missed."""
     counters = summaries.select("day", "day_rows", F.inline("counters"))
     sure = counters.where(F.col("n") * one_in >= F.col("day_rows"))
     return sure.select("day", *CELL, "n", "day_rows")

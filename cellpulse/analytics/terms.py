@@ -34,7 +34,7 @@ def trending_terms(
 def area_signature_terms(
     cells: DataFrame, top: int = 5, cells_per_side: int = CELLS_PER_DEGREE
 ) -> DataFrame:
-    """Each area's `top` terms by TF-IDF `score`, with all that was said in an area as a document."""
+    """Each area's `top` terms by TF-IDF `score`, with all said in an area as one document."""
     placed = cells.select(*area_of_cell(cells_per_side), "text")
     n_areas = placed.select(*AREA).distinct().agg(F.count("*")).scalar()
     counts = word_occurrences(placed, AREA).groupBy(*AREA, "term").agg(F.count("*").alias("tf"))

@@ -11,8 +11,7 @@ from cellpulse.functions.text import SENTIMENTS
 from cellpulse.functions.times import DAY, HOUR, SlidingWindow, period_start, shifted
 from cellpulse.models import Models
 from cellpulse.operators.classify import score_texts, with_labels
-from cellpulse.operators.group_labels import label_groups
-from cellpulse.operators.windows import in_windows
+from cellpulse.operators.group_labels import label_groups, label_windows
 
 
 def label_cells_hourly(cells: DataFrame, models: Models, period: timedelta = HOUR) -> DataFrame:
@@ -25,13 +24,12 @@ def cell_label_changes(
     cells: DataFrame, models: Models, window: SlidingWindow = WINDOW
 ) -> DataFrame:
     """The windows in which a cell's topic or sentiment differs from the window just before."""
-    windowed = in_windows(score_texts(cells, *models), window)
-    labels = label_groups(windowed, ["window_end", *CELL], models)
+    labels = label_windows(cells, models, window)
     # However busy a cell is, it has only one row per slide here.
     previous = F.lag(F.struct("window_end", "topic", "sentiment"))
     steps = labels.withColumn("old", previous.over(Window.partitionBy(*CELL).orderBy("window_end")))
     adjacent = F.col("window_end") == shifted("old.window_end", window.slide)
-    differs = (F.col("old.topic") != F.col("topic")) | (F.col("old.sentiment") != F.col("sentiment"))
+    differs = F.expr("old.topic != topic OR old.sentiment != sentiment")
     return steps.where(adjacent & differs).select(
         "window_end",
         *CELL,

@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--box", nargs=4, type=float, default=WORLD, metavar=Box._fields)
     feed.add_argument("--until", choices=_RUN_UNTIL, default="stopped")
     feed.add_argument("--files-per-batch", type=int, help="bound the batches of a backlog")
-    feed.add_argument("--step", type=int, default=2, help="seconds of posts published at once")
+    feed.add_argument("--disorder", type=_seconds, default="0", help="seconds that files overlap")
+    feed.add_argument("--step", type=_seconds, default="2", help="seconds published at once")
     feed.add_argument("--once", action="store_true", help="enter a post once, not once per window")
     feed.add_argument("--conflate", action="store_true", help="one summary per cell and instant")
     kind = feed.add_mutually_exclusive_group()
@@ -69,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     module, _, function = name.partition(".")
     try:
@@ -85,17 +90,17 @@ def _sink(location: str) -> Sink:
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
     common = {
-        "source": Source(args.source, args.format, args.files_per_batch),
+        "source": Source(args.source, args.format, args.files_per_batch, args.disorder),
         "sink": _sink(args.sink),
         "checkpoint": args.checkpoint,
         "topic_model": args.topic_model,
         "sentiment_model": args.sentiment_model,
+        "keywords": args.keywords,
         "settings": FeedSettings(
-            keywords=args.keywords,
             box=Box(*args.box),
             replay=not args.once,
             conflate=args.conflate,
-            step=timedelta(seconds=args.step),
+            step=args.step,
         ),
     }
     if args.quarantine:

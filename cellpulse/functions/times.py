@@ -69,3 +69,13 @@ class SlidingWindow:
         """The struct column `window`, which repeats a row for each window that holds `time`."""
         offset = (self.phase - self.length) % self.slide
         return F.window(time, interval(self.length), interval(self.slide), interval(offset))
+
+    def numbers_holding(self, time: Column | str) -> tuple[Column, Column]:
+        """The first and the last window that hold `time`, numbered by slides since the epoch."""
+        at, slide = F.unix_micros(time) - micros(self.phase), micros(self.slide)
+        return floor_div(at, slide) + 1, floor_div(at + micros(self.length), slide)
+
+    def bounds(self, number: Column) -> Column:
+        """The struct of `start` and `end` of the window with that number."""
+        end = F.timestamp_micros(number * micros(self.slide) + micros(self.phase))
+        return F.struct(shifted(end, -self.length).alias("start"), end.alias("end"))

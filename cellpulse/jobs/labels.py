@@ -12,7 +12,7 @@ _LABELS = "post_id bigint, old_topic string, topic string, revision int"
 
 
 class PostLabels:
-    """Each post's first topic `old_topic`, its current `topic`, and a `revision` that counts from 1."""
+    """Each post's first topic `old_topic`, its current `topic`, and a `revision` from 1 up."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, _LABELS, ["post_id"])

@@ -59,7 +59,8 @@ class WrittenTimeSummaries:
 
     def create(self, posts: DataFrame) -> None:
         """Store the summaries of the posts that came in time, unless the table exists already."""
-        summaries = summarize_windows(on_grid(posts).where(~self._late), self._window, WRITING_ORDER)
+        punctual = on_grid(posts).where(~self._late)
+        summaries = summarize_windows(punctual, self._window, WRITING_ORDER)
         self._table.upsert(summaries.withColumn("action", F.lit("kept")), version=0)
 
     def repair(self, posts: DataFrame) -> None:

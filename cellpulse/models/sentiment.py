@@ -5,12 +5,10 @@ from typing import Self
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellpulse.models import packed
 from cellpulse.models.storage import load_model_table, save_model_table
 from cellpulse.sources.lookup import Lookup
-from cellpulse.sources.scratch import materialize
 
 
 def load_idf_model(spark: SparkSession, folder: str) -> Lookup:
@@ -41,22 +39,16 @@ class SentimentModel:
         save_model_table(self.idf.rows, folder, "term_idf", format)
         save_model_table(self.weights.rows, folder, "sentiment_weights", format)
 
-    @property
-    def is_small(self) -> bool:
-        """Whether both tables are small enough to send to every executor."""
-        return self.idf.local is not None and self.weights.local is not None
-
     @cached_property
-    def effects(self) -> DataFrame:
-        """(term, effect) as a join side: what one occurrence of a pair adds to a margin."""
-        both = self.idf.rows.join(self.weights.join_side(), "term")
-        effects = both.select("term", (F.col("idf") * F.col("weight")).alias("effect"))
-        return F.broadcast(effects) if self.is_small else materialize(effects, "effects")
+    def effects(self) -> Lookup:
+        """(term, effect): what one occurrence of a pair adds to a margin."""
+        both = self.idf.rows.join(self.weights.rows, "term")
+        return self.weights.part(both.selectExpr("term", "idf * weight AS effect"))
 
     @cached_property
     def shipped(self) -> Broadcast | None:
         """The effects as arrays on every executor, or None if that would be too large."""
-        if not self.is_small:
+        if not (self.idf.is_small and self.weights.is_small):
             return None
         pairs = packed.pack_pairs(self.idf.local, self.weights.local)
         return self.idf.rows.sparkSession.sparkContext.broadcast(pairs)

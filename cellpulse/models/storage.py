@@ -19,14 +19,14 @@ class ModelError(ValueError):
 
 
 def load_model_table(spark: SparkSession, folder: str, name: str) -> Lookup:
-    """Read a model table to its end now, refusing bad files, nulls and numbers that aren't finite."""
+    """Read a model table to its end now, refusing bad files, nulls, NaN and infinities."""
     source = _find(spark, folder, name)
     schema = schemas.BY_TABLE[name]
     try:
         rows = spark.read.load(source.path, source.format, schema, mode="FAILFAST")
         complete = " AND ".join(_HAS_VALUE[kind].format(column) for column, kind in rows.dtypes)
         table = Lookup(rows.where(f"if({complete}, true, raise_error('a value is missing'))"))
-        if table.local is None:
+        if not table.is_small:
             table.rows.count()
     except (PySparkException, Py4JJavaError) as error:
         raise ModelError(

@@ -58,7 +58,7 @@ class TopicModel:
     @cached_property
     def shipped(self) -> Broadcast | None:
         """The weights as a matrix on every executor, or None if that would be too large."""
-        if self.weights.local is None:
+        if not self.weights.is_small:
             return None
         matrix = packed.pack_topics(self.weights.local, list(self.biases), MAX_BYTES)
         return matrix and self.weights.rows.sparkSession.sparkContext.broadcast(matrix)
@@ -66,7 +66,7 @@ class TopicModel:
 
 def _sorted_biases(labels: Lookup) -> dict[str, float]:
     """Each label's bias, in code point order of the labels, which is how ties are settled."""
-    if labels.local is None or labels.local.num_rows > MAX_LABELS:
+    if not labels.is_small or labels.local.num_rows > MAX_LABELS:
         raise ModelError(f"the topic model has too many labels; at most {MAX_LABELS} are supported")
     biases = dict(sorted((row["label"], row["bias"]) for row in labels.local.to_pylist()))
     if not biases:

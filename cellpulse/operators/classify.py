@@ -56,15 +56,15 @@ def _score_by_join(
     documents = numbered.select("_row", whole.alias("text"))
     scored, evidence, margin = numbered, F.array().cast("array<double>"), F.lit(0.0)
     if topics:
-        weights = topics.weights.join_side(topics.scoring_weights())
-        words = word_occurrences(documents, ["_row"]).join(weights, "term")
+        weights = topics.weights.part(topics.scoring_weights())
+        words = weights.join_to(word_occurrences(documents, ["_row"]), ["term"])
         label, weight = F.col("label"), F.col("weight")
         sums = [F.sum(F.when(label == name, weight).otherwise(0.0)) for name in topics.biases]
         totals = words.groupBy("_row").agg(F.array(*sums).alias("_evidence"))
         scored = scored.join(totals, "_row", "left")
         evidence = F.coalesce("_evidence", F.array_repeat(F.lit(0.0), len(sums)))
     if sentiment:
-        pairs = ngram_tokens(documents, ["_row"]).join(sentiment.effects, "term")
+        pairs = sentiment.effects.join_to(ngram_tokens(documents, ["_row"]), ["term"])
         totals = pairs.groupBy("_row").agg(F.sum("effect").alias("_margin"))
         scored = scored.join(totals, "_row", "left")
         margin = F.coalesce("_margin", F.lit(0.0))
@@ -133,11 +133,9 @@ def topic_evidence(
 ) -> DataFrame:
     """The columns `keep` with a row's `topic` and the `top` terms that add most to its score."""
     labelled = with_topic(rows, topics).withColumn("_row", F.monotonically_increasing_id())
-    helping = topics.scoring_weights().where(F.col("weight") > 0).withColumnRenamed("label", "topic")
-    contributions = (
-        bag_of_words(labelled, ["_row", *keep, "topic"])
-        .join(topics.weights.join_side(helping), ["topic", "term"])
-        .withColumn("contribution", F.col("tf") * F.col("weight"))
-    )
+    words = bag_of_words(labelled, ["_row", *keep, "topic"])
+    helping = topics.scoring_weights().where("weight > 0").withColumnRenamed("label", "topic")
+    weighted = topics.weights.part(helping).join_to(words, ["topic", "term"])
+    contributions = weighted.withColumn("contribution", F.col("tf") * F.col("weight"))
     best = top_per_group(contributions, ["_row"], [F.desc("contribution"), "term"], top)
     return best.select(*keep, "topic", "rank", "term", "contribution")

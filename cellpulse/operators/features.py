@@ -12,7 +12,7 @@ from cellpulse.sources.lookup import Lookup
 def _element_counts(rows: DataFrame, keep: Sequence[str], elements: Column) -> DataFrame:
     """The columns `keep` with each distinct element `term` of a row's array and its count `tf`.
 
-    Equal elements are adjacent once sorted, and only a repeated one has to look for its run's start.
+    Equal elements are adjacent once sorted, so only a repeated one has to look for its first.
     """
     run_length = "if(term = get(terms, last - 1), last + 2 - array_position(terms, term), 1)"
     return (
@@ -70,5 +70,5 @@ def tfidf_features(
     rows: DataFrame, keep: Sequence[str], idf: Lookup, text: str = "text"
 ) -> DataFrame:
     """The columns `keep` with `term`, `tf` and `value` = tf * idf for the pairs that `idf` has."""
-    known = bag_of_pairs(rows, keep, text).join(idf.join_side(), "term")
+    known = idf.join_to(bag_of_pairs(rows, keep, text), ["term"])
     return known.select(*keep, "term", "tf", (F.col("tf") * F.col("idf")).alias("value"))

@@ -27,7 +27,7 @@ from cellpulse.operators.windows import in_windows
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """What a feed follows, and how it keeps its cells.
+    """Which part of the map a feed follows, and how it keeps its cells.
 
     With `replay` a post enters its cell at the end of every window that holds it; without, once,
     on arrival. `conflate` sends only the last summary of a cell at each instant, which keeps the
@@ -35,7 +35,6 @@ class FeedSettings:
     once; a longer step is cheaper for a backlog and changes no message.
     """
 
-    keywords: Sequence[str] = ()
     box: Box = WORLD
     cells_per_degree: int = CELLS_PER_DEGREE
     window: SlidingWindow = WINDOW
@@ -45,9 +44,9 @@ class FeedSettings:
     step: timedelta = WINDOW.slide
 
 
-def feed_entries(posts: DataFrame, settings: FeedSettings) -> DataFrame:
-    """The entries that the wanted, located posts make in their cells."""
-    wanted = filter_keywords(filter_bbox(posts, settings.box), settings.keywords)
+def feed_entries(posts: DataFrame, keywords: Sequence[str], settings: FeedSettings) -> DataFrame:
+    """The entries that the located posts in the box, with any of the keywords, make in cells."""
+    wanted = filter_keywords(filter_bbox(posts, settings.box), keywords)
     cells = on_grid(wanted, settings.cells_per_degree)
     return replay_windows(cells, settings.window) if settings.replay else enter_once(cells)
 

@@ -10,11 +10,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellpulse.defaults import WINDOW
+from cellpulse.functions.geo import CELL
 from cellpulse.functions.text import SENTIMENTS, string_array
+from cellpulse.functions.times import SlidingWindow, period_number
 from cellpulse.models import Models, SentimentModel
-from cellpulse.operators.classify import sentiment_labels, top_topic
+from cellpulse.operators.classify import classify_cells, score_texts, sentiment_labels, top_topic
 from cellpulse.operators.ordered import with_chunks
-from cellpulse.operators.windows import ARRIVAL_ORDER
+from cellpulse.operators.windows import ARRIVAL_ORDER, in_windows, summarize_windows
+from cellpulse.sources.lookup import Lookup
+
+
+def label_windows(
+    cells: DataFrame, models: Models, window: SlidingWindow = WINDOW, busy_above: int = 2_000
+) -> DataFrame:
+    """The `topic` and `sentiment` of each cell in each window, by `window_end`; for tables.
+
+    Gathering a window's texts is cheapest, and safe for cells that never see more than
+    `busy_above` posts in a window's length. The others go through `label_groups`.
+    """
+    keys, labels = ["window_end", *CELL], ["topic", "sentiment"]
+    rates = cells.groupBy(*CELL, period_number("received_at", window.length)).count()
+    busy = Lookup(rates.where(F.col("count") > busy_above).select(*CELL).distinct())
+
+    def gathered(calm: DataFrame) -> DataFrame:
+        return classify_cells(summarize_windows(calm, window), models).select(*keys, *labels)
+
+    if busy.is_small and busy.local.num_rows == 0:
+        return gathered(cells)
+    scored = in_windows(score_texts(busy.join_to(cells, CELL, "semi"), *models), window)
+    reduced = label_groups(scored, keys, models).select(*keys, *labels)
+    return gathered(busy.join_to(cells, CELL, "anti")).unionByName(reduced)
 
 
 def label_groups(
@@ -45,11 +71,13 @@ def label_groups(
     placed = scored.withColumn("_read_in", F.spark_partition_id())
     posts = labelled(with_chunks(placed, [*keys, *order, "_read_in"]))
     chunks = _concatenate(posts, [*keys, "chunk"], order, additive, models.sentiment)
-    groups = _concatenate(chunks, keys, ["chunk"], {name: name for name in additive}, models.sentiment)
+    subtotals = {name: name for name in additive}
+    groups = _concatenate(chunks, keys, ["chunk"], subtotals, models.sentiment)
 
     whole = labelled(groups.withColumn("evidence", F.expr(f"array({', '.join(evidence)})")))
     agreeing = (
-        f"element_at(array({', '.join(votes[kind])}), {kind}_number) AS same_{kind}" for kind in votes
+        f"element_at(array({', '.join(counts)}), {kind}_number) AS same_{kind}"
+        for kind, counts in votes.items()
     )
     return whole.selectExpr(*keys, "n", "topic", "score", "margin", "sentiment", *agreeing)
 
@@ -68,7 +96,7 @@ def _concatenate(
     spanning = parts.withColumn("term", F.concat(previous_token, F.lit(" "), "first_token"))
     place = F.when(F.col("first_token").isNotNull(), F.struct(*order))
     return (
-        spanning.join(sentiment.effects, "term", "left")
+        sentiment.effects.join_to(spanning, ["term"], "left")
         .groupBy(*keys)
         .agg(
             *(F.expr(f"sum({amount}) AS {name}") for name, amount in additive.items()),

@@ -86,16 +86,20 @@ def track_cells(
     lifetimes = sorted(set(ttl_seconds))
     if not lifetimes or lifetimes[0] <= 0:
         raise ValueError("ttl_seconds must hold positive lifetimes")
-    corners = {axis: f"cell_{axis} / {cells_per_degree}" for axis in ("lat", "lng")}
-    offsets = (f"rint(({a} - {corners[a]}) * {_STEPS_PER_DEGREE}) AS {a}" for a in corners)
-    serial = "monotonically_increasing_id() AS serial"
-    entries = cells.selectExpr(*CELL, "received_at", "post_id", *offsets, serial)
+    entries = cells.selectExpr(
+        *CELL,
+        "received_at",
+        "post_id",
+        f"rint((lat - cell_lat / {cells_per_degree}) * {_STEPS_PER_DEGREE}) AS north",
+        f"rint((lng - cell_lng / {cells_per_degree}) * {_STEPS_PER_DEGREE}) AS east",
+        "monotonically_increasing_id() AS serial",
+    )
 
     # An event is a post reaching an age: 0 on arrival, or a lifetime. Expiries sort first.
     changes = {
-        f"{name}_{ttl}": F.expr(f"CASE age WHEN 0 THEN {amount} WHEN {ttl} THEN -{amount} ELSE 0 END")
+        f"{name}_{ttl}": F.expr(f"CASE age WHEN 0 THEN {x} WHEN {ttl} THEN -{x} ELSE 0 END")
         for ttl in lifetimes
-        for name, amount in (("n", 1), ("lat", "lat"), ("lng", "lng"))
+        for name, x in {"n": "1", "north": "north", "east": "east"}.items()
     }
     events = (
         materialize(entries, "entries")
@@ -105,10 +109,17 @@ def track_cells(
     )
     running = running_totals(events, CELL, ["at", "arrives", "post_id", "serial"], list(changes))
 
-    def state(ttl: int) -> str:
-        means = (f"{corners[a]} + {a}_{ttl} / n_{ttl} / {_STEPS_PER_DEGREE} AS {a}" for a in corners)
-        return f"struct({ttl} AS ttl_s, n_{ttl} AS n, {', '.join(means)})"
-
-    states = f"inline(array({', '.join(map(state, lifetimes))}))"
-    tracked = running.where("arrives").selectExpr(*CELL, "received_at", "post_id", states)
-    return tracked.select("ttl_s", *CELL, "received_at", "n", "post_id", "lat", "lng")
+    states = ", ".join(
+        f"struct({ttl} AS ttl_s, n_{ttl} AS n, north_{ttl} AS north, east_{ttl} AS east)"
+        for ttl in lifetimes
+    )
+    tracked = running.where("arrives").drop("north", "east")
+    return tracked.selectExpr("*", f"inline(array({states}))").selectExpr(
+        "ttl_s",
+        *CELL,
+        "received_at",
+        "n",
+        "post_id",
+        f"cell_lat / {cells_per_degree} + north / n / {_STEPS_PER_DEGREE} AS lat",
+        f"cell_lng / {cells_per_degree} + east / n / {_STEPS_PER_DEGREE} AS lng",
+    )

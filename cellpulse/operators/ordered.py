@@ -43,13 +43,14 @@ def with_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _sample_cuts(places: DataFrame) -> tuple[int, Column]:
-    """A few of the `_place` structs per shuffle partition: how many, and a sorted constant array."""
+    """A few `_place` structs per shuffle partition: how many, and a sorted constant array."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _CHUNKS_PER_PARTITION, _MAX_CHUNKS)
     sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0)
     cuts = {cut for (cut,) in sample.select(F.to_json("_place", _EXACT_JSON)).collect()}
     array_type = ArrayType(places.schema["_place"].dataType)
-    return len(cuts), F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type, _EXACT_JSON))
+    listed = F.lit(f"[{','.join(cuts)}]")
+    return len(cuts), F.sort_array(F.from_json(listed, array_type, _EXACT_JSON))
 
 
 def running_totals(

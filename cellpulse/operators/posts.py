@@ -48,7 +48,9 @@ def filter_keywords(posts: DataFrame, keywords: Iterable[str] = ()) -> DataFrame
     return posts.where(F.arrays_overlap(tokens("text"), F.array(*wanted)))
 
 
-def filter_bbox(posts: DataFrame, box: Box = WORLD, lat: str = "lat", lng: str = "lng") -> DataFrame:
+def filter_bbox(
+    posts: DataFrame, box: Box = WORLD, lat: str = "lat", lng: str = "lng"
+) -> DataFrame:
     """The rows inside `box`, edges included. The whole world keeps unlocated rows too."""
     if box == WORLD:
         return posts

@@ -13,17 +13,17 @@ _TILE_DEGREES = 5
 _EVERYWHERE = 1_000_000
 
 
-def _tile_number(coordinate: str) -> Column:
-    return F.floor(F.col(coordinate) / _TILE_DEGREES)
-
-
 def _tile(row: Column, column: Column) -> Column:
     return row * 1_000 + column
 
 
-def _tile_numbers(low: str, high: str, limit: float) -> Column:
-    first, last = (F.greatest(F.least(edge, F.lit(limit)), F.lit(-limit)) for edge in (low, high))
-    return F.explode(F.sequence(F.floor(first / _TILE_DEGREES), F.floor(last / _TILE_DEGREES)))
+def _band(degrees: Column) -> Column:
+    return F.floor(degrees / _TILE_DEGREES)
+
+
+def _bands_between(low: str, high: str, limit: float) -> Column:
+    edges = (F.greatest(F.least(edge, F.lit(limit)), F.lit(-limit)) for edge in (low, high))
+    return F.explode(F.sequence(*map(_band, edges)))
 
 
 class Subscriptions:
@@ -35,38 +35,35 @@ class Subscriptions:
     """
 
     def __init__(self, filters: DataFrame):
-        corners = F.array(*Box._fields)
-        filters = filters.withColumn("anywhere", corners == F.lit(list(WORLD)))
+        filters = filters.withColumn("anywhere", F.array(*Box._fields) == F.lit(list(WORLD)))
         about = ["filter_id", "anywhere", *Box._fields]
 
-        keywords = F.array_distinct(F.transform(F.array_compact("keywords"), lambda k: F.lower(k)))
-        self._by_word = Lookup(filters.select(*about, F.explode(keywords).alias("word")))
+        words = "explode(array_distinct(transform(array_compact(keywords), k -> lower(k)))) AS word"
+        self._by_word = Lookup(filters.selectExpr(*about, words))
 
-        wordless = filters.where(F.zeroifnull(F.array_size("keywords")) == 0)
-        global_ = wordless.where("anywhere").select(*about, F.lit(_EVERYWHERE).alias("tile"))
-        local = (
-            wordless.where(~F.col("anywhere"))
-            .withColumn("row", _tile_numbers("sw_lat", "ne_lat", WORLD.ne_lat))
-            .withColumn("column", _tile_numbers("sw_lng", "ne_lng", WORLD.ne_lng))
+        wordless = filters.where("keywords IS NULL OR size(keywords) = 0")
+        worldwide = wordless.where("anywhere").select(*about, F.lit(_EVERYWHERE).alias("tile"))
+        boxed = (
+            wordless.where("NOT anywhere")
+            .withColumn("row", _bands_between("sw_lat", "ne_lat", WORLD.ne_lat))
+            .withColumn("column", _bands_between("sw_lng", "ne_lng", WORLD.ne_lng))
             .select(*about, _tile(F.col("row"), F.col("column")).alias("tile"))
         )
-        self._by_tile = Lookup(local.unionByName(global_))
+        self._by_tile = Lookup(boxed.unionByName(worldwide))
 
     def route(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`filter_id` and the columns `keep`, once for each row and filter that it matches.
 
         It takes a table or a micro-batch. Only keyword matches are shuffled, to count each once.
         """
-        box = Box(*map(F.col, Box._fields))
-        in_box = F.col("anywhere") | box.holds(F.col("lat"), F.col("lng"))
+        lat, lng = F.col("lat"), F.col("lng")
+        in_box = F.col("anywhere") | Box(*map(F.col, Box._fields)).holds(lat, lng)
 
-        tiles = F.array(_tile(_tile_number("lat"), _tile_number("lng")), F.lit(_EVERYWHERE))
-        by_tile = posts.withColumn("tile", F.explode(tiles)).join(self._by_tile.join_side(), "tile")
+        tile = F.explode(F.array(_tile(_band(lat), _band(lng)), F.lit(_EVERYWHERE)))
+        by_tile = self._by_tile.join_to(posts.withColumn("tile", tile), ["tile"])
 
-        by_word = (
-            posts.withColumn("_row", F.monotonically_increasing_id())
-            .withColumn("word", F.explode(tokens("text")))
-            .join(self._by_word.join_side(), "word")
-        )
+        numbered = posts.withColumn("_row", F.monotonically_increasing_id())
+        words = numbered.withColumn("word", F.explode(tokens("text")))
+        by_word = self._by_word.join_to(words, ["word"])
         once = by_word.where(in_box).select("_row", "filter_id", *keep).distinct().drop("_row")
         return by_tile.where(in_box).select("filter_id", *keep).unionByName(once)

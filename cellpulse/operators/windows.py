@@ -13,7 +13,7 @@ from cellpulse.defaults import WINDOW
 from cellpulse.functions.geo import CELL, at_origin
 from cellpulse.functions.numbers import floor_div
 from cellpulse.functions.text import joined_text
-from cellpulse.functions.times import SlidingWindow, micros, shifted
+from cellpulse.functions.times import SlidingWindow
 
 # The two orders of posts. Each starts with the time that windows and cell state then run on.
 ARRIVAL_ORDER = ("received_at", "post_id")
@@ -51,19 +51,15 @@ def _by_window_and_cell(cells: DataFrame, window: SlidingWindow, time: str) -> G
     """
     if cells.isStreaming:
         return cells.groupBy(window.over(time), *CELL)
-    slide, phase, size = micros(window.slide), micros(window.phase), _WINDOWS_PER_STRETCH
-    at = F.unix_micros(time) - phase
-    first, last = floor_div(at, slide) + 1, floor_div(at + micros(window.length), slide)
-    numbers = f"sequence(greatest(first, stretch * {size}), least(last, (stretch + 1) * {size} - 1))"
-    end = F.timestamp_micros(F.col("number") * slide + phase)
-    return (
-        cells.withColumn("stretch", F.explode(F.sequence(floor_div(first, size), floor_div(last, size))))
-        .repartition(*CELL, "stretch")
-        .withColumns({"first": first, "last": last})
-        .withColumn("number", F.explode(F.expr(numbers)))
-        .withColumn("window", F.struct(shifted(end, -window.length).alias("start"), end.alias("end")))
-        .groupBy("window", *CELL, "stretch")
-    )
+    first, last = window.numbers_holding(time)
+    stretches = F.sequence(*(floor_div(number, _WINDOWS_PER_STRETCH) for number in (first, last)))
+    placed = cells.withColumn("stretch", F.explode(stretches)).repartition(*CELL, "stretch")
+
+    opening = F.col("stretch") * _WINDOWS_PER_STRETCH
+    closing = opening + (_WINDOWS_PER_STRETCH - 1)
+    numbers = F.sequence(F.greatest(first, opening), F.least(last, closing))
+    repeated = placed.withColumn("number", F.explode(numbers))
+    return repeated.groupBy(window.bounds(F.col("number")).alias("window"), *CELL, "stretch")
 
 
 def summarize_windows(

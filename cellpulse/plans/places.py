@@ -36,7 +36,8 @@ peaks AS (
   FROM summaries GROUP BY ALL)
 SELECT hour_start,
        row_number() OVER (PARTITION BY hour_start
-                          ORDER BY peak_n DESC, n_windows DESC, cell_lat, cell_lng)::INTEGER AS rank,
+                          ORDER BY peak_n DESC, n_windows DESC, cell_lat, cell_lng)::INTEGER
+         AS rank,
        * EXCLUDE (hour_start)
 FROM peaks QUALIFY rank <= 10"""
 

@@ -38,7 +38,8 @@ SELECT *, n > 0 AND lat = 0 AND lng = 0 AS withheld FROM updates"""
 def event_time_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell updates and tombstones in writing order, from the stream that arrives out of order."""
     work = scratch_path(spark, "event-time-tracking")
-    source, target, checkpoint = inputs.post_source(data_dir), f"{work}/updates", f"{work}/checkpoint"
+    source = inputs.post_source(data_dir)
+    target, checkpoint = f"{work}/updates", f"{work}/checkpoint"
     event_time_tracking(spark, source, target, checkpoint, step=tracking.BULK_SLICE).finish()
     return read_output(spark, target, CELL_UPDATES)
 
@@ -83,13 +84,11 @@ def cell_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 CELL_TOMBSTONES_SQL = f"""
 WITH {sql.CELLS},
 gaps AS (
-  SELECT *, epoch_us(received_at)
-            - lag(epoch_us(received_at)) OVER (PARTITION BY cell_lat, cell_lng ORDER BY serial) AS gap
-  FROM cells),
+  SELECT *, epoch_us(received_at) - lag(epoch_us(received_at)) OVER in_cell AS gap
+  FROM cells WINDOW in_cell AS (PARTITION BY cell_lat, cell_lng ORDER BY serial)),
 bursts AS (
-  SELECT *, count(*) FILTER (gap >= 6000000) OVER (PARTITION BY cell_lat, cell_lng ORDER BY serial)
-              AS burst
-  FROM gaps)
+  SELECT *, count(*) FILTER (gap >= 6000000) OVER in_cell AS burst
+  FROM gaps WINDOW in_cell AS (PARTITION BY cell_lat, cell_lng ORDER BY serial))
 SELECT cell_lat, cell_lng, make_timestamp(max(epoch_us(received_at)) + 6000000) AS tombstone_at,
        min(received_at) AS started_at, count(*) AS n_rows, count(DISTINCT post_id) AS n_posts
 FROM bursts GROUP BY cell_lat, cell_lng, burst"""

@@ -15,7 +15,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "cellpulse", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "cellpulse", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with `SETTINGS` and then `settings`. No result depends on them, only speed."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def _after(current: list[_Commit], commit: _Commit) -> list[_Commit]:
+    """The folders that make up the table once `commit` is in, oldest first."""
+    return [*(older for older in current if older.last < commit.first), commit]
+
+
 class KeyedTable:
     """A table with one row per key, changed by a single writer.
 
@@ -44,6 +50,7 @@ class KeyedTable:
         self.columns = no_rows(spark, schema).columns
         self._stored_schema = f"{schema}, {DELETED} boolean, {_VERSION} bigint"
         self._fold_every = fold_every
+        self._as_written: list[_Commit] = []
 
     @property
     def version(self) -> int:
@@ -77,9 +84,12 @@ class KeyedTable:
         folded = [commit for commit in current if commit.first > version - self._span(version)]
         if folded:
             rows = self._newest_per_key(self._scan(folded).unionByName(rows))
-        folder = f"{folded[0].first if folded else following}-{version}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        files.write_marker(self.spark, f"{self.path}/_commits", folder)
+        first = folded[0].first if folded else following
+        commit = _Commit(version, first, f"{first}-{version}-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{self.path}/{commit.folder}")
+        self._as_written = []
+        files.write_marker(self.spark, f"{self.path}/_commits", commit.folder)
+        self._as_written = _after(current, commit)
 
     def superseded(self) -> list[str]:
         """The folders of folded or abandoned upserts, which new readers no longer open."""
@@ -99,10 +109,8 @@ class KeyedTable:
         return sorted(_Commit(int(m[2]), int(m[1]), m[0]) for m in found if m)
 
     def _current(self) -> list[_Commit]:
-        current: list[_Commit] = []
-        for commit in self._listed(f"{self.path}/_commits"):
-            current = [*(older for older in current if older.last < commit.first), commit]
-        return current
+        # The one writer knows what it wrote, so a long-running stream lists the folder only once.
+        return self._as_written or reduce(_after, self._listed(f"{self.path}/_commits"), [])
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

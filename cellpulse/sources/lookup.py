@@ -1,6 +1,8 @@
-"""The size check behind every broadcast of a table that users supply."""
+"""The size check behind every broadcast of a table whose size depends on users or data."""
 
+from collections.abc import Sequence
 from functools import cached_property
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,9 +13,11 @@ MAX_ROWS_SETTING = "spark.cellpulse.lookup.maxRows"
 DEFAULT_MAX_ROWS = 4_000_000
 MAX_BYTES = 128 << 20
 
+_SALTS = 16
+
 
 class Lookup:
-    """A model or subscription table that posts are matched against. It is measured once."""
+    """A model, subscription or other table that posts are matched against. It is measured once."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
@@ -25,11 +29,26 @@ class Lookup:
         table = self.rows.limit(limit + 1).toArrow()
         return table if table.num_rows <= limit and table.nbytes <= MAX_BYTES else None
 
-    def join_side(self, part: DataFrame | None = None) -> DataFrame:
-        """The table, or a `part` made from it that is no larger, as the other side of a join.
-
-        It is broadcast if small. Otherwise it is shuffled, and adaptive execution splits the
-        partitions of frequent keys.
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.local is not None
+
+    def part(self, rows: DataFrame) -> Self:
+        """A lookup of `rows` that were made from this table and are no larger than it."""
+        part = type(self)(rows)
+        if self.is_small:
+            part.is_small = True
+        return part
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """`rows` joined with the table: an inner, left, semi or anti join.
+
+        A small table is broadcast. A large one is shuffled under several salts, so that the rows
+        with a frequent key, such as a common word, are spread over that many tasks.
         """
-        side = self.rows if part is None else part
-        return side if self.local is None else F.broadcast(side)
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

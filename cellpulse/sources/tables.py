@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ from cellpulse.sources import files, schemas
 class Source:
     """A file, folder or glob in a file format that Spark reads, such as Parquet, ORC or JSON.
 
-    A stream takes files in the order in which they were written, and expects a later file to hold
-    no earlier arrival. `files_per_batch` bounds a micro-batch when there is a backlog; without
-    it, a micro-batch takes all the files that are waiting.
+    A stream takes files in the order in which they were written. A later file may hold arrivals up
+    to `disorder` older than those before it, as when several receivers write; windows wait that
+    much longer. `files_per_batch` bounds a micro-batch when there is a backlog; without it, a
+    micro-batch takes all the files that are waiting.
     """
 
     path: str
     format: str = "parquet"
     files_per_batch: int | None = None
+    disorder: timedelta = timedelta(0)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """What the source holds now."""
@@ -50,7 +53,7 @@ def read_table(spark: SparkSession, folder: str, name: str, format: str = "parqu
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
+    """A DataFrame that the optimizer knows to be empty, so joining with it costs nothing."""
     row = F.lit(None).cast(f"struct<{schema}>")
     return spark.range(1).select(row.alias("row")).select("row.*").limit(0)
 
@@ -74,6 +77,8 @@ def write_by_day(rows: DataFrame, path: str, time: str) -> None:
     replace_partitions(rows.withColumn("day", utc_day(time)), path, ["day"])
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_batch(
+    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
     """Add a micro-batch to a table. A batch that is run again takes its first attempt's place."""
     replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [*partition_by, "batch"])

@@ -76,7 +76,9 @@ def heavy_cell_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, HEAVY_CELL_SUMMARIES, ["day"])
 
 
-def heavy_cell_watch(spark: SparkSession, source: Source, target: str, checkpoint: str) -> StreamJob:
+def heavy_cell_watch(
+    spark: SparkSession, source: Source, target: str, checkpoint: str
+) -> StreamJob:
     """Keep the `heavy_cell_table` at `target` up to date."""
     summaries = heavy_cell_table(spark, target)
 

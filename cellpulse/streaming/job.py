@@ -1,6 +1,6 @@
 """Running the streaming queries of one job, on a clock that follows the input's arrivals."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Self
@@ -13,24 +13,11 @@ from cellpulse.defaults import BATCH_INTERVAL
 from cellpulse.functions.times import interval
 from cellpulse.sources import files, schemas
 from cellpulse.sources.tables import Source
+from cellpulse.streaming.settings import stream_defaults
 
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 _POLL_SECONDS = 0.2
 
-# State lives on disk rather than on the heap, unless the session has made its own choice.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-# On a mounted file system Spark's default manager starts several processes for every rename.
-_MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 class StreamJob:
     """One `input` stream, the outputs made from it, and the folder that records their progress.
@@ -68,17 +55,21 @@ class StreamJob:
         """
         ticks = self.input.select(F.col("received_at").alias("_clock")).union(self._other_ticks())
         timed = rows.unionByName(ticks, allowMissingColumns=True)
-        timed = timed.withWatermark("_clock", interval(delay))
+        timed = timed.withWatermark("_clock", interval(delay + self._source.disorder))
         is_row = F.col("_clock").isNull()
         # Observing also stops later filters from being pushed up to where they would drop ticks.
         observed = timed.observe("awaited", F.count(F.when(is_row, 1)).alias("rows"))
         watermark = timed.schema["_clock"].metadata
         return observed.where(is_row).drop("_clock").withMetadata(time, watermark)
 
-    def append(self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Self:
+    def append(self, name: str, rows: DataFrame, path: str) -> Self:
         """Add an output that appends `rows` to a Parquet table, exactly once."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        self._writers[name] = writer.partitionBy(*partition_by)
+        self._writers[name] = rows.writeStream.format("parquet").option("path", path)
+        return self
+
+    def show(self, name: str, rows: DataFrame) -> Self:
+        """Add an output that prints the first `rows` of each micro-batch."""
+        self._writers[name] = rows.writeStream.format("console").option("truncate", False)
         return self
 
     def for_each_batch(
@@ -93,7 +84,7 @@ class StreamJob:
         every: timedelta = BATCH_INTERVAL,
         until: Callable[[StreamingQuery], bool] = lambda query: False,
     ) -> None:
-        """Run live. Returns when an output is stopped or all satisfy `until`; raises if one fails."""
+        """Run live, until an output is stopped or all satisfy `until`. Raises if one fails."""
         self._require_open()
         with self._started(processingTime=interval(every)) as queries:
             while not all(map(until, queries)):
@@ -127,7 +118,7 @@ class StreamJob:
 
     def _require_open(self) -> None:
         if files.exists(self.spark, f"{self._end_marks}/reached"):
-            raise RuntimeError(f"the job at {self._checkpoint} was finished and takes no more input")
+            raise RuntimeError(f"the job at {self._checkpoint} is finished and takes no more input")
 
     def _drain(self) -> None:
         with self._started(availableNow=True) as queries:
@@ -136,12 +127,9 @@ class StreamJob:
 
     @contextmanager
     def _started(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
-        settings = dict(_STATE_SETTINGS)
-        if files.scheme(self.spark, self._checkpoint) == "file":
-            settings |= _MOUNTED_CHECKPOINT_SETTINGS
         queries = []
         try:
-            with _session_defaults(self.spark, settings):
+            with stream_defaults(self.spark, self._checkpoint):
                 for name, writer in self._writers.items():
                     location = f"{self._checkpoint}/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=location))
@@ -156,18 +144,6 @@ def is_idle(query: StreamingQuery) -> bool:
     progress = query.lastProgress
     if progress is None:
         return False
-    reading = any(s.numInputRows for s in progress.sources if s.description.startswith("File"))
+    folders = [source for source in progress.sources if source.description.startswith("File")]
+    reading = any(folder.startOffset != folder.endOffset for folder in folders)
     return not reading and not any(state.numRowsTotal for state in progress.stateOperators)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that are unset, just long enough for a query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

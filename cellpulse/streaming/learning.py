@@ -39,7 +39,7 @@ class OnlineSentiment:
         return SentimentModel(self._initial.idf, Lookup(untouched.unionByName(learned)))
 
     def test_results(self) -> DataFrame:
-        """Per `batch`, the `accuracy` before learning from it, next to that of the initial model."""
+        """Per `batch`, the `accuracy` before learning from it, beside the initial model's."""
         return read_output(self._spark, self._results, _TEST_RESULTS)
 
     def apply(self, examples: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """The table behind a live map: each cell's latest labelled summary."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,8 +84,6 @@ def live_map_updates(
 ) -> StreamJob:
     """Keep the `LiveMap` at `target` up to date."""
     models = Models.load(spark, topic_model, sentiment_model)
-    live_map = LiveMap(spark, target)
+    apply = partial(LiveMap(spark, target).apply, models=models)
     job = StreamJob(spark, source, checkpoint)
-    return job.for_each_batch(
-        "map", project_geo(job.input), lambda posts, batch_id: live_map.apply(posts, batch_id, models)
-    )
+    return job.for_each_batch("map", project_geo(job.input), apply)

@@ -22,10 +22,12 @@ from cellpulse.operators.classify import with_topic
 from cellpulse.operators.features import word_occurrences
 from cellpulse.operators.ordered import top_per_group
 from cellpulse.sources.scratch import materialize
+from cellpulse.sources.tables import no_rows
 from cellpulse.training.topics import label_biases, word_weights
 
 # Links and user names split into tokens that always occur together, but are no theme.
 _LINKS_AND_MENTIONS = r"https?://\S+|@[\p{L}\p{N}_]+"
+_TOPIC_WORDS = "label string, term string, count bigint, weight double"
 _SMOOTHING = 3.0
 _ROTATION_STEPS = 100
 
@@ -70,16 +72,15 @@ def discover_topics(
     n_cells = uses.select(*CELL).distinct().count()
     candidates = uses.groupBy("term").count().where(F.col("count").between(2, max_share * n_cells))
     seeds = [row.term for row in candidates.orderBy(F.desc("count"), "term").take(seed_words)]
+    if not seeds:
+        return DiscoveredTopics({}, no_rows(cells.sparkSession, _TOPIC_WORDS))
 
     # A document holds at most `seed_words` terms, however much was said in its cell.
-    seed_terms = cells.sparkSession.createDataFrame(pa.table({"term": pa.array(seeds, "string")}))
-    documents = uses.join(F.broadcast(seed_terms), "term").groupBy(*CELL)
-    documents = materialize(documents.agg(F.sort_array(F.collect_list("term")).alias("terms")), "cells")
-    if seeds:
-        assigned = with_topic(documents, _sketch_topics(documents, seeds, n_topics), "terms")
-    else:
-        assigned = documents.withColumn("topic", F.lit(""))
-    assigned = materialize(assigned.select(*CELL, F.col("topic").alias("label")), "cell-topics")
+    seed_terms = F.broadcast(cells.sparkSession.createDataFrame(pa.table({"term": seeds})))
+    terms = F.sort_array(F.collect_list("term")).alias("terms")
+    documents = materialize(uses.join(seed_terms, "term").groupBy(*CELL).agg(terms), "documents")
+    assigned = with_topic(documents, _sketch_topics(documents, seeds, n_topics), "terms")
+    assigned = materialize(assigned.selectExpr(*CELL, "topic AS label"), "cell-topics")
 
     sizes = dict(sorted(assigned.groupBy("label").count().collect()))
     counts = uses.join(assigned, list(CELL)).groupBy("label", "term").count()
@@ -111,7 +112,7 @@ def _sketch_topics(documents: DataFrame, seeds: list[str], n_topics: int) -> Top
 
 
 def _co_occurrence(documents: DataFrame, seeds: list[str]) -> np.ndarray:
-    """The seeds x seeds matrix X'X, where X has a unit-length row of zeros and ones per document."""
+    """The seeds x seeds matrix X'X, where X marks each document's seeds in a row of length 1."""
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros((len(seeds), len(seeds)))
@@ -126,7 +127,8 @@ def _co_occurrence(documents: DataFrame, seeds: list[str]) -> np.ndarray:
 
     parts = documents.select("terms").mapInArrow(multiply, "entry bigint, value double")
     entries, values = parts.groupBy("entry").sum("value").toArrow().columns
-    upper = np.bincount(entries.to_numpy(), values.to_numpy(), len(seeds) ** 2).reshape(len(seeds), -1)
+    upper = np.zeros((len(seeds), len(seeds)))
+    upper.flat[entries.to_numpy()] = values.to_numpy()
     return upper + np.triu(upper, 1).T
 
 

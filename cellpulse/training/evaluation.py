@@ -15,7 +15,8 @@ def confusion_matrix(examples: DataFrame, topics: TopicModel) -> DataFrame:
     Where the two agree, `label_share` is the recall and `predicted_share` the precision.
     """
     labelled = with_topic(examples.where(F.col("label").isNotNull()), topics)
-    counts = labelled.groupBy("label", F.col("topic").alias("predicted")).agg(F.count("*").alias("n"))
+    outcomes = labelled.groupBy("label", F.col("topic").alias("predicted"))
+    counts = outcomes.agg(F.count("*").alias("n"))
     return counts.withColumns(
         {
             f"{side}_share": F.col("n") / F.sum("n").over(Window.partitionBy(side))
@@ -35,9 +36,10 @@ def threshold_curve(examples: DataFrame, sentiment: SentimentModel) -> DataFrame
         F.count_if(~F.col("is_positive")).alias("false_positives"),
     )
     counts = ["true_positives", "false_positives"]
-    levels = materialize(levels, "thresholds").selectExpr("*", "1 AS rank", "0 - threshold AS depth")
+    levels = materialize(levels, "thresholds")
     positives, negatives = levels.groupBy().sum(*counts).first()
-    curve = running_totals(levels, [], ["depth"], ["rank", *counts])
+    falling = levels.selectExpr("*", "1 AS rank", "0 - threshold AS depth")
+    curve = running_totals(falling, [], ["depth"], ["rank", *counts])
     hits, false_alarms = F.col("true_positives"), F.col("false_positives")
     return curve.select(
         "rank",

@@ -54,17 +54,18 @@ def changed_weights(
     training = examples.where(~F.col("held_out") & F.col("is_positive").isNotNull())
     (text_bytes,) = training.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_shards = max(_MIN_SHARDS, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
-    features = (
-        tfidf_features(training, ["example_id", "is_positive"], model.idf)
-        .join(model.weights.join_side(), "term", "left")
-        .select("example_id", "is_positive", "term", "value", F.zeroifnull("weight").alias("weight"))
+    features = tfidf_features(training, ["example_id", "is_positive"], model.idf).drop("tf")
+    shards = (
+        model.weights.join_to(features, ["term"], "left")
+        .fillna({"weight": 0.0})
         .withColumn("shard", F.pmod(F.xxhash64("example_id"), F.lit(n_shards)))
+        .groupBy("shard")
     )
 
     def learn(shard: pa.Table) -> pa.Table:
         return _learn_in_order(shard, aggressiveness)
 
-    changes = features.groupBy("shard").applyInArrow(learn, "term string, old double, change double")
+    changes = shards.applyInArrow(learn, "term string, old double, change double")
     mixed = F.max("old") + F.sum("change") / n_shards
     return changes.groupBy("term").agg(mixed.alias("weight"))
 

@@ -46,4 +46,4 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             same = pc.equal(got, wanted).fill_null(pc.and_(got.is_null(), wanted.is_null()))
         wrong = np.flatnonzero(~np.asarray(same, bool))[:3]
-        assert not wrong.size, (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        assert not wrong.size, [name, *(t.take(wrong).to_pylist() for t in (actual, expected))]

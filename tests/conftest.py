@@ -14,6 +14,9 @@ from cellpulse.sources.lookup import MAX_ROWS_SETTING
 from cellpulse.sources.schemas import BY_TABLE
 from tests.samples import RAW_SCHEMA, awkward_posts, raw_table
 
+# Tests run many small plans once each, for which the optimizing compiler does not pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -23,9 +26,11 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -39,7 +39,8 @@ def post(
 ) -> dict:
     """A raw row that arrives at `second`, having been written `delay` seconds earlier."""
     geo = place and {"latitude": place[0], "longitude": place[1]}
-    return dict(id=post_id, created_at=at(second - delay), received_at=at(second), text=text, geo=geo)
+    times = {"created_at": at(second - delay), "received_at": at(second)}
+    return {"id": post_id, **times, "text": text, "geo": geo}
 
 
 def in_cell(cell_lat: int, cell_lng: int) -> tuple[float, float]:

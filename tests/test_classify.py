@@ -11,9 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from cellpulse.functions.text import tokens
-from cellpulse.models import packed
+from cellpulse.models import Models, packed
 from cellpulse.operators import classify, features
-from cellpulse.operators.group_labels import label_groups
+from cellpulse.operators.group_labels import label_groups, label_windows
+from cellpulse.plans import inputs
+from tests.comparison import assert_same_rows
 from tests.samples import frame, post, posts_of, rows_of
 
 PIECES = ["good", "Game", "bad", "RAIN", "the", "x", " ", " ", ",", "_", "\n", "😀"]
@@ -53,13 +55,14 @@ def test_spark_and_the_scorer_split_texts_alike(spark):
     texts += ["ΟΔΟΣ ΣΟΦΟΣ, Σ", "İSTANBUL"]
     in_spark = frame(spark, n=range(len(texts)), text=texts).select("n", tokens("text").alias("t"))
     flat, owners = packed.split_tokens(pa.array(texts))
-    assert list(zip(owners, flat.to_pylist())) == [(n, t) for n, ts in rows_of(in_spark) for t in ts]
+    expected = [(n, token) for n, found in rows_of(in_spark) for token in found]
+    assert list(zip(owners, flat.to_pylist())) == expected
 
 
 @given(st.lists(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map(" ".join), max_size=5)))
 def test_a_list_of_texts_scores_like_its_joined_text(rows):
     effects = {"good game": 1.0, "bad rain": -2.0, "rain good": 0.5, "the the": 4.0, "x": 8.0}
-    weights = pa.table({"label": ["a", "b", "b"], "term": ["game", "rain", "the"], "weight": [2.0] * 3})
+    weights = pa.table({"label": list("abb"), "term": ["game", "rain", "the"], "weight": [2.0] * 3})
     pairs = packed.pack_pairs(
         pa.table({"term": list(effects), "idf": [1.0] * len(effects)}),
         pa.table({"term": list(effects), "weight": list(effects.values())}),
@@ -91,6 +94,11 @@ def test_a_huge_group_is_labelled_like_its_joined_text(spark, models):
     assert rows_of(group, *columns) == rows_of(whole, *columns)
 
 
+def test_windows_of_busy_cells_get_the_same_labels(spark, data_dir):
+    cells, models = inputs.cells(spark, data_dir), Models.load(spark, data_dir)
+    assert_same_rows(label_windows(cells, models, busy_above=4), label_windows(cells, models))
+
+
 def test_ngrams_of_several_lengths(spark):
     texts = frame(spark, text=["A b, c", "d", None])
     runs = [(1, "a"), (1, "a b"), (1, "a b c"), (1, "d"), (2, "b"), (2, "b c"), (3, "c")]

@@ -22,7 +22,8 @@ def test_active_cells_are_within_five_percent(spark, tables):
     seen = defaultdict(list)
     for second, *cell in rows_of(inputs.cells(spark, folder), "received_at", *CELL):
         monday = (second + DAY) // (7 * DAY) * 7 * DAY - DAY
-        for period in ("hour", second // HOUR * HOUR), ("day", second // DAY * DAY), ("week", monday):
+        starts = {"hour": second // HOUR * HOUR, "day": second // DAY * DAY, "week": monday}
+        for period in starts.items():
             seen[period].append(tuple(cell))
     estimates = rows_of(places.approx_active_cells(spark, folder))
     assert [row[:3] for row in estimates] == sorted((*key, len(v)) for key, v in seen.items())
@@ -62,7 +63,8 @@ def test_heavy_cells_of_the_stream_are_within_bounds(spark, tables):
 
 def test_heavy_cell_summaries_stay_small_and_right_over_many_batches(spark):
     draw = random.Random(7)
-    numbers = [draw.choice([draw.randrange(9_000), int(draw.paretovariate(0.4))]) for _ in range(20_000)]
+    even_or_skewed = ([draw.randrange(9_000), int(draw.paretovariate(0.4))] for _ in range(20_000))
+    numbers = map(draw.choice, even_or_skewed)
     rows = [post(i, i, in_cell(number % 90_000, 0)) for i, number in enumerate(numbers)]
     summaries = no_rows(spark, sketches.HEAVY_CELL_SUMMARIES)
     for start in range(0, len(rows), 5_000):

@@ -70,7 +70,8 @@ def test_repair_writes_only_touched_summaries_and_only_once(spark, tmp_path):
 
 
 def test_a_rollout_raises_the_revision_of_changed_posts_once(spark, models, tmp_path):
-    posts = posts_of(spark, [post(1, 0, text="rain"), post(2, 0, text="game"), post(2, 9, text="rain")])
+    rows = [post(1, 0, text="rain"), post(2, 0, text="game"), post(2, 9, text="rain")]
+    posts = posts_of(spark, rows)
     labels = PostLabels(spark, str(tmp_path))
     for model in (models.topics, models.topics.pruned(2), models.topics.pruned(2)):
         labels.roll_out(posts, model)
@@ -97,7 +98,7 @@ def test_keyed_table_follows_a_dict_through_folds_gaps_and_deletes(spark, table,
 def test_a_repeated_version_is_skipped_and_a_failed_upsert_leaves_no_trace(spark, table):
     table.upsert(frame(spark, key=[1], value=[1]))
     table.upsert(frame(spark, key=[1], value=[2]), version=0)
-    failing = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error(F.lit("made-up failure")))
+    failing = F.expr("if(id < 3, id, raise_error('made-up failure'))")
     with pytest.raises(PySparkException):
         table.upsert(spark.range(4).select(F.col("id").alias("key"), failing.alias("value")))
     assert (table.version, rows_of(table.read())) == (0, [(1, 1)])

@@ -27,7 +27,8 @@ def test_cells_are_floored_as_doubles_and_bad_positions_have_none(spark):
         None: "",
     }
     cells = ops.assign_cell(posts_of(spark, (post(i, 0, place) for i, place in enumerate(keys))))
-    assert rows_of(cells.select("post_id", cell_key().alias("key"))) == list(enumerate(keys.values()))
+    found = rows_of(cells.select("post_id", cell_key().alias("key")))
+    assert found == list(enumerate(keys.values()))
     assert ops.drop_unlocated(cells).count() == 3
 
 

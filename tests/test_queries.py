@@ -6,11 +6,66 @@ from cellpulse.plans import feeds, intake, models, places, selection, state, tex
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {
-    getattr(module, name.removesuffix("_SQL").lower()): statement
-    for module in (feeds, intake, models, places, selection, state, texts, themes, windows)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-} | {windows.window_feed_stream: windows.LABELLED_WINDOWS_SQL}
+    feeds.feed_backfill: feeds.FEED_BACKFILL_SQL,
+    feeds.filter_digest_stream: feeds.FILTER_DIGEST_STREAM_SQL,
+    feeds.keyword_feed_from_lines: feeds.KEYWORD_FEED_FROM_LINES_SQL,
+    feeds.live_feed: feeds.LIVE_FEED_SQL,
+    feeds.live_map_upsert: feeds.LIVE_MAP_UPSERT_SQL,
+    feeds.point_messages: feeds.POINT_MESSAGES_SQL,
+    feeds.publish_points: feeds.PUBLISH_POINTS_SQL,
+    feeds.summary_messages: feeds.SUMMARY_MESSAGES_SQL,
+    intake.archive_posts_stream: intake.ARCHIVE_POSTS_STREAM_SQL,
+    intake.checked_posts: intake.CHECKED_POSTS_SQL,
+    intake.ingest_post_lines: intake.INGEST_POST_LINES_SQL,
+    intake.merge_post_archive: intake.MERGE_POST_ARCHIVE_SQL,
+    intake.post_quality_daily: intake.POST_QUALITY_DAILY_SQL,
+    intake.receiver_gaps: intake.RECEIVER_GAPS_SQL,
+    models.evaluate_sentiment_model: models.EVALUATE_SENTIMENT_MODEL_SQL,
+    models.evaluate_topic_model: models.EVALUATE_TOPIC_MODEL_SQL,
+    models.fit_idf_model: models.FIT_IDF_MODEL_SQL,
+    models.load_sentiment_model: models.LOAD_SENTIMENT_MODEL_SQL,
+    models.load_topic_model: models.LOAD_TOPIC_MODEL_SQL,
+    models.relabel_after_model_change: models.RELABEL_AFTER_MODEL_CHANGE_SQL,
+    places.area_surges_stream: places.AREA_SURGES_STREAM_SQL,
+    places.heatmap_pyramid: places.HEATMAP_PYRAMID_SQL,
+    places.nearby_post_counts: places.NEARBY_POST_COUNTS_SQL,
+    places.top_cells_hourly: places.TOP_CELLS_HOURLY_SQL,
+    selection.assign_cells: selection.ASSIGN_CELLS_SQL,
+    selection.filter_bbox: selection.FILTER_BBOX_SQL,
+    selection.filter_keywords: selection.FILTER_KEYWORDS_SQL,
+    selection.located_posts: selection.LOCATED_POSTS_SQL,
+    selection.route_by_filters: selection.ROUTE_BY_FILTERS_SQL,
+    state.cell_tombstones: state.CELL_TOMBSTONES_SQL,
+    state.cell_updates: state.CELL_UPDATES_SQL,
+    state.event_time_tracking_stream: state.EVENT_TIME_TRACKING_STREAM_SQL,
+    state.live_cell_peaks: state.LIVE_CELL_PEAKS_SQL,
+    state.live_cell_snapshots: state.LIVE_CELL_SNAPSHOTS_SQL,
+    state.replay_windows: state.REPLAY_WINDOWS_SQL,
+    state.track_cells: state.TRACK_CELLS_SQL,
+    texts.bag_of_words: texts.BAG_OF_WORDS_SQL,
+    texts.model_coverage_daily: texts.MODEL_COVERAGE_DAILY_SQL,
+    texts.ngram_tokens: texts.NGRAM_TOKENS_SQL,
+    texts.post_sentiment: texts.POST_SENTIMENT_SQL,
+    texts.post_topics: texts.POST_TOPICS_SQL,
+    texts.tfidf_features: texts.TFIDF_FEATURES_SQL,
+    texts.topic_evidence: texts.TOPIC_EVIDENCE_SQL,
+    texts.topic_scores: texts.TOPIC_SCORES_SQL,
+    themes.area_signature_terms: themes.AREA_SIGNATURE_TERMS_SQL,
+    themes.area_topic_map: themes.AREA_TOPIC_MAP_SQL,
+    themes.cell_label_changes: themes.CELL_LABEL_CHANGES_SQL,
+    themes.classify_cells: themes.CLASSIFY_CELLS_SQL,
+    themes.topic_sentiment_timeline: themes.TOPIC_SENTIMENT_TIMELINE_SQL,
+    themes.trending_terms: themes.TRENDING_TERMS_SQL,
+    windows.event_time_windows_stream: windows.EVENT_TIME_WINDOWS_STREAM_SQL,
+    windows.labelled_windows: windows.LABELLED_WINDOWS_SQL,
+    windows.late_post_repair: windows.LATE_POST_REPAIR_SQL,
+    windows.summarize_windows: windows.SUMMARIZE_WINDOWS_SQL,
+    windows.trace_lines: windows.TRACE_LINES_SQL,
+    windows.window_collect: windows.WINDOW_COLLECT_SQL,
+    windows.window_feed_stream: windows.LABELLED_WINDOWS_SQL,
+    windows.window_key_count: windows.WINDOW_KEY_COUNT_SQL,
+    windows.window_monitor: windows.WINDOW_MONITOR_SQL,
+}
 
 
 @pytest.mark.parametrize("query", STATEMENTS)

@@ -81,6 +81,7 @@ def test_running_totals_carry_across_chunks(spark, keys):
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3), "test")
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    shared = configured or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
     assert stored.count() == 3

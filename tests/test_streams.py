@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up, and across crashes and restarts."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from itertools import pairwise
@@ -67,8 +68,10 @@ class Rig:
         return self.spark.read.format("statestore").load(f"{self.checkpoint}/{output}").count()
 
     def assert_gives(self, result, statement):
-        written = read_output(self.spark, self.target, result) if isinstance(result, str) else result
-        assert_same_rows(written, run_sql(statement, self.data_dir))
+        """`result` is a DataFrame, or the schema with which to read the target."""
+        if isinstance(result, str):
+            result = read_output(self.spark, self.target, result)
+        assert_same_rows(result, run_sql(statement, self.data_dir))
 
 
 @pytest.fixture
@@ -89,8 +92,8 @@ def test_live_feed(spark, rig, data_dir):
 
 
 def test_any_arrival_moves_the_clock_and_emptied_cells_leave_the_state(spark, rig, model_dir):
-    sink, settings = ChannelFolders(rig.target), FeedSettings(keywords=["GAME"])
-    job = feed.live_feed(spark, rig.source, sink, rig.checkpoint, model_dir, model_dir, settings)
+    sink = ChannelFolders(rig.target)
+    job = feed.live_feed(spark, rig.source, sink, rig.checkpoint, model_dir, model_dir, ["GAME"])
 
     def summaries_after(*rows):
         rig.deliver(raw_table(rows))
@@ -105,9 +108,10 @@ def test_any_arrival_moves_the_clock_and_emptied_cells_leave_the_state(spark, ri
 
 def test_wall_clock_feed_expires_cells_without_further_input(spark, rig, model_dir):
     rig.deliver(raw_table(SHORT_TRACE[:3]).drop(["received_at"]))
-    sink, settings = ChannelFolders(rig.target), FeedSettings(replay=False, ttl=timedelta(seconds=2))
+    sink = ChannelFolders(rig.target)
+    settings = FeedSettings(replay=False, ttl=timedelta(seconds=2))
     feed.live_feed(
-        spark, rig.source, sink, rig.checkpoint, model_dir, model_dir, settings, wall_clock=True
+        spark, rig.source, sink, rig.checkpoint, model_dir, model_dir, (), settings, wall_clock=True
     ).run(until=is_idle)
     summaries = sink.read(spark).where("channel = 'tweets'")
     first, second, tombstone = rows_of(summaries, "emit_ts", "post_id", "message")
@@ -117,9 +121,9 @@ def test_wall_clock_feed_expires_cells_without_further_input(spark, rig, model_d
 
 
 def test_line_feed(spark, rig, data_dir):
-    sink, settings = ChannelFolders(rig.target), FeedSettings(keywords=selection.KEYWORDS)
+    sink = ChannelFolders(rig.target)
     paths = (rig.side, rig.checkpoint, data_dir, data_dir)
-    job = partial(feed.line_feed, spark, rig.source, sink, *paths, settings)
+    job = partial(feed.line_feed, spark, rig.source, sink, *paths, selection.KEYWORDS)
     rig.play_with_a_crash(job, "post_lines")
     rig.assert_gives(sink.read(spark), feeds.KEYWORD_FEED_FROM_LINES_SQL)
     rejects = rejects_in(parse_lines(read_table(spark, data_dir, "post_lines")))
@@ -141,7 +145,8 @@ def test_points_owed_after_a_failed_send_are_delivered(spark, rig):
     rows = pq.read_table(f"{rig.data_dir}/raw_posts.parquet").sort_by("received_at")
     rig.deliver(rows[:500])
     rig.deliver(rows[500:])
-    job = partial(feed.point_feed, spark, rig.source, Broker(lambda: FailingOnce(target)), rig.checkpoint)
+    broker = Broker(lambda: FailingOnce(target))
+    job = partial(feed.point_feed, spark, rig.source, broker, rig.checkpoint)
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         job().catch_up()
     job().catch_up()
@@ -162,7 +167,8 @@ def test_subscribers_get_a_cells_summaries_in_order(spark, rig, model_dir):
 
     rig.deliver(raw_table(SHORT_TRACE))
     broker = Broker(lambda: PubSubClient(Connection()), in_cell_order=True)
-    feed.live_feed(spark, Source(str(rig.inbox)), broker, rig.checkpoint, model_dir, model_dir).finish()
+    source = Source(str(rig.inbox))
+    feed.live_feed(spark, source, broker, rig.checkpoint, model_dir, model_dir).finish()
     assert log.read_text() == "123450"
 
 
@@ -191,6 +197,16 @@ def test_appending_job(spark, rig, job, schema, statement):
     rig.assert_gives(schema, statement)
 
 
+def test_windows_wait_for_files_that_overlap_in_time(spark, rig):
+    rig.deliver(raw_table([post(1, 0), post(2, 9)]))
+    rig.deliver(raw_table([post(3, 9)]))
+    rig.deliver(raw_table([post(4, 0, (1.0, 1.0))]))
+    source = replace(rig.source, disorder=timedelta(seconds=9))
+    window_streams.window_monitor(spark, source, rig.target, rig.checkpoint).finish()
+    headers = spark.read.parquet(rig.target).where("kind = 'header'")
+    assert rows_of(headers, "window_end", "n_groups")[:2] == [(2, 2), (4, 2)]
+
+
 def test_event_time_windows(spark, rig, data_dir):
     paths = (rig.target, rig.side, rig.checkpoint)
     rig.play_with_a_crash(partial(event_time.event_time_windows, spark, rig.source, *paths))
@@ -214,7 +230,8 @@ def test_filter_digests(spark, rig, data_dir):
 
 
 def test_heavy_cells(spark, rig, data_dir):
-    rig.play_with_a_crash(partial(digests.heavy_cell_watch, spark, rig.source, rig.target, rig.checkpoint))
+    paths = (rig.target, rig.checkpoint)
+    rig.play_with_a_crash(partial(digests.heavy_cell_watch, spark, rig.source, *paths))
     reported = heavy_cells(digests.heavy_cell_table(spark, rig.target).read())
     assert_heavy_cells_hold(reported, inputs.cells(spark, data_dir))
 
@@ -229,7 +246,8 @@ def test_online_learning_tests_first_and_resumes_from_saved_weights(spark, rig,
         "sentiment_examples",
         "example_id",
     )
-    batches, tested, accuracy = zip(*rows_of(learner().test_results(), "batch", "n_tested", "accuracy"))
+    results = rows_of(learner().test_results(), "batch", "n_tested", "accuracy")
+    batches, tested, accuracy = zip(*results)
     labelled = read_table(spark, rig.data_dir, "sentiment_examples").dropna(subset="is_positive")
     assert (batches, sum(tested)) == ((0, 1, 2, 3), labelled.count())
     assert accuracy[0] == 0 and accuracy[-1] > 0.6

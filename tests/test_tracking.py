@@ -14,12 +14,13 @@ def test_short_trace_gives_exactly_these_messages(spark, models):
     messages = feed_messages(cell_updates(replay_windows(cells_of(spark, SHORT_TRACE))), models)
     summaries = rows_of(messages.where("channel = 'tweets'"), "emit_ts", "post_id", "message")
     cell, good, bad = "250330.0:1215654.0", " good game", " bad rain"
+    both = bad + good
     assert summaries == [
         (2, 1, f"{cell}:25.03301:121.56541:1\t{good}\tsport\tpositive"),
-        (2, 2, f"{cell}:25.03302:121.56542:2\t{bad}{good}\tsport\tnegative"),
-        (4, 1, f"{cell}:25.03301666666667:121.56541666666668:3\t{good}{bad}{good}\tsport\tpositive"),
-        (4, 2, f"{cell}:25.03302:121.56542:4\t{(bad + good) * 2}\tsport\tnegative"),
-        (6, 2, f"{cell}:25.033022:121.56542200000001:5\t{bad}{(bad + good) * 2}\tweather\tnegative"),
+        (2, 2, f"{cell}:25.03302:121.56542:2\t{both}\tsport\tnegative"),
+        (4, 1, f"{cell}:25.03301666666667:121.56541666666668:3\t{good}{both}\tsport\tpositive"),
+        (4, 2, f"{cell}:25.03302:121.56542:4\t{both}{both}\tsport\tnegative"),
+        (6, 2, f"{cell}:25.033022:121.56542200000001:5\t{bad}{both}{both}\tweather\tnegative"),
         (12, None, "0.0:0.0:0.0:0.0:0\t\tsport\tunknown"),
         (12, None, f"{cell}:0.0:0.0:0\t\tsport\tunknown"),
         (22, 5, "-1.0:-1.0:-5.0E-5:-5.0E-5:1\t south west\tsport\tunknown"),
@@ -50,7 +51,8 @@ def test_an_entry_lives_for_less_than_six_seconds(spark, seconds, counts):
 def test_entries_of_one_instant_apply_in_id_order(spark):
     cells = cells_of(spark, [post(9, 0, text="b"), post(2, 0, text="a"), post(9, 0, text="b")])
     updates = cell_updates(enter_once(cells)).where("n > 0")
-    assert rows_of(updates, "n", "post_id", "text") == [(1, 2, " a"), (2, 9, " b a"), (3, 9, " b b a")]
+    expected = [(1, 2, " a"), (2, 9, " b a"), (3, 9, " b b a")]
+    assert rows_of(updates, "n", "post_id", "text") == expected
 
 
 @pytest.mark.parametrize("seconds", [1, 7, 3600])

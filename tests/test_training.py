@@ -72,8 +72,8 @@ def test_planted_themes_are_discovered_despite_a_flooded_cell(spark):
     rows += [post(-1, 0, in_cell(-5, 0), "sea1 sky1 https://spam.example/sea2")] * 600
 
     found = discover_topics(cells_of(spark, rows), n_topics=4, max_share=0.5)
-    terms = found.top_terms(12).groupBy("topic").agg(F.sort_array(F.collect_list("term")).alias("t"))
-    assert rows_of(terms, "t") == sorted((sorted(theme),) for theme in themes)
+    terms = found.top_terms(12).groupBy("topic").agg(F.collect_list("term").alias("terms"))
+    assert sorted(sorted(row.terms) for row in terms.collect()) == sorted(map(sorted, themes))
     unseen = frame(spark, text=[" ".join(theme[:2]) for theme in themes])
     assert len(set(rows_of(with_topic(unseen, found.model()), "topic"))) == 4
 
