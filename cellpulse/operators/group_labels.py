@@ -69,7 +69,7 @@ def label_groups(
 
     # Copies of a row tie in the order. Adding where they were read lets a chunk end among them.
     placed = scored.withColumn("_read_in", F.spark_partition_id())
-    posts = labelled(with_chunks(placed, [*keys, *order, "_read_in"]))
+    posts = labelled(with_chunks(placed, keys, [*order, "_read_in"]))
     chunks = _concatenate(posts, [*keys, "chunk"], order, additive, models.sentiment)
     subtotals = {name: name for name in additive}
     groups = _concatenate(chunks, keys, ["chunk"], subtotals, models.sentiment)

@@ -19,38 +19,31 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
-def with_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut the rows, sorted by `order`, into runs of similar size, wherever they happen to crowd.
+def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the large keys into runs of similar size in `order`, wherever their rows crowd.
 
-    Adds `chunk`, which never falls as the order rises, and `chunk_end`, the `order` values at
-    which the next chunk begins. The cuts are a bounded sample that is fixed in the plan, so every
-    use of the result and every retried task sees the same chunks.
+    Adds `is_cut`, which tells whether the row's key was cut, and `chunk`, which never falls within
+    a key as the order rises. The cuts are a sample of a few rows per shuffle partition. It is fixed
+    in the plan, so every use of the result and every retried task sees the same chunks.
     """
-    placed = rows.withColumn("_place", F.struct(*order))
-    n_cuts, cuts = _sample_cuts(placed.select("_place"))
-
-    # A binary search for the number of cuts at or before the row, one column per bit.
-    depth = n_cuts.bit_length()
-    search = [f"0 AS _passed{depth}"]
-    for bit in reversed(range(depth)):
-        passed, stride = f"_passed{bit + 1}", 1 << bit
-        reached = f"get(_cuts, {passed} | {stride - 1}) <= _place"
-        search.append(f"{passed} | if({reached}, {stride}, 0) AS _passed{bit}")
-    searched = placed.withColumn("_cuts", cuts).selectExpr("*", *search)
-    # Exploding one element keeps the optimizer from unrolling the search into later filters.
-    chunked = searched.select(*rows.columns, F.explode(F.array("_passed0")).alias("chunk"))
-    return chunked.withColumn("chunk_end", F.get(cuts, F.col("chunk")))
-
-
-def _sample_cuts(places: DataFrame) -> tuple[int, Column]:
-    """A few `_place` structs per shuffle partition: how many, and a sorted constant array."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.withColumns({"_key": F.xxhash64(F.lit(0), *keys), "_at": F.struct(*keys, *order)})
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _CHUNKS_PER_PARTITION, _MAX_CHUNKS)
-    sample = places.sample(min(1.0, wanted / max(places.count(), 1)), seed=0)
-    cuts = {cut for (cut,) in sample.select(F.to_json("_place", _EXACT_JSON)).collect()}
-    array_type = ArrayType(places.schema["_place"].dataType)
-    listed = F.lit(f"[{','.join(cuts)}]")
-    return len(cuts), F.sort_array(F.from_json(listed, array_type, _EXACT_JSON))
+    sample = placed.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+    key_of_cut = dict(sample.select(F.to_json("_at", _EXACT_JSON), "_key").collect())
+
+    listed = F.lit(f"[{','.join(key_of_cut)}]")
+    cuts = F.sort_array(F.from_json(listed, ArrayType(placed.schema["_at"].dataType), _EXACT_JSON))
+    cut_keys = ", ".join(f"{key}L" for key in set(key_of_cut.values()))
+    is_cut = F.expr(f"_key IN ({cut_keys})" if cut_keys else "false")
+
+    def bisect(passed: Column, bit: Column) -> Column:
+        further = passed.bitwiseOR(bit)
+        return F.when(F.try_element_at(cuts, further) <= F.col("_at"), further).otherwise(passed)
+
+    bits = F.lit([1 << power for power in range(len(key_of_cut).bit_length(), -1, -1)])
+    chunk = F.when(is_cut, F.aggregate(bits, F.lit(0), bisect)).otherwise(0)
+    return placed.withColumns({"is_cut": is_cut, "chunk": chunk}).drop("_key", "_at")
 
 
 def running_totals(
@@ -62,21 +55,18 @@ def running_totals(
     tasks. `keys` and `order` must be non-null and tell all rows apart. The rows are read several
     times, so they should be stored ones, or cheaply derived from such.
     """
-    chunked = with_chunks(rows, [*keys, *order])
+    chunked = with_chunks(rows, keys, order)
 
-    # Only the key in which a chunk ends hands a total on, so there is at most one row per chunk.
-    goes_on = " AND ".join(["chunk_end IS NOT NULL", *(f"chunk_end.{key} = {key}" for key in keys)])
-    earlier_chunks = Window.partitionBy(*keys).orderBy("chunk")
-    carried = chunked.where(goes_on).groupBy(*keys, "chunk").agg(
-        *(F.sum(F.sum(name)).over(earlier_chunks).alias(f"_before_{name}") for name in amounts)
-    )
-    carried = F.broadcast(carried.withColumn("chunk", F.col("chunk") + 1))
+    # Only keys that were cut carry totals from chunk to chunk: at most two rows for each cut.
+    earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (F.sum(F.sum(name)).over(earlier).alias(f"_before_{name}") for name in amounts)
+    carried = chunked.where("is_cut").groupBy(*keys, "chunk").agg(*before)
 
     so_far = Window.partitionBy(*keys, "chunk").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         chunked.withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .join(carried, [*keys, "chunk"], "left")
+        .join(F.broadcast(carried), [*keys, "chunk"], "left")
         .withColumns({name: F.expr(f"{name} + zeroifnull(_before_{name})") for name in amounts})
         .select(*rows.columns)
     )

@@ -8,7 +8,7 @@ shards of examples learn side by side from the same weights, and their changes a
 import math
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,27 +62,25 @@ def changed_weights(
         .groupBy("shard")
     )
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(shard: pd.DataFrame) -> pd.DataFrame:
         return _learn_in_order(shard, aggressiveness)
 
-    changes = shards.applyInArrow(learn, "term string, old double, change double")
+    changes = shards.applyInPandas(learn, "term string, old double, change double")
     mixed = F.max("old") + F.sum("change") / n_shards
     return changes.groupBy("term").agg(mixed.alias("weight"))
 
 
-def _learn_in_order(features: pa.Table, aggressiveness: float) -> pa.Table:
-    features = features.sort_by([("example_id", "ascending"), ("term", "ascending")])
-    terms = features["term"].combine_chunks().dictionary_encode()
-    term = terms.indices.to_numpy()
-    old = np.zeros(len(terms.dictionary))
-    old[term] = features["weight"].to_numpy()
-    signed = features["value"].to_numpy() * np.where(features["is_positive"].to_numpy(), 1, -1)
-    example = features["example_id"].to_numpy()
-    starts = np.flatnonzero(example[1:] != example[:-1]) + 1
+def _learn_in_order(features: pd.DataFrame, aggressiveness: float) -> pd.DataFrame:
+    features = features.sort_values(["example_id", "term"])
+    term, terms = pd.factorize(features["term"])
+    old = np.zeros(len(terms))
+    old[term] = features["weight"]
+    signed = np.where(features["is_positive"], features["value"], -features["value"])
+    starts = np.flatnonzero(~features["example_id"].duplicated())[1:]
 
     weights = old.copy()
     for own, x in zip(np.split(term, starts), np.split(signed, starts)):
         loss, size = 1 - weights[own] @ x, x @ x
         if loss > 0 and size > 0:
             weights[own] += min(aggressiveness, loss / size) * x
-    return pa.table({"term": terms.dictionary, "old": old, "change": weights - old})
+    return pd.DataFrame({"term": terms, "old": old, "change": weights - old})

@@ -60,9 +60,10 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dir, query):
 
 def test_a_key_with_most_rows_is_cut_into_small_chunks(spark):
     rows = spark.range(30_000).withColumn("key", F.greatest("id", F.lit(20_000)))
-    chunks = [chunk for _, chunk in rows_of(with_chunks(rows, ["key", "id"]), "id", "chunk")]
+    hot = with_chunks(rows, ["key"], ["id"]).where("key = 20000")
+    chunks = [chunk for _, chunk in rows_of(hot, "id", "chunk")]
     assert chunks == sorted(chunks)
-    assert max(map(chunks.count, set(chunks))) < len(chunks) / 4
+    assert max(map(chunks.count, set(chunks))) < rows.count() / 4
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
