@@ -5,7 +5,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import SparkSession
 
 from cellpulse.models.sentiment import SentimentModel
-from cellpulse.models.storage import ModelError
+from cellpulse.models.storage import ModelError, load_model_tables
 from cellpulse.models.topics import TopicModel
 
 __all__ = ["ModelError", "Models", "SentimentModel", "TopicModel"]
@@ -27,7 +27,7 @@ class Models(NamedTuple):
         cls, spark: SparkSession, topic_folder: str, sentiment_folder: str | None = None
     ) -> Self:
         """Load both models, from one folder or two. Raises `ModelError` if either is unusable."""
-        return cls(
-            TopicModel.load(spark, topic_folder),
-            SentimentModel.load(spark, sentiment_folder or topic_folder),
-        )
+        folders = dict.fromkeys(TopicModel.TABLES, topic_folder)
+        folders |= dict.fromkeys(SentimentModel.TABLES, sentiment_folder or topic_folder)
+        labels, topic_weights, idf, sentiment_weights = load_model_tables(spark, folders)
+        return cls(TopicModel(labels, topic_weights), SentimentModel(idf, sentiment_weights))

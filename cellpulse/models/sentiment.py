@@ -7,18 +7,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.models import packed
-from cellpulse.models.storage import load_model_table, save_model_table
+from cellpulse.models.storage import load_model_tables, save_model_table
 from cellpulse.sources.lookup import Lookup
 
 
 def load_idf_model(spark: SparkSession, folder: str) -> Lookup:
     """The fitted term weighting (term, idf) in the table `term_idf` of `folder`."""
-    return load_model_table(spark, folder, "term_idf")
+    (idf,) = load_model_tables(spark, {"term_idf": folder})
+    return idf
 
 
 class SentimentModel:
     """A linear classifier over the TF-IDF values of word pairs, without an intercept."""
 
+    TABLES = ("term_idf", "sentiment_weights")
+
     def __init__(self, idf: Lookup, weights: Lookup):
         self.idf = idf
         self.weights = weights
@@ -30,9 +33,8 @@ class SentimentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model in the tables `term_idf` and `sentiment_weights` of `folder`."""
-        idf = load_idf_model(spark, folder)
-        return cls(idf, load_model_table(spark, folder, "sentiment_weights"))
+        """The model in the `TABLES` of `folder`."""
+        return cls(*load_model_tables(spark, dict.fromkeys(cls.TABLES, folder)))
 
     def save(self, folder: str, format: str = "parquet") -> None:
         """Write the model for `load`."""

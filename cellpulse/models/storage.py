@@ -1,6 +1,10 @@
 """Model folders. Each table of a model lies at `<name>.parquet` or `<name>.json`."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +22,32 @@ class ModelError(ValueError):
     """A model that cannot be used. It is raised on loading, before any post is read."""
 
 
-def load_model_table(spark: SparkSession, folder: str, name: str) -> Lookup:
-    """Read a model table to its end now, refusing bad files, nulls, NaN and infinities."""
+def load_model_tables(spark: SparkSession, folders: Mapping[str, str]) -> list[Lookup]:
+    """Read each named table from its folder to its end now, side by side.
+
+    Raises `ModelError` for a missing or bad file, and for a null, NaN or infinite value.
+    """
+    with ThreadPoolExecutor(len(folders)) as pool:
+        loads = [
+            pool.submit(inheritable_thread_target(spark)(_load), spark, folder, name)
+            for name, folder in folders.items()
+        ]
+    return [load.result() for load in loads]
+
+
+def save_model_table(rows: DataFrame, folder: str, name: str, format: str = "parquet") -> None:
+    """Write a model table. It must not exist yet: running jobs may be reading an older model."""
+    rows.write.format(format).save(table_source(folder, name, format).path)
+
+
+def require_unique(rows: DataFrame, name: str, *keys: str) -> None:
+    """Raise `ModelError` if two rows of the table `name` agree in `keys`."""
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys).head()
+    if repeated:
+        raise ModelError(f"{name} has more than one row for {repeated.asDict()}")
+
+
+def _load(spark: SparkSession, folder: str, name: str) -> Lookup:
     source = _find(spark, folder, name)
     schema = schemas.BY_TABLE[name]
     try:
@@ -35,18 +63,6 @@ def load_model_table(spark: SparkSession, folder: str, name: str) -> Lookup:
     return table
 
 
-def save_model_table(rows: DataFrame, folder: str, name: str, format: str = "parquet") -> None:
-    """Write a model table. It must not exist yet: running jobs may be reading an older model."""
-    rows.write.format(format).save(table_source(folder, name, format).path)
-
-
-def require_unique(rows: DataFrame, name: str, *keys: str) -> None:
-    """Raise `ModelError` if two rows of the table `name` agree in `keys`."""
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys).head()
-    if repeated:
-        raise ModelError(f"{name} has more than one row for {repeated.asDict()}")
-
-
 def _find(spark: SparkSession, folder: str, name: str) -> Source:
     for source in (table_source(folder, name, format) for format in FORMATS):
         if files.exists(spark, source.path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.text import STOP_WORDS
 from cellpulse.models import packed
-from cellpulse.models.storage import ModelError, load_model_table, save_model_table
+from cellpulse.models.storage import ModelError, load_model_tables, save_model_table
 from cellpulse.sources.lookup import MAX_BYTES, Lookup
 
 # Every text is scored against every label, in one array per row.
@@ -19,6 +19,8 @@ MAX_LABELS = 1_000
 class TopicModel:
     """A linear classifier over word counts. A text's topic is the label that scores highest."""
 
+    TABLES = ("topic_labels", "topic_weights")
+
     def __init__(self, labels: Lookup, weights: Lookup):
         self.labels = labels
         self.weights = weights
@@ -31,11 +33,8 @@ class TopicModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        """The model in the tables `topic_labels` and `topic_weights` of `folder`."""
-        return cls(
-            load_model_table(spark, folder, "topic_labels"),
-            load_model_table(spark, folder, "topic_weights"),
-        )
+        """The model in the `TABLES` of `folder`."""
+        return cls(*load_model_tables(spark, dict.fromkeys(cls.TABLES, folder)))
 
     def save(self, folder: str, format: str = "parquet") -> None:
         """Write the model for `load`."""
@@ -66,11 +65,12 @@ class TopicModel:
 
 def _sorted_biases(labels: Lookup) -> dict[str, float]:
     """Each label's bias, in code point order of the labels, which is how ties are settled."""
-    if not labels.is_small or labels.local.num_rows > MAX_LABELS:
-        raise ModelError(f"the topic model has too many labels; at most {MAX_LABELS} are supported")
-    biases = dict(sorted((row["label"], row["bias"]) for row in labels.local.to_pylist()))
+    rows = labels.local.to_pylist() if labels.is_small else labels.rows.take(MAX_LABELS + 1)
+    biases = dict(sorted((row["label"], row["bias"]) for row in rows))
     if not biases:
         raise ModelError("the topic model has no labels")
-    if len(biases) < labels.local.num_rows:
+    if len(rows) > MAX_LABELS:
+        raise ModelError(f"the topic model has more than {MAX_LABELS} labels")
+    if len(biases) < len(rows):
         raise ModelError("the topic model lists a label twice")
     return biases

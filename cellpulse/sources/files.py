@@ -27,11 +27,12 @@ def scheme(spark: SparkSession, path: str) -> str:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`; none if it does not exist yet."""
+    """The sorted names in `folder`, hidden ones aside; none if it does not exist yet."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -41,10 +42,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def write_marker(spark: SparkSession, folder: str, name: str, content: str = "") -> None:
-    """Make a small file appear in `folder` in one step, unless it is there already."""
+    """Make a small file appear in `folder` in one step."""
     system, location = _locate(spark, f"{folder}/{name}")
-    if system.exists(location):
-        return
     _, hidden = _locate(spark, f"{folder}/.{name}.part")
     stream = system.create(hidden)
     try:

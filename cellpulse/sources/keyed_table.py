@@ -74,6 +74,8 @@ class KeyedTable:
         """
         current = self._current()
         following = current[-1].last + 1 if current else 0
+        if version != following and self._as_written and current != self._on_storage():
+            raise RuntimeError(f"another writer has changed {self.path}")
         version = following if version is None else version
         if version < following:
             return
@@ -110,7 +112,10 @@ class KeyedTable:
 
     def _current(self) -> list[_Commit]:
         # The one writer knows what it wrote, so a long-running stream lists the folder only once.
-        return self._as_written or reduce(_after, self._listed(f"{self.path}/_commits"), [])
+        return self._as_written or self._on_storage()
+
+    def _on_storage(self) -> list[_Commit]:
+        return reduce(_after, self._listed(f"{self.path}/_commits"), [])
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:

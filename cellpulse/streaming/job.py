@@ -1,11 +1,12 @@
 """Running the streaming queries of one job, on a clock that follows the input's arrivals."""
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +17,7 @@ from cellpulse.sources.tables import Source
 from cellpulse.streaming.settings import stream_defaults
 
 _END_OF_TIME = "9999-01-01T00:00:00Z"
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _POLL_SECONDS = 0.2
 
 
@@ -53,11 +55,13 @@ class StreamJob:
         The watermark follows `received_at` of the whole input, not `time` of `rows`. So rows that
         were filtered out still move it, and a post dated in the future cannot close windows early.
         """
+        # Ticks carry only a clock and rows none. After the watermark the ticks are dropped, and
+        # its column metadata, by which stateful operators find it, is handed to `time`.
         ticks = self.input.select(F.col("received_at").alias("_clock")).union(self._other_ticks())
         timed = rows.unionByName(ticks, allowMissingColumns=True)
         timed = timed.withWatermark("_clock", interval(delay + self._source.disorder))
         is_row = F.col("_clock").isNull()
-        # Observing also stops later filters from being pushed up to where they would drop ticks.
+        # Observing also keeps later filters from being pushed down to where they would drop ticks.
         observed = timed.observe("awaited", F.count(F.when(is_row, 1)).alias("rows"))
         watermark = timed.schema["_clock"].metadata
         return observed.where(is_row).drop("_clock").withMetadata(time, watermark)
@@ -101,23 +105,24 @@ class StreamJob:
         if self._source.files_per_batch:
             # The end must not be seen while files are still waiting for their turn.
             self._drain()
-        files.write_marker(self.spark, self._end_marks, "reached", "end of input\n")
-        self._drain()
+        # One batch reads the mark, and the next closes the windows. Spark runs that one without
+        # input, unless it is told not to or stops in between; hence a new mark for every attempt.
+        runs_without_input = self.spark.conf.get(_NO_DATA_BATCHES).lower() == "true"
+        for _ in range(1 if runs_without_input else 2):
+            files.write_marker(self.spark, self._end_marks, uuid.uuid4().hex, "end of input\n")
+            self._drain()
 
     def _other_ticks(self) -> DataFrame:
-        def ticking(events: DataFrame, time: Column) -> DataFrame:
-            return events.select(time.alias("_clock"))
-
         files.make_folder(self.spark, self._end_marks)
         end_of_time = F.lit(_END_OF_TIME).cast("timestamp")
-        ticks = ticking(self.spark.readStream.text(self._end_marks), end_of_time)
+        ticks = self.spark.readStream.text(self._end_marks).select(end_of_time)
         if self._wall_clock:
             pulse = self.spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
-            ticks = ticks.union(ticking(pulse, F.current_timestamp()))
+            ticks = ticks.union(pulse.select(F.current_timestamp()))
         return ticks
 
     def _require_open(self) -> None:
-        if files.exists(self.spark, f"{self._end_marks}/reached"):
+        if files.names_in(self.spark, self._end_marks):
             raise RuntimeError(f"the job at {self._checkpoint} is finished and takes no more input")
 
     def _drain(self) -> None:

@@ -58,6 +58,22 @@ class DiscoveredTopics:
             "weight",
         )
 
+    def novelty(self, known: TopicModel, top: int = 10) -> DataFrame:
+        """How well a `known` model covers each `topic`, going by its `top` `terms`.
+
+        `closest` is the label that the model gives those terms, and `gain` what they add to its
+        score. A topic with little gain is a theme that the model lacks.
+        """
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms")
+        themes = self.top_terms(top).groupBy(F.col("topic").alias("theme")).agg(ranked)
+        biases = F.map_from_arrays(F.lit(list(known.biases)), F.lit(list(known.biases.values())))
+        return with_topic(themes, known, "terms").select(
+            F.col("theme").alias("topic"),
+            "terms",
+            F.col("topic").alias("closest"),
+            (F.col("score") - biases[F.col("topic")]).alias("gain"),
+        )
+
 
 def discover_topics(
     cells: DataFrame, n_topics: int = 24, seed_words: int = 600, max_share: float = 0.1

@@ -83,8 +83,8 @@ def models(spark: SparkSession, model_dir: str) -> Models:
 
 @pytest.fixture
 def nothing_is_small(spark: SparkSession) -> Iterator[None]:
-    """Make every model and table count as too large to broadcast, save for a list of labels."""
-    limits = {MAX_ROWS_SETTING: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    """Make every model and table count as too large to broadcast."""
+    limits = {MAX_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in limits.items():
         spark.conf.set(key, value)
     yield

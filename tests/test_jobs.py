@@ -104,3 +104,11 @@ def test_a_repeated_version_is_skipped_and_a_failed_upsert_leaves_no_trace(spark
     assert (table.version, rows_of(table.read())) == (0, [(1, 1)])
     table.upsert(frame(spark, key=[2], value=[2]))
     assert rows_of(table.read()) == [(1, 1), (2, 2)]
+
+
+def test_a_writer_that_was_overtaken_stops(spark, table):
+    table.upsert(frame(spark, key=[1], value=[1]))
+    other = KeyedTable(spark, table.path, "key bigint, value bigint", ["key"])
+    other.upsert(frame(spark, key=[2], value=[2]))
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.upsert(frame(spark, key=[3], value=[3]))

@@ -14,14 +14,15 @@ from pyspark.errors import StreamingQueryException
 from cellpulse.analytics.sketches import heavy_cells
 from cellpulse.models import SentimentModel
 from cellpulse.operators.feed import FeedSettings
-from cellpulse.operators.posts import is_late
+from cellpulse.operators.posts import assign_cell, is_late, project_geo
+from cellpulse.operators.windows import window_key_count
 from cellpulse.plans import feeds, inputs, intake, places, selection, state, windows
 from cellpulse.sources.channels import MESSAGES, Broker, ChannelFolders, FileClient, PubSubClient
 from cellpulse.sources.tables import Source, read_output, read_table
 from cellpulse.sources.wire import parse_lines, rejects_in
 from cellpulse.streaming import archive, digests, event_time, feed, live_map
 from cellpulse.streaming import windows as window_streams
-from cellpulse.streaming.job import is_idle
+from cellpulse.streaming.job import StreamJob, is_idle
 from cellpulse.streaming.learning import OnlineSentiment, online_learning
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import SHORT_TRACE, post, raw_table, rows_of
@@ -54,15 +55,15 @@ class Rig:
             self.deliver(rows[start:end])
             if number == 1:
                 make_job().catch_up()
-                self._forget_last_commit()
+                self.forget_last("commits")
         make_job().finish()
 
-    def _forget_last_commit(self):
-        """As if the job had died after writing its last batch but before recording that."""
-        for commits in Path(self.checkpoint).glob("*/commits"):
-            last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    def forget_last(self, log):
+        """As if the job had died just before its last entry in `log`, `offsets` or `commits`."""
+        for entries in Path(self.checkpoint).glob(f"*/{log}"):
+            last = max(int(path.name) for path in entries.glob("[0-9]*"))
             for name in (f"{last}", f".{last}.crc"):
-                (commits / name).unlink(missing_ok=True)
+                (entries / name).unlink(missing_ok=True)
 
     def state_rows(self, output):
         return self.spark.read.format("statestore").load(f"{self.checkpoint}/{output}").count()
@@ -207,6 +208,19 @@ def test_windows_wait_for_files_that_overlap_in_time(spark, rig):
     assert rows_of(headers, "window_end", "n_groups")[:2] == [(2, 2), (4, 2)]
 
 
+def test_finishing_again_closes_the_windows_that_a_crash_left_open(spark, rig):
+    rig.deliver(raw_table(SHORT_TRACE))
+    job, closed = StreamJob(spark, Source(str(rig.inbox)), rig.checkpoint), []
+    counts = window_key_count(job.with_watermark(assign_cell(project_geo(job.input))))
+    job.for_each_batch("counts", counts, lambda batch, _: closed.extend(rows_of(batch)))
+    job.finish()
+    for log in ("commits", "offsets"):
+        rig.forget_last(log)
+    closed.clear()
+    job.finish()
+    assert closed == [(2, 2), (4, 3), (6, 3), (22, 1), (24, 1)]
+
+
 def test_event_time_windows(spark, rig, data_dir):
     paths = (rig.target, rig.side, rig.checkpoint)
     rig.play_with_a_crash(partial(event_time.event_time_windows, spark, rig.source, *paths))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from cellpulse.models import ModelError, SentimentModel
+from cellpulse.models import ModelError, SentimentModel, TopicModel
 from cellpulse.operators.classify import with_topic
 from cellpulse.plans import models as plans
 from cellpulse.sources.tables import read_table
@@ -77,6 +77,12 @@ def test_planted_themes_are_discovered_despite_a_flooded_cell(spark):
     unseen = frame(spark, text=[" ".join(theme[:2]) for theme in themes])
     assert len(set(rows_of(with_topic(unseen, found.model()), "topic"))) == 4
 
+    known = TopicModel.of(
+        frame(spark, label=["boats"], bias=[3.0]),
+        frame(spark, label=["boats"] * 12, term=themes[0], weight=[1.0] * 12),
+    )
+    assert rows_of(found.novelty(known), "gain") == [(0,), (0,), (0,), (10,)]
+
 
 def test_nothing_is_discovered_where_no_word_recurs(spark):
     assert discover_topics(cells_of(spark, [post(1, 0, text="alone")])).top_terms().count() == 0
