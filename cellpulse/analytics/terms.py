@@ -38,6 +38,7 @@ def area_signature_terms(
     placed = cells.select(*area_of_cell(cells_per_side), "text")
     n_areas = placed.select(*AREA).distinct().agg(F.count("*")).scalar()
     counts = word_occurrences(placed, AREA).groupBy(*AREA, "term").agg(F.count("*").alias("tf"))
+    # Even the commonest term has only one row per area by now.
     spread = counts.withColumn("areas_with_term", F.count("*").over(Window.partitionBy("term")))
     idf = F.log((n_areas + 1) / (F.col("areas_with_term") + 1))
     scored = spread.withColumn("score", F.col("tf") * idf)

@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("keywords", nargs="*", help="follow only posts with one of these words")
     feed.add_argument("--sink", required=True, help="a folder, or a redis:// URL")
     feed.add_argument("--checkpoint", required=True, metavar="FOLDER")
+    feed.add_argument("--monitor", metavar="FOLDER", help="also log each window; - for the console")
     feed.add_argument("--box", nargs=4, type=float, default=WORLD, metavar=Box._fields)
     feed.add_argument("--until", choices=_RUN_UNTIL, default="stopped")
     feed.add_argument("--files-per-batch", type=int, help="bound the batches of a backlog")
@@ -96,6 +97,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
         "topic_model": args.topic_model,
         "sentiment_model": args.sentiment_model,
         "keywords": args.keywords,
+        "monitor_log": args.monitor,
         "settings": FeedSettings(
             box=Box(*args.box),
             replay=not args.once,

@@ -44,10 +44,14 @@ class FeedSettings:
     step: timedelta = WINDOW.slide
 
 
-def feed_entries(posts: DataFrame, keywords: Sequence[str], settings: FeedSettings) -> DataFrame:
-    """The entries that the located posts in the box, with any of the keywords, make in cells."""
-    wanted = filter_keywords(filter_bbox(posts, settings.box), keywords)
-    cells = on_grid(wanted, settings.cells_per_degree)
+def followed(posts: DataFrame, keywords: Sequence[str], settings: FeedSettings) -> DataFrame:
+    """The posts that a feed follows: those in its box with any of the keywords."""
+    return filter_keywords(filter_bbox(posts, settings.box), keywords)
+
+
+def feed_entries(posts: DataFrame, settings: FeedSettings) -> DataFrame:
+    """The entries that the located ones among `posts` make in their cells."""
+    cells = on_grid(posts, settings.cells_per_degree)
     return replay_windows(cells, settings.window) if settings.replay else enter_once(cells)
 
 

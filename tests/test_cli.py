@@ -20,9 +20,13 @@ def inputs(tmp_path, model_dir) -> list[str]:
 
 def test_feed_follows_the_given_keywords(spark, inputs, tmp_path):
     outputs = [f"--sink={tmp_path}/out", f"--checkpoint={tmp_path}/checkpoint"]
+    outputs += [f"--monitor={tmp_path}/log"]
     cli.main(["feed", *inputs, *outputs, "--until=end", "--once", "WEST", "nothing"])
     messages = ChannelFolders(f"{tmp_path}/out").read(spark)
     assert rows_of(messages, "emit_ts", "post_id") == [(20, 5), (20, 5), (26, None)]
+    log = spark.read.parquet(f"{tmp_path}/log").where("window_end = '2024-02-27T00:00:22Z'")
+    line = "geoKey: -1.0:-1.0 lat:-0.000050 lng:-0.000050"
+    assert rows_of(log, "kind", "n_groups", "line") == [("header", 1, None), ("post", None, line)]
 
 
 def test_backfill_writes_the_given_days(inputs, tmp_path):
