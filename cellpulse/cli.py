@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--format", default="parquet", help="its file format (default: parquet)")
     inputs.add_argument("--topic-model", required=True, metavar="FOLDER")
     inputs.add_argument("--sentiment-model", required=True, metavar="FOLDER")
+    inputs.add_argument("--block-size", type=int, help="entries of a very busy cell per task")
 
     parser = argparse.ArgumentParser(prog="cellpulse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -102,6 +103,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
             box=Box(*args.box),
             replay=not args.once,
             conflate=args.conflate,
+            block_size=args.block_size,
             step=args.step,
         ),
     }
@@ -115,7 +117,8 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     models = Models.load(spark, args.topic_model, args.sentiment_model)
     source = Source(args.source, args.format)
-    backfill_feed(spark, source, models, args.target, args.first_day, args.last_day)
+    days = args.first_day, args.last_day
+    backfill_feed(spark, source, models, args.target, *days, args.block_size)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -31,8 +31,9 @@ class FeedSettings:
 
     With `replay` a post enters its cell at the end of every window that holds it; without, once,
     on arrival. `conflate` sends only the last summary of a cell at each instant, which keeps the
-    feed linear in the posts of a very busy cell. `step` is how much arrival time is published at
-    once; a longer step is cheaper for a backlog and changes no message.
+    feed linear in the posts of a very busy cell; `block_size` instead shares that cell's summaries
+    out among tasks. `step` is how much arrival time is published at once; a longer step is cheaper
+    for a backlog and changes no message.
     """
 
     box: Box = WORLD
@@ -41,6 +42,7 @@ class FeedSettings:
     ttl: timedelta = TTL
     replay: bool = True
     conflate: bool = False
+    block_size: int | None = None
     step: timedelta = WINDOW.slide
 
 

@@ -29,25 +29,27 @@ BULK_SLICE = timedelta(seconds=30)
 # Slices end one watermark tick after a whole step, so entries made on the step are out at once.
 _SLICE_PHASE = timedelta(milliseconds=1)
 
-# The changes in the slice [start, end), from its `entries`, newest first. After a change the `n`
-# entries from index `newest` on are live. First come the entries made in the slice; their means
-# are printed with all digits, so they are summed in a fixed order. Then come the expiries that no
-# newer entry forestalls.
+# The changes in the slice [start, end) that are due to a `block` of its `entries`, which are
+# newest first. After a change the `n` entries from index `newest` on are live. First come the
+# entries made in the slice; their means are printed with all digits, so they are summed in a fixed
+# order. Then come the expiries that no newer entry forestalls.
 _CHANGES = """concat(
   transform(
-    filter(entries, entry -> entry.at >= {start}),
+    filter({block}, entry -> entry.at >= {start}),
     (entry, i) -> if(
-      {conflate} AND get(entries, i - 1).at = entry.at,
-      struct(entry.at, i AS newest, NULL AS n, NULL AS lat, NULL AS lng),
+      {conflate} AND get(entries, {index} - 1).at = entry.at,
+      struct(entry.at, {index} AS newest, NULL AS n, NULL AS lat, NULL AS lng),
       aggregate(
-        filter(entries, (other, j) -> j >= i AND other.at > entry.at - {ttl}),
+        filter(entries, (other, j) -> j >= {index} AND other.at > entry.at - {ttl}),
         struct(0 AS n, 0D AS lat, 0D AS lng),
         (sums, live) -> struct(sums.n + 1, sums.lat + live.lat, sums.lng + live.lng),
         sums -> struct(
-          entry.at, i AS newest, sums.n, sums.lat / sums.n AS lat, sums.lng / sums.n AS lng)))),
+          entry.at, {index} AS newest, sums.n,
+          sums.lat / sums.n AS lat, sums.lng / sums.n AS lng)))),
   transform(
-    filter(entries, (entry, i) ->
-      entry.at + {ttl} < {end} AND entry.at + {ttl} <= coalesce(get(entries, i - 1).at, {end})),
+    filter({block}, (entry, i) ->
+      entry.at + {ttl} < {end}
+      AND entry.at + {ttl} <= coalesce(get(entries, {index} - 1).at, {end})),
     entry -> struct(entry.at + {ttl} AS at, NULL AS newest, 0 AS n, 0D AS lat, 0D AS lng)))"""
 
 
@@ -67,6 +69,7 @@ def cell_updates(
     order: Sequence[str] = ENTRY_ORDER,
     step: timedelta = BULK_SLICE,
     conflate: bool = False,
+    block_size: int | None = None,
 ) -> DataFrame:
     """A fresh summary of its cell for every entry, and a tombstone whenever a cell empties.
 
@@ -77,16 +80,24 @@ def cell_updates(
 
     Every summary repeats its cell's live texts, so the output grows with the square of a cell's
     post rate. `conflate` avoids that: of a cell's entries with the same `emit_ts` only the last
-    is summarized, which is all a map can show, and the others have a null summary.
+    is summarized, which is all a map can show, and the others have a null summary. Where every
+    summary is needed, `block_size` deals a slice's work out to tasks in blocks of that many
+    entries, at the price of a second shuffle.
     """
     entry = F.struct(F.unix_micros("emit_ts").alias("at"), *order, "lat", "lng", "text")
     slicing = SlidingWindow(step + ttl, step, _SLICE_PHASE)
     slices = entries.groupBy(slicing.over("emit_ts"), *CELL).agg(
         F.sort_array(F.collect_list(entry), asc=False).alias("entries")
     )
+    block, index = "entries", "i"
+    if block_size:
+        slices = _in_blocks(slices, block_size)
+        block, index = f"slice(entries, skipped + 1, {block_size})", "skipped + i"
+
     end = "unix_micros(window.end)"
+    start = f"{end} - {micros(step)}"
     changes = _CHANGES.format(
-        start=f"{end} - {micros(step)}", end=end, ttl=micros(ttl), conflate=conflate
+        block=block, index=index, start=start, end=end, ttl=micros(ttl), conflate=conflate
     )
     # Texts are cut out after the explode, so no row ever holds more than one summary's worth.
     return (
@@ -108,6 +119,17 @@ def cell_updates(
     )
 
 
+def _in_blocks(slices: DataFrame, size: int) -> DataFrame:
+    """Each slice once per block, with the number of entries `skipped`, spread over the tasks."""
+    blocks = slices.selectExpr("*", f"explode(sequence(0, size(entries) - 1, {size})) AS skipped")
+    keys = ("window", *CELL, "skipped")
+    if blocks.isStreaming:
+        return blocks.repartition(*keys)
+    # Blocks are few bytes but much work, so adaptive execution must not merge their tasks.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, *keys)
+
+
 def expire_entries(entries: DataFrame, as_of: Column, ttl: timedelta = TTL) -> DataFrame:
     """The entries that are live at `as_of`: already made, and younger than `ttl`."""
     made = F.col("emit_ts")

@@ -2,7 +2,19 @@
 
 import pytest
 
-from cellpulse.plans import feeds, intake, models, places, selection, state, texts, themes, windows
+from cellpulse.analytics.activity import area_surges
+from cellpulse.plans import (
+    feeds,
+    inputs,
+    intake,
+    models,
+    places,
+    selection,
+    state,
+    texts,
+    themes,
+    windows,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -94,3 +106,8 @@ def test_models_too_large_to_broadcast_give_the_same_rows(spark, data_dir, nothi
     assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_surges_are_found_alike_in_stored_posts(spark, data_dir):
+    surges = area_surges(inputs.cells(spark, data_dir))
+    assert_same_rows(surges, run_sql(places.AREA_SURGES_STREAM_SQL, data_dir))

@@ -124,7 +124,8 @@ def test_wall_clock_feed_expires_cells_without_further_input(spark, rig, model_d
 def test_line_feed(spark, rig, data_dir):
     sink = ChannelFolders(rig.target)
     paths = (rig.side, rig.checkpoint, data_dir, data_dir)
-    job = partial(feed.line_feed, spark, rig.source, sink, *paths, selection.KEYWORDS)
+    settings = FeedSettings(block_size=2)
+    job = partial(feed.line_feed, spark, rig.source, sink, *paths, selection.KEYWORDS, settings)
     rig.play_with_a_crash(job, "post_lines")
     rig.assert_gives(sink.read(spark), feeds.KEYWORD_FEED_FROM_LINES_SQL)
     rejects = rejects_in(parse_lines(read_table(spark, data_dir, "post_lines")))

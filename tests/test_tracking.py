@@ -62,6 +62,15 @@ def test_the_slice_length_changes_nothing(spark, seconds):
     assert_same_rows(sliced.drop("texts"), cell_updates(entries).drop("texts"))
 
 
+def test_a_crowded_slice_can_be_dealt_out_to_all_tasks(spark):
+    crowd = [post(i, i / 1000, text=str(i)) for i in range(200)]
+    entries = enter_once(cells_of(spark, [*awkward_posts(200), *crowd]))
+    dealt = cell_updates(entries, block_size=7)
+    assert_same_rows(dealt.drop("texts"), cell_updates(entries).drop("texts"))
+    tasks = dealt.where("n > 50").selectExpr("spark_partition_id() AS task")
+    assert len(set(rows_of(tasks))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_conflation_keeps_every_point_and_each_instants_last_summary(spark):
     entries = replay_windows(cells_of(spark, awkward_posts(200)))
     columns = ("emit_ts", *CELL, "n", "text")
