@@ -12,7 +12,7 @@ from cellpulse.functions.geo import WORLD, Box
 from cellpulse.jobs.backfill import backfill_feed
 from cellpulse.models import ModelError, Models
 from cellpulse.operators.feed import FeedSettings
-from cellpulse.session import build_session
+from cellpulse.session import allow_local_checkpoints, build_session
 from cellpulse.sources.channels import Broker, ChannelFolders, Sink, redis_client
 from cellpulse.sources.tables import Source
 from cellpulse.streaming.feed import line_feed, live_feed
@@ -24,8 +24,10 @@ _RUN_UNTIL = {"stopped": StreamJob.run, "caught-up": StreamJob.catch_up, "end":
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, by default the process's own arguments."""
     args = _parser().parse_args(argv)
+    spark = build_session()
+    allow_local_checkpoints(spark)
     try:
-        args.command(build_session(), args)
+        args.command(spark, args)
     except ModelError as error:
         raise SystemExit(f"cellpulse: {error}") from error
 

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cellpulse.analytics import health
 from cellpulse.jobs.ingest import PostArchive, ingest_lines
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 from cellpulse.sources.scratch import scratch_path
 from cellpulse.sources.tables import read_output, read_table
 from cellpulse.streaming.archive import ARCHIVED_POSTS, archive_posts
 
 
+@ready_made
 def checked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row as a flat post, with a position only if it is a valid one."""
     return inputs.posts(spark, data_dir)
@@ -19,6 +21,7 @@ CHECKED_POSTS_SQL = f"""
 WITH {sql.POSTS} SELECT post_id, created_at, received_at, text, lat, lng FROM posts"""
 
 
+@ready_made
 def ingest_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the wire lines into a table of posts and a quarantine; show how each line fared."""
     work = scratch_path(spark, "ingest")
@@ -54,6 +57,7 @@ parsed AS (
 INGEST_POST_LINES_SQL = f"WITH {PARSED_LINES} SELECT * FROM parsed"
 
 
+@ready_made
 def archive_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts into an archive that holds each one's first delivery, with its cell."""
     work = scratch_path(spark, "archive")
@@ -68,6 +72,7 @@ SELECT post_id, created_at, received_at, text, lat, lng, cell_lat, cell_lng
 FROM gridded QUALIFY serial = min(serial) OVER (PARTITION BY post_id)"""
 
 
+@ready_made
 def merge_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the first receiver's posts, then merge in the second one's; the earliest wins."""
     archive = PostArchive(spark, scratch_path(spark, "merged-archive"))
@@ -92,6 +97,7 @@ FROM deliveries
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at, receiver, serial) = 1"""
 
 
+@ready_made
 def post_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's repeated, late, early, empty and badly placed deliveries."""
     return health.post_quality_daily(read_table(spark, data_dir, "raw_posts"))
@@ -111,6 +117,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at) AS deli
 GROUP BY ALL"""
 
 
+@ready_made
 def receiver_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of thirty seconds or more, which point to receiver outages."""
     return health.receiver_gaps(inputs.posts(spark, data_dir))
@@ -125,6 +132,7 @@ SELECT make_timestamp(a) AS gap_start, make_timestamp(b) AS gap_end, (b - a) / 1
 FROM steps WHERE b - a >= 30000000"""
 
 
+@ready_made
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's estimated percentiles of delivery delay, to choose how long streams wait."""
     return health.delay_quantiles(inputs.posts(spark, data_dir))

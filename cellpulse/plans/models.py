@@ -9,6 +9,7 @@ from cellpulse.models import SentimentModel, TopicModel
 from cellpulse.models.storage import save_model_table
 from cellpulse.operators.classify import with_sentiment, with_topic
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 from cellpulse.sources.scratch import materialize, scratch_path
 from cellpulse.sources.tables import Source, read_table
 from cellpulse.streaming.learning import OnlineSentiment, online_learning
@@ -19,6 +20,7 @@ PRUNING_THRESHOLD = 0.125
 LEARNING_BATCHES = 4
 
 
+@ready_made
 def load_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the topic model, store its usable weights for scoring, and report on each label."""
     return install_topic_model(spark, data_dir, scratch_path(spark, "topic-model"))
@@ -33,6 +35,7 @@ FROM (SELECT *, bias IS NOT NULL AND regexp_full_match(term, '[\p{{L}}\p{{N}}]+'
 GROUP BY ALL"""
 
 
+@ready_made
 def load_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sentiment model as JSON, take it in from there, and report on each term."""
     work = scratch_path(spark, "sentiment-model")
@@ -51,6 +54,7 @@ SELECT term, idf, weight,
 FROM term_idf FULL JOIN sentiment_weights USING (term)"""
 
 
+@ready_made
 def fit_idf_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store the inverse document frequencies of word pairs; show them with their counts."""
     examples = read_table(spark, data_dir, "sentiment_examples")
@@ -66,6 +70,7 @@ SELECT term, count(DISTINCT example_id) AS df,
 FROM {sql.pairs("training")} GROUP BY term"""
 
 
+@ready_made
 def train_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a topic model, and predict the held-out articles from what was stored."""
     examples = read_table(spark, data_dir, "topic_examples")
@@ -75,6 +80,7 @@ def train_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("example_id", "label", F.col("topic").alias("predicted"))
 
 
+@ready_made
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a sentiment model, and predict the held-out posts from what was stored."""
     examples = read_table(spark, data_dir, "sentiment_examples")
@@ -84,6 +90,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("example_id", "is_positive", "margin", "sentiment")
 
 
+@ready_made
 def online_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the labelled posts in id order past a learning model; show each batch's accuracy.
 
@@ -99,11 +106,13 @@ def online_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return learner.test_results()
 
 
+@ready_made
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics found without labels in what each cell says, each with its ten most telling words."""
     return discovery.discover_topics(inputs.cells(spark, data_dir)).top_terms()
 
 
+@ready_made
 def evaluate_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics the model confuses on the labelled articles, with recall and precision."""
     examples = read_table(spark, data_dir, "topic_examples")
@@ -118,6 +127,7 @@ SELECT label, topic AS predicted, count(*) AS n,
 FROM labelled WHERE label IS NOT NULL GROUP BY label, topic"""
 
 
+@ready_made
 def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sentiment model does on the labelled posts at every possible decision threshold."""
     examples = read_table(spark, data_dir, "sentiment_examples")
@@ -137,6 +147,7 @@ SELECT *, true_positives / (true_positives + false_positives) AS precision,
 FROM curve"""
 
 
+@ready_made
 def relabel_after_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each post's topic, then roll out the model pruned at `PRUNING_THRESHOLD` over them."""
     posts, model = inputs.posts(spark, data_dir), TopicModel.load(spark, data_dir)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.analytics import activity, crowds, maps, sketches
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 from cellpulse.sources.scratch import scratch_path
 from cellpulse.sources.tables import read_output, write_by_day
 from cellpulse.streaming.digests import heavy_cell_table, heavy_cell_watch
 from cellpulse.streaming.windows import SURGE_ALERTS, surge_alerts
 
 
+@ready_made
 def heatmap_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five zoom levels of map tiles, from one cell to one degree, each with count and centre."""
     return maps.heatmap_pyramid(inputs.cells(spark, data_dir))
@@ -23,6 +25,7 @@ SELECT level, floor(cell_lat / 10 ** level)::BIGINT AS tile_lat,
 FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS level FROM cells) GROUP BY ALL"""
 
 
+@ready_made
 def top_cells_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cells of each hour that had the fullest window."""
     return activity.top_cells_hourly(inputs.cells(spark, data_dir))
@@ -42,6 +45,7 @@ SELECT hour_start,
 FROM peaks QUALIFY rank <= 10"""
 
 
+@ready_made
 def area_surges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's alerts for areas with more posts in ten minutes than in the hour before."""
     work = scratch_path(spark, "surges")
@@ -63,6 +67,7 @@ WINDOW hour_before AS (PARTITION BY area_lat, area_lng ORDER BY slot_start
 QUALIFY n >= 10 AND n > n_before"""
 
 
+@ready_made
 def nearby_post_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other posts each post had in and around its cell in the last five seconds."""
     return crowds.nearby_post_counts(inputs.cells(spark, data_dir))
@@ -81,26 +86,31 @@ SELECT post_id, received_at, count(*) FILTER (is_other AND distance = 0) AS n_sa
 FROM recent GROUP BY serial, post_id, received_at"""
 
 
+@ready_made
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Touching busy cells joined into regions, so that a venue or a street is one place."""
     return crowds.hotspot_regions(inputs.cells(spark, data_dir))
 
 
+@ready_made
 def crowd_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts close in both place and time, grouped into events that may drift across cells."""
     return crowds.crowd_events(inputs.cells(spark, data_dir))
 
 
+@ready_made
 def activity_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """32 centres of activity, as markers for the world view of the map."""
     return maps.activity_centres(inputs.posts(spark, data_dir))
 
 
+@ready_made
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of at most twenty posts per degree square and hour, for the point layer."""
     return maps.sample_map_points(inputs.posts(spark, data_dir))
 
 
+@ready_made
 def approx_active_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per hour, and estimate from them the active cells per hour, day and week."""
     stored = scratch_path(spark, "cell-sketches")
@@ -108,6 +118,7 @@ def approx_active_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_cells(read_output(spark, stored, sketches.CELL_SKETCHES))
 
 
+@ready_made
 def approx_heavy_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's hottest cells, found on the stream with under a thousand counters a day."""
     work = scratch_path(spark, "heavy-cells")

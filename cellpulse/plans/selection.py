@@ -7,12 +7,14 @@ from cellpulse.functions.messages import cell_key
 from cellpulse.operators import posts
 from cellpulse.operators.routing import Subscriptions
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 from cellpulse.sources.tables import read_table
 
 KEYWORDS = ("Rain", "storm", "GAME", "goal", "café")
 NORTH_ATLANTIC = Box(sw_lng=-60.0, sw_lat=20.0, ne_lng=10.0, ne_lat=50.0)
 
 
+@ready_made
 def filter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that mention any of `KEYWORDS` as a whole word, in any case."""
     matching = posts.filter_keywords(inputs.posts(spark, data_dir), KEYWORDS)
@@ -24,6 +26,7 @@ HAS_KEYWORD = f"list_has_any({sql.tokens()}, ['rain', 'storm', 'game', 'goal', '
 FILTER_KEYWORDS_SQL = f"SELECT id AS post_id, received_at, text FROM raw_posts WHERE {HAS_KEYWORD}"
 
 
+@ready_made
 def filter_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows inside `NORTH_ATLANTIC`. The raw fields are tested, so the scan can skip data."""
     raw = read_table(spark, data_dir, "raw_posts")
@@ -36,6 +39,7 @@ SELECT id AS post_id, received_at, geo.latitude AS lat, geo.longitude AS lng, te
 FROM raw_posts WHERE lat BETWEEN 20 AND 50 AND lng BETWEEN -60 AND 10"""
 
 
+@ready_made
 def assign_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's checked position, its grid cell, and the key by which messages name that cell."""
     return posts.assign_cell(inputs.posts(spark, data_dir)).select(
@@ -49,6 +53,7 @@ SELECT post_id, received_at, lat, lng, cell_lat, cell_lng, coalesce({sql.CELL_KE
 FROM gridded"""
 
 
+@ready_made
 def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that can go on the map, with their cells."""
     return posts.drop_unlocated(posts.assign_cell(inputs.posts(spark, data_dir)))
@@ -57,6 +62,7 @@ def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 LOCATED_POSTS_SQL = f"WITH {sql.CELLS} SELECT * EXCLUDE (serial, late) FROM cells"
 
 
+@ready_made
 def route_by_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rows each subscriber's keywords and box let through."""
     subscriptions = Subscriptions(read_table(spark, data_dir, "feed_filters"))

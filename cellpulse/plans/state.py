@@ -6,6 +6,7 @@ from cellpulse.analytics import activity
 from cellpulse.functions.geo import CELL, at_origin
 from cellpulse.operators import lifetimes, tracking
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 from cellpulse.sources.scratch import scratch_path
 from cellpulse.sources.tables import read_output
 from cellpulse.streaming.event_time import CELL_UPDATES, event_time_tracking
@@ -13,6 +14,7 @@ from cellpulse.streaming.event_time import CELL_UPDATES, event_time_tracking
 LIFETIMES_IN_SECONDS = (6, 60, 3600)
 
 
+@ready_made
 def replay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that feed cell state: each located row at the end of each of its windows."""
     entries = tracking.replay_windows(inputs.cells(spark, data_dir))
@@ -24,6 +26,7 @@ WITH {sql.CELLS}
 SELECT emit_ts, cell_lat, cell_lng, post_id, received_at, lat, lng, text FROM {sql.REPLAYED}"""
 
 
+@ready_made
 def cell_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of cell state that the live feed goes through, those it withholds marked."""
     updates = tracking.cell_updates(tracking.replay_windows(inputs.cells(spark, data_dir)))
@@ -35,6 +38,7 @@ WITH {sql.CELLS}, {sql.updates(sql.REPLAYED)}
 SELECT *, n > 0 AND lat = 0 AND lng = 0 AS withheld FROM updates"""
 
 
+@ready_made
 def event_time_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell updates and tombstones in writing order, from the stream that arrives out of order."""
     work = scratch_path(spark, "event-time-tracking")
@@ -49,6 +53,7 @@ WITH {sql.CELLS}, {sql.updates(sql.entered_at("created_at", "cells WHERE NOT lat
 SELECT * FROM updates"""
 
 
+@ready_made
 def track_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's running count and centre of its cell, for each of `LIFETIMES_IN_SECONDS`."""
     return lifetimes.track_cells(inputs.cells(spark, data_dir), LIFETIMES_IN_SECONDS)
@@ -64,6 +69,7 @@ FROM (SELECT *, unnest([6, 60, 3600]) AS ttl_s FROM cells) e JOIN cells live
 GROUP BY ttl_s, e.cell_lat, e.cell_lng, e.received_at, e.post_id, e.serial"""
 
 
+@ready_made
 def live_cell_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is live in each cell at every whole minute, as frames for playing the map back."""
     return tracking.cell_snapshots(inputs.cells(spark, data_dir)).drop("texts")
@@ -76,6 +82,7 @@ SELECT make_timestamp((epoch_us(received_at) + 59999999) // 60000000 * 60000000)
 FROM cells WHERE epoch_us(as_of) - epoch_us(received_at) < 6000000 GROUP BY ALL"""
 
 
+@ready_made
 def cell_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moment at which a cell empties, with the burst of posts that it ends."""
     return lifetimes.cell_tombstones(inputs.cells(spark, data_dir))
@@ -94,6 +101,7 @@ SELECT cell_lat, cell_lng, make_timestamp(max(epoch_us(received_at)) + 6000000)
 FROM bursts GROUP BY cell_lat, cell_lng, burst"""
 
 
+@ready_made
 def live_cell_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most cells on the map at once in each hour, to size the feed and its clients."""
     return activity.live_cell_peaks(inputs.cells(spark, data_dir))

@@ -7,10 +7,12 @@ from cellpulse.models import Models, SentimentModel, TopicModel
 from cellpulse.models.sentiment import load_idf_model
 from cellpulse.operators import classify, features
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 
 _LABELLED_POSTS = f"{sql.POSTS}, {sql.labelled('posts')}"
 
 
+@ready_made
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's word counts without stop words, as the topic model reads them."""
     return features.bag_of_words(inputs.posts(spark, data_dir), ["post_id"])
@@ -21,6 +23,7 @@ WITH {sql.POSTS}
 SELECT post_id, term, count(*) AS tf FROM {sql.words("posts")} GROUP BY serial, post_id, term"""
 
 
+@ready_made
 def topic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's score for every label of the topic model."""
     topics = TopicModel.load(spark, data_dir)
@@ -32,6 +35,7 @@ WITH {_LABELLED_POSTS}
 SELECT post_id, label, score FROM labelled_texts JOIN labelled_scores USING (text_id)"""
 
 
+@ready_made
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's best topic and its score."""
     labelled = classify.with_topic(inputs.posts(spark, data_dir), TopicModel.load(spark, data_dir))
@@ -41,6 +45,7 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 POST_TOPICS_SQL = f"WITH {_LABELLED_POSTS} SELECT post_id, topic, score FROM labelled"
 
 
+@ready_made
 def topic_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three words that do most to give each row its topic."""
     topics = TopicModel.load(spark, data_dir)
@@ -56,6 +61,7 @@ FROM {sql.words("labelled")} JOIN topic_weights USING (term)
 WHERE label = topic AND weight > 0 GROUP BY serial, post_id, topic, term QUALIFY rank <= 3"""
 
 
+@ready_made
 def ngram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's word pairs in order, as the sentiment model reads them."""
     return features.ngram_tokens(inputs.posts(spark, data_dir), ["post_id"])
@@ -64,6 +70,7 @@ def ngram_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 NGRAM_TOKENS_SQL = f"SELECT id AS post_id, position, term FROM {sql.pairs('raw_posts')}"
 
 
+@ready_made
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's known word pairs, weighted with the stored inverse document frequencies."""
     idf = load_idf_model(spark, data_dir)
@@ -76,6 +83,7 @@ SELECT post_id, term, count(*) AS tf, count(*) * idf AS value
 FROM {sql.pairs("posts")} JOIN term_idf USING (term) GROUP BY serial, post_id, term, idf"""
 
 
+@ready_made
 def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's margin, and whether that makes it positive, negative or unknown."""
     sentiment = SentimentModel.load(spark, data_dir)
@@ -86,6 +94,7 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 POST_SENTIMENT_SQL = f"WITH {_LABELLED_POSTS} SELECT post_id, margin, sentiment FROM labelled"
 
 
+@ready_made
 def model_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's wording each model knows, to tell when it needs retraining."""
     return health.model_coverage_daily(inputs.posts(spark, data_dir), Models.load(spark, data_dir))

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cellpulse.analytics import terms, topics
 from cellpulse.models import Models
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 
 _HOUR = sql.period("received_at", 3600)
 
 
+@ready_made
 def classify_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One topic and sentiment for all said in a cell in an hour, and how many posts share them."""
     return topics.label_cells_hourly(inputs.cells(spark, data_dir), Models.load(spark, data_dir))
@@ -25,6 +27,7 @@ SELECT hour_start, cell_lat, cell_lng, n, whole.topic, whole.score, whole.margin
 FROM whole JOIN alone USING (hour_start, cell_lat, cell_lng) GROUP BY ALL"""
 
 
+@ready_made
 def cell_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a cell's topic or sentiment on the map changes."""
     return topics.cell_label_changes(inputs.cells(spark, data_dir), Models.load(spark, data_dir))
@@ -40,6 +43,7 @@ FROM labelled a JOIN labelled b
 WHERE a.topic <> b.topic OR a.sentiment <> b.sentiment"""
 
 
+@ready_made
 def topic_sentiment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each topic is talked about, and in what mood, by hour and by day."""
     models = Models.load(spark, data_dir)
@@ -58,6 +62,7 @@ FROM (SELECT *, unnest(['hour', 'day']) AS period,
 GROUP BY period, period_start, topic"""
 
 
+@ready_made
 def area_topic_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading topic of each tenth of a degree, how much it stands out there, and the mood."""
     return topics.area_topic_map(inputs.cells(spark, data_dir), Models.load(spark, data_dir))
@@ -76,6 +81,7 @@ FROM counts WINDOW area AS (PARTITION BY area_lat, area_lng)
 QUALIFY row_number() OVER (area ORDER BY topic_n DESC, topic) = 1"""
 
 
+@ready_made
 def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's ten words that rose most against the day before: candidates for filter terms."""
     return terms.trending_terms(inputs.posts(spark, data_dir))
@@ -100,6 +106,7 @@ FROM (SELECT *, 24 * n / (n_before + 24) AS growth FROM compared)
 WHERE growth > 1 QUALIFY rank <= 10"""
 
 
+@ready_made
 def area_signature_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five words that best set each degree square apart, as captions for the map."""
     return terms.area_signature_terms(inputs.cells(spark, data_dir))

@@ -8,6 +8,7 @@ from cellpulse.operators import feed, windows
 from cellpulse.operators.classify import classify_cells
 from cellpulse.operators.posts import assign_cell
 from cellpulse.plans import inputs, sql
+from cellpulse.session import ready_made
 from cellpulse.sources.scratch import scratch_path
 from cellpulse.sources.tables import read_output
 from cellpulse.streaming import event_time
@@ -16,6 +17,7 @@ from cellpulse.streaming import windows as streams
 _IN_WRITING_ORDER = "created_at DESC, post_id DESC, received_at DESC"
 
 
+@ready_made
 def summarize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cells are active in each window, where their centre is and what is being said."""
     return windows.summarize_windows(inputs.cells(spark, data_dir)).drop("texts")
@@ -26,12 +28,14 @@ WITH {sql.CELLS}, {sql.WINDOW_SUMMARIES}
 SELECT window_end - INTERVAL 5 SECOND AS window_start, * FROM summaries"""
 
 
+@ready_made
 def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window summaries that go on the map, with topic and sentiment, from stored posts."""
     summaries = windows.suppress_origin(windows.summarize_windows(inputs.cells(spark, data_dir)))
     return classify_cells(summaries, Models.load(spark, data_dir)).drop("window_start", "texts")
 
 
+@ready_made
 def window_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same labelled summaries, appended to a table by a stream as their windows close."""
     work = scratch_path(spark, "window-feed")
@@ -45,6 +49,7 @@ WITH {sql.CELLS}, {sql.WINDOW_SUMMARIES}, {sql.labelled("summaries")}
 SELECT * EXCLUDE (text_id, score, margin) FROM labelled WHERE lat <> 0 OR lng <> 0"""
 
 
+@ready_made
 def window_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each cell's posts per window as one row, and unpack the stored groups again."""
     groups = store_window_groups(inputs.posts(spark, data_dir), scratch_path(spark, "groups"))
@@ -60,6 +65,7 @@ UNION ALL BY NAME
 SELECT window_end, count(*) AS n FROM {sql.windowed("posts")} WHERE lat IS NULL GROUP BY ALL"""
 
 
+@ready_made
 def window_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many groups each window has: its active cells, and one for all unlocated posts."""
     return windows.window_key_count(assign_cell(inputs.posts(spark, data_dir)))
@@ -72,6 +78,7 @@ FROM {sql.windowed("gridded")} GROUP BY ALL"""
 WINDOW_KEY_COUNT_SQL = f"WITH {sql.CELLS} {_GROUP_COUNTS}"
 
 
+@ready_made
 def trace_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log line of each located post in each window."""
     return feed.trace_lines(inputs.cells(spark, data_dir))
@@ -87,6 +94,7 @@ FROM {sql.windowed("cells")}"""
 TRACE_LINES_SQL = f"WITH {sql.CELLS} {_TRACE_LINES}"
 
 
+@ready_made
 def window_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that the monitoring stream writes: each window's header and its posts' lines."""
     work = scratch_path(spark, "monitor")
@@ -102,6 +110,7 @@ UNION ALL
 SELECT window_end, 'post', NULL, line FROM ({_TRACE_LINES})"""
 
 
+@ready_made
 def event_time_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window summaries on writing time from the out-of-order stream, late posts set aside."""
     work = scratch_path(spark, "event-time-windows")
@@ -116,6 +125,7 @@ SELECT window_end, cell_lat, cell_lng, {sql.summary(_IN_WRITING_ORDER)}
 FROM {sql.windowed("cells", "created_at")} WHERE NOT late GROUP BY ALL"""
 
 
+@ready_made
 def late_post_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the writing-time summaries of punctual posts, then fold the late ones in."""
     posts = inputs.posts(spark, data_dir)

@@ -1,8 +1,13 @@
 """A Spark session with the settings that the jobs are meant to run under."""
 
-from collections.abc import Mapping
+import functools
+import tempfile
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +19,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 
 def build_session(
     name: str = "cellpulse", settings: Mapping[str, str] | None = None
@@ -21,3 +28,39 @@ def build_session(
     """A session with `SETTINGS` and then `settings`. No result depends on them, only speed."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, preferred: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those `preferred` settings that the session leaves open."""
+    unset = [key for key in preferred if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, preferred[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def checkpoint_folder(spark: SparkSession) -> str | None:
+    """The folder that the session shares with all its executors, if it has one."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
+def allow_local_checkpoints(spark: SparkSession) -> None:
+    """Give a session on one machine a temporary checkpoint folder, unless it has a folder."""
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local" and not checkpoint_folder(spark):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cellpulse-"))
+
+
+def ready_made(query: Query) -> Query:
+    """Let a function of (spark, data_dir) run on a local session that nobody has configured."""
+
+    @functools.wraps(query)
+    def run(spark: SparkSession, *args, **named) -> DataFrame:
+        allow_local_checkpoints(spark)
+        return query(spark, *args, **named)
+
+    return run

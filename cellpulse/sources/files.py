@@ -52,3 +52,9 @@ def write_marker(spark: SparkSession, folder: str, name: str, content: str = "")
         stream.close()
     if not system.rename(hidden, location):
         raise OSError(f"could not create {folder}/{name}")
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

@@ -7,6 +7,7 @@ from typing import Self
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # The session setting that limits the rows of a broadcast table, and the limits without it.
 MAX_ROWS_SETTING = "spark.cellpulse.lookup.maxRows"
@@ -23,16 +24,28 @@ class Lookup:
         self.rows = rows
 
     @cached_property
-    def local(self) -> pa.Table | None:
-        """The table in memory, or None if it is too large to send to every executor."""
-        limit = int(self.rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        table = self.rows.limit(limit + 1).toArrow()
-        return table if table.num_rows <= limit and table.nbytes <= MAX_BYTES else None
+    def size(self) -> tuple[int, int]:
+        """The table's rows and about its bytes in memory, as the executors count them."""
+        widths = [
+            F.lit(8)
+            if isinstance(field.dataType, NumericType)
+            else 8 + F.zeroifnull(F.octet_length(self.rows[place].cast("string")))
+            for place, field in enumerate(self.rows.schema)
+        ]
+        rows, size = self.rows.agg(F.count("*"), F.sum(sum(widths, F.lit(0).cast("long")))).first()
+        return rows, size or 0
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
-        return self.local is not None
+        limit = int(self.rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
+        rows, size = self.size
+        return rows <= limit and size <= MAX_BYTES
+
+    @cached_property
+    def local(self) -> pa.Table | None:
+        """The table in memory, or None if it is too large to send to every executor."""
+        return self.rows.toArrow() if self.is_small else None
 
     def part(self, rows: DataFrame) -> Self:
         """A lookup of `rows` that were made from this table and are no larger than it."""

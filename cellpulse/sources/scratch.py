@@ -1,31 +1,66 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
-import tempfile
 import uuid
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from cellpulse.session import CHECKPOINT_SETTING, checkpoint_folder, default_settings
+from cellpulse.sources import files
 
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffles behind a table once it is written, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cellpulse-"))
-    return context.getCheckpointDir()
+_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/cellpulse/{purpose}-{uuid.uuid4().hex}"
+    folder = checkpoint_folder(spark)
+    if not folder:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"{folder.rstrip('/')}/cellpulse/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table, cutting their lineage, and read them back."""
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute `rows` once into a scratch table, cutting their lineage, and read them back.
+
+    The table lasts until the enclosing `ScratchScope` ends, or for good outside of one.
+    """
+    return _write(rows, purpose, _scope.get())
+
+
+class ScratchScope:
+    """A `with` block at whose end the scratch tables made inside it are deleted."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.made: list[str] = []
+
+    def __enter__(self) -> Self:
+        self._outer = _scope.get()
+        _scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scope.set(self._outer)
+        for path in self.made:
+            files.delete(self._spark, path)
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """`rows` as a scratch table that outlasts this block."""
+        return _write(rows, purpose, self._outer)
+
+
+def _write(rows: DataFrame, purpose: str, owner: ScratchScope | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    if owner:
+        owner.made.append(path)
+    with default_settings(spark, _WRITE_SETTINGS):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

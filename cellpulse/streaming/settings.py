@@ -1,10 +1,10 @@
 """The Spark settings that streams start with where the session has made no choice of its own."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from cellpulse.session import default_settings
 from cellpulse.sources import files
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -27,15 +27,6 @@ def _preferred(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     return settings
 
 
-@contextmanager
-def stream_defaults(spark: SparkSession, checkpoint: str) -> Iterator[None]:
+def stream_defaults(spark: SparkSession, checkpoint: str) -> AbstractContextManager[None]:
     """Apply the settings that are unset, just long enough for starting queries to copy them."""
-    preferred = _preferred(spark, checkpoint)
-    unset = [key for key in preferred if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, preferred[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return default_settings(spark, _preferred(spark, checkpoint))
