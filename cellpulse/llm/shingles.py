@@ -8,7 +8,7 @@ from cellpulse.llm.arrays import GOLDEN, mix
 
 _UNFILLED = np.iinfo(np.uint64).max
 _ROUND_BITS = 14
-_PLACEMENTS_AT_ONCE = 1 << 15
+_PLACEMENTS_AT_ONCE = 1 << 13
 _BITMAP_BITS_PER_SHINGLE = 4
 
 MAX_SKETCH_WIDTH = (1 << (_ROUND_BITS - 1)) - 1
@@ -63,7 +63,7 @@ def sketches(sets: list[np.ndarray], width: int) -> np.ndarray:
     set drops out as soon as it is full, which takes O(size + width log width) placements, and the
     number of agreeing coordinates obeys the same Chernoff bounds as for independent MinHashes.
     """
-    bins = np.full((len(sets), width), _UNFILLED)
+    bins = np.full((len(sets), width), _UNFILLED, np.uint64)
     elements, owner = np.concatenate(sets), arrays.owners_of([len(values) for values in sets])
     done = 0
     while len(elements):
