@@ -87,16 +87,18 @@ class _Bags(NamedTuple):
 class Training:
     """How a `SubwordClassifier` is fitted.
 
-    Up to `vocabulary` subwords get a vector: those whose use differs most between the classes, by a
-    G-test statistic of at least `min_evidence`. All others count in the average as zero.
+    Up to `vocabulary` subwords get a vector: those whose use differs most surely between the
+    classes, with a G-test statistic of `min_evidence` or more and a log ratio of rates of
+    `min_contrast` or more. All others count in the average as zero.
     """
 
     dimensions: int = 16
     vocabulary: int = 20_000
     min_evidence: float = 20.0
-    steps: int = 200
+    min_contrast: float = 1.5
+    steps: int = 150
     learning_rate: float = 0.05
-    weight_decay: float = 1e-4
+    weight_decay: float = 1e-5
     seed: int = 0
 
 
@@ -160,10 +162,11 @@ def _telling_buckets(
     seen = counts[:, buckets]
     expected = seen.sum(axis=0) * totals / max(1, totals.sum())
     evidence = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[: training.vocabulary]
-    best = best[evidence[best] >= training.min_evidence]
-    lift = np.log((seen[:, best] + totals / max(1, totals.sum())) / expected[:, best])
-    return buckets[best], lift[1] - lift[0]
+    lift = np.log((seen + totals / max(1, totals.sum())) / expected)
+    contrast = np.abs(lift[1] - lift[0])
+    fit = np.flatnonzero((evidence >= training.min_evidence) & (contrast >= training.min_contrast))
+    best = fit[np.argsort(-evidence[fit], kind="stable")[: training.vocabulary]]
+    return buckets[best], contrast[best]
 
 
 def _softmax(
@@ -186,7 +189,7 @@ def _descend(
     learned in units of its `contrast`, which makes weight decay bear hardest on the bland ones.
     """
     random, targets = np.random.default_rng(training.seed), np.eye(2)[labels.astype(int)]
-    unit = _PADDING * np.abs(contrast)[:, None] / 10
+    unit = _PADDING * contrast[:, None] / 10
     parameters = [
         np.zeros((len(contrast), training.dimensions)),
         random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)),
