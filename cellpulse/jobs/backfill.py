@@ -27,14 +27,12 @@ def backfill_feed(
     target: str,
     first_day: date | None = None,
     last_day: date | None = None,
-    block_size: int | None = None,
 ) -> DataFrame:
     """Write the labelled updates and tombstones of a range of UTC days, and return the table.
 
     Each delivery enters its cell once. Both days are included, and a missing one leaves that end
     open. Only the days written are replaced, with the same rows whichever range they are run in,
-    since the posts still live at the first midnight are read too. `block_size` is that of
-    `cell_updates`, for days on which a cell had thousands of posts within seconds.
+    since the posts still live at the first midnight are read too.
     """
     posts = read_posts(spark, source)
     in_range = F.lit(True)
@@ -47,7 +45,7 @@ def backfill_feed(
         posts = posts.where(F.col("received_at") < end)
         in_range &= F.col("emit_ts") < end
 
-    updates = cell_updates(enter_once(on_grid(posts)), block_size=block_size).where(in_range)
+    updates = cell_updates(enter_once(on_grid(posts))).where(in_range)
     feed = classify_cells(suppress_origin(updates), models).drop("post_lat", "post_lng", "texts")
     write_by_day(feed, target, "emit_ts")
     return read_output(spark, target, FEED_TABLE)

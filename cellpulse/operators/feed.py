@@ -21,7 +21,7 @@ from cellpulse.functions.times import SlidingWindow
 from cellpulse.models import Models
 from cellpulse.operators.classify import classify_cells
 from cellpulse.operators.posts import filter_bbox, filter_keywords, on_grid
-from cellpulse.operators.tracking import enter_once, replay_windows
+from cellpulse.operators.tracking import BLOCK_SIZE, enter_once, replay_windows
 from cellpulse.operators.windows import in_windows
 
 
@@ -31,9 +31,9 @@ class FeedSettings:
 
     With `replay` a post enters its cell at the end of every window that holds it; without, once,
     on arrival. `conflate` sends only the last summary of a cell at each instant, which keeps the
-    feed linear in the posts of a very busy cell; `block_size` instead shares that cell's summaries
-    out among tasks. `step` is how much arrival time is published at once; a longer step is cheaper
-    for a backlog and changes no message.
+    feed linear in the posts of a very busy cell. Such a cell's summaries are shared out among tasks
+    `block_size` at a time. `step` is how much arrival time is published at once; a longer step is
+    cheaper for a backlog. Neither of these two changes a message.
     """
 
     box: Box = WORLD
@@ -42,7 +42,7 @@ class FeedSettings:
     ttl: timedelta = TTL
     replay: bool = True
     conflate: bool = False
-    block_size: int | None = None
+    block_size: int = BLOCK_SIZE
     step: timedelta = WINDOW.slide
 
 
@@ -91,3 +91,22 @@ def feed_messages(updates: DataFrame, models: Models) -> DataFrame:
 def trace_lines(cells: DataFrame, window: SlidingWindow = WINDOW) -> DataFrame:
     """A log `line` for each located post in each window, by `window_end`."""
     return in_windows(cells.withColumn("line", trace_line()), window).select("window_end", "line")
+
+
+def line_audit(journal: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each line of a feed's `journal`, with what the `messages` published under its post's id."""
+    is_summary = F.col("channel") == SUMMARY_CHANNEL
+    count = F.substring_index(F.substring_index("message", "\t", 1), ":", -1).cast("long")
+    published = messages.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(
+        F.count_if(~is_summary).alias("n_points"),
+        F.count_if(is_summary).alias("n_summaries"),
+        F.max_by("message", F.when(is_summary, F.struct("emit_ts", count))).alias("last_summary"),
+    )
+    return journal.join(published, "post_id", "left").select(
+        F.col("payload").alias("line"),
+        F.col("received_at").alias("stamped_at"),
+        "status",
+        "post_id",
+        *(F.zeroifnull(name).alias(name) for name in ("n_points", "n_summaries")),
+        "last_summary",
+    )

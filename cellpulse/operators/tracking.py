@@ -29,28 +29,38 @@ BULK_SLICE = timedelta(seconds=30)
 # Slices end one watermark tick after a whole step, so entries made on the step are out at once.
 _SLICE_PHASE = timedelta(milliseconds=1)
 
-# The changes in the slice [start, end) that are due to a `block` of its `entries`, which are
-# newest first. After a change the `n` entries from index `newest` on are live. First come the
-# entries made in the slice; their means are printed with all digits, so they are summed in a fixed
-# order. Then come the expiries that no newer entry forestalls.
+# The most summaries of one slice that a task makes in a row.
+BLOCK_SIZE = 64
+
+# The last of `entries`, which are newest first, that is live along with the one at `index`.
+_OLDEST_LIVE = """aggregate(
+  sequence(int(log2(size(entries))), 0, -1),
+  {index},
+  (found, bit) -> if(
+    get(entries, found + shiftleft(1, bit)).at > get(entries, {index}).at - {ttl},
+    found + shiftleft(1, bit),
+    found))"""
+
+# The instants before `end` at which the cell empties: the expiries that no newer entry forestalls.
+_EXPIRIES = """transform(
+  filter(entries, (entry, i) ->
+    entry.at + {ttl} < {end} AND entry.at + {ttl} <= coalesce(get(entries, i - 1).at, {end})),
+  entry -> entry.at + {ttl})"""
+
+# The changes due to the first `own` of `entries` and to the `expiries`. After a change, the `n`
+# entries from index `newest` on are live. Means are printed with all digits, so they are summed in
+# a fixed order.
 _CHANGES = """concat(
   transform(
-    filter({block}, entry -> entry.at >= {start}),
-    (entry, i) -> if(
-      {conflate} AND get(entries, {index} - 1).at = entry.at,
-      struct(entry.at, {index} AS newest, NULL AS n, NULL AS lat, NULL AS lng),
-      aggregate(
-        filter(entries, (other, j) -> j >= {index} AND other.at > entry.at - {ttl}),
-        struct(0 AS n, 0D AS lat, 0D AS lng),
-        (sums, live) -> struct(sums.n + 1, sums.lat + live.lat, sums.lng + live.lng),
-        sums -> struct(
-          entry.at, {index} AS newest, sums.n,
-          sums.lat / sums.n AS lat, sums.lng / sums.n AS lng)))),
-  transform(
-    filter({block}, (entry, i) ->
-      entry.at + {ttl} < {end}
-      AND entry.at + {ttl} <= coalesce(get(entries, {index} - 1).at, {end})),
-    entry -> struct(entry.at + {ttl} AS at, NULL AS newest, 0 AS n, 0D AS lat, 0D AS lng)))"""
+    transform(slice(entries, 1, own), (entry, i) -> if(
+      {conflate} AND entry.at = if(i = 0, newer_at, entries[i - 1].at),
+      NULL,
+      {oldest_live} - i + 1)),
+    (n, i) -> struct(
+      entries[i].at AS at, i AS newest, n,
+      aggregate(slice(entries, i + 1, n).lat, 0D, (total, x) -> total + x) / n AS lat,
+      aggregate(slice(entries, i + 1, n).lng, 0D, (total, x) -> total + x) / n AS lng)),
+  transform(expiries, at -> struct(at, NULL AS newest, 0 AS n, 0D AS lat, 0D AS lng)))"""
 
 
 def replay_windows(cells: DataFrame, window: SlidingWindow = WINDOW) -> DataFrame:
@@ -69,7 +79,7 @@ def cell_updates(
     order: Sequence[str] = ENTRY_ORDER,
     step: timedelta = BULK_SLICE,
     conflate: bool = False,
-    block_size: int | None = None,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """A fresh summary of its cell for every entry, and a tombstone whenever a cell empties.
 
@@ -79,29 +89,32 @@ def cell_updates(
     (0, 0) and empty text. `step` is the length of a slice.
 
     Every summary repeats its cell's live texts, so the output grows with the square of a cell's
-    post rate. `conflate` avoids that: of a cell's entries with the same `emit_ts` only the last
-    is summarized, which is all a map can show, and the others have a null summary. Where every
-    summary is needed, `block_size` deals a slice's work out to tasks in blocks of that many
-    entries, at the price of a second shuffle.
+    post rate. A slice of more than `block_size` entries is therefore dealt out to tasks in blocks.
+    `conflate` keeps the output linear: of a cell's changes at one `emit_ts` only the last that a map
+    shows is summarized. Earlier entries then have a null summary, and an earlier tombstone no row.
     """
     entry = F.struct(F.unix_micros("emit_ts").alias("at"), *order, "lat", "lng", "text")
     slicing = SlidingWindow(step + ttl, step, _SLICE_PHASE)
     slices = entries.groupBy(slicing.over("emit_ts"), *CELL).agg(
         F.sort_array(F.collect_list(entry), asc=False).alias("entries")
     )
-    block, index = "entries", "i"
-    if block_size:
-        slices = _in_blocks(slices, block_size)
-        block, index = f"slice(entries, skipped + 1, {block_size})", "skipped + i"
-
     end = "unix_micros(window.end)"
-    start = f"{end} - {micros(step)}"
-    changes = _CHANGES.format(
-        block=block, index=index, start=start, end=end, ttl=micros(ttl), conflate=conflate
+    expiries = _EXPIRIES.format(end=end, ttl=micros(ttl))
+    if conflate:
+        expiries = f"array_except({expiries}, filter(entries, e -> e.lat <> 0 OR e.lng <> 0).at)"
+    slices = slices.selectExpr(
+        *CELL,
+        "entries",
+        f"size(filter(entries.at, at -> at >= {end} - {micros(step)})) AS own",
+        "bigint(NULL) AS newer_at",
+        f"{expiries} AS expiries",
     )
+    oldest_live = _OLDEST_LIVE.format(index="i", ttl=micros(ttl))
+    changes = _CHANGES.format(conflate=conflate, oldest_live=oldest_live)
     # Texts are cut out after the explode, so no row ever holds more than one summary's worth.
     return (
-        slices.withColumn("changes", F.expr(changes))
+        _dealt_out(slices, ttl, block_size)
+        .withColumn("changes", F.expr(changes))
         .selectExpr(*CELL, "entries", "inline_outer(changes)")
         .where("at IS NOT NULL")
         .selectExpr(
@@ -119,15 +132,36 @@ def cell_updates(
     )
 
 
-def _in_blocks(slices: DataFrame, size: int) -> DataFrame:
-    """Each slice once per block, with the number of entries `skipped`, spread over the tasks."""
-    blocks = slices.selectExpr("*", f"explode(sequence(0, size(entries) - 1, {size})) AS skipped")
-    keys = ("window", *CELL, "skipped")
-    if blocks.isStreaming:
-        return blocks.repartition(*keys)
+def _dealt_out(slices: DataFrame, ttl: timedelta, size: int) -> DataFrame:
+    """`slices`, with the crowded ones cut into blocks that are spread over the tasks."""
+    keys = (*CELL, F.expr("get(entries, 0).at"), "skipped")
+    if slices.isStreaming:
+        # Treating calm slices apart would make the stream keep all its state twice.
+        return in_blocks(slices, ttl, size).repartition(*keys)
     # Blocks are few bytes but much work, so adaptive execution must not merge their tasks.
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(tasks, *keys)
+    tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = F.size("entries") > size
+    blocks = in_blocks(slices.where(crowded), ttl, size).repartition(tasks, *keys)
+    return slices.where(~crowded).unionByName(blocks.drop("skipped"))
+
+
+def in_blocks(slices: DataFrame, ttl: timedelta, size: int) -> DataFrame:
+    """Each slice as blocks of up to `size` `own` entries, with only the older ones live for them."""
+    oldest_live = _OLDEST_LIVE.format(index=f"least(own, skipped + {size}) - 1", ttl=micros(ttl))
+    starts = f"sequence(0, greatest(own - 1, 0), {size})"
+    ranges = f"transform({starts}, skipped -> struct(skipped, {oldest_live} - skipped + 1 AS count))"
+    return (
+        slices.withColumn("ranges", F.expr(ranges))
+        .selectExpr("*", "inline_outer(ranges)")
+        .selectExpr(
+            *CELL,
+            "skipped",
+            "slice(entries, skipped + 1, count) AS entries",
+            f"least(own - skipped, {size}) AS own",
+            "get(entries, skipped - 1).at AS newer_at",
+            "if(skipped = 0, expiries, array()) AS expiries",
+        )
+    )
 
 
 def expire_entries(entries: DataFrame, as_of: Column, ttl: timedelta = TTL) -> DataFrame:

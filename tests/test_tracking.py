@@ -5,7 +5,14 @@ import pytest
 from cellpulse.functions.geo import CELL
 from cellpulse.operators import lifetimes
 from cellpulse.operators.feed import feed_messages
-from cellpulse.operators.tracking import cell_snapshots, cell_updates, enter_once, replay_windows
+from cellpulse.operators.tracking import (
+    cell_snapshots,
+    cell_updates,
+    enter_once,
+    in_blocks,
+    replay_windows,
+)
+from cellpulse.operators.windows import suppress_origin
 from tests.comparison import assert_same_rows
 from tests.samples import SHORT_TRACE, awkward_posts, cells_of, post, rows_of
 
@@ -75,9 +82,20 @@ def test_conflation_keeps_every_point_and_each_instants_last_summary(spark):
     entries = replay_windows(cells_of(spark, awkward_posts(200)))
     columns = ("emit_ts", *CELL, "n", "text")
     full, conflated = cell_updates(entries), cell_updates(entries, conflate=True)
-    last = {(*row[:3], row[3] > 0): row for row in rows_of(full, *columns)}
-    assert rows_of(conflated.where("n IS NOT NULL"), *columns) == sorted(last.values())
-    assert rows_of(conflated, "emit_ts", "post_id") == rows_of(full, "emit_ts", "post_id")
+    last = {row[:3]: row for row in rows_of(suppress_origin(full), *columns)}
+    assert rows_of(suppress_origin(conflated), *columns) == sorted(last.values())
+    points = (rows_of(u.dropna(subset="post_id"), "emit_ts", "post_id") for u in (conflated, full))
+    assert next(points) == next(points)
+
+
+def test_a_block_carries_only_the_entries_that_are_live_for_it(spark):
+    entries = "transform(sequence(9, 0, -1), second -> struct(second * 1000000L AS at)) AS entries"
+    slices = spark.range(1).selectExpr(
+        "0 AS cell_lat", "0 AS cell_lng", entries, "7 AS own", "array(1L) AS expiries"
+    )
+    blocks = in_blocks(slices, timedelta(seconds=3), 3)
+    seconds = blocks.selectExpr("transform(entries.at, at -> at DIV 1000000) AS at", "own", "expiries")
+    assert rows_of(seconds) == [([3, 2, 1], 1, []), ([6, 5, 4, 3, 2], 3, []), ([9, 8, 7, 6, 5], 3, [1])]
 
 
 def test_snapshots_hold_the_posts_of_their_instant_but_none_aged_six_seconds(spark):
