@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cellpulse.functions.text import STOP_WORDS
+from cellpulse.models.alphabet import Alphabet
 
 SCORES = "evidence array<double>, margin double, first_token string, last_token string"
 
@@ -17,10 +18,6 @@ PackedTopics = tuple[pa.Array, np.ndarray]
 # The words, a code for each pair of them, and each pair's effect with a last zero for all others.
 PackedPairs = tuple[pa.Array, pa.Array, np.ndarray]
 
-_SEPARATORS = r"[^\p{L}\p{N} ]+"
-# The two capitals whose lower case is not one fixed character, as Arrow assumes.
-_SPECIAL_CAPITALS = "[İΣ]"
-
 
 def pack_topics(weights: pa.Table, labels: list[str], max_bytes: int) -> PackedTopics | None:
     """The weights of `labels` without stop words, or None if their matrix exceeds `max_bytes`."""
@@ -46,27 +43,24 @@ def pack_pairs(idf: pa.Table, weights: pa.Table) -> PackedPairs:
     return words, pa.array(codes), _sums(pair, effects, len(codes) + 1)
 
 
-def split_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def split_tokens(texts: pa.Array, alphabet: Alphabet) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The tokens of all `texts` in order, and for each the index of its text."""
-    lowered = pc.utf8_lower(texts)
-    special = pc.match_substring_regex(texts, _SPECIAL_CAPITALS)
-    if special.true_count:
-        exact = pa.array([text.lower() for text in texts.filter(special).to_pylist()], texts.type)
-        lowered = pc.replace_with_mask(lowered, special, exact)
-    pieces = pc.split_pattern(pc.replace_substring_regex(lowered, _SEPARATORS, " "), " ")
+    pieces = pc.split_pattern(alphabet.spaced_tokens(texts), " ")
     real = pc.not_equal(pieces.flatten(), "")
     text_of = pc.list_parent_indices(pieces).filter(real).to_numpy()
     return pieces.flatten().filter(real).dictionary_encode(), text_of
 
 
-def score(rows: pa.ListArray, topics: PackedTopics | None, pairs: PackedPairs | None) -> pa.Array:
+def score(
+    rows: pa.ListArray, alphabet: Alphabet, topics: PackedTopics | None, pairs: PackedPairs | None
+) -> pa.Array:
     """`SCORES` for each row's list of texts, as if they were joined by spaces.
 
     Neighbouring summaries of a cell share most of their texts. So each distinct text is scored
     once, and a row adds up its texts and the pairs that span from one to the next.
     """
     texts = rows.flatten().fill_null("").dictionary_encode()
-    tokens, text_of = split_tokens(texts.dictionary)
+    tokens, text_of = split_tokens(texts.dictionary, alphabet)
     token = tokens.indices.to_numpy()
     lengths = np.bincount(text_of, minlength=len(texts.dictionary))
 

@@ -54,8 +54,7 @@ def _load(spark: SparkSession, folder: str, name: str) -> Lookup:
         rows = spark.read.load(source.path, source.format, schema, mode="FAILFAST")
         complete = " AND ".join(_HAS_VALUE[kind].format(column) for column, kind in rows.dtypes)
         table = Lookup(rows.where(f"if({complete}, true, raise_error('a value is missing'))"))
-        if not table.is_small:
-            table.rows.count()
+        table.measure()
     except (PySparkException, Py4JJavaError) as error:
         raise ModelError(
             f"{source.path} is not a readable table of ({schema}) with finite values in every row"

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from cellpulse.functions.text import sentiment_of, string_array, tokens
 from cellpulse.models import Models, SentimentModel, TopicModel, packed
+from cellpulse.models.alphabet import spark_alphabet
 from cellpulse.operators.features import bag_of_words, ngram_tokens, word_occurrences
 from cellpulse.operators.ordered import top_per_group
 from cellpulse.sources.scratch import materialize
@@ -41,9 +42,11 @@ def score_texts(
 def _score_in_task(
     rows: DataFrame, texts: Column, matrix: Broadcast | None, pairs: Broadcast | None
 ) -> DataFrame:
+    alphabet = spark_alphabet(rows.sparkSession.sparkContext)
+
     @F.arrow_udf(packed.SCORES)
     def text_scores(batch: pa.Array) -> pa.Array:
-        return packed.score(batch, matrix and matrix.value, pairs and pairs.value)
+        return packed.score(batch, alphabet, matrix and matrix.value, pairs and pairs.value)
 
     return rows.withColumn("_scores", text_scores(texts)).select(*rows.columns, "_scores.*")
 

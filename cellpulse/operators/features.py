@@ -12,14 +12,17 @@ from cellpulse.sources.lookup import Lookup
 def _element_counts(rows: DataFrame, keep: Sequence[str], elements: Column) -> DataFrame:
     """The columns `keep` with each distinct element `term` of a row's array and its count `tf`.
 
-    Equal elements are adjacent once sorted, so only a repeated one has to look for its first.
+    Equal elements are adjacent once sorted, so a count is the distance between two ends of runs.
     """
-    run_length = "if(term = get(terms, last - 1), last + 2 - array_position(terms, term), 1)"
+    ends = "transform(terms, (term, i) -> if(term = get(terms, i + 1), 0, i + 1))"
     return (
         rows.select(*keep, F.sort_array(elements).alias("terms"))
-        .selectExpr("*", "posexplode_outer(terms) AS (last, term)")
-        .where("NOT term <=> get(terms, last + 1)")
-        .selectExpr(*keep, "term", f"{run_length} AS tf")
+        .selectExpr("*", f"array_remove({ends}, 0) AS ends")
+        .selectExpr("*", "posexplode_outer(ends) AS (run, last)")
+        .where("run IS NOT NULL")
+        .selectExpr(
+            *keep, "terms[last - 1] AS term", "bigint(last - zeroifnull(get(ends, run - 1))) AS tf"
+        )
     )
 
 

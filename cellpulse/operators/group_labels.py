@@ -36,7 +36,7 @@ def label_windows(
     def gathered(calm: DataFrame) -> DataFrame:
         return classify_cells(summarize_windows(calm, window), models).select(*keys, *labels)
 
-    if busy.is_small and busy.local.num_rows == 0:
+    if not busy.measure().rows:
         return gathered(cells)
     scored = in_windows(score_texts(busy.join_to(cells, CELL, "semi"), *models), window)
     reduced = label_groups(scored, keys, models).select(*keys, *labels)

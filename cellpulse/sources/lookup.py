@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cached_property
-from typing import Self
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,15 +17,25 @@ MAX_BYTES = 128 << 20
 _SALTS = 16
 
 
+class Size(NamedTuple):
+    """A table's rows, and about its bytes in memory."""
+
+    rows: int
+    bytes: int
+
+
 class Lookup:
     """A model, subscription or other table that posts are matched against. It is measured once."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
+    def measure(self) -> Size:
+        """The table's size, for which the executors read it to its end the first time."""
+        return self._size
+
     @cached_property
-    def size(self) -> tuple[int, int]:
-        """The table's rows and about its bytes in memory, as the executors count them."""
+    def _size(self) -> Size:
         widths = [
             F.lit(8)
             if isinstance(field.dataType, NumericType)
@@ -33,13 +43,13 @@ class Lookup:
             for place, field in enumerate(self.rows.schema)
         ]
         rows, size = self.rows.agg(F.count("*"), F.sum(sum(widths, F.lit(0).cast("long")))).first()
-        return rows, size or 0
+        return Size(rows, size or 0)
 
     @cached_property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
         limit = int(self.rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(DEFAULT_MAX_ROWS)))
-        rows, size = self.size
+        rows, size = self.measure()
         return rows <= limit and size <= MAX_BYTES
 
     @cached_property

@@ -7,11 +7,12 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cellpulse.functions.text import tokens
 from cellpulse.models import Models, packed
+from cellpulse.models.alphabet import spark_alphabet
 from cellpulse.operators import classify, features
 from cellpulse.operators.group_labels import label_groups, label_windows
 from cellpulse.plans import inputs
@@ -48,19 +49,28 @@ def test_the_end_of_a_long_text_counts(spark, models):
     assert rows_of(features.bag_of_words(texts, [])) == counts
 
 
-def test_spark_and_the_scorer_split_texts_alike(spark):
+@pytest.fixture(scope="module")
+def letters(spark):
+    return spark_alphabet(spark.sparkContext)
+
+
+def test_spark_and_the_scorer_split_texts_alike(spark, letters):
     draw = random.Random(3)
     alphabet = "aZ9 _-\t\n éÉß½²٣２ЯяΩωİIıǅẞ山カ́‍😀🏽𝐀𐐀"
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(2000)]
     texts += ["ΟΔΟΣ ΣΟΦΟΣ, Σ", "İSTANBUL"]
+    every = [f"rain{chr(code)} " for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts += ["".join(every[start : start + 64]) for start in range(0, len(every), 64)]
+    texts += ["Σ " + "".join(every[:0x20000])]
     in_spark = frame(spark, n=range(len(texts)), text=texts).select("n", tokens("text").alias("t"))
-    flat, owners = packed.split_tokens(pa.array(texts))
+    flat, owners = packed.split_tokens(pa.array(texts), letters)
     expected = [(n, token) for n, found in rows_of(in_spark) for token in found]
     assert list(zip(owners, flat.to_pylist())) == expected
 
 
+@settings(deadline=None)
 @given(st.lists(st.lists(st.none() | st.lists(st.sampled_from(PIECES)).map(" ".join), max_size=5)))
-def test_a_list_of_texts_scores_like_its_joined_text(rows):
+def test_a_list_of_texts_scores_like_its_joined_text(letters, rows):
     effects = {"good game": 1.0, "bad rain": -2.0, "rain good": 0.5, "the the": 4.0, "x": 8.0}
     weights = pa.table({"label": list("abb"), "term": ["game", "rain", "the"], "weight": [2.0] * 3})
     pairs = packed.pack_pairs(
@@ -68,7 +78,7 @@ def test_a_list_of_texts_scores_like_its_joined_text(rows):
         pa.table({"term": list(effects), "weight": list(effects.values())}),
     )
     batch = pa.array(rows, pa.list_(pa.string()))
-    scores = packed.score(batch, packed.pack_topics(weights, ["a", "b"], 1000), pairs)
+    scores = packed.score(batch, letters, packed.pack_topics(weights, ["a", "b"], 1000), pairs)
     for texts, score in zip(rows, scores.to_pylist(), strict=True):
         words = [word for text in texts for word in plain_tokens(text)]
         assert score == {
