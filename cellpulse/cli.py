@@ -15,7 +15,7 @@ from cellpulse.operators.feed import FeedSettings
 from cellpulse.session import allow_local_checkpoints, build_session
 from cellpulse.sources.channels import Broker, ChannelFolders, Sink, redis_client
 from cellpulse.sources.tables import Source
-from cellpulse.streaming.feed import line_feed, live_feed
+from cellpulse.streaming.feed import line_feed, live_feed, plain_line_feed
 from cellpulse.streaming.job import StreamJob
 
 _RUN_UNTIL = {"stopped": StreamJob.run, "caught-up": StreamJob.catch_up, "end": StreamJob.finish}
@@ -38,7 +38,6 @@ def _parser() -> argparse.ArgumentParser:
     inputs.add_argument("--format", default="parquet", help="its file format (default: parquet)")
     inputs.add_argument("--topic-model", required=True, metavar="FOLDER")
     inputs.add_argument("--sentiment-model", required=True, metavar="FOLDER")
-    inputs.add_argument("--block-size", type=int, help="entries of a very busy cell per task")
 
     parser = argparse.ArgumentParser(prog="cellpulse", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -56,9 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--step", type=_seconds, default="2", help="seconds published at once")
     feed.add_argument("--once", action="store_true", help="enter a post once, not once per window")
     feed.add_argument("--conflate", action="store_true", help="one summary per cell and instant")
-    kind = feed.add_mutually_exclusive_group()
-    kind.add_argument("--wall-clock", action="store_true", help="stamp posts as they are read")
-    kind.add_argument("--quarantine", metavar="FOLDER", help="read wire lines; put bad ones here")
+    feed.add_argument("--in-cell-order", action="store_true", help="a broker gets a cell in order")
+    feed.add_argument("--wall-clock", action="store_true", help="stamp posts as they are read")
+    feed.add_argument("--quarantine", metavar="FOLDER", help="read wire lines; put bad ones here")
 
     backfill = commands.add_parser("backfill", parents=[inputs], help="rebuild the feed by day")
     backfill.set_defaults(command=_backfill)
@@ -86,16 +85,18 @@ def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"cellpulse.plans has no query {name}") from error
 
 
-def _sink(location: str) -> Sink:
+def _sink(location: str, in_cell_order: bool) -> Sink:
     if location.startswith(("redis://", "rediss://")):
-        return Broker(partial(redis_client, location), in_cell_order=True)
+        return Broker(partial(redis_client, location), in_cell_order)
     return ChannelFolders(location)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
+    plain_lines = args.quarantine and args.wall_clock
+    format = "text" if plain_lines else args.format
     common = {
-        "source": Source(args.source, args.format, args.files_per_batch, args.disorder),
-        "sink": _sink(args.sink),
+        "source": Source(args.source, format, args.files_per_batch, args.disorder),
+        "sink": _sink(args.sink, args.in_cell_order),
         "checkpoint": args.checkpoint,
         "topic_model": args.topic_model,
         "sentiment_model": args.sentiment_model,
@@ -105,11 +106,12 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
             box=Box(*args.box),
             replay=not args.once,
             conflate=args.conflate,
-            block_size=args.block_size,
             step=args.step,
         ),
     }
-    if args.quarantine:
+    if plain_lines:
+        job = plain_line_feed(spark, quarantine=args.quarantine, **common)
+    elif args.quarantine:
         job = line_feed(spark, quarantine=args.quarantine, **common)
     else:
         job = live_feed(spark, wall_clock=args.wall_clock, **common)
@@ -119,8 +121,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     models = Models.load(spark, args.topic_model, args.sentiment_model)
     source = Source(args.source, args.format)
-    days = args.first_day, args.last_day
-    backfill_feed(spark, source, models, args.target, *days, args.block_size)
+    backfill_feed(spark, source, models, args.target, args.first_day, args.last_day)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cellpulse.operators.posts import first_deliveries
 from cellpulse.sources.keyed_table import KeyedTable
-from cellpulse.sources.scratch import materialize
-from cellpulse.sources.tables import write_by_day
+from cellpulse.sources.scratch import ScratchScope, materialize
+from cellpulse.sources.tables import append_by_day
 from cellpulse.sources.wire import parse_lines, posts_in, rejects_in
 
 _ARCHIVE = (
@@ -18,13 +18,14 @@ _ARCHIVE = (
 def ingest_lines(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Write the posts among `lines` to `target` and the rejects to `quarantine`, by day of arrival.
 
-    `lines` should hold whole days: a day that is ingested again replaces what it wrote before.
+    A day may come in several runs, and a line that is already there by its `line_id` adds nothing.
     Returns every line's status and parsed columns.
     """
-    parsed = materialize(parse_lines(lines), "parsed-lines")
-    write_by_day(posts_in(parsed), target, "received_at")
-    write_by_day(rejects_in(parsed), quarantine, "received_at")
-    return parsed.drop("payload")
+    with ScratchScope(lines.sparkSession) as scope:
+        parsed = materialize(parse_lines(lines), "parsed-lines")
+        append_by_day(posts_in(parsed), target, "received_at", ["line_id"])
+        append_by_day(rejects_in(parsed), quarantine, "received_at", ["line_id"])
+        return scope.keep(parsed.drop("payload"), "ingest-report")
 
 
 class PostArchive:

@@ -3,9 +3,11 @@
 Posts have the columns `post_id`, `created_at`, `received_at`, `text`, `lat` and `lng`.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,24 @@ def is_late(allowed_delay: timedelta = ALLOWED_DELAY) -> Column:
 
 
 def first_deliveries(posts: DataFrame, order: Sequence[str] = ("received_at",)) -> DataFrame:
-    """Each post's first row in `order`; for tables. Repeats are reduced before the shuffle."""
+    """Each post's first row in `order`. On a table, repeats are reduced before the shuffle.
+
+    A stream remembers every id in its state store, so a repeat is known however late it comes, at
+    a cost per batch that does not grow.
+    """
+    if posts.isStreaming:
+        gathered = posts.repartition("post_id")
+        firsts = gathered.mapInArrow(lambda rows: _firsts_of_batch(rows, order), posts.schema)
+        return firsts.dropDuplicates(["post_id"])
     delivery = F.struct(*(name for name in posts.columns if name != "post_id"))
     first = posts.groupBy("post_id").agg(F.min_by(delivery, F.struct(*order)).alias("delivery"))
     return first.select("post_id", "delivery.*").select(*posts.columns)
+
+
+def _firsts_of_batch(
+    batches: Iterable[pa.RecordBatch], order: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Spark would keep any one row of an id within a micro-batch, and a stream cannot be sorted."""
+    if batches := list(batches):
+        rows = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in order])
+        yield from rows.take(np.unique(rows["post_id"], return_index=True)[1]).to_batches()

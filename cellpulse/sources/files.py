@@ -54,6 +54,14 @@ def write_marker(spark: SparkSession, folder: str, name: str, content: str = "")
         raise OSError(f"could not create {folder}/{name}")
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Date the part files in `folder` by their numbers, so that a stream takes them in order."""
+    parts = [name for name in names_in(spark, folder) if name.startswith("part-")]
+    for number, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1])), 1):
+        system, location = _locate(spark, f"{folder}/{name}")
+        system.setTimes(location, 1000 * number, -1)
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this run has made."""
     system, location = _locate(spark, path)

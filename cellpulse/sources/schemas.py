@@ -5,6 +5,7 @@ RAW_POSTS = (
     "geo struct<latitude: double, longitude: double>"
 )
 POST_LINES = "line_id bigint, received_at timestamp, payload string"
+PLAIN_LINES = "payload string"
 FEED_FILTERS = (
     "filter_id bigint, keywords array<string>, "
     "sw_lng double, sw_lat double, ne_lng double, ne_lat double"
@@ -20,6 +21,7 @@ SENTIMENT_EXAMPLES = "example_id bigint, is_positive boolean, held_out boolean,
 
 BY_TABLE = {
     "raw_posts": RAW_POSTS,
+    "later_posts": RAW_POSTS,
     "post_lines": POST_LINES,
     "feed_filters": FEED_FILTERS,
     "topic_labels": TOPIC_LABELS,

@@ -39,7 +39,7 @@ class ScratchScope:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self.made: list[str] = []
+        self._made: list[str] = []
 
     def __enter__(self) -> Self:
         self._outer = _scope.get()
@@ -48,9 +48,14 @@ class ScratchScope:
 
     def __exit__(self, *_) -> None:
         _scope.set(self._outer)
-        for path in self.made:
+        for path in self._made:
             files.delete(self._spark, path)
 
+    def path(self, purpose: str) -> str:
+        """A new scratch path, whose contents go at the end of this block."""
+        self._made.append(scratch_path(self._spark, purpose))
+        return self._made[-1]
+
     def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
         """`rows` as a scratch table that outlasts this block."""
         return _write(rows, purpose, self._outer)
@@ -58,9 +63,7 @@ class ScratchScope:
 
 def _write(rows: DataFrame, purpose: str, owner: ScratchScope | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    if owner:
-        owner.made.append(path)
+    path = owner.path(purpose) if owner else scratch_path(spark, purpose)
     with default_settings(spark, _WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

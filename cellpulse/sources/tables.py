@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ class Source:
 
     A stream takes files in the order in which they were written. A later file may hold arrivals up
     to `disorder` older than those before it, as when several receivers write; windows wait that
-    much longer. `files_per_batch` bounds a micro-batch when there is a backlog; without it, a
-    micro-batch takes all the files that are waiting.
+    much longer, and a job raises an error on finding older ones. `files_per_batch` bounds a
+    micro-batch when there is a backlog; without it, one takes all the files that are waiting.
     """
 
     path: str
@@ -74,11 +74,39 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_by_day(rows: DataFrame, path: str, time: str) -> None:
     """Write `rows` as whole UTC days of `time`; writing a day again replaces that day only."""
-    replace_partitions(rows.withColumn("day", utc_day(time)), path, ["day"])
+    replace_partitions(_by_day(rows, time), path, ["day"])
+
+
+def append_by_day(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> None:
+    """Add those of the stored `rows` whose `keys` their UTC day of `time` does not hold yet."""
+    if files.exists(rows.sparkSession, path):
+        held = read_output(rows.sparkSession, path, f"{rows.select(*keys).schema.toDDL()}, day date")
+        held = held.where(F.col("day").isin(days_of(rows, time)))
+        rows = rows.join(held, list(keys), "left_anti").select(rows.columns)
+    _by_day(rows, time).write.partitionBy("day").parquet(path, mode="append")
+
+
+def days_of(rows: DataFrame, time: str) -> list[date]:
+    """The UTC days on which `time` falls."""
+    return [day for (day,) in rows.select(utc_day(time)).distinct().collect()]
+
+
+def _by_day(rows: DataFrame, time: str) -> DataFrame:
+    """`rows` with their `day`, gathered so that a day gets files by its size and not one per task."""
+    return rows.withColumn("day", utc_day(time)).hint("rebalance", "day")
 
 
 def write_batch(
-    rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    batch_id: int,
+    partition_by: Sequence[str] = (),
+    day_of: str | None = None,
 ) -> None:
-    """Add a micro-batch to a table. A batch that is run again takes its first attempt's place."""
+    """Add a micro-batch to a table. A batch that is run again takes its first attempt's place.
+
+    With `day_of`, batches lie under the UTC day of that time, by which readers and retention prune.
+    """
+    if day_of:
+        rows, partition_by = rows.withColumn("day", utc_day(day_of)), [*partition_by, "day"]
     replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [*partition_by, "batch"])

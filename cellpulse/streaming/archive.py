@@ -1,11 +1,9 @@
 """A clean archive of the stream, with each post once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellpulse.functions.times import utc_day
 from cellpulse.operators.posts import assign_cell, first_deliveries, project_geo
-from cellpulse.sources.tables import Source, read_output, write_batch
+from cellpulse.sources.tables import Source, write_batch
 from cellpulse.streaming.job import StreamJob
 
 ARCHIVED_POSTS = (
@@ -17,25 +15,13 @@ ARCHIVED_POSTS = (
 def archive_posts(spark: SparkSession, source: Source, archive: str, checkpoint: str) -> StreamJob:
     """Append each post's first delivery to `ARCHIVED_POSTS`, by UTC day of arrival.
 
-    A repeat may come any time later. Rather than keep every id in stream state for ever, each
-    batch is checked against the archive's id column, of which Parquet statistics skip all that
-    lies outside the batch's range of ids.
+    A repeat may come any time later. The stream's state knows it by its id, so the archive itself
+    is never read or listed.
     """
 
-    def append_new(posts: DataFrame, batch_id: int) -> None:
-        new = first_deliveries(posts)
-        if batch_id > 0:
-            new = new.join(_already_archived(posts, archive, batch_id), "post_id", "left_anti")
-        by_day = assign_cell(new).withColumn("day", utc_day("received_at"))
-        write_batch(by_day, archive, batch_id, ["day"])
+    def append(new: DataFrame, batch_id: int) -> None:
+        write_batch(new, archive, batch_id, day_of="received_at")
 
     job = StreamJob(spark, source, checkpoint)
-    return job.for_each_batch("archive", project_geo(job.input), append_new)
-
-
-def _already_archived(posts: DataFrame, archive: str, batch_id: int) -> DataFrame:
-    """The ids among `posts` that earlier batches wrote; a failed try of this one does not count."""
-    least, greatest = posts.agg(F.min("post_id"), F.max("post_id")).first()
-    stored = read_output(posts.sparkSession, archive, "post_id bigint, batch bigint")
-    in_range = stored.where((F.col("batch") < batch_id) & F.col("post_id").between(least, greatest))
-    return in_range.join(posts.select("post_id").distinct(), "post_id", "left_semi")
+    new = assign_cell(first_deliveries(project_geo(job.input)))
+    return job.for_each_batch("archive", new, append)

@@ -1,5 +1,6 @@
 """Running the streaming queries of one job, on a clock that follows the input's arrivals."""
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,17 +14,24 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cellpulse.defaults import BATCH_INTERVAL
 from cellpulse.functions.times import interval
 from cellpulse.sources import files, schemas
+from cellpulse.sources.scratch import ScratchScope
 from cellpulse.sources.tables import Source
 from cellpulse.streaming.settings import stream_defaults
 
 _END_OF_TIME = "9999-01-01T00:00:00Z"
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _POLL_SECONDS = 0.2
+_ALL_ROWS = 2**31 - 2
+
+
+class LateInputError(RuntimeError):
+    """Rows came after a job had moved on from their time, so its outputs lack them."""
 
 
 class StreamJob:
     """One `input` stream, the outputs made from it, and the folder that records their progress.
 
+    The input is a `Source` of files, or the caller's own streaming DataFrame from any source.
     A job built again with the same `checkpoint` carries on where the last one stopped or failed.
     The checkpoint and the job's output folders belong together: start afresh with both or neither.
     With `wall_clock`, rows are stamped as they are read and time passes even when none arrive.
@@ -32,20 +40,22 @@ class StreamJob:
     def __init__(
         self,
         spark: SparkSession,
-        source: Source,
+        source: Source | DataFrame,
         checkpoint: str,
         schema: str = schemas.RAW_POSTS,
         wall_clock: bool = False,
     ):
         self.spark = spark
-        self.input = source.stream(spark, schema)
+        self._files = source if isinstance(source, Source) else None
+        self._disorder = source.disorder if self._files else timedelta(0)
+        self.input = source.stream(spark, schema) if self._files else source
         if wall_clock:
             self.input = self.input.withColumn("received_at", F.current_timestamp())
-        self._source = source
         self._checkpoint = checkpoint
         self._end_marks = f"{checkpoint}/end-of-input"
         self._wall_clock = wall_clock
         self._writers: dict[str, DataStreamWriter] = {}
+        self._checked: dict[str, int] = {}
 
     def with_watermark(
         self, rows: DataFrame, time: str = "received_at", delay: timedelta = timedelta(0)
@@ -59,7 +69,7 @@ class StreamJob:
         # its column metadata, by which stateful operators find it, is handed to `time`.
         ticks = self.input.select(F.col("received_at").alias("_clock")).union(self._other_ticks())
         timed = rows.unionByName(ticks, allowMissingColumns=True)
-        timed = timed.withWatermark("_clock", interval(delay + self._source.disorder))
+        timed = timed.withWatermark("_clock", interval(delay + self._disorder))
         is_row = F.col("_clock").isNull()
         # Observing also keeps later filters from being pushed down to where they would drop ticks.
         observed = timed.observe("awaited", F.count(F.when(is_row, 1)).alias("rows"))
@@ -72,15 +82,21 @@ class StreamJob:
         return self
 
     def show(self, name: str, rows: DataFrame) -> Self:
-        """Add an output that prints the first `rows` of each micro-batch."""
-        self._writers[name] = rows.writeStream.format("console").option("truncate", False)
+        """Add an output that prints all `rows` of each micro-batch."""
+        console = rows.writeStream.format("console")
+        self._writers[name] = console.options(truncate=False, numRows=_ALL_ROWS)
         return self
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> Self:
         """Add an output that calls `handle` with each micro-batch and its id, again on a retry."""
-        self._writers[name] = rows.writeStream.foreachBatch(handle)
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with ScratchScope(self.spark):
+                handle(batch, batch_id)
+
+        self._writers[name] = rows.writeStream.foreachBatch(handle_and_tidy)
         return self
 
     def run(
@@ -92,7 +108,7 @@ class StreamJob:
         self._require_open()
         with self._started(processingTime=interval(every)) as queries:
             while not all(map(until, queries)):
-                if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+                if any(map(self._has_ended, queries)):
                     break
 
     def catch_up(self) -> None:
@@ -101,15 +117,22 @@ class StreamJob:
         self._drain()
 
     def finish(self) -> None:
-        """Process what has arrived as the end of the input: close all windows, empty all cells."""
-        if self._source.files_per_batch:
-            # The end must not be seen while files are still waiting for their turn.
+        """Process what has arrived as the end of the input: close all windows, empty all cells.
+
+        It can be called again to resume after a failure, but refuses files that came since.
+        """
+        listed = sorted(self._files.read(self.spark, "_ string").inputFiles()) if self._files else []
+        ending = hashlib.sha256("\n".join(listed).encode()).hexdigest()
+        self._require_open(unless_ended_at=ending)
+        if not self._files or self._files.files_per_batch:
+            # The end must not be seen while input is still waiting for its turn.
             self._drain()
         # One batch reads the mark, and the next closes the windows. Spark runs that one without
         # input, unless it is told not to or stops in between; hence a new mark for every attempt.
         runs_without_input = self.spark.conf.get(_NO_DATA_BATCHES).lower() == "true"
         for _ in range(1 if runs_without_input else 2):
-            files.write_marker(self.spark, self._end_marks, uuid.uuid4().hex, "end of input\n")
+            mark = f"{ending}-{uuid.uuid4().hex}"
+            files.write_marker(self.spark, self._end_marks, mark, "end of input\n")
             self._drain()
 
     def _other_ticks(self) -> DataFrame:
@@ -121,14 +144,32 @@ class StreamJob:
             ticks = ticks.union(pulse.select(F.current_timestamp()))
         return ticks
 
-    def _require_open(self) -> None:
-        if files.names_in(self.spark, self._end_marks):
+    def _require_open(self, unless_ended_at: str | None = None) -> None:
+        endings = {mark.split("-")[0] for mark in files.names_in(self.spark, self._end_marks)}
+        if endings - {unless_ended_at}:
             raise RuntimeError(f"the job at {self._checkpoint} is finished and takes no more input")
 
     def _drain(self) -> None:
         with self._started(availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+            while queries := [query for query in queries if not self._has_ended(query)]:
+                pass
+
+    def _has_ended(self, query: StreamingQuery) -> bool:
+        """Wait a moment for `query` to end. Raises if it failed, or had to drop rows as late."""
+        ended = query.awaitTermination(_POLL_SECONDS)
+        last, checked = query.lastProgress, self._checked.get(query.runId, -1)
+        if last and last.batchId >= checked:
+            reports = query.recentProgress if ended or last.batchId > checked + 1 else [last]
+            for report in reports:
+                if any(state.numRowsDroppedByWatermark for state in report.stateOperators):
+                    raise LateInputError(
+                        f"batch {report.batchId} of {self._checkpoint} held arrivals from "
+                        f"{report.eventTime.get('min')} on whose windows had closed; "
+                        "backfill from then, and allow the source more disorder"
+                    )
+            # A report on an idle query bears the number of the batch that is still to come.
+            self._checked[query.runId] = last.batchId - ("addBatch" not in last.durationMs)
+        return ended
 
     @contextmanager
     def _started(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:

@@ -17,7 +17,7 @@ from cellpulse.operators.tracking import enter_once, expire_entries
 from cellpulse.operators.windows import cell_centroid, cell_count
 from cellpulse.sources.keyed_table import DELETED, KeyedTable
 from cellpulse.sources.tables import Source
-from cellpulse.streaming.job import StreamJob
+from cellpulse.streaming.job import LateInputError, StreamJob
 
 _ENTRY = ("emit_ts", "post_id", "lat", "lng", "text")
 _STORED = (
@@ -37,16 +37,22 @@ class LiveMap:
     def __init__(self, spark: SparkSession, path: str, ttl: timedelta = TTL):
         self._table = KeyedTable(spark, path, _STORED, CELL)
         self._ttl = ttl
+        self._clock: int | None = None
 
     def read(self) -> DataFrame:
         """The map as stored. Cells last centred on (0, 0) have no row."""
         return self._table.read().drop("entries")
 
     def apply(self, posts: DataFrame, batch_id: int, models: Models) -> None:
-        """Upsert a batch of posts that follow all earlier ones. Applying it again does nothing."""
-        (now,) = posts.agg(F.max(F.unix_micros("received_at"))).first()
-        if now is None:
+        """Upsert a batch of posts. Applying it again does nothing; one out of order is refused."""
+        arrival = F.unix_micros("received_at")
+        earliest, now = posts.agg(F.min(arrival), F.max(arrival)).first()
+        if now is None or batch_id <= self._table.version:
             return
+        if self._clock is None:
+            (self._clock,) = self._table.read().agg(F.max(F.unix_micros("last_seen"))).first()
+        if self._clock is not None and earliest < self._clock:
+            raise LateInputError(f"batch {batch_id} holds posts older than {self._table.path} shows")
         carried = self._table.last_changes().where("live").select(*CELL, F.inline("entries"))
         entries = enter_once(on_grid(posts)).select(*CELL, *_ENTRY).unionByName(carried)
         live = F.unix_micros("last_seen") > now - micros(self._ttl)
@@ -59,6 +65,7 @@ class LiveMap:
             }
         )
         self._table.upsert(rows, batch_id)
+        self._clock = now
 
     def _latest_summaries(self, entries: DataFrame) -> DataFrame:
         # Joining on the time slot as well spreads a busy cell's entries over tasks.

@@ -1,23 +1,60 @@
-"""Playing a stored table to a streaming job, to rehearse the job on history."""
+"""Playing a stored table to a streaming job, to catch up on history or to rehearse the job."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.sources import files
 from cellpulse.sources.tables import Source
 
+# The session setting for about the most rows of a backlog that one micro-batch takes.
+BATCH_ROWS_SETTING = "spark.cellpulse.backlog.batchRows"
+DEFAULT_BATCH_ROWS = 4_000_000
 
-def paced_source(
-    rows: DataFrame, inbox: str, rows_per_task: int = 25_000, min_batches: int = 3
-) -> Source:
-    """All `rows`, in no particular order, as a source whose every batch has a bounded size."""
+
+def batch_rows(spark: SparkSession) -> int:
+    """How many rows of a backlog a micro-batch should take."""
+    return int(spark.conf.get(BATCH_ROWS_SETTING, str(DEFAULT_BATCH_ROWS)))
+
+
+def backlog(rows: DataFrame, inbox: str) -> Source | None:
+    """`rows` as a source of bounded batches in arrival order; None if they make just one batch.
+
+    A watermark moves only between batches. Read this way, a job's state holds one batch and the
+    open windows, however long the history is.
+    """
+    batches = math.ceil(rows.count() / batch_rows(rows.sparkSession))
+    if batches <= 1:
+        return None
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(rows.count() / (rows_per_task * tasks)))
-    rows.repartition(batches * tasks).write.parquet(inbox)
-    return Source(inbox, files_per_batch=tasks)
+    return _deliver(_in_order(rows, ["received_at"], batches * tasks), Source(inbox, "parquet", tasks))
+
+
+def paced(
+    rows: DataFrame,
+    inbox: str,
+    rows_per_batch: int,
+    order: Sequence[str] = ("received_at",),
+    as_text: str | None = None,
+) -> Source:
+    """All `rows` in `order`, about `rows_per_batch` at a time; or the lines in column `as_text`."""
+    ordered = _in_order(rows, order, max(1, math.ceil(rows.count() / rows_per_batch)))
+    if as_text:
+        return _deliver(ordered.select(as_text), Source(inbox, "text", files_per_batch=1))
+    return _deliver(ordered, Source(inbox, files_per_batch=1))
+
+
+def _in_order(rows: DataFrame, order: Sequence[str], parts: int) -> DataFrame:
+    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+
+
+def _deliver(ordered: DataFrame, source: Source) -> Source:
+    ordered.write.save(source.path, source.format)
+    files.date_in_name_order(ordered.sparkSession, source.path)
+    return source
 
 
 def instalments(rows: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
