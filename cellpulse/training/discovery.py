@@ -1,35 +1,28 @@
 """Finding topics without labels, from which words are said in the same cells.
 
 Most cells hold a single short post, on which iterative topic models need many passes and still
-settle poorly. Instead, one pass measures how the common words go together across cells. The
-principal components of that, turned by varimax so that each rests on few words (Rohe and Zeng,
-"Vintage Factor Analysis with Varimax Performs Statistical Inference", 2023), sketch the topics.
-Every cell then joins its closest topic, which gives every word of the vocabulary its weights.
+settle poorly. Instead, the main directions in which words go together across cells sketch the
+topics. Every cell then joins its closest topic, which gives every word its weights.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import CELL
 from cellpulse.models import TopicModel
-from cellpulse.operators.classify import with_topic
 from cellpulse.operators.features import word_occurrences
 from cellpulse.operators.ordered import top_per_group
-from cellpulse.sources.scratch import materialize
+from cellpulse.sources.scratch import ScratchScope, materialize
 from cellpulse.sources.tables import no_rows
+from cellpulse.training.factors import WordFactors, bucket_of
 from cellpulse.training.topics import label_biases, word_weights
 
 # Links and user names split into tokens that always occur together, but are no theme.
 _LINKS_AND_MENTIONS = r"https?://\S+|@[\p{L}\p{N}_]+"
 _TOPIC_WORDS = "label string, term string, count bigint, weight double"
 _SMOOTHING = 3.0
-_ROTATION_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -46,8 +39,8 @@ class DiscoveredTopics:
 
     def top_terms(self, top: int = 10) -> DataFrame:
         """Each `topic` with its `topic_cells` and its `top` terms, used in `term_cells` of them."""
-        telling = self.words.where(F.col("weight") > 0)
-        best = top_per_group(telling, ["label"], [-F.col("count") * F.col("weight"), "term"], top)
+        order = [-F.col("count") * F.col("weight"), F.desc("count"), "term"]
+        best = top_per_group(self.words.where(F.col("count") > 0), ["label"], order, top)
         sizes = F.map_from_arrays(F.lit(list(self.sizes)), F.lit(list(self.sizes.values())))
         return best.select(
             F.col("label").alias("topic"),
@@ -59,100 +52,53 @@ class DiscoveredTopics:
         )
 
     def novelty(self, known: TopicModel, top: int = 10) -> DataFrame:
-        """How well a `known` model covers each `topic`, going by its `top` `terms`.
+        """How well a `known` model covers each topic, going by its `top` `terms`.
 
-        `closest` is the label that the model gives those terms, and `gain` what they add to its
-        score. A topic with little gain is a theme that the model lacks.
+        A term belongs to the label that gives it the greatest positive weight. `nearest_label` owns
+        most of the terms, `n_covered` of them, and a topic is `novel` if that is under half.
         """
-        ranked = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms")
-        themes = self.top_terms(top).groupBy(F.col("topic").alias("theme")).agg(ranked)
-        biases = F.map_from_arrays(F.lit(list(known.biases)), F.lit(list(known.biases.values())))
-        return with_topic(themes, known, "terms").select(
-            F.col("theme").alias("topic"),
-            "terms",
-            F.col("topic").alias("closest"),
-            (F.col("score") - biases[F.col("topic")]).alias("gain"),
+        positive = known.weights.rows.where(F.col("weight") > 0)
+        owner = F.min(F.struct(-F.col("weight"), "label")).label.alias("label")
+        listed = self.top_terms(top).join(positive.groupBy("term").agg(owner), "term", "left")
+        topics = listed.groupBy("topic", "topic_cells").agg(
+            F.sort_array(F.collect_list(F.struct("rank", "term"))).term.alias("terms"),
+            F.collect_list("label").alias("owners"),
+        )
+        tally = "transform(owners, a -> struct(-size(filter(owners, b -> a = b)) AS minus_n, a))"
+        nearest = F.array_min(F.expr(tally))
+        n_covered = F.zeroifnull(-nearest.minus_n)
+        return topics.select(
+            F.substring_index("topic", "_", -1).cast("int").alias("topic_id"),
+            F.col("topic_cells").alias("n_cells"),
+            F.array_join("terms", " ").alias("terms"),
+            nearest.a.alias("nearest_label"),
+            n_covered.alias("n_covered"),
+            (2 * n_covered < F.size(topics.terms)).alias("novel"),
         )
 
 
 def discover_topics(
-    cells: DataFrame, n_topics: int = 24, seed_words: int = 600, max_share: float = 0.1
+    cells: DataFrame, n_topics: int = 40, passes: int = 6, skip_links_and_mentions: bool = False
 ) -> DiscoveredTopics:
     """Find up to `n_topics` topics, with all that was said in a cell as one document.
 
-    A word counts once per cell, so a very busy cell cannot drown out the others. The sketch uses
-    the `seed_words` most widespread words among those in at most `max_share` of the cells.
+    Every word is learned from, and every cell with a word joins a topic. A word counts once per
+    cell, so a very busy cell cannot drown out the others.
     """
-    prose = cells.withColumn("text", F.regexp_replace("text", _LINKS_AND_MENTIONS, " "))
-    uses = materialize(word_occurrences(prose, CELL).distinct(), "cell-words")
-    n_cells = uses.select(*CELL).distinct().count()
-    candidates = uses.groupBy("term").count().where(F.col("count").between(2, max_share * n_cells))
-    seeds = [row.term for row in candidates.orderBy(F.desc("count"), "term").take(seed_words)]
-    if not seeds:
-        return DiscoveredTopics({}, no_rows(cells.sparkSession, _TOPIC_WORDS))
-
-    # A document holds at most `seed_words` terms, however much was said in its cell.
-    seed_terms = F.broadcast(cells.sparkSession.createDataFrame(pa.table({"term": seeds})))
-    terms = F.sort_array(F.collect_list("term")).alias("terms")
-    documents = materialize(uses.join(seed_terms, "term").groupBy(*CELL).agg(terms), "documents")
-    assigned = with_topic(documents, _sketch_topics(documents, seeds, n_topics), "terms")
-    assigned = materialize(assigned.selectExpr(*CELL, "topic AS label"), "cell-topics")
-
-    sizes = dict(sorted(assigned.groupBy("label").count().collect()))
-    counts = uses.join(assigned, list(CELL)).groupBy("label", "term").count()
-    words = word_weights(materialize(counts, "topic-words"), list(sizes), _SMOOTHING)
-    return DiscoveredTopics(sizes, words)
-
-
-def _sketch_topics(documents: DataFrame, seeds: list[str], n_topics: int) -> TopicModel:
-    """A model over the seed words alone."""
-    together = _co_occurrence(documents, seeds)
-    np.fill_diagonal(together, 0)
-    # Take away what chance explains, and scale so that neither common nor rare words dominate.
-    totals = together.sum(axis=0) + np.finfo(float).eps
-    scale = np.sqrt(totals + totals.mean())
-    surplus = (together - np.outer(totals, totals) / totals.sum()) / np.outer(scale, scale)
-    strengths, directions = np.linalg.eigh(surplus)
-    loadings = _varimax(directions[:, -n_topics:] * np.sqrt(strengths[-n_topics:].clip(0)))
-
-    labels = [f"topic_{number + 1:02}" for number in range(loadings.shape[1])]
-    weights = {
-        "label": labels * len(seeds),
-        "term": np.repeat(seeds, len(labels)).tolist(),
-        "weight": loadings.ravel(),
-    }
-    spark = documents.sparkSession
-    return TopicModel.of(
-        label_biases(spark, dict.fromkeys(labels, 1)), spark.createDataFrame(pa.table(weights))
-    )
-
-
-def _co_occurrence(documents: DataFrame, seeds: list[str]) -> np.ndarray:
-    """The seeds x seeds matrix X'X, where X marks each document's seeds in a row of length 1."""
-
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((len(seeds), len(seeds)))
-        for (terms,) in (batch.columns for batch in batches):
-            used = np.zeros((len(terms), len(seeds)))
-            document = pc.list_parent_indices(terms).to_numpy()
-            seed = pc.index_in(terms.flatten(), pa.array(seeds)).to_numpy()
-            used[document, seed] = np.bincount(document)[document] ** -0.5
-            product += used.T @ used
-        (entry,) = np.triu(product).ravel().nonzero()
-        yield pa.record_batch({"entry": entry, "value": product.ravel()[entry]})
-
-    parts = documents.select("terms").mapInArrow(multiply, "entry bigint, value double")
-    entries, values = parts.groupBy("entry").sum("value").toArrow().columns
-    upper = np.zeros((len(seeds), len(seeds)))
-    upper.flat[entries.to_numpy()] = values.to_numpy()
-    return upper + np.triu(upper, 1).T
-
-
-def _varimax(loadings: np.ndarray) -> np.ndarray:
-    """The columns rotated until each has a few large positive entries, the most marked first."""
-    turned = loadings
-    for _ in range(_ROTATION_STEPS):
-        left, _, right = np.linalg.svd(loadings.T @ (turned**3 - turned * (turned**2).mean(axis=0)))
-        turned = loadings @ left @ right
-    skew = (turned**3).sum(axis=0)
-    return (turned * np.sign(skew))[:, np.argsort(-np.abs(skew))]
+    if skip_links_and_mentions:
+        cells = cells.withColumn("text", F.regexp_replace("text", _LINKS_AND_MENTIONS, " "))
+    with ScratchScope(cells.sparkSession) as scope:
+        uses = materialize(word_occurrences(cells, CELL).distinct(), "cell-words")
+        if uses.isEmpty():
+            return DiscoveredTopics({}, no_rows(cells.sparkSession, _TOPIC_WORDS))
+        # There are only so many buckets, however much was said in a cell.
+        documents = uses.groupBy(*CELL).agg(F.collect_set(bucket_of("term")).alias("buckets"))
+        documents = materialize(documents, "documents")
+        number = WordFactors(documents, n_topics, passes).closest("buckets") + 1
+        assigned = documents.select(*CELL, F.format_string("topic_%02d", number).alias("label"))
+        assigned = materialize(assigned, "cell-topics")
+
+        sizes = dict(sorted(assigned.groupBy("label").count().collect()))
+        counts = uses.join(assigned, list(CELL)).groupBy("label", "term").count()
+        counts = scope.keep(counts, "topic-words")
+    return DiscoveredTopics(sizes, word_weights(counts, list(sizes), _SMOOTHING))

@@ -2,7 +2,8 @@
 
 The classifier is PA-I of Crammer et al., "Online Passive-Aggressive Algorithms" (2006). It learns
 one example after another, so it is spread by iterative parameter mixing (McDonald et al., 2010):
-shards of examples learn side by side from the same weights, and their changes are averaged.
+shards of examples learn side by side from the same weights, and each term's changes are averaged
+over the shards that saw it. So a rare term is learned equally well however many shards there are.
 """
 
 import math
@@ -66,7 +67,7 @@ def changed_weights(
         return _learn_in_order(shard, aggressiveness)
 
     changes = shards.applyInPandas(learn, "term string, old double, change double")
-    mixed = F.max("old") + F.sum("change") / n_shards
+    mixed = F.max("old") + F.avg("change")
     return changes.groupBy("term").agg(mixed.alias("weight"))
 
 

@@ -17,12 +17,10 @@ from cellpulse.sources.scratch import materialize
 _WEIGHT_STEP = 1 / 1024
 
 
-def train_topic_model(
-    examples: DataFrame, smoothing: float = 1.0, min_weight: float = 0.125
-) -> TopicModel:
+def train_topic_model(examples: DataFrame, smoothing: float = 1.0) -> TopicModel:
     """Fit multinomial naive Bayes to the labelled examples that are not held out, in one pass.
 
-    Most of the `word_weights` are near zero; those under `min_weight` in size are not stored.
+    Every weight but zero is kept. Most are small, and `TopicModel.pruned` drops those if wanted.
     """
     training = examples.where(~F.col("held_out") & F.col("label").isNotNull())
     sizes = dict(training.groupBy("label").count().take(MAX_LABELS + 1))
@@ -30,8 +28,8 @@ def train_topic_model(
         raise ModelError(f"training needs examples of 1 to {MAX_LABELS} labels")
     counts = word_occurrences(training, ["label"]).groupBy("label", "term").count()
     weights = word_weights(materialize(counts, "word-counts"), list(sizes), smoothing)
-    model = TopicModel.of(label_biases(examples.sparkSession, sizes), weights.drop("count"))
-    return model.pruned(min_weight)
+    weights = weights.where(F.col("weight") != 0).drop("count")
+    return TopicModel.of(label_biases(examples.sparkSession, sizes), weights)
 
 
 def label_biases(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
