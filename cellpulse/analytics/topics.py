@@ -12,6 +12,7 @@ from cellpulse.functions.times import DAY, HOUR, SlidingWindow, period_start, sh
 from cellpulse.models import Models
 from cellpulse.operators.classify import score_texts, with_labels
 from cellpulse.operators.group_labels import label_groups, label_windows
+from cellpulse.sources.scratch import materialize
 
 
 def label_cells_hourly(cells: DataFrame, models: Models, period: timedelta = HOUR) -> DataFrame:
@@ -63,6 +64,7 @@ def area_topic_map(cells: DataFrame, models: Models, cells_per_side: int = 1_000
     """Each area's commonest `topic`, its `lift` over the whole map, and a `mood` from -1 to 1."""
     labelled = with_labels(cells.select(*area_of_cell(cells_per_side), "text"), models)
     counts = labelled.groupBy(*AREA, "topic", "sentiment").agg(F.count("*").alias("n"))
+    counts = materialize(counts, "area-topics")
 
     # A map with one entry per label of the model.
     by_topic = counts.groupBy("topic").agg(F.sum("n").alias("n"))

@@ -38,8 +38,9 @@ class Subscriptions:
         filters = filters.withColumn("anywhere", F.array(*Box._fields) == F.lit(list(WORLD)))
         about = ["filter_id", "anywhere", *Box._fields]
 
-        words = "explode(array_distinct(transform(array_compact(keywords), k -> lower(k)))) AS word"
-        self._by_word = Lookup(filters.selectExpr(*about, words))
+        words = "array_distinct(transform(array_compact(keywords), k -> lower(k))) AS words"
+        listed = filters.selectExpr(*about, words).selectExpr("*", "posexplode(words) AS (i, word)")
+        self._by_word = Lookup(listed.selectExpr(*about, "word", "slice(words, 1, i) AS earlier"))
 
         wordless = filters.where("keywords IS NULL OR size(keywords) = 0")
         worldwide = wordless.where("anywhere").select(*about, F.lit(_EVERYWHERE).alias("tile"))
@@ -54,7 +55,8 @@ class Subscriptions:
     def route(self, posts: DataFrame, keep: Sequence[str]) -> DataFrame:
         """`filter_id` and the columns `keep`, once for each row and filter that it matches.
 
-        It takes a table or a micro-batch. Only keyword matches are shuffled, to count each once.
+        It takes a table or a micro-batch. A row counts under the first of a filter's keywords
+        that it has, so none needs a shuffle to count once.
         """
         lat, lng = F.col("lat"), F.col("lng")
         in_box = F.col("anywhere") | Box(*map(F.col, Box._fields)).holds(lat, lng)
@@ -62,8 +64,7 @@ class Subscriptions:
         tile = F.explode(F.array(_tile(_band(lat), _band(lng)), F.lit(_EVERYWHERE)))
         by_tile = self._by_tile.join_to(posts.withColumn("tile", tile), ["tile"])
 
-        numbered = posts.withColumn("_row", F.monotonically_increasing_id())
-        words = numbered.withColumn("word", F.explode(tokens("text")))
-        by_word = self._by_word.join_to(words, ["word"])
-        once = by_word.where(in_box).select("_row", "filter_id", *keep).distinct().drop("_row")
-        return by_tile.where(in_box).select("filter_id", *keep).unionByName(once)
+        words = posts.withColumn("_words", F.array_distinct(tokens("text")))
+        by_word = self._by_word.join_to(words.withColumn("word", F.explode_outer("_words")), ["word"])
+        once = by_word.where(in_box & ~F.arrays_overlap("_words", "earlier"))
+        return by_tile.where(in_box).select("filter_id", *keep).union(once.select("filter_id", *keep))

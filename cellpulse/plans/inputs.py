@@ -1,9 +1,14 @@
 """The posts of a data folder in the forms that the queries start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.operators.posts import on_grid, read_posts
-from cellpulse.sources.tables import Source, table_source
+from cellpulse.sources.scratch import ScratchScope
+from cellpulse.sources.tables import Source, read_table, table_source
+from cellpulse.streaming.playback import backlog
 
 
 def post_source(data_dir: str) -> Source:
@@ -11,6 +16,14 @@ def post_source(data_dir: str) -> Source:
     return table_source(data_dir, "raw_posts")
 
 
+@contextmanager
+def arrivals(spark: SparkSession, data_dir: str, table: str = "raw_posts") -> Iterator[Source]:
+    """A stored table as the source of a stream: in arrival order, and in batches of bounded size."""
+    with ScratchScope(spark) as scope:
+        in_batches = backlog(read_table(spark, data_dir, table), scope.path("inbox"))
+        yield in_batches or table_source(data_dir, table)
+
+
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row as a post."""
     return read_posts(spark, post_source(data_dir))

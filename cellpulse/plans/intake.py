@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.analytics import health
+from cellpulse.jobs.erasure import ErasableStore
 from cellpulse.jobs.ingest import PostArchive, ingest_lines
+from cellpulse.models import Models
 from cellpulse.plans import inputs, sql
 from cellpulse.session import ready_made
 from cellpulse.sources.scratch import scratch_path
 from cellpulse.sources.tables import read_output, read_table
+from cellpulse.sources.wire import deletions_in, parse_lines
 from cellpulse.streaming.archive import ARCHIVED_POSTS, archive_posts
 
 
@@ -62,7 +65,8 @@ def archive_posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the posts into an archive that holds each one's first delivery, with its cell."""
     work = scratch_path(spark, "archive")
     archive = f"{work}/posts"
-    archive_posts(spark, inputs.post_source(data_dir), archive, f"{work}/checkpoint").catch_up()
+    with inputs.arrivals(spark, data_dir) as source:
+        archive_posts(spark, source, archive, f"{work}/checkpoint").catch_up()
     return read_output(spark, archive, ARCHIVED_POSTS)
 
 
@@ -97,6 +101,33 @@ FROM deliveries
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at, receiver, serial) = 1"""
 
 
+@ready_made
+def erase_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the posts and their labelled summaries, then honour the wire's deletion notices."""
+    store = ErasableStore(spark, scratch_path(spark, "erasable"), Models.load(spark, data_dir))
+    store.create(inputs.posts(spark, data_dir))
+    store.erase(deletions_in(parse_lines(read_table(spark, data_dir, "post_lines"))))
+    return store.report()
+
+
+ERASE_DELETED_POSTS_SQL = f"""
+WITH {PARSED_LINES}, {sql.CELLS},
+notices AS (
+  SELECT try_cast(doc ->> '$.delete.id' AS BIGINT) AS post_id FROM fields
+  WHERE status = 'no_post' AND json_type(doc, '$.delete.id') LIKE '%BIGINT'),
+firsts AS (
+  SELECT window_end, cell_lat, cell_lng, count(*) AS first_n FROM {sql.windowed("cells")}
+  GROUP BY ALL),
+remaining AS (
+  SELECT window_end, cell_lat, cell_lng, {sql.summary()}
+  FROM {sql.windowed("cells ANTI JOIN notices USING (post_id)")} GROUP BY ALL),
+{sql.labelled("remaining")}
+SELECT window_end, cell_lat, cell_lng,
+       CASE WHEN n IS NULL THEN 'deleted' WHEN n = first_n THEN 'kept' ELSE 'updated' END AS action,
+       coalesce(n, 0) AS n, lat, lng, text, topic, sentiment
+FROM firsts LEFT JOIN labelled USING (window_end, cell_lat, cell_lng)"""
+
+
 @ready_made
 def post_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's repeated, late, early, empty and badly placed deliveries."""

@@ -1,5 +1,7 @@
 """Queries on the life of the models: taking them in, training, testing and rolling them out."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,16 +10,17 @@ from cellpulse.jobs.model_intake import install_sentiment_model, install_topic_m
 from cellpulse.models import SentimentModel, TopicModel
 from cellpulse.models.storage import save_model_table
 from cellpulse.operators.classify import with_sentiment, with_topic
+from cellpulse.operators.posts import on_grid, project_geo
 from cellpulse.plans import inputs, sql
 from cellpulse.session import ready_made
-from cellpulse.sources.scratch import materialize, scratch_path
+from cellpulse.sources.scratch import ScratchScope, materialize, scratch_path
 from cellpulse.sources.tables import Source, read_table
 from cellpulse.streaming.learning import OnlineSentiment, online_learning
-from cellpulse.streaming.playback import instalments
+from cellpulse.streaming.playback import batch_rows, instalments
 from cellpulse.training import discovery, evaluation, sentiment, topics
 
 PRUNING_THRESHOLD = 0.125
-LEARNING_BATCHES = 4
+MIN_LEARNING_BATCHES = 4
 
 
 @ready_made
@@ -97,12 +100,14 @@ def online_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     The stream stops after every instalment and starts again from its checkpoint and saved weights.
     """
     work = scratch_path(spark, "online-sentiment")
-    inbox = Source(f"{work}/inbox")
     learner = OnlineSentiment(spark, f"{work}/model", SentimentModel.load(spark, data_dir))
     examples = read_table(spark, data_dir, "sentiment_examples")
-    for instalment in instalments(examples, "example_id", LEARNING_BATCHES):
-        instalment.write.mode("append").parquet(inbox.path)
-        online_learning(spark, inbox, learner, f"{work}/checkpoint").catch_up()
+    batches = max(MIN_LEARNING_BATCHES, math.ceil(examples.count() / batch_rows(spark)))
+    with ScratchScope(spark) as scope:
+        inbox = Source(scope.path("inbox"))
+        for instalment in instalments(examples, "example_id", batches):
+            instalment.write.mode("append").parquet(inbox.path)
+            online_learning(spark, inbox, learner, f"{work}/checkpoint").catch_up()
     return learner.test_results()
 
 
@@ -112,6 +117,18 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.discover_topics(inputs.cells(spark, data_dir)).top_terms()
 
 
+@ready_made
+def novel_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics found in both weeks' posts beside the model's nearest label; the new ones are stored."""
+    raw = read_table(spark, data_dir, "raw_posts").union(read_table(spark, data_dir, "later_posts"))
+    known = TopicModel.load(spark, data_dir)
+    with ScratchScope(spark) as scope:
+        found = discovery.discover_topics(on_grid(project_geo(raw)))
+        compared = scope.keep(found.novelty(known), "compared-topics")
+    compared.where("novel").write.parquet(scratch_path(spark, "novel-topics"))
+    return compared
+
+
 @ready_made
 def evaluate_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which topics the model confuses on the labelled articles, with recall and precision."""

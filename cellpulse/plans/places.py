@@ -50,7 +50,8 @@ def area_surges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's alerts for areas with more posts in ten minutes than in the hour before."""
     work = scratch_path(spark, "surges")
     alerts = f"{work}/alerts"
-    surge_alerts(spark, inputs.post_source(data_dir), alerts, f"{work}/checkpoint").finish()
+    with inputs.arrivals(spark, data_dir) as source:
+        surge_alerts(spark, source, alerts, f"{work}/checkpoint").finish()
     return read_output(spark, alerts, SURGE_ALERTS)
 
 
@@ -123,5 +124,6 @@ def approx_heavy_cells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's hottest cells, found on the stream with under a thousand counters a day."""
     work = scratch_path(spark, "heavy-cells")
     target = f"{work}/summaries"
-    heavy_cell_watch(spark, inputs.post_source(data_dir), target, f"{work}/checkpoint").catch_up()
+    with inputs.arrivals(spark, data_dir) as source:
+        heavy_cell_watch(spark, source, target, f"{work}/checkpoint").catch_up()
     return sketches.heavy_cells(heavy_cell_table(spark, target).read())

@@ -42,9 +42,9 @@ SELECT *, n > 0 AND lat = 0 AND lng = 0 AS withheld FROM updates"""
 def event_time_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell updates and tombstones in writing order, from the stream that arrives out of order."""
     work = scratch_path(spark, "event-time-tracking")
-    source = inputs.post_source(data_dir)
     target, checkpoint = f"{work}/updates", f"{work}/checkpoint"
-    event_time_tracking(spark, source, target, checkpoint, step=tracking.BULK_SLICE).finish()
+    with inputs.arrivals(spark, data_dir) as source:
+        event_time_tracking(spark, source, target, checkpoint, step=tracking.BULK_SLICE).finish()
     return read_output(spark, target, CELL_UPDATES)
 
 

@@ -39,8 +39,9 @@ def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same labelled summaries, appended to a table by a stream as their windows close."""
     work = scratch_path(spark, "window-feed")
-    source, target = inputs.post_source(data_dir), f"{work}/summaries"
-    streams.window_feed(spark, source, target, f"{work}/checkpoint", data_dir, data_dir).finish()
+    target, checkpoint = f"{work}/summaries", f"{work}/checkpoint"
+    with inputs.arrivals(spark, data_dir) as source:
+        streams.window_feed(spark, source, target, checkpoint, data_dir, data_dir).finish()
     return read_output(spark, target, streams.WINDOW_FEED)
 
 
@@ -99,7 +100,8 @@ def window_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log that the monitoring stream writes: each window's header and its posts' lines."""
     work = scratch_path(spark, "monitor")
     log = f"{work}/log"
-    streams.window_monitor(spark, inputs.post_source(data_dir), log, f"{work}/checkpoint").finish()
+    with inputs.arrivals(spark, data_dir) as source:
+        streams.window_monitor(spark, source, log, f"{work}/checkpoint").finish()
     return read_output(spark, log, streams.MONITOR_LOG)
 
 
@@ -114,8 +116,9 @@ SELECT window_end, 'post', NULL, line FROM ({_TRACE_LINES})"""
 def event_time_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window summaries on writing time from the out-of-order stream, late posts set aside."""
     work = scratch_path(spark, "event-time-windows")
-    source, target, late = inputs.post_source(data_dir), f"{work}/summaries", f"{work}/late"
-    event_time.event_time_windows(spark, source, target, late, f"{work}/checkpoint").finish()
+    target, late = f"{work}/summaries", f"{work}/late"
+    with inputs.arrivals(spark, data_dir) as source:
+        event_time.event_time_windows(spark, source, target, late, f"{work}/checkpoint").finish()
     return read_output(spark, target, event_time.WINDOW_SUMMARIES)
 
 

@@ -2,10 +2,13 @@
 
 import math
 import random
+import shutil
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cellpulse.operators.posts import on_grid, project_geo
@@ -52,6 +55,14 @@ def raw_table(rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), RAW_SCHEMA)
 
 
+def data_folder(folder: Path, model_dir: str, rows: Iterable[dict], **others: dict) -> str:
+    """A data folder with the models of `model_dir`, `rows` as raw posts, and `others` by column."""
+    shutil.copytree(model_dir, folder, dirs_exist_ok=True)
+    for name, table in {"raw_posts": raw_table(rows), **others}.items():
+        pq.write_table(pa.table(table), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def posts_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return project_geo(spark.createDataFrame(raw_table(rows)))
 

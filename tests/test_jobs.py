@@ -3,11 +3,13 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellpulse.jobs.backfill import backfill_feed
+from cellpulse.jobs.erasure import ErasableStore
 from cellpulse.jobs.ingest import PostArchive, ingest_lines
 from cellpulse.jobs.labels import PostLabels
 from cellpulse.jobs.windows import WrittenTimeSummaries
@@ -29,11 +31,12 @@ def test_backfilling_a_day_again_replaces_only_that_day(spark, data_dir, models,
     assert {path.parent.name for path in before ^ files_below(tmp_path)} == {"day=2024-02-27"}
 
 
-def test_ingesting_twice_adds_nothing_and_rejects_stay_unchanged(spark, data_dir, tmp_path):
+def test_ingesting_in_parts_or_again_keeps_each_line_once(spark, data_dir, tmp_path):
     lines = read_table(spark, data_dir, "post_lines")
     target, quarantine = str(tmp_path / "posts"), str(tmp_path / "quarantine")
-    for _ in range(2):
-        report = ingest_lines(lines, target, quarantine)
+    even, odd = (lines.where(F.pmod("line_id", F.lit(2)) == rest) for rest in (0, 1))
+    reports = [ingest_lines(part, target, quarantine) for part in (even, odd, odd)]
+    report = reports[0].union(reports[2])
     posts = report.where("status = 'post'").drop("status")
     assert rows_of(spark.read.parquet(target), *posts.columns) == rows_of(posts)
     rejects = lines.join(report.where("status IN ('malformed', 'no_post')"), lines.columns[:2])
@@ -69,6 +72,35 @@ def test_repair_writes_only_touched_summaries_and_only_once(spark, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/{n}-{n}-*").count() for n in range(3)] == [4, 4, 0]
 
 
+def test_erasing_leaves_no_trace_in_any_file_even_after_a_stop(spark, models, tmp_path, monkeypatch):
+    rows = [post(1, -0.5, text="game"), post(2, 0.5, text="private rain")]
+    rows += [post(2, 86_410, text="private rain"), post(3, 9, None, "private")]
+    posts, notices = posts_of(spark, rows), frame(spark, post_id=[2, 2, 3, 99])
+    store = ErasableStore(spark, str(tmp_path), models)
+    store.create(posts)
+
+    def stop_before_the_posts(table, *others):
+        if table == "posts":
+            raise ConnectionError("made-up outage")
+        ErasableStore._rewrite(store, table, *others)
+
+    with monkeypatch.context() as failing, pytest.raises(ConnectionError):
+        failing.setattr(store, "_rewrite", stop_before_the_posts)
+        store.erase(notices)
+    for _ in range(2):
+        store.create(posts)
+        store.erase(notices)
+        assert rows_of(store.report(), "window_end", "action", "n", "text") == [
+            (0, "kept", 1, " game"),
+            (2, "updated", 1, " game"),
+            (4, "updated", 1, " game"),
+            (86_412, "deleted", 0, None),
+            (86_414, "deleted", 0, None),
+        ]
+    assert rows_of(store.posts(), "post_id") == [(1,)]
+    assert not any("private" in str(pq.read_table(f).to_pylist()) for f in files_below(tmp_path))
+
+
 def test_a_rollout_raises_the_revision_of_changed_posts_once(spark, models, tmp_path):
     rows = [post(1, 0, text="rain"), post(2, 0, text="game"), post(2, 9, text="rain")]
     posts = posts_of(spark, rows)

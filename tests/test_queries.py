@@ -15,19 +15,25 @@ from cellpulse.plans import (
     themes,
     windows,
 )
+from cellpulse.session import default_settings
+from cellpulse.streaming.playback import BATCH_ROWS_SETTING
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = {
+    feeds.conflated_feed: feeds.CONFLATED_FEED_SQL,
     feeds.feed_backfill: feeds.FEED_BACKFILL_SQL,
     feeds.filter_digest_stream: feeds.FILTER_DIGEST_STREAM_SQL,
     feeds.keyword_feed_from_lines: feeds.KEYWORD_FEED_FROM_LINES_SQL,
     feeds.live_feed: feeds.LIVE_FEED_SQL,
     feeds.live_map_upsert: feeds.LIVE_MAP_UPSERT_SQL,
+    feeds.marker_history: feeds.MARKER_HISTORY_SQL,
     feeds.point_messages: feeds.POINT_MESSAGES_SQL,
     feeds.publish_points: feeds.PUBLISH_POINTS_SQL,
     feeds.summary_messages: feeds.SUMMARY_MESSAGES_SQL,
+    feeds.two_receiver_feed: feeds.TWO_RECEIVER_FEED_SQL,
     intake.archive_posts_stream: intake.ARCHIVE_POSTS_STREAM_SQL,
     intake.checked_posts: intake.CHECKED_POSTS_SQL,
+    intake.erase_deleted_posts: intake.ERASE_DELETED_POSTS_SQL,
     intake.ingest_post_lines: intake.INGEST_POST_LINES_SQL,
     intake.merge_post_archive: intake.MERGE_POST_ARCHIVE_SQL,
     intake.post_quality_daily: intake.POST_QUALITY_DAILY_SQL,
@@ -108,6 +114,13 @@ def test_models_too_large_to_broadcast_give_the_same_rows(spark, data_dir, nothi
     assert "Broadcast" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [feeds.two_receiver_feed, state.event_time_tracking_stream])
+def test_a_long_backlog_gives_the_same_rows(spark, data_dir, query):
+    with default_settings(spark, {BATCH_ROWS_SETTING: "800"}):
+        result = query(spark, data_dir)
+    assert_same_rows(result, run_sql(STATEMENTS[query], data_dir))
+
+
 def test_surges_are_found_alike_in_stored_posts(spark, data_dir):
     surges = area_surges(inputs.cells(spark, data_dir))
     assert_same_rows(surges, run_sql(places.AREA_SURGES_STREAM_SQL, data_dir))

@@ -3,14 +3,18 @@
 import random
 import re
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from cellpulse.operators.feed import FeedSettings
 from cellpulse.operators.ordered import running_totals, with_chunks
 from cellpulse.plans import places, selection, state, texts, themes, windows
-from cellpulse.sources import scratch
-from tests.samples import frame, rows_of
+from cellpulse.sources import lookup, scratch
+from cellpulse.sources.tables import read_table, write_by_day
+from cellpulse.streaming import feed
+from tests.samples import data_folder, frame, post, rows_of
 
 
 def final_plan(result) -> str:
@@ -28,7 +32,7 @@ def final_plan(result) -> str:
         (texts.post_topics, 0),
         (texts.post_sentiment, 0),
         (windows.labelled_windows, 1),
-        (state.cell_updates, 1),
+        (selection.route_by_filters, 0),
         (themes.classify_cells, 2),
     ],
 )
@@ -44,6 +48,30 @@ def test_box_reaches_the_scan(spark, data_dir, capsys):
     assert "GreaterThanOrEqual(geo.latitude,20.0)" in capsys.readouterr().out
 
 
+def test_the_feeds_box_reaches_the_scan(spark, data_dir, capsys):
+    settings = FeedSettings(box=selection.NORTH_ATLANTIC)
+    feed._followed_raw(read_table(spark, data_dir, "raw_posts"), (), settings).explain("formatted")
+    assert "GreaterThanOrEqual(geo.latitude,20.0)" in capsys.readouterr().out
+
+
+def test_a_crowded_cell_is_spread_over_all_tasks_from_one_scan(spark, tmp_path, model_dir):
+    crowd = data_folder(tmp_path, model_dir, (post(i, 1 + i / 100) for i in range(600)))
+    tasks = state.cell_updates(spark, crowd).groupBy(F.spark_partition_id()).count()
+    assert final_plan(tasks).split("== Initial Plan ==")[0].count("FileScan") == 1
+    shares = [count for _, count in tasks.collect()]
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(shares) < 0.6 * sum(shares)
+
+
+def test_area_topics_come_from_stored_counts(spark, data_dir):
+    assert "ArrowEvalPython" not in final_plan(themes.area_topic_map(spark, data_dir))
+
+
+def test_a_small_day_is_written_as_one_file(spark, data_dir, tmp_path):
+    write_by_day(read_table(spark, data_dir, "raw_posts").repartition(4), str(tmp_path), "received_at")
+    assert len(list(tmp_path.glob("day=*/*.parquet"))) == len(list(tmp_path.glob("day=*"))) > 1
+
+
 @pytest.mark.parametrize(
     "query", [places.heatmap_pyramid, places.sample_map_points, state.cell_tombstones]
 )
@@ -86,3 +114,19 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = configured or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
     assert stored.count() == 3
+
+
+def test_a_scope_deletes_its_scratch_tables_except_those_it_keeps(spark):
+    with scratch.ScratchScope(spark) as scope:
+        step = scratch.materialize(spark.range(3), "test")
+        files = [Path(name.removeprefix("file://")) for name in step.inputFiles()]
+        kept = scope.keep(step.where("id > 0"), "test")
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 2
+
+
+def test_an_oversized_lookup_is_measured_but_never_collected(spark, monkeypatch):
+    wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("term"))
+    monkeypatch.setattr(lookup, "MAX_BYTES", 9_999)
+    monkeypatch.delattr(type(wide), "toArrow")
+    assert lookup.Lookup(wide).local is None and lookup.Lookup(wide.limit(9)).is_small

@@ -13,19 +13,22 @@ from pyspark.errors import StreamingQueryException
 
 from cellpulse.analytics.sketches import heavy_cells
 from cellpulse.models import SentimentModel
-from cellpulse.operators.feed import FeedSettings
+from cellpulse.operators.feed import FeedSettings, line_audit
 from cellpulse.operators.posts import assign_cell, is_late, project_geo
 from cellpulse.operators.windows import window_key_count
 from cellpulse.plans import feeds, inputs, intake, places, selection, state, windows
+from cellpulse.session import default_settings
+from cellpulse.sources import schemas
 from cellpulse.sources.channels import MESSAGES, Broker, ChannelFolders, FileClient, PubSubClient
 from cellpulse.sources.tables import Source, read_output, read_table
 from cellpulse.sources.wire import parse_lines, rejects_in
 from cellpulse.streaming import archive, digests, event_time, feed, live_map
 from cellpulse.streaming import windows as window_streams
-from cellpulse.streaming.job import StreamJob, is_idle
+from cellpulse.streaming.job import LateInputError, StreamJob, is_idle
 from cellpulse.streaming.learning import OnlineSentiment, online_learning
+from cellpulse.streaming.playback import BATCH_ROWS_SETTING, backlog
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import SHORT_TRACE, post, raw_table, rows_of
+from tests.samples import SHORT_TRACE, data_folder, in_cell, post, raw_table, rows_of
 from tests.test_estimates import assert_heavy_cells_hold
 
 
@@ -121,6 +124,60 @@ def test_wall_clock_feed_expires_cells_without_further_input(spark, rig, model_d
     assert summaries.where("abs(unix_seconds(emit_ts) - unix_timestamp()) > 600").count() == 0
 
 
+def test_the_played_feed_summarizes_every_entry_off_the_origin(spark, tmp_path, model_dir):
+    messages = feeds.live_feed_wall_clock(spark, data_folder(tmp_path, model_dir, SHORT_TRACE * 3))
+    points, summaries = (
+        rows_of(messages.where(f"channel = '{channel}' AND post_id <> 4"), "emit_ts", "post_id")
+        for channel in ("ori_tweets", "tweets")
+    )
+    assert summaries == points and len(points) in (18, 27)
+    assert messages.where("post_id IS NULL").count() == 3
+
+
+def test_plain_lines_drive_the_feed_on_the_wall_clock_across_a_stop(spark, rig, model_dir):
+    sent = '{"id": 7, "created_at": "20240227T000000Z", "text": "rain", "geo": %s}'
+    lines = [sent % '{"latitude": 1.5, "longitude": 2.5}'] * 2 + ["", "{cut off", '{"delete": {}}']
+    (rig.inbox / "lines").write_text("\n".join(lines))
+    sink, journal = ChannelFolders(rig.target), str(rig.folder / "journal")
+    paths = (rig.side, rig.checkpoint, model_dir, model_dir)
+    settings = FeedSettings(replay=False, ttl=timedelta(seconds=1))
+    job = partial(feed.plain_line_feed, spark, Source(str(rig.inbox), "text"), sink, *paths)
+    job(settings=settings, journal=journal).run(until=lambda query: query.lastProgress is not None)
+    rig.forget_last("commits")
+    job(settings=settings, journal=journal).run(until=is_idle)
+
+    audit = line_audit(read_output(spark, journal, feed.LINE_JOURNAL), sink.read(spark))
+    last = "15000.0:25000.0:1.5:2.5:2\t rain rain\tweather\tunknown"
+    unsent = [(status, 0, 0, None) for status in ("blank", "malformed", "no_post")]
+    columns = ("status", "n_points", "n_summaries", "last_summary")
+    assert rows_of(audit, *columns) == unsent + [("post", 2, 2, last)] * 2
+    assert rows_of(spark.read.parquet(rig.side), "payload") == [(lines[4],), (lines[3],)]
+    ((stamp,),) = set(rows_of(audit, "stamped_at"))
+    times = [time - stamp for (time,) in rows_of(sink.read(spark), "emit_ts")]
+    assert times == pytest.approx([0, 0, 0, 0, 1], abs=1e-4)
+
+
+def test_a_callers_own_stream_drives_the_feed(spark, rig, model_dir):
+    sink = ChannelFolders(rig.target)
+    own = project_geo(spark.readStream.schema(schemas.RAW_POSTS).parquet(str(rig.inbox)))
+    job = partial(feed.post_feed, own, sink, rig.checkpoint, model_dir, model_dir)
+    rig.deliver(raw_table([post(1, 0.7, (5.0, 5.0)), post(1, 0.5, (1.0, 2.0)), post(2, 1, None)]))
+    job(first_by=["received_at"]).catch_up()
+    rig.deliver(raw_table([post(1, 900_000), post(2, 900_000)]))
+    job(first_by=["received_at"]).finish()
+    points = sink.read(spark).where("channel = 'ori_tweets'")
+    assert rows_of(points, "emit_ts", "message") == [(2, "1.0:2.0"), (4, "1.0:2.0")]
+
+
+def test_a_large_model_leaves_no_scratch_table_per_batch(spark, rig, model_dir, nothing_is_small):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "cellpulse")
+    before = set(scratch.glob("*"))
+    rig.deliver(raw_table(SHORT_TRACE))
+    paths = (rig.target, rig.checkpoint, model_dir, model_dir)
+    window_streams.window_feed(spark, Source(str(rig.inbox)), *paths).finish()
+    assert spark.read.parquet(rig.target).count() == 5 and set(scratch.glob("*")) == before
+
+
 def test_line_feed(spark, rig, data_dir):
     sink = ChannelFolders(rig.target)
     paths = (rig.side, rig.checkpoint, data_dir, data_dir)
@@ -155,14 +212,21 @@ def test_points_owed_after_a_failed_send_are_delivered(spark, rig):
     rig.assert_gives(read_output(spark, target, MESSAGES).distinct(), feeds.PUBLISH_POINTS_SQL)
 
 
-def test_subscribers_get_a_cells_summaries_in_order(spark, rig, model_dir):
+def test_subscribers_get_a_cells_summaries_in_order_in_one_round_trip(spark, rig, model_dir):
     log = rig.folder / "heard"
 
     class Connection:
+        def pipeline(self, transaction):
+            self.counts = ""
+            return self
+
         def publish(self, channel, message):
             if channel == "tweets" and message.startswith("250330.0:"):
-                with log.open("a") as heard:
-                    heard.write(message.split("\t")[0].split(":")[-1])
+                self.counts += message.split("\t")[0].split(":")[-1]
+
+        def execute(self):
+            with log.open("a") as heard:
+                heard.write(self.counts and f"[{self.counts}]")
 
         def close(self):
             pass
@@ -171,7 +235,7 @@ def test_subscribers_get_a_cells_summaries_in_order(spark, rig, model_dir):
     broker = Broker(lambda: PubSubClient(Connection()), in_cell_order=True)
     source = Source(str(rig.inbox))
     feed.live_feed(spark, source, broker, rig.checkpoint, model_dir, model_dir).finish()
-    assert log.read_text() == "123450"
+    assert log.read_text() == "[123450]"
 
 
 def test_window_feed(spark, rig, data_dir):
@@ -209,6 +273,66 @@ def test_windows_wait_for_files_that_overlap_in_time(spark, rig):
     assert rows_of(headers, "window_end", "n_groups")[:2] == [(2, 2), (4, 2)]
 
 
+def test_a_file_that_comes_after_its_windows_closed_raises(spark, rig):
+    job = window_streams.window_monitor(spark, rig.source, rig.target, rig.checkpoint)
+    rig.deliver(raw_table([post(1, 60)]))
+    job.catch_up()
+    rig.deliver(raw_table([post(2, 0)]))
+    with pytest.raises(LateInputError, match="2024-02-27T00:00:00"):
+        job.catch_up()
+
+
+def test_the_live_map_refuses_to_go_back_in_time(spark, rig, model_dir):
+    paths = (rig.target, rig.checkpoint, model_dir, model_dir)
+    rig.deliver(raw_table([post(1, 60)]))
+    live_map.live_map_updates(spark, rig.source, *paths).catch_up()
+    rig.deliver(raw_table([post(2, 0)]))
+    with pytest.raises(StreamingQueryException, match="older than"):
+        live_map.live_map_updates(spark, rig.source, *paths).catch_up()
+    assert rows_of(live_map.LiveMap(spark, rig.target).read(), "last_seen") == [(60,)]
+
+
+def test_a_finished_job_refuses_new_files(spark, rig):
+    job = window_streams.window_monitor(spark, Source(str(rig.inbox)), rig.target, rig.checkpoint)
+    rig.deliver(raw_table([post(1, 0)]))
+    job.finish()
+    rig.deliver(raw_table([post(2, 60)]))
+    with pytest.raises(RuntimeError, match="takes no more input"):
+        job.finish()
+
+
+def test_peak_state_does_not_grow_with_the_backlog(spark, tmp_path):
+    peaks = []
+    for count in (200, 600):
+        rows = raw_table(post(i, 7 * i % count * 2, in_cell(i, 0)) for i in range(count))
+        with default_settings(spark, {BATCH_ROWS_SETTING: "100"}):
+            source = backlog(spark.createDataFrame(rows), f"{tmp_path}/inbox-{count}")
+        job, states = StreamJob(spark, source, f"{tmp_path}/checkpoint-{count}"), []
+        window_streams.add_monitor(job, assign_cell(project_geo(job.input)), f"{tmp_path}/{count}")
+
+        def has_read_all(query):
+            reports = query.recentProgress
+            states.extend(state.numRowsTotal for r in reports for state in r.stateOperators)
+            return len(reports) >= count // 100
+
+        job.run(timedelta(milliseconds=1), until=has_read_all)
+        peaks.append(max(states))
+    assert 200 <= min(peaks) <= max(peaks) < 230
+
+
+def test_the_console_monitor_prints_every_line(spark, rig):
+    rig.deliver(raw_table(post(i, 0) for i in range(30)))
+    java, printed = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    console = getattr(getattr(java.scala, "Console$"), "MODULE$")
+    usual = console.out()
+    console.setOutDirect(java.java.io.PrintStream(printed))
+    try:
+        window_streams.window_monitor(spark, rig.source, "-", rig.checkpoint).catch_up()
+    finally:
+        console.setOutDirect(usual)
+    assert printed.toString().count("geoKey") == 60
+
+
 def test_finishing_again_closes_the_windows_that_a_crash_left_open(spark, rig):
     rig.deliver(raw_table(SHORT_TRACE))
     job, closed = StreamJob(spark, Source(str(rig.inbox)), rig.checkpoint), []

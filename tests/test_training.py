@@ -1,20 +1,25 @@
 """Accuracy on held-out sample data, and exact behaviour on examples made up for the tests."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from cellpulse.functions.geo import CELL
 from cellpulse.models import ModelError, SentimentModel, TopicModel
 from cellpulse.operators.classify import with_topic
+from cellpulse.operators.features import word_occurrences
+from cellpulse.operators.posts import on_grid, project_geo
 from cellpulse.plans import models as plans
 from cellpulse.sources.tables import read_table
+from cellpulse.training import sentiment
 from cellpulse.training.discovery import discover_topics
 from cellpulse.training.evaluation import threshold_curve
 from cellpulse.training.sentiment import changed_weights, train_sentiment_model
 from cellpulse.training.topics import train_topic_model
 from tests.comparison import assert_same_rows
-from tests.samples import cells_of, frame, in_cell, post, rows_of
+from tests.samples import cells_of, data_folder, frame, in_cell, post, rows_of
 
 
 def test_topic_model_predicts_held_out_articles(spark, tables):
@@ -22,7 +27,9 @@ def test_topic_model_predicts_held_out_articles(spark, tables):
     assert predictions.selectExpr("avg(int(label = predicted))").first()[0] >= 0.65
 
 
-def test_sentiment_model_predicts_held_out_posts(spark, tables):
+@pytest.mark.parametrize("shards", [8, 640])
+def test_sentiment_model_predicts_held_out_posts(spark, tables, monkeypatch, shards):
+    monkeypatch.setattr(sentiment, "_MIN_SHARDS", shards)
     predictions = plans.train_sentiment_model(spark, str(tables / "sf0.01")).dropna()
     agreement = "avg(int(sentiment = if(is_positive, 'positive', 'negative')))"
     assert predictions.selectExpr(agreement).first()[0] >= 0.68
@@ -38,12 +45,33 @@ def test_held_out_rows_and_partitioning_do_not_affect_a_model(spark, data_dir, t
     assert_same_rows(train(examples).weights.rows, train(without).weights.rows)
 
 
+def test_training_keeps_even_the_slightest_topic_weights(spark):
+    texts = ["x " * 20 + "y " * 21, "x " * 21 + "y " * 20]
+    model = train_topic_model(frame(spark, label=["a", "b"], held_out=[False] * 2, text=texts))
+    assert [0 < abs(weight) < 0.03 for (weight,) in rows_of(model.weights.rows, "weight")] == [True] * 4
+
+
+def test_the_online_model_follows_a_drift_in_meaning(spark, tmp_path, model_dir):
+    examples = {
+        "example_id": range(80),
+        "is_positive": [False, True] * 40,
+        "held_out": [False] * 80,
+        "text": ["good game", "bad rain"] * 40,
+    }
+    folder = data_folder(tmp_path, model_dir, [], sentiment_examples=examples)
+    results = plans.online_sentiment_stream(spark, folder)
+    expected = [(0, 0, 0), (1, 1, 0), (2, 1, 0), (3, 1, 0)]
+    assert rows_of(results, "batch", "accuracy", "initial_accuracy") == expected
+
+
 def test_topics_cannot_be_trained_without_labels(spark, data_dir):
     with pytest.raises(ModelError):
         train_topic_model(read_table(spark, data_dir, "topic_examples").where("label IS NULL"))
 
 
-def test_learning_is_passive_beyond_the_margin_and_corrects_mistakes(spark):
+@pytest.mark.parametrize("shards", [8, 640])
+def test_learning_is_passive_beyond_the_margin_and_corrects_mistakes(spark, monkeypatch, shards):
+    monkeypatch.setattr(sentiment, "_MIN_SHARDS", shards)
     terms = ["all good", "so bad"]
     model = SentimentModel.of(
         frame(spark, term=terms, idf=[2.0, 2.0]), frame(spark, term=terms, weight=[1.0, 1.0])
@@ -51,8 +79,8 @@ def test_learning_is_passive_beyond_the_margin_and_corrects_mistakes(spark):
     examples = frame(
         spark, example_id=[1, 2], is_positive=[True, False], held_out=[False, False], text=terms
     )
-    # One of eight shards moves the wrong weight from 1 to -0.5, where the margin is -1.
-    assert rows_of(changed_weights(examples, model)) == [("all good", 1), ("so bad", 1 - 1.5 / 8)]
+    # The wrong weight moves from 1 to -0.5, where the margin is -1.
+    assert rows_of(changed_weights(examples, model)) == [("all good", 1), ("so bad", -0.5)]
 
 
 def test_rates_are_null_for_a_class_without_examples(spark, models):
@@ -71,7 +99,7 @@ def test_planted_themes_are_discovered_despite_a_flooded_cell(spark):
     rows = [post(i, i, in_cell(i, 0), " ".join(words)) for i, words in enumerate(texts)]
     rows += [post(-1, 0, in_cell(-5, 0), "sea1 sky1 https://spam.example/sea2")] * 600
 
-    found = discover_topics(cells_of(spark, rows), n_topics=4, max_share=0.5)
+    found = discover_topics(cells_of(spark, rows), n_topics=4, skip_links_and_mentions=True)
     terms = found.top_terms(12).groupBy("topic").agg(F.collect_list("term").alias("terms"))
     assert sorted(sorted(row.terms) for row in terms.collect()) == sorted(map(sorted, themes))
     unseen = frame(spark, text=[" ".join(theme[:2]) for theme in themes])
@@ -81,8 +109,42 @@ def test_planted_themes_are_discovered_despite_a_flooded_cell(spark):
         frame(spark, label=["boats"], bias=[3.0]),
         frame(spark, label=["boats"] * 12, term=themes[0], weight=[1.0] * 12),
     )
-    assert rows_of(found.novelty(known), "gain") == [(0,), (0,), (0,), (10,)]
+    compared = rows_of(found.novelty(known), "nearest_label", "n_covered", "novel")
+    assert compared == [(None, 0, True)] * 3 + [("boats", 10, False)]
+
+
+def test_every_cell_joins_a_topic_and_a_theme_of_rare_words_is_found(spark, tmp_path, model_dir):
+    draw = random.Random(4)
+    common, rare = [f"common{i}" for i in range(800)], [f"rare{i}" for i in range(12)]
+    texts = [draw.sample(common, 10) for _ in range(4000)] + [["alone"], ["the"], []]
+    texts += [draw.sample(rare, 4) + draw.sample(common, 2) for _ in range(60)]
+    rows = (post(i, i, in_cell(i, 0), " ".join(words)) for i, words in enumerate(texts))
+    found = plans.discover_topics(spark, data_folder(tmp_path, model_dir, rows))
+    topics = found.groupBy("topic", "topic_cells").agg(F.collect_set("term").alias("terms")).collect()
+    assert sum(topic.topic_cells for topic in topics) == len(texts) - 2
+    assert any(len(set(topic.terms) & set(rare)) == 10 for topic in topics)
+
+
+def test_new_themes_are_told_from_those_that_the_model_knows(spark, tables):
+    folder = str(tables / "sf0.1")
+    topics = plans.novel_topics(spark, folder).collect()
+    assert len({topic.nearest_label for topic in topics if not topic.novel}) >= 8
+
+    raw = read_table(spark, folder, "raw_posts").union(read_table(spark, folder, "later_posts"))
+    uses = word_occurrences(on_grid(project_geo(raw)), [F.xxhash64(*CELL).alias("cell")]).toPandas()
+    n_cells = uses.cell.nunique()
+    assert sum(topic.n_cells for topic in topics) == n_cells
+    novel = [topic.terms.split() for topic in topics if topic.novel]
+    cells = uses[uses.term.isin(sum(novel, []))].groupby("term").cell.agg(set)
+
+    def go_together(a, b):
+        return len(cells[a] & cells[b]) >= max(20, 10 * len(cells[a]) * len(cells[b]) / n_cells)
+
+    coherent = [t for t in novel if sum(go_together(*pair) for pair in combinations(t, 2)) > 22]
+    assert any(len(set(a + b + c)) == 30 for a, b, c in combinations(coherent, 3))
 
 
-def test_nothing_is_discovered_where_no_word_recurs(spark):
-    assert discover_topics(cells_of(spark, [post(1, 0, text="alone")])).top_terms().count() == 0
+@pytest.mark.parametrize(("text", "terms"), [("alone", [(1, "alone")]), ("the", [])])
+def test_discovery_on_next_to_nothing(spark, text, terms):
+    found = discover_topics(cells_of(spark, [post(1, 0, text=text)]))
+    assert rows_of(found.top_terms(), "topic_cells", "term") == terms
