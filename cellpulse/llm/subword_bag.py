@@ -89,7 +89,8 @@ class Training:
 
     Up to `vocabulary` subwords get a vector: those whose use differs most surely between the
     classes, with a G-test statistic of `min_evidence` or more and a log ratio of rates of
-    `min_contrast` or more. All others count in the average as zero.
+    `min_contrast` or more. All others count in the average as zero. Each step blanks a `dropout`
+    share of the subwords, as misspelling does, so that the rest learn to suffice.
     """
 
     dimensions: int = 16
@@ -99,6 +100,7 @@ class Training:
     steps: int = 150
     learning_rate: float = 0.05
     weight_decay: float = 1e-5
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -198,8 +200,10 @@ def _descend(
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     vectors, weights, bias = parameters
     for step in range(1, training.steps + 1):
-        errors = (_softmax(bags, len(labels), unit * vectors, weights, bias) - targets) / len(labels)
-        blame = [np.bincount(bags.subword, bags.share * e[bags.text], len(unit)) for e in errors.T]
+        share = bags.share * (random.random(len(bags.share)) >= training.dropout)
+        predicted = _softmax(bags._replace(share=share), len(labels), unit * vectors, weights, bias)
+        errors = (predicted - targets) / len(labels)
+        blame = [np.bincount(bags.subword, share * e[bags.text], len(unit)) for e in errors.T]
         blame = unit * np.column_stack(blame)
         gradients = [
             blame @ weights.T + training.weight_decay * vectors,

@@ -34,17 +34,19 @@ def train(
     """
     text = F.make_valid_utf8(F.coalesce(docs[text_column], F.lit("")))
     texts = docs.select(docs[id_column].alias("id"), text.alias("text"))
-    marks = labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("y"))
+    marks = labels.select(labels[id_column], labels[label_column].cast("int")).toDF("id", "y")
     marks = marks.where(marks.y.isin(0, 1)).groupBy("id").agg(F.max("y").alias("y"))
     sizes = texts.groupBy("id").agg(F.max(F.octet_length("text")).alias("size"))
     drawn = marks.join(sizes.where(F.col("size") <= max_bytes), "id")
-    drawn = drawn.orderBy(F.xxhash64(F.lit(training.seed), "id"), "id").limit(max_examples).toArrow()
+    drawn = drawn.orderBy(F.xxhash64(F.lit(training.seed), "id"), "id")
+    drawn = drawn.limit(max_examples).toArrow()
     drawn = drawn.filter(drawn["size"].to_numpy().cumsum() <= max_bytes)
 
     chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
     sample = texts.join(chosen, "id").groupBy("id", "y").agg(F.min("text").alias("text"))
     sample = sample.groupBy("text").agg(F.max("y").alias("y")).toArrow().sort_by("text")
-    return SubwordClassifier.fit(sample["text"].combine_chunks(), sample["y"].to_numpy() == 1, training)
+    is_toxic = sample["y"].to_numpy() == 1
+    return SubwordClassifier.fit(sample["text"].combine_chunks(), is_toxic, training)
 
 
 def score(docs: DataFrame, model: SubwordClassifier, *, text_column: str = "text") -> DataFrame:
