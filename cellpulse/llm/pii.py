@@ -66,7 +66,8 @@ def assign_surrogates(entities: DataFrame, secret: bytes) -> DataFrame:
         free = claims.where(claims.surrogate != claims.entity).join(taken, "surrogate", "left_anti")
         granted = free.groupBy("surrogate").agg(F.min(F.struct("attempt", *_ENTITY)).alias("claim"))
         settled = granted.select("surrogate", "claim.*").groupBy(_ENTITY)
-        settled = materialize(settled.agg(F.min_by("surrogate", "attempt").alias("surrogate")), "settled")
+        settled = settled.agg(F.min_by("surrogate", "attempt").alias("surrogate"))
+        settled = materialize(settled, "settled")
 
         assigned = settled if assigned is None else assigned.union(settled)
         taken = taken.union(settled.select("surrogate"))
@@ -99,7 +100,8 @@ def _mentions(rows: DataFrame) -> DataFrame:
     found = found.join(_name_parts(rows), ["row_id", "match"], "left")
     kind, lead = F.coalesce("reading.kind", "name_kind"), F.coalesce("reading.lead", F.lit(""))
     value = F.substr(F.col("match"), F.length(lead) + 1)
-    columns = {"kind": kind, "lead": lead, "value": value, "entity": surrogates.canonical(kind, value)}
+    entity = surrogates.canonical(kind, value)
+    columns = {"kind": kind, "lead": lead, "value": value, "entity": entity}
     return found.withColumns(columns).select("row_id", "place", *columns)
 
 

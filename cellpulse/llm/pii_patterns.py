@@ -12,12 +12,18 @@ class Format(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
+_DOMAIN = r"(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,24}"
+_HEXTET = r"\p{XDigit}{1,4}"
 _END = r"(?![A-Za-z0-9])"
 
 # Where several formats fit, the first counts.
 FORMATS = {
-    "email": Format(rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}"),
+    "email": Format(rf"(?<!{_MAILBOX}){_MAILBOX}++@{_DOMAIN}"),
     "ip_address": Format(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d){_END}"),
+    "network_address": Format(
+        rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{3,5}}|(?:{_HEXTET}:){{0,4}}:(?:{_HEXTET}:){{0,4}})"
+        rf"{_HEXTET}{_END}"
+    ),
     "card": Format(rf"(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}}){_END}"),
     "national_id": Format(rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
     "phone": Format(
@@ -30,6 +36,7 @@ FORMATS = {
         rf"[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?\d{{1,3}})?{_END}",
     ),
     "access_key": Format(rf"[A-Z0-9]{{16}}{_END}", lead=r"A[KS]IA"),
+    "api_token": Format(r"[A-Za-z0-9]{20,}+", lead=r"(?:gh[opsu]_|hf_|sk-|sk_live_)"),
     "secret": Format(
         r"(?=[\w+/-]{0,63}\d)[\w+/-]{8,}+",
         lead=r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",

@@ -23,7 +23,8 @@ _ATTEMPTS_PER_NAME_LENGTH = 8
 def canonical(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
     ungrouped = F.regexp_replace(value, "[^A-Za-z0-9]", "")
-    return F.when(kind.isin(_GROUPED), ungrouped).when(kind == "email", F.lower(value)).otherwise(value)
+    uncased = F.when(kind == "email", F.lower(value)).otherwise(value)
+    return F.when(kind.isin(_GROUPED), ungrouped).otherwise(uncased)
 
 
 def written_like(kind: Column, value: Column, surrogate: Column) -> Column:
@@ -31,7 +32,9 @@ def written_like(kind: Column, value: Column, surrogate: Column) -> Column:
     letters = F.split(surrogate, "")
     grouped = F.zip_with(F.split(value, "[A-Za-z0-9]"), letters, lambda a, b: F.concat_ws("", a, b))
     cased = F.zip_with(
-        F.split(value, ""), letters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+        F.split(value, ""),
+        letters,
+        lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     written = F.when(kind.isin(_GROUPED), grouped).when(kind == "email", cased).otherwise(letters)
     return F.array_join(written, "")
@@ -98,7 +101,8 @@ def _scramble(text: Column, seed: Column) -> Column:
             script: F.when(F.lit(vowels).contains(lower), vowels).otherwise(consonants)
             for script, (consonants, vowels) in patterns.LETTERS.items()
         }
-        alphabet = F.when(character.rlike(r"\p{N}"), "0123456789").when(is_hex, "abcdef")
+        alphabet = F.when(character.rlike(r"\p{N}"), "0123456789")
+        alphabet = alphabet.when(is_hex & (character != ":"), "abcdef")
         cased = _letter(alphabet.otherwise(_by_script(character, alphabets)), seed, place)
         runs = {script: F.lit(run) for script, run in patterns.LETTER_RUNS.items()}
         run = F.coalesce(_by_script(character, runs), F.when(character.rlike(r"\p{L}"), "az"))
@@ -111,7 +115,7 @@ def _scramble(text: Column, seed: Column) -> Column:
     def scrambled(is_hex: Column) -> Column:
         return F.array_join(F.transform(F.split(text, ""), lambda c, i: redrawn(is_hex, c, i)), "")
 
-    return let(text.rlike(r"\A\p{XDigit}{16,}+\z"), scrambled)
+    return let(text.rlike(r"\A(?=.{16}|.*:)[\p{XDigit}:]++\z"), scrambled)
 
 
 def _between(ends: Column, seed: Column, place: Column) -> Column:
@@ -136,7 +140,8 @@ def _ip_address(address: Column, attempt: Column, seed: Column) -> Column:
         least = F.element_at(F.lit([1, 10, 100]), F.length(old))
         count = F.element_at(F.lit([9, 90, 155]), F.length(old))
         wide = _draw(seed, place, 256 * (1 + (attempt / _ATTEMPTS_IN_FORMAT / 2).cast("int")))
-        return F.when(attempt < _ATTEMPTS_IN_FORMAT, least + _draw(seed, place, count)).otherwise(wide)
+        alike = least + _draw(seed, place, count)
+        return F.when(attempt < _ATTEMPTS_IN_FORMAT, alike).otherwise(wide)
 
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
@@ -163,7 +168,7 @@ def _iban(number: Column, characters: Column) -> Column:
         F.split(F.concat(account, country, F.lit("00")), ""), lambda c: F.conv(c, 36, 10)
     )
     rest = F.aggregate(
-        values, F.lit(0), lambda total, value: F.concat(total.cast("string"), value).cast("int") % 97
+        values, F.lit(0), lambda rest, value: F.concat(rest.cast("string"), value).cast("int") % 97
     )
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
 
