@@ -113,7 +113,8 @@ def near_duplicate_vectors(
             F.first("vector").alias("vector"),
             F.first(fingerprint("group", F.size("vector"))).alias("space"),
         )
-        distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "vectors")
+        distinct = distinct.withColumn("id", F.monotonically_increasing_id())
+        distinct = materialize(distinct, "vectors")
         classes = distinct.selectExpr("digest", "copies - 1 AS n_links", "least AS component")
         if (count := distinct.count()) > 1:
             sample = distinct.orderBy("digest").limit(sample_rows).toArrow()["vector"]

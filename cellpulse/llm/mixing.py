@@ -79,7 +79,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]], other: str) -> Column:
-    """The topic with most of its lower-case `keywords` in `text`, the first on a tie, or `other`."""
+    """The topic with most lower-case `keywords` in `text`, the first on a tie, or else `other`."""
 
     def best(lowered: Column) -> Column:
         entries = [(F.lit(0), other)] + [
@@ -144,7 +144,7 @@ def calibrate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _with_targets(cells: DataFrame, recipe: Recipe, compact: bool) -> tuple[DataFrame, float]:
-    """`cells` with the tokens wanted from their level in each margin, and the tokens wanted in all."""
+    """`cells` with the tokens wanted from their level in each margin, and the budget in tokens."""
     sums = [F.sum("tokens")]
     for key, margin in zip(recipe.keys, recipe.margins):
         cells = _with_total(cells, key, F.col("tokens"), compact)
@@ -163,7 +163,7 @@ def _with_targets(cells: DataFrame, recipe: Recipe, compact: bool) -> tuple[Data
 def _with_total(cells: DataFrame, key: str, value: Column, compact: bool) -> DataFrame:
     """`cells` with the `total` of `value` over their level of one margin.
 
-    A table that has been measured as `compact` stays in one partition, where sweeps need no shuffle.
+    A table that was measured as `compact` stays in one partition, where sweeps need no shuffle.
     """
     if compact:
         return cells.coalesce(1).withColumn("total", F.sum(value).over(Window.partitionBy(key)))

@@ -83,7 +83,8 @@ class PieceModel:
         if pc.match_substring_regex(texts, SPACE_MARK).true_count:
             texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
+            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return texts
 
     def decode(self, tokens: pa.Array) -> pa.Array:
@@ -95,7 +96,7 @@ class PieceModel:
         bounds = offsets[arrays.offsets_of(lengths)]
 
         # The space that encoding put in front goes again, if an ordinary piece supplies it.
-        opening = np.append(ids, self.unknown_id)[np.searchsorted(offsets, bounds[:-1], "right") - 1]
+        opening = np.append(ids, self.unknown_id)[offsets.searchsorted(bounds[:-1], "right") - 1]
         special = [self.unknown_id, *([] if self.byte_ids is None else self.byte_ids)]
         added = self.adds_space & ~np.isin(opening, special)
         spelled = zip(arrays.binary_array(data, bounds).to_pylist(), added.tolist())

@@ -40,10 +40,12 @@ class Automaton:
         self.transitions = np.zeros((len(prefixes), 256), np.min_scalar_type(len(prefixes)))
         self.output = np.array([pieces.get(prefix, _NONE) for prefix in prefixes])
         self.output_link = np.full(n_ids, _NONE)
-        self.knows_character = np.isin(self.output, [n for text, n in ids.items() if len(text) == 1])
+        characters = [number for text, number in ids.items() if len(text) == 1]
+        self.knows_character = np.isin(self.output, characters)
         failure = np.zeros(len(prefixes), np.intp)
         for _, level in groupby(prefixes[1:], len):
-            state, parent, byte = np.array([(state_of[p], state_of[p[:-1]], p[-1]) for p in level]).T
+            edges = [(state_of[prefix], state_of[prefix[:-1]], prefix[-1]) for prefix in level]
+            state, parent, byte = np.array(edges).T
             failure[state] = fallback = self.transitions[failure[parent], byte]
             self.transitions[parent, byte] = state
             self.transitions[state] = self.transitions[fallback]
@@ -80,7 +82,8 @@ class MergeRules:
         for text, number in ids.items():
             symbols = list(text)
             for step in range(len(text)):
-                self._first[number, step], self._last[number, step] = ids[symbols[0]], ids[symbols[-1]]
+                self._first[number, step] = ids[symbols[0]]
+                self._last[number, step] = ids[symbols[-1]]
                 ranks = [priority.get(a + b, -np.inf) for a, b in pairwise(symbols)]
                 if max(ranks, default=-np.inf) == -np.inf:
                     break
@@ -130,7 +133,8 @@ class PieceEncoder:
         self._unknown = len(model.scores)
         self._start = self._unknown + _MAX_CHARACTER_BYTES
         self._rules = MergeRules(model, self._start + 1) if model.is_bpe else None
-        self._automaton = Automaton(self._rules.reachable if self._rules else model.ids, self._start)
+        usable = self._rules.reachable if self._rules else model.ids
+        self._automaton = Automaton(usable, self._start)
 
         lowest = model.scores[list(model.ids.values())].min()
         self._scores = np.append(model.scores, [lowest - _UNKNOWN_PENALTY] * _MAX_CHARACTER_BYTES)
@@ -139,7 +143,8 @@ class PieceEncoder:
 
         # A text may be cut before any character whose first byte follows the last in no piece.
         self._may_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
-        self._may_cut[[a << 8 | b for text in model.ids for a, b in pairwise(text.encode())]] = False
+        joined = [a << 8 | b for text in model.ids for a, b in pairwise(text.encode())]
+        self._may_cut[joined] = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; null for null.
@@ -154,7 +159,8 @@ class PieceEncoder:
         fragments = arrays.binary_array(data, cuts).dictionary_encode()
 
         tokens = self._search(*arrays.raw_bytes(fragments.dictionary)).take(fragments.indices)
-        ids, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy()[cuts.searchsorted(offsets)]
+        ids = tokens.values.to_numpy()
+        bounds = tokens.offsets.to_numpy()[cuts.searchsorted(offsets)]
         if self.model.byte_ids is None:
             stays = arrays.changes(ids, arrays.owners_of(np.diff(bounds)))
             stays |= ids != self.model.unknown_id

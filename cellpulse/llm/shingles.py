@@ -98,7 +98,8 @@ def parity_bitmaps(sets: list[np.ndarray]) -> pa.ListArray:
     """
     sizes = [len(values) for values in sets]
     widths = np.array([1 << (_BITMAP_BITS_PER_SHINGLE * size // 64).bit_length() for size in sizes])
-    elements, owner, offsets = np.concatenate(sets), arrays.owners_of(sizes), arrays.offsets_of(widths)
+    elements, owner = np.concatenate(sets), arrays.owners_of(sizes)
+    offsets = arrays.offsets_of(widths)
     words = np.zeros(offsets[-1], np.uint64)
     word = offsets[owner] + ((elements >> 6).view(np.int64) & (widths[owner] - 1))
     np.bitwise_xor.at(words, word, np.uint64(1) << (elements & 63))

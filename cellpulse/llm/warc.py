@@ -31,7 +31,8 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1_000) -> Da
     with ScratchScope(records.sparkSession) as scope:
         records = materialize(records, "records")
         owners = _owners(records)
-        sizes = owners.groupBy("capture_id").agg(F.ceil(F.count("*") / records_per_row).alias("parts"))
+        parts = F.ceil(F.count("*") / records_per_row).alias("parts")
+        sizes = owners.groupBy("capture_id").agg(parts)
         large = broadcast_if_small(materialize(sizes.where(sizes.parts > 1), "large-captures"))
 
         nested = records.select("record_id", F.struct("*").alias("record"))
@@ -52,7 +53,7 @@ def assemble_captures(records: DataFrame, *, records_per_row: int = 1_000) -> Da
 
 
 def with_originals(captures: DataFrame) -> DataFrame:
-    """`captures` with, for each revisit, the capture that it refers to as `original`, if present."""
+    """`captures`, each revisit with the capture that it refers to as `original`, if present."""
     is_revisit = F.col("response.type").eqNullSafe("revisit")
     originals = captures.where(~is_revisit & F.col("response").isNotNull())
     originals = originals.select(F.struct("*").alias("original"))

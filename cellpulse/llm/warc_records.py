@@ -88,7 +88,8 @@ def _revisits(rows: DataFrame, from_bytes: int) -> DataFrame:
         F.struct("sha1", F.xxhash64("html").alias("check")).alias("payload"), page.alias("page")
     )
     payloads = materialize(payloads, "payloads")
-    groups = payloads.groupBy("payload").agg(F.min("page").alias("original"), F.count("*").alias("n"))
+    first = F.min("page").alias("original")
+    groups = payloads.groupBy("payload").agg(first, F.count("*").alias("n"))
     repeats = payloads.join(materialize(groups.where(groups.n > 1), "originals"), "payload")
     repeats = repeats.where(F.col("page.capture") != F.col("original.capture"))
     return materialize(repeats.select("page.capture", "original").distinct(), "revisits")
@@ -113,7 +114,8 @@ def _transaction(date: Column) -> Column:
 
     host, path = (F.regexp_extract(url, r"^[^:/]+://([^/?#]*)/?([^#]*)", part) for part in (1, 2))
     asked = _head(F.concat(F.lit("GET /"), path, F.lit(" HTTP/1.1")), {"Host": host})
-    answer = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length(html)}
+    media = F.lit("text/html; charset=utf-8")
+    answer = {"Content-Type": media, "Content-Length": F.octet_length(html)}
     answer = F.concat_ws("", _head(F.lit("HTTP/1.1 200 OK"), answer), F.when(~revisit, html))
     notes = F.concat_ws("", F.concat(F.lit("page-id: "), F.col("page_id"), F.lit(_CRLF)))
     about_payload = {
@@ -123,7 +125,8 @@ def _transaction(date: Column) -> Column:
         "WARC-Refers-To-Target-URI": original.url,
         "WARC-Refers-To-Date": F.when(revisit, date),
     }
-    kind, linked = F.when(revisit, "revisit").otherwise("response"), {"WARC-Concurrent-To": response_id}
+    kind = F.when(revisit, "revisit").otherwise("response")
+    linked = {"WARC-Concurrent-To": response_id}
     return F.concat_ws(
         2 * _CRLF,
         record(F.lit("request"), "request", "application/http; msgtype=request", asked, linked),
@@ -186,7 +189,9 @@ def _parse_file(name: str, content: bytes) -> Iterator[_Record]:
     offset, damaged = 0, False
     try:
         while line := stream.readline():
-            record, size = _parse_record(stream, name, offset) if line[:5] == b"WARC/" else (None, 0)
+            record, size = None, 0
+            if line.startswith(b"WARC/"):
+                record, size = _parse_record(stream, name, offset)
             if record or (line.strip() and not damaged):
                 yield record or _Record(name, offset)
                 damaged = not record

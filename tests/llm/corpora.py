@@ -34,7 +34,8 @@ def cluttered(rows: DataFrame, *more: str) -> DataFrame:
 
 def words(draw: random.Random, count: int) -> list[str]:
     """Random lower-case words."""
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(count)]
+    letters = string.ascii_lowercase
+    return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(count)]
 
 
 def edited(draw: random.Random, original: list[str], edits: int) -> list[str]:

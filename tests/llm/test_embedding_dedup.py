@@ -26,7 +26,8 @@ def planted(lean):
 def test_recall_against_brute_force(spark, many_small_tasks, lean):
     vectors, labels = planted(lean)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     rows = table(spark, zip(range(len(units)), vectors.tolist(), labels.tolist()), VECTORS)
 
     result = near_duplicate_vectors(rows, group_column="label", sample_rows=500, block_rows=100)

@@ -116,7 +116,8 @@ def test_sketches_fill_up_and_concentrate():
         assert (whole != np.iinfo(np.uint64).max).all()
         assert (shingles.sketches(sets[:1], 240) == whole[0]).all()
         if size > 1:
-            agreement = (shingles.sketches([s[: size * 3 // 4] for s in sets], 240) == whole).mean(1)
+            parts = shingles.sketches([values[: size * 3 // 4] for values in sets], 240)
+            agreement = (parts == whole).mean(axis=1)
             assert abs(agreement.mean() - 0.75) < 0.01
             assert agreement.std() < 1.15 * (0.75 * 0.25 / 240) ** 0.5
 

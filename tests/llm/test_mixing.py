@@ -21,7 +21,8 @@ def listed():
     for doc_id in range(30_000):
         source = draw.choices(range(3), [6, 3, 2])[0]
         lang = int(draw.random() < 0.2 + 0.25 * source)
-        rows.append((doc_id, source, lang, int(draw.random() < 0.7 - 0.3 * lang), draw.randrange(99)))
+        topic = int(draw.random() < 0.7 - 0.3 * lang)
+        rows.append((doc_id, source, lang, topic, draw.randrange(99)))
     return rows
 
 
@@ -39,7 +40,8 @@ def assert_raked_like_numpy(spark, listed):
         for axis, wanted in enumerate(TARGETS.values()):
             levels = np.moveaxis(fitted, axis, -1)
             levels *= 0.2 * stock.sum() * np.array(wanted) / levels.sum(axis=(0, 1))
-    for *cell, _, rate in calibrate(table(spark, listed, SCHEMA), Recipe(MARGINS, "length", 0.2)).collect():
+    rates = calibrate(table(spark, listed, SCHEMA), Recipe(MARGINS, "length", 0.2))
+    for *cell, _, rate in rates.collect():
         assert rate == pytest.approx((fitted / stock)[tuple(key.level for key in cell)], rel=1e-3)
 
 

@@ -35,8 +35,8 @@ def test_every_stage_takes_effect(spark, corpus_dir, piece_model_file):
 
 @pytest.mark.parametrize("copies", [0, 20])
 def test_odd_and_empty_tables(spark, tmp_path, copies):
-    rows = [(None, None, None, None, None), (1, "", "en", "a", 0), (2, "same", "en", "a", 4)] * copies
-    rows += [(10 + n, f"text {n} 10.0.0.{n} " * (1 + 500 * n), None, "b", None) for n in range(copies)]
+    rows = [(None,) * 5, (1, "", "en", "a", 0), (2, "same", "en", "a", 4)] * copies
+    rows += [(10 + n, f"{n} 10.0.0.{n} " * (1 + 500 * n), None, "b", None) for n in range(copies)]
     docs = cluttered(table(spark, rows, DOCUMENTS), "score", "kept", "copy", "n_replaced", "a.b")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels = table(spark, [(1, None), (2, 0)][:copies], "doc_id long, toxic int")

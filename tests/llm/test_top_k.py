@@ -43,7 +43,8 @@ def test_sparse_search_equals_brute_force(spark, weights):
 
 
 def test_non_essential_terms_are_probed_only_while_a_row_can_compete(monkeypatch):
-    rows = pa.table({"id": [0, 1, 2], "terms": [[1, 2], [2], [2, 3]], "weights": [[9, 1], [2], [1, 2]]})
+    terms, weights = [[1, 2], [2], [2, 3]], [[9, 1], [2], [1, 2]]
+    rows = pa.table({"id": [0, 1, 2], "terms": terms, "weights": weights})
     segment, read = Segment(rows), []
     postings = segment._postings
     monkeypatch.setattr(segment, "_postings", lambda term: read.append(term) or postings(term))

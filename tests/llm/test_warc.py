@@ -61,7 +61,8 @@ def test_odd_pages(spark, tmp_path, many_small_tasks):
 
 
 def test_files_follow_the_format_and_small_payloads_are_stored_again(spark, tmp_path):
-    pages = [(n, "https://example.org/p?q", html) for n, html in enumerate(["ab", "ab", "é€", "é€"])]
+    bodies = ["ab", "ab", "é€", "é€"]
+    pages = [(n, "https://example.org/p?q", html) for n, html in enumerate(bodies)]
     write_archives(table(spark, pages, PAGES), str(tmp_path / "out"), WHEN, revisit_from_bytes=3)
     rest = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/part-*"))
     kinds = []
@@ -115,10 +116,12 @@ def test_a_huge_capture_is_spread_over_rows(spark, tmp_path):
 def test_damage_is_reported_and_skipped(spark, tmp_path):
     # Deliberately corrupted archives.
     whole = record("response", "a", block=b"text")
-    (tmp_path / "noise.warc").write_bytes(b"junk\nmore\n" + whole + record("resource", "") + whole[:-6])
+    noisy = b"junk\nmore\n" + whole + record("resource", "") + whole[:-6]
+    (tmp_path / "noise.warc").write_bytes(noisy)
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(whole) + gzip.compress(whole)[:30])
     records = read_records(spark, str(tmp_path))
     found = [(row.type, row.offset) for row in records.orderBy("file", "offset").collect()]
-    assert [kind for kind, _ in found] == "response damaged damaged response resource damaged".split()
+    kinds = " ".join(kind for kind, _ in found)
+    assert kinds == "response damaged damaged response resource damaged"
     assert found[3:5] == [("response", 10), ("resource", 10 + len(whole))]
     assert assemble_captures(records).count() == 5
