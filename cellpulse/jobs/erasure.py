@@ -70,7 +70,8 @@ class ErasableStore:
         """
         with ScratchScope(self._spark):
             ids = Lookup(materialize(notices.select("post_id").distinct(), "notices"))
-            erased = materialize(ids.join_to(self.posts().drop("text"), ["post_id"], "semi"), "erased")
+            erased = ids.join_to(self.posts().drop("text"), ["post_id"], "semi")
+            erased = materialize(erased, "erased")
             touched = materialize(in_windows(on_grid(erased)).select(_KEYS).distinct(), "touched")
             remaining = ids.join_to(self.posts(), ["post_id"], "anti")
 

@@ -30,12 +30,12 @@ class Alphabet(NamedTuple):
 
     def spaced_tokens(self, texts: pa.Array) -> pa.Array:
         """`texts` in lower case, with nothing but spaces between their tokens."""
-        lowered = pc.utf8_lower(texts)
         special = pc.match_substring_regex(texts, f"[{_SIGMA}{''.join(map(chr, self.lower_case))}]")
         if special.true_count:
-            exact = [t.translate(self.lower_case).lower() for t in texts.filter(special).to_pylist()]
-            lowered = pc.replace_with_mask(lowered, special, pa.array(exact, texts.type))
-        return pc.replace_substring_regex(lowered, self.separators, " ")
+            listed = texts.filter(special).to_pylist()
+            lowered = [text.translate(self.lower_case).lower() for text in listed]
+            texts = pc.replace_with_mask(texts, special, pa.array(lowered, texts.type))
+        return pc.replace_substring_regex(pc.utf8_lower(texts), self.separators, " ")
 
 
 @cache

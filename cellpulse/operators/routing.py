@@ -65,6 +65,8 @@ class Subscriptions:
         by_tile = self._by_tile.join_to(posts.withColumn("tile", tile), ["tile"])
 
         words = posts.withColumn("_words", F.array_distinct(tokens("text")))
-        by_word = self._by_word.join_to(words.withColumn("word", F.explode_outer("_words")), ["word"])
+        words = words.withColumn("word", F.explode_outer("_words"))
+        by_word = self._by_word.join_to(words, ["word"])
         once = by_word.where(in_box & ~F.arrays_overlap("_words", "earlier"))
-        return by_tile.where(in_box).select("filter_id", *keep).union(once.select("filter_id", *keep))
+        wanted = ["filter_id", *keep]
+        return by_tile.where(in_box).select(wanted).union(once.select(wanted))

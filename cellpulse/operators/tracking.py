@@ -90,8 +90,8 @@ def cell_updates(
 
     Every summary repeats its cell's live texts, so the output grows with the square of a cell's
     post rate. A slice of more than `block_size` entries is therefore dealt out to tasks in blocks.
-    `conflate` keeps the output linear: of a cell's changes at one `emit_ts` only the last that a map
-    shows is summarized. Earlier entries then have a null summary, and an earlier tombstone no row.
+    `conflate` keeps the output linear: of a cell's changes at one `emit_ts`, only the last one
+    shown is summarized. Earlier entries then have a null summary, and an earlier tombstone no row.
     """
     entry = F.struct(F.unix_micros("emit_ts").alias("at"), *order, "lat", "lng", "text")
     slicing = SlidingWindow(step + ttl, step, _SLICE_PHASE)
@@ -146,10 +146,11 @@ def _dealt_out(slices: DataFrame, ttl: timedelta, size: int) -> DataFrame:
 
 
 def in_blocks(slices: DataFrame, ttl: timedelta, size: int) -> DataFrame:
-    """Each slice as blocks of up to `size` `own` entries, with only the older ones live for them."""
+    """Each slice as blocks of up to `size` `own` entries and the older ones live with them."""
     oldest_live = _OLDEST_LIVE.format(index=f"least(own, skipped + {size}) - 1", ttl=micros(ttl))
     starts = f"sequence(0, greatest(own - 1, 0), {size})"
-    ranges = f"transform({starts}, skipped -> struct(skipped, {oldest_live} - skipped + 1 AS count))"
+    count = f"{oldest_live} - skipped + 1"
+    ranges = f"transform({starts}, skipped -> struct(skipped, {count} AS count))"
     return (
         slices.withColumn("ranges", F.expr(ranges))
         .selectExpr("*", "inline_outer(ranges)")

@@ -18,7 +18,7 @@ def post_source(data_dir: str) -> Source:
 
 @contextmanager
 def arrivals(spark: SparkSession, data_dir: str, table: str = "raw_posts") -> Iterator[Source]:
-    """A stored table as the source of a stream: in arrival order, and in batches of bounded size."""
+    """A stored table as the source of a stream, in arrival order and in bounded batches."""
     with ScratchScope(spark) as scope:
         in_batches = backlog(read_table(spark, data_dir, table), scope.path("inbox"))
         yield in_batches or table_source(data_dir, table)

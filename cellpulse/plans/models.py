@@ -119,7 +119,7 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @ready_made
 def novel_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topics found in both weeks' posts beside the model's nearest label; the new ones are stored."""
+    """Topics found in both weeks' posts, each with the nearest known label; new ones are stored."""
     raw = read_table(spark, data_dir, "raw_posts").union(read_table(spark, data_dir, "later_posts"))
     known = TopicModel.load(spark, data_dir)
     with ScratchScope(spark) as scope:

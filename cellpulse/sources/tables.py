@@ -80,7 +80,8 @@ def write_by_day(rows: DataFrame, path: str, time: str) -> None:
 def append_by_day(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> None:
     """Add those of the stored `rows` whose `keys` their UTC day of `time` does not hold yet."""
     if files.exists(rows.sparkSession, path):
-        held = read_output(rows.sparkSession, path, f"{rows.select(*keys).schema.toDDL()}, day date")
+        schema = f"{rows.select(*keys).schema.toDDL()}, day date"
+        held = read_output(rows.sparkSession, path, schema)
         held = held.where(F.col("day").isin(days_of(rows, time)))
         rows = rows.join(held, list(keys), "left_anti").select(rows.columns)
     _by_day(rows, time).write.partitionBy("day").parquet(path, mode="append")
@@ -92,7 +93,7 @@ def days_of(rows: DataFrame, time: str) -> list[date]:
 
 
 def _by_day(rows: DataFrame, time: str) -> DataFrame:
-    """`rows` with their `day`, gathered so that a day gets files by its size and not one per task."""
+    """`rows` with their `day`, gathered so that a day gets files by its size, not one per task."""
     return rows.withColumn("day", utc_day(time)).hint("rebalance", "day")
 
 

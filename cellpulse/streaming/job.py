@@ -121,8 +121,8 @@ class StreamJob:
 
         It can be called again to resume after a failure, but refuses files that came since.
         """
-        listed = sorted(self._files.read(self.spark, "_ string").inputFiles()) if self._files else []
-        ending = hashlib.sha256("\n".join(listed).encode()).hexdigest()
+        listed = self._files.read(self.spark, "_ string").inputFiles() if self._files else []
+        ending = hashlib.sha256("\n".join(sorted(listed)).encode()).hexdigest()
         self._require_open(unless_ended_at=ending)
         if not self._files or self._files.files_per_batch:
             # The end must not be seen while input is still waiting for its turn.

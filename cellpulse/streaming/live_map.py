@@ -52,7 +52,7 @@ class LiveMap:
         if self._clock is None:
             (self._clock,) = self._table.read().agg(F.max(F.unix_micros("last_seen"))).first()
         if self._clock is not None and earliest < self._clock:
-            raise LateInputError(f"batch {batch_id} holds posts older than {self._table.path} shows")
+            raise LateInputError(f"batch {batch_id} holds posts older than the map's latest")
         carried = self._table.last_changes().where("live").select(*CELL, F.inline("entries"))
         entries = enter_once(on_grid(posts)).select(*CELL, *_ENTRY).unionByName(carried)
         live = F.unix_micros("last_seen") > now - micros(self._ttl)

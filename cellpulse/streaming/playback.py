@@ -30,7 +30,8 @@ def backlog(rows: DataFrame, inbox: str) -> Source | None:
     if batches <= 1:
         return None
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return _deliver(_in_order(rows, ["received_at"], batches * tasks), Source(inbox, "parquet", tasks))
+    source = Source(inbox, files_per_batch=tasks)
+    return _deliver(_in_order(rows, ["received_at"], batches * tasks), source)
 
 
 def paced(

@@ -17,7 +17,7 @@ BUCKETS = 1 << 18
 
 _ROWS_PER_STRIPE = 1 << 12
 _ROTATION_STEPS = 30
-# How many words' worth of average use damps the scale of each word, so that chance pairs stay small.
+# This many times the average use is added to each word's scale, so that chance pairs stay small.
 _DAMPING = 5
 
 

@@ -72,7 +72,7 @@ def test_repair_writes_only_touched_summaries_and_only_once(spark, tmp_path):
     assert [spark.read.parquet(f"{tmp_path}/{n}-{n}-*").count() for n in range(3)] == [4, 4, 0]
 
 
-def test_erasing_leaves_no_trace_in_any_file_even_after_a_stop(spark, models, tmp_path, monkeypatch):
+def test_erasing_leaves_no_trace_even_after_a_stop(spark, models, tmp_path, monkeypatch):
     rows = [post(1, -0.5, text="game"), post(2, 0.5, text="private rain")]
     rows += [post(2, 86_410, text="private rain"), post(3, 9, None, "private")]
     posts, notices = posts_of(spark, rows), frame(spark, post_id=[2, 2, 3, 99])

@@ -68,7 +68,8 @@ def test_area_topics_come_from_stored_counts(spark, data_dir):
 
 
 def test_a_small_day_is_written_as_one_file(spark, data_dir, tmp_path):
-    write_by_day(read_table(spark, data_dir, "raw_posts").repartition(4), str(tmp_path), "received_at")
+    posts = read_table(spark, data_dir, "raw_posts").repartition(4)
+    write_by_day(posts, str(tmp_path), "received_at")
     assert len(list(tmp_path.glob("day=*/*.parquet"))) == len(list(tmp_path.glob("day=*"))) > 1
 
 

@@ -94,8 +94,12 @@ def test_a_block_carries_only_the_entries_that_are_live_for_it(spark):
         "0 AS cell_lat", "0 AS cell_lng", entries, "7 AS own", "array(1L) AS expiries"
     )
     blocks = in_blocks(slices, timedelta(seconds=3), 3)
-    seconds = blocks.selectExpr("transform(entries.at, at -> at DIV 1000000) AS at", "own", "expiries")
-    assert rows_of(seconds) == [([3, 2, 1], 1, []), ([6, 5, 4, 3, 2], 3, []), ([9, 8, 7, 6, 5], 3, [1])]
+    seconds = "transform(entries.at, at -> at DIV 1000000) AS seconds"
+    assert rows_of(blocks.selectExpr(seconds, "own", "expiries")) == [
+        ([3, 2, 1], 1, []),
+        ([6, 5, 4, 3, 2], 3, []),
+        ([9, 8, 7, 6, 5], 3, [1]),
+    ]
 
 
 def test_snapshots_hold_the_posts_of_their_instant_but_none_aged_six_seconds(spark):

@@ -48,7 +48,8 @@ def test_held_out_rows_and_partitioning_do_not_affect_a_model(spark, data_dir, t
 def test_training_keeps_even_the_slightest_topic_weights(spark):
     texts = ["x " * 20 + "y " * 21, "x " * 21 + "y " * 20]
     model = train_topic_model(frame(spark, label=["a", "b"], held_out=[False] * 2, text=texts))
-    assert [0 < abs(weight) < 0.03 for (weight,) in rows_of(model.weights.rows, "weight")] == [True] * 4
+    weights = rows_of(model.weights.rows, "weight")
+    assert len(weights) == 4 and all(0 < abs(weight) < 0.03 for (weight,) in weights)
 
 
 def test_the_online_model_follows_a_drift_in_meaning(spark, tmp_path, model_dir):
@@ -120,7 +121,8 @@ def test_every_cell_joins_a_topic_and_a_theme_of_rare_words_is_found(spark, tmp_
     texts += [draw.sample(rare, 4) + draw.sample(common, 2) for _ in range(60)]
     rows = (post(i, i, in_cell(i, 0), " ".join(words)) for i, words in enumerate(texts))
     found = plans.discover_topics(spark, data_folder(tmp_path, model_dir, rows))
-    topics = found.groupBy("topic", "topic_cells").agg(F.collect_set("term").alias("terms")).collect()
+    terms = F.collect_set("term").alias("terms")
+    topics = found.groupBy("topic", "topic_cells").agg(terms).collect()
     assert sum(topic.topic_cells for topic in topics) == len(texts) - 2
     assert any(len(set(topic.terms) & set(rare)) == 10 for topic in topics)
 

@@ -41,7 +41,8 @@ def result(spark, tmp_path, model_dir):
 
 
 def test_routing_counts_a_row_once_and_a_reversed_box_holds_nothing(result):
-    routed = result(selection.route_by_filters, FILTERED, "filter_id", "post_id", feed_filters=FILTERS)
+    columns = ("filter_id", "post_id")
+    routed = result(selection.route_by_filters, FILTERED, *columns, feed_filters=FILTERS)
     assert routed == [(1, 1), (1, 1), (1, 2), (1, 4), (2, 1), (2, 1), (2, 3), (5, 1), (5, 1)]
 
 
@@ -58,7 +59,8 @@ def test_window_members_are_numbered_and_unlocated_rows_only_counted(result):
     rows = [post(9, 0, A), post(9, 0, A), post(3, 0, A), post(5, 1, None), post(6, 1, (91.0, 0.0))]
     members = [(2, None, None), (3, 1, 3), (3, 2, 9), (3, 3, 9)]
     expected = [(end, *member) for end in (2, 4) for member in members] + [(6, 2, None, None)]
-    assert result(windows.window_collect, rows, "window_end", "n", "position", "post_id") == expected
+    columns = ("window_end", "n", "position", "post_id")
+    assert result(windows.window_collect, rows, *columns) == expected
 
 
 def test_trace_lines_round_half_away_and_keep_the_sign_of_zero(result):
@@ -100,14 +102,15 @@ def test_peaks_count_cells_from_the_hour_before_but_not_those_expiring(result):
 
 def test_top_cells_break_ties_by_windows_and_then_by_cell(result):
     rows = [post(i, 0, in_cell(i, 0)) for i in range(10)]
-    rows += [post(20, 1, in_cell(20, 0)), post(30, 10, in_cell(30, 0)), post(31, 12, in_cell(30, 0))]
+    rows += [post(0, second, in_cell(cell, 0)) for cell, second in [(20, 1), (30, 10), (30, 12)]]
     ranked = result(places.top_cells_hourly, rows, "rank", "cell_lat", "peak_n", "peak_end")
     assert ranked == [(1, 30, 2, 14), (2, 20, 1, 2)] + [(3 + i, i, 1, 2) for i in range(8)]
 
 
 def test_tiles_round_down_below_zero(result):
-    rows = [post(1, 0, in_cell(-1, 0))] * 2 + [post(2, 0, in_cell(-10, 9)), post(3, 0, in_cell(-11, 0))]
-    assert result(places.heatmap_pyramid, rows, "level", "tile_lat", "tile_lng", "n", "n_cells") == [
+    rows = [post(1, 0, in_cell(*cell)) for cell in [(-1, 0), (-1, 0), (-10, 9), (-11, 0)]]
+    columns = ("level", "tile_lat", "tile_lng", "n", "n_cells")
+    assert result(places.heatmap_pyramid, rows, *columns) == [
         (0, -11, 0, 1, 1),
         (0, -10, 9, 1, 1),
         (0, -1, 0, 2, 1),
@@ -156,7 +159,8 @@ def test_trends_look_back_exactly_a_day(result):
 
 
 def test_timeline(result):
-    rows = [post(1, 0, None, None), post(2, 3599, A, "bad rain"), *[post(3, 3600, A, "good game")] * 2]
+    rows = [post(1, 0, None, None), post(2, 3599, A, "bad rain")]
+    rows += [post(3, 3600, A, "good game")] * 2
     assert result(themes.topic_sentiment_timeline, rows) == [
         ("day", 0, "sport", 3, 2, 0, 1, 0.75),
         ("day", 0, "weather", 1, 0, 1, 0, 0.25),
@@ -220,9 +224,10 @@ def test_confusion_keeps_labels_that_the_model_lacks(result):
 
 
 def test_conflation_drops_a_tombstone_only_for_a_summary_that_is_sent(result):
-    rows = [post(i, second, place) for i, second in enumerate([0, 0, 8]) for place in (A, (0.0, 0.0))]
+    rows = [post(1, second, place) for second in (0, 0, 8) for place in (A, (0.0, 0.0))]
     sent = result(feeds.conflated_feed, rows, "channel", "emit_ts", "message")
-    headers = [(t, text.split("\t")[0].split(":")) for channel, t, text in sent if channel == "tweets"]
+    summaries = [(time, text) for channel, time, text in sent if channel == "tweets"]
+    headers = [(time, text.split("\t")[0].split(":")) for time, text in summaries]
     assert [(time, fields[0], int(fields[-1])) for time, fields in headers] == [
         (2, "1.0", 2),
         (4, "1.0", 4),
