@@ -8,8 +8,8 @@ trained on. But a sequence of pieces is the BPE of its text exactly if every two
 BPE of theirs. So for such a model the same pass forbids all other transitions between pieces.
 """
 
-from collections.abc import Mapping
-from functools import cached_property
+from collections.abc import Iterable, Mapping
+from functools import cache, cached_property
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -22,6 +22,8 @@ from cellpulse.llm.piece_model import PieceModel
 _UNKNOWN_PENALTY = 10.0
 _MAX_CHARACTER_BYTES = 4
 _NONE = -1
+# Array operations on fewer fragments than this cost more than a plain loop.
+_FEWEST_IN_STEP = 24
 
 
 class Automaton:
@@ -168,7 +170,7 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(bounds, ids, mask=texts.is_null())
 
     def _search(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The best ids of each fragment. All fragments advance together, a byte at a time."""
+        """The best ids of each fragment. All but the few longest advance together, byte by byte."""
         lengths = np.diff(offsets)
         longest_first = np.argsort(-lengths)
         # A fragment has a node before its first byte and after every byte.
@@ -193,6 +195,11 @@ class PieceEncoder:
         automaton, states = self._automaton, np.zeros(len(lengths), np.intp)
         for step, active in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1]):
             at, nodes = starts[:active] + step, origins[:active] + step + 1
+            if active < _FEWEST_IN_STEP:
+                for state, node, start, end in zip(states, nodes, at, offsets[longest_first + 1]):
+                    rest = zip(data[start:end].tolist(), width_ending[start:end].tolist())
+                    self._carry_on(int(state), enumerate(rest, int(node)), best.data, last.data)
+                break
             states = automaton.transitions[states[:active], data[at]].astype(np.intp)
             unknown = np.flatnonzero((width_ending[at] > 0) & ~automaton.knows_character[states])
             ends, pieces = nodes, automaton.output[states]
@@ -204,6 +211,30 @@ class PieceEncoder:
                 relax(nodes[unknown], width_ending[at[unknown]] + np.intp(self._unknown - 1))
         return self._trace_back(data, offsets, last)
 
+    def _carry_on(self, state: int, rest: Iterable, best: memoryview, last: memoryview) -> None:
+        """Finish one fragment's pass over the `rest` of its (node, (byte, character width))."""
+        automaton, transitions = self._automaton, self._automaton.transitions.data
+
+        @cache
+        def edges(state: int, width: int) -> list[tuple[int, int, float]]:
+            pieces = [automaton.output[state]]
+            while pieces[-1] != _NONE:
+                pieces.append(automaton.output_link[pieces[-1]])
+            is_unknown = width > 0 and not automaton.knows_character[state]
+            pieces[-1:] = [self._unknown + width - 1] * is_unknown
+            return [(int(p), int(self._widths[p]), float(self._scores[p])) for p in pieces]
+
+        @cache
+        def allowed(left: int, right: int) -> bool:
+            return not self._rules or self._rules.allow(np.array([left]), np.array([right])).item()
+
+        for node, (byte, character_width) in rest:
+            state = transitions[state, byte]
+            for piece, width, own_score in edges(state, character_width):
+                score = best[node - width] + own_score
+                if score > best[node] and allowed(last[node - width], piece):
+                    best[node], last[node] = score, piece
+
     def _trace_back(self, data: np.ndarray, offsets: np.ndarray, last: np.ndarray) -> pa.ListArray:
         ending = np.full(len(data), _NONE, np.int32)
         fragment, end = np.arange(len(offsets) - 1), offsets[1:]

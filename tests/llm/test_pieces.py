@@ -64,6 +64,14 @@ def test_unigram_ids_equal_the_official_encoder(unigram, texts):
     assert ids.to_pylist() == [official.encode(text) for text in texts]
 
 
+@pytest.mark.parametrize("model", ["bpe", "unigram"])
+def test_many_fragments_in_step_equal_the_official_encoder(request, model):
+    encoder, official = request.getfixturevalue(model)
+    draw = random.Random(18)
+    texts = ["".join(draw.choices("aaabbcé  🧬", k=draw.randrange(60))) for _ in range(3000)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == official.encode(texts)
+
+
 def test_a_model_with_a_character_map_is_refused(tmp_path):
     with pytest.raises(ValueError, match="identity normalization"):
         PieceModel.load(model_file(tmp_path, {"a": -1.0}, normalizer=b"\x12\x01x"))
@@ -80,7 +88,7 @@ def test_query_equals_the_official_encoder(spark, corpus_dir, bpe):
 
 def test_odd_rows_round_trip(spark, bpe):
     model, long = bpe[0].model, " ".join(words(random.Random(12), 400_000))
-    texts = [None, "", " ", "  two\r\n", "<s>\0🧬", "same", "same", "a" * 5000, long, "a▁b"]
+    texts = [None, "", " ", "  two\r\n", "<s>\0🧬", "same", "same", "a" * 500_000, long, "a▁b"]
     docs = cluttered(table(spark, [(None, text) for text in texts]), "token_ids", "n_tokens")
     result = pieces.decode(pieces.encode(docs, model, verify=True), model, text_column="again")
     rows = result.toArrow().to_pydict()
