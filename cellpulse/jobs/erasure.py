@@ -1,5 +1,7 @@
 """Erasing deleted posts from the stored posts and from every stored summary that quotes them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,14 @@ from cellpulse.operators.windows import in_windows, summarize_cells, summarize_w
 from cellpulse.sources import files
 from cellpulse.sources.lookup import Lookup
 from cellpulse.sources.scratch import ScratchScope, materialize
-from cellpulse.sources.tables import append_by_day, days_of, read_output, write_by_day
+from cellpulse.sources.tables import (
+    append_by_day,
+    by_day,
+    days_of,
+    read_output,
+    replace_partitions,
+    write_by_day,
+)
 
 _KEYS = ["window_end", *CELL]
 _KEY_SCHEMA = "window_end timestamp, cell_lat bigint, cell_lng bigint"
@@ -42,11 +51,11 @@ class ErasableStore:
 
     def posts(self) -> DataFrame:
         """The posts as stored, with their `day`."""
-        return read_output(self._spark, f"{self._folder}/posts", f"{_POSTS}, day date")
+        return self._read("posts", _POSTS, "post_id")
 
     def summaries(self) -> DataFrame:
         """The summaries as stored, with their `day`."""
-        return read_output(self._spark, f"{self._folder}/summaries", f"{_SUMMARIES}, day date")
+        return self._read("summaries", _SUMMARIES, "window_end")
 
     def report(self) -> DataFrame:
         """The stored summaries, and a row for each deleted one."""
@@ -95,9 +104,17 @@ class ErasableStore:
         labelled = classify_cells(summaries, self._models).withColumn("action", F.lit(action))
         return labelled.drop("window_start", "texts")
 
-    def _rewrite(self, table: str, rows: DataFrame, time: str, days: list) -> None:
-        """Make `rows` the whole content of those `days` of a table."""
-        rows, path = materialize(rows, f"new-{table}"), f"{self._folder}/{table}"
-        write_by_day(rows, path, time)
-        for day in set(days) - set(days_of(rows, time)):
-            rows.limit(0).write.parquet(f"{path}/day={day}", mode="overwrite")
+    def _rewrite(self, table: str, rows: DataFrame, time: str, days: list[date]) -> None:
+        """Make `rows` the whole content of those `days` of a table.
+
+        Spark replaces only the days that it writes a row to, so an emptied day gets a blank one.
+        """
+        rows = materialize(rows, f"new-{table}")
+        emptied = F.lit(sorted(set(days) - set(days_of(rows, time)))).cast("array<date>")
+        blanks = self._spark.range(1).select(F.explode(emptied).alias("day"))
+        content = by_day(rows, time).unionByName(blanks, allowMissingColumns=True)
+        replace_partitions(content, f"{self._folder}/{table}", ["day"])
+
+    def _read(self, table: str, schema: str, key: str) -> DataFrame:
+        rows = read_output(self._spark, f"{self._folder}/{table}", f"{schema}, day date")
+        return rows.where(F.col(key).isNotNull())

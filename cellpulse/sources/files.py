@@ -3,32 +3,33 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def scheme(spark: SparkSession, path: str) -> str:
     """The kind of file system that holds `path`, such as `file`, `hdfs` or `s3a`."""
-    system, _ = _locate(spark, path)
+    system, _ = locate(spark, path)
     return system.getUri().getScheme()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, hidden ones aside; none if it does not exist yet."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -37,14 +38,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create `folder` and its parents unless they exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)
 
 
 def write_marker(spark: SparkSession, folder: str, name: str, content: str = "") -> None:
     """Make a small file appear in `folder` in one step."""
-    system, location = _locate(spark, f"{folder}/{name}")
-    _, hidden = _locate(spark, f"{folder}/.{name}.part")
+    system, location = locate(spark, f"{folder}/{name}")
+    _, hidden = locate(spark, f"{folder}/.{name}.part")
     stream = system.create(hidden)
     try:
         stream.write(content.encode())
@@ -58,11 +59,5 @@ def date_in_name_order(spark: SparkSession, folder: str) -> None:
     """Date the part files in `folder` by their numbers, so that a stream takes them in order."""
     parts = [name for name in names_in(spark, folder) if name.startswith("part-")]
     for number, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1])), 1):
-        system, location = _locate(spark, f"{folder}/{name}")
+        system, location = locate(spark, f"{folder}/{name}")
         system.setTimes(location, 1000 * number, -1)
-
-
-def delete(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this run has made."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)

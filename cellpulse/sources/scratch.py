@@ -49,7 +49,8 @@ class ScratchScope:
     def __exit__(self, *_) -> None:
         _scope.set(self._outer)
         for path in self._made:
-            files.delete(self._spark, path)
+            system, location = files.locate(self._spark, path)
+            system.delete(location, True)
 
     def path(self, purpose: str) -> str:
         """A new scratch path, whose contents go at the end of this block."""

@@ -74,7 +74,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_by_day(rows: DataFrame, path: str, time: str) -> None:
     """Write `rows` as whole UTC days of `time`; writing a day again replaces that day only."""
-    replace_partitions(_by_day(rows, time), path, ["day"])
+    replace_partitions(by_day(rows, time), path, ["day"])
 
 
 def append_by_day(rows: DataFrame, path: str, time: str, keys: Sequence[str]) -> None:
@@ -84,7 +84,7 @@ def append_by_day(rows: DataFrame, path: str, time: str, keys: Sequence[str]) ->
         held = read_output(rows.sparkSession, path, schema)
         held = held.where(F.col("day").isin(days_of(rows, time)))
         rows = rows.join(held, list(keys), "left_anti").select(rows.columns)
-    _by_day(rows, time).write.partitionBy("day").parquet(path, mode="append")
+    by_day(rows, time).write.partitionBy("day").parquet(path, mode="append")
 
 
 def days_of(rows: DataFrame, time: str) -> list[date]:
@@ -92,7 +92,7 @@ def days_of(rows: DataFrame, time: str) -> list[date]:
     return [day for (day,) in rows.select(utc_day(time)).distinct().collect()]
 
 
-def _by_day(rows: DataFrame, time: str) -> DataFrame:
+def by_day(rows: DataFrame, time: str) -> DataFrame:
     """`rows` with their `day`, gathered so that a day gets files by its size, not one per task."""
     return rows.withColumn("day", utc_day(time)).hint("rebalance", "day")
 

@@ -163,9 +163,9 @@ class StreamJob:
             for report in reports:
                 if any(state.numRowsDroppedByWatermark for state in report.stateOperators):
                     raise LateInputError(
-                        f"batch {report.batchId} of {self._checkpoint} held arrivals from "
-                        f"{report.eventTime.get('min')} on whose windows had closed; "
-                        "backfill from then, and allow the source more disorder"
+                        f"batch {report.batchId} of {self._checkpoint} held arrivals from before "
+                        f"{report.eventTime.get('watermark')}, whose windows had closed; "
+                        "backfill their days, and allow the source more disorder"
                     )
             # A report on an idle query bears the number of the batch that is still to come.
             self._checked[query.runId] = last.batchId - ("addBatch" not in last.durationMs)

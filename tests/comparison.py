@@ -8,18 +8,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cellpulse.sources.schemas import BY_TABLE
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in BY_TABLE:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return database.sql(statement).to_arrow_table()
 
 

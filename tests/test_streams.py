@@ -278,7 +278,7 @@ def test_a_file_that_comes_after_its_windows_closed_raises(spark, rig):
     rig.deliver(raw_table([post(1, 60)]))
     job.catch_up()
     rig.deliver(raw_table([post(2, 0)]))
-    with pytest.raises(LateInputError, match="2024-02-27T00:00:00"):
+    with pytest.raises(LateInputError, match="before 2024-02-27T00:01:00"):
         job.catch_up()
 
 
