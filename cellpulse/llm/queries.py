@@ -137,10 +137,15 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_topic() -> Column:
+    """A document's topic by `TOPIC_KEYWORDS`."""
+    return mixing.keyword_topic("text", TOPIC_KEYWORDS, other="general")
+
+
 def training_mix() -> mixing.Recipe:
     """Half of all words, with large sources, languages and topics toned down to varying degrees."""
     margins = [
-        mixing.Margin(mixing.keyword_topic("text", TOPIC_KEYWORDS, "general"), exponent=0.9),
+        mixing.Margin(document_topic(), exponent=0.9),
         mixing.Margin("lang", exponent=0.7),
         mixing.Margin("source", exponent=0.5),
     ]
@@ -149,8 +154,10 @@ def training_mix() -> mixing.Recipe:
 
 @ready_made
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents drawn for the `training_mix`, each with the rate that it was drawn at."""
-    return mixing.mix(read(spark, data_dir, "documents"), training_mix(), rate_column="sample_rate")
+    """The documents drawn for the `training_mix`, each with its sampling rate and topic."""
+    docs = read(spark, data_dir, "documents")
+    drawn = mixing.mix(docs, training_mix(), rate_column="sample_rate")
+    return drawn.withColumn("topic", document_topic())
 
 
 @ready_made
