@@ -17,7 +17,7 @@ from cellpulse.defaults import TTL, WINDOW
 from cellpulse.functions.geo import CELL
 from cellpulse.functions.text import joined_text
 from cellpulse.functions.times import MICROSECOND, MINUTE, SlidingWindow, micros, shifted
-from cellpulse.operators.windows import in_windows, summarize_cells
+from cellpulse.operators.windows import in_windows, summarize_cells, with_window
 
 # How entries with the same `emit_ts` are ordered.
 ENTRY_ORDER = ("post_id", "received_at")
@@ -95,7 +95,7 @@ def cell_updates(
     """
     entry = F.struct(F.unix_micros("emit_ts").alias("at"), *order, "lat", "lng", "text")
     slicing = SlidingWindow(step + ttl, step, _SLICE_PHASE)
-    slices = entries.groupBy(slicing.over("emit_ts"), *CELL).agg(
+    slices = with_window(entries, slicing, "emit_ts").groupBy("window", *CELL).agg(
         F.sort_array(F.collect_list(entry), asc=False).alias("entries")
     )
     end = "unix_micros(window.end)"

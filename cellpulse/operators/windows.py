@@ -80,10 +80,22 @@ def in_windows(
     posts: DataFrame, window: SlidingWindow = WINDOW, time: str = "received_at"
 ) -> DataFrame:
     """Each post once for every window that holds its `time`, with that `window_end`."""
-    repeated = posts.select("*", window.over(time))
+    repeated = with_window(posts, window, time)
     return repeated.select(*posts.columns, F.col("window.end").alias("window_end"))
 
 
+def with_window(rows: DataFrame, window: SlidingWindow, time: str) -> DataFrame:
+    """Each row once for every `window` that holds its `time`.
+
+    Only a stream needs Spark's own window expression. On a table, that would keep two uses of the
+    result from sharing their shuffle.
+    """
+    if rows.isStreaming:
+        return rows.select("*", window.over(time))
+    numbered = rows.withColumn("window", F.explode(F.sequence(*window.numbers_holding(time))))
+    return numbered.withColumn("window", window.bounds(F.col("window")))
+
+
 def window_collect(cells: DataFrame, window: SlidingWindow = WINDOW) -> DataFrame:
     """One row per window and cell with its count `n` and its `members`, oldest first.
 
