@@ -22,6 +22,8 @@ from cellpulse.sources.tables import no_rows
 
 _MIN_SHARDS = 8
 _TEXT_BYTES_PER_SHARD = 16 << 20
+# Votes for no change in each term's average, so that one shard counts less than many that agree.
+_SILENT_VOTES = 7
 
 
 def fit_idf(examples: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def changed_weights(
         return _learn_in_order(shard, aggressiveness)
 
     changes = shards.applyInPandas(learn, "term string, old double, change double")
-    mixed = F.max("old") + F.avg("change")
+    mixed = F.max("old") + F.sum("change") / (F.count("*") + _SILENT_VOTES)
     return changes.groupBy("term").agg(mixed.alias("weight"))
 
 
