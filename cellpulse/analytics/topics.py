@@ -18,7 +18,8 @@ from cellpulse.sources.scratch import materialize
 def label_cells_hourly(cells: DataFrame, models: Models, period: timedelta = HOUR) -> DataFrame:
     """The labels of all that was said in a cell from `hour_start` on, and how many posts agree."""
     hourly = cells.withColumn("hour_start", period_start("received_at", period))
-    return label_groups(score_texts(hourly, *models), ["hour_start", *CELL], models)
+    scored = score_texts(hourly, *models)
+    return label_groups(scored, ["hour_start", *CELL], models, chunk_length=period / 3_600)
 
 
 def cell_label_changes(

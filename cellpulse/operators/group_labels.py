@@ -6,6 +6,7 @@ of any size can thus be reduced in chunks, and the chunks once more in the same
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,12 +45,19 @@ def label_windows(
 
 
 def label_groups(
-    scored: DataFrame, keys: Sequence[str], models: Models, order: Sequence[str] = ARRIVAL_ORDER
+    scored: DataFrame,
+    keys: Sequence[str],
+    models: Models,
+    order: Sequence[str] = ARRIVAL_ORDER,
+    chunk_length: timedelta | None = None,
 ) -> DataFrame:
     """Label each group's texts, joined newest first; for tables that went through `score_texts`.
 
     Gives `n`, `topic`, `score`, `margin` and `sentiment`, and as `same_topic` and `same_sentiment`
     how many of the group's rows get that label when read alone.
+
+    Chunks of a fixed `chunk_length` in time cost nothing to find. Without one, they are cut at
+    sampled rows, which takes two more scans but also divides a single crowded instant.
     """
     labels = list(models.topics.biases)
     choices = {"topic": labels, "sentiment": SENTIMENTS}
@@ -67,10 +75,13 @@ def label_groups(
     def labelled(parts: DataFrame) -> DataFrame:
         return sentiment_labels(top_topic(parts, models.topics)).withColumns(chosen)
 
-    # Copies of a row tie in the order. Adding where they were read lets a chunk end among them.
-    placed = scored.withColumn("_read_in", F.spark_partition_id())
-    posts = labelled(with_chunks(placed, keys, [*order, "_read_in"]))
-    chunks = _concatenate(posts, [*keys, "chunk"], order, additive, models.sentiment)
+    if chunk_length:
+        posts = scored.withColumn("chunk", period_number(order[0], chunk_length))
+    else:
+        # Copies of a row tie in the order. Adding where they were read lets a chunk end among them.
+        placed = scored.withColumn("_read_in", F.spark_partition_id())
+        posts = with_chunks(placed, keys, [*order, "_read_in"])
+    chunks = _concatenate(labelled(posts), [*keys, "chunk"], order, additive, models.sentiment)
     subtotals = {name: name for name in additive}
     groups = _concatenate(chunks, keys, ["chunk"], subtotals, models.sentiment)
 

@@ -63,6 +63,13 @@ def test_a_crowded_cell_is_spread_over_all_tasks_from_one_scan(spark, tmp_path,
     assert max(shares) < 0.6 * sum(shares)
 
 
+def test_hourly_labels_take_one_pass_over_the_posts(spark, data_dir, monkeypatch):
+    for action in ("count", "sample"):
+        monkeypatch.setattr(type(spark.range(0)), action, None)
+    plan = final_plan(themes.classify_cells(spark, data_dir)).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*geo", plan)) == 1
+
+
 def test_area_topics_come_from_stored_counts(spark, data_dir):
     assert "ArrowEvalPython" not in final_plan(themes.area_topic_map(spark, data_dir))
 
@@ -129,5 +136,5 @@ def test_a_scope_deletes_its_scratch_tables_except_those_it_keeps(spark):
 def test_an_oversized_lookup_is_measured_but_never_collected(spark, monkeypatch):
     wide = spark.range(10).select(F.repeat(F.lit("x"), 1000).alias("term"))
     monkeypatch.setattr(lookup, "MAX_BYTES", 9_999)
-    monkeypatch.delattr(type(wide), "toArrow")
+    monkeypatch.setattr(type(wide), "toArrow", None)
     assert lookup.Lookup(wide).local is None and lookup.Lookup(wide.limit(9)).is_small
