@@ -95,10 +95,23 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose id `near_duplicates` keeps."""
+    """The rows of `docs`, with all their columns, whose id `near_duplicates` keeps.
+
+    Of rows that repeat both an id and a text, any one stays.
+    """
     classes = near_duplicates(docs, settings, id_column=id_column, text_column=text_column)
-    copies = broadcast_if_small(classes.where(~F.col("kept")).select(id_column))
-    return docs.join(copies, docs[id_column] == copies[id_column], "left_anti")
+
+    def matched(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select(id_column))
+        return rows.join(ids, rows[id_column] == ids[id_column], how)
+
+    kept = matched(docs, classes.where(~F.col("kept")), "anti")
+    counts = classes.where(F.col("kept") & F.isnotnull(id_column)).groupBy(id_column).count()
+    repeated = materialize(counts.where(F.col("count") > 1), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    once = matched(kept, repeated, "semi").dropDuplicates([id_column, text_column])
+    return matched(kept, repeated, "anti").union(once)
 
 
 def _sketch(texts: DataFrame, settings: MinHashSettings) -> DataFrame:

@@ -93,7 +93,7 @@ def test_odd_rows(spark):
     assert numbered == sorted([*brute_force(rows), (5, 1, 4, False)])
     assert {row.doc_id for row in result if not row.kept} == {5, 10, 15, 17}
 
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs.union(docs.where("doc_id IN (1, 9)")))
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4 + 1
     assert near_duplicates(docs.limit(0)).isEmpty()
 
