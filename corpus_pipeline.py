@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the corpus folder. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every stage reads whole texts
+and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,39 @@ from cellpulse.sources.scratch import ScratchScope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the documents that show it."""
+    """Learn toxicity from the folder's labels, and drop the documents that show it.
+
+    Only the text counts, null as empty, so repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the document with the least id of each group of near copies, and a repeated row once.
+
+    Rows without an id or without words belong to no group and stay.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets."""
+    """Put surrogates in place of personal data and secrets. Every row stays, and so do nulls."""
     return queries.with_surrogates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics get their target shares of words."""
+    """Draw documents so that sources, languages and topics get their target shares of words.
+
+    A null source or language is one of its own. Rows with the same id, or none, share their luck.
+    """
     return mixing.mix(docs, queries.training_mix())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids, and check that they decode to its text."""
+    """Encode each document as SentencePiece ids, and check that they decode to its text.
+
+    Every row gives one: null text has null ids, and empty text none.
+    """
     return queries.tokenized(docs)
 
 
