@@ -100,7 +100,9 @@ def one_of(*word_lists: str) -> str:
     return f"(?:{'|'.join(' '.join(word_lists).split())})"
 
 
-_START = r"(?<![A-Za-z0-9])"
+# Nothing personal starts inside a word, or with a plain lower-case word that names no value. Ruling
+# those out first spares most of a text the formats.
+_START = r"(?<![A-Za-z0-9])(?!\p{Ll}{0,24}+[.,]?+[ \n][^=:])"
 _CASED = "".join(rf"\p{{Is{script}}}" for script in LETTERS)
 NAME = (
     rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])[{_CASED}](?:['’]\p{{Lu}})?\p{{Ll}}[\p{{L}}\p{{M}}]*+"
