@@ -27,6 +27,8 @@ from cellpulse.llm.frames import broadcast_if_small, components, uniform
 from cellpulse.sources.scratch import ScratchScope, materialize
 
 _TEXT_AT_ONCE = 1 << 18
+# Counted like so many shingles, which keeps blocks of very short texts within bounds.
+_WEIGHT_OF_A_ROW = 256
 
 
 @dataclass(frozen=True)
@@ -161,16 +163,17 @@ def _link(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Da
 
     likely = _propose(_first_blocks(members, settings), candidates, settings, forest_only=True)
     links = materialize(_confirm(likely, candidates, settings), "links")
+    labels = components(links)
 
-    # A few words for every document keep blocks of very short texts within bounds.
-    known = candidates.join(components(links), "id", "left").select(
+    known = candidates.join(labels, "id", "left").select(
         "id",
         F.coalesce("component", "id").alias("label"),
-        (F.col("n_shingles") + 256).alias("weight"),
+        (F.col("n_shingles") + _WEIGHT_OF_A_ROW).alias("weight"),
     )
     tiles = deal_tiles(members.join(known, "id"), settings.block_shingles)
     others = _propose(tiles, candidates, settings, forest_only=False)
-    return components(links.union(materialize(_confirm(others, candidates, settings), "links")))
+    more = materialize(_confirm(others, candidates, settings), "links")
+    return labels if more.isEmpty() else components(labels.toDF("a", "b").union(more))
 
 
 def _with_bitmaps(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
