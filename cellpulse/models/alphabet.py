@@ -4,13 +4,11 @@ Arrow and the JVM each carry Unicode tables, of different versions. The JVM is a
 every character, so that a text has the same tokens wherever it is split.
 """
 
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +36,22 @@ class Alphabet(NamedTuple):
         return pc.replace_substring_regex(pc.utf8_lower(texts), self.separators, " ")
 
 
-@cache
-def spark_alphabet(context: SparkContext) -> Alphabet:
+_by_application: dict[str, Alphabet] = {}
+
+
+def spark_alphabet(spark: SparkSession) -> Alphabet:
     """The alphabet by which `cellpulse.functions.text.tokens` splits texts in this application."""
+    application = spark.sparkContext.applicationId
+    if application not in _by_application:
+        _by_application[application] = _ask(spark)
+    return _by_application[application]
+
+
+def _ask(spark: SparkSession) -> Alphabet:
     characters = [chr(code) for codes in _CODE_POINTS for code in codes]
     probe = pa.table({"joined": ["".join(characters)], "spaced": [" ".join(characters)]})
     runs = F.regexp_extract_all("joined", F.lit(TOKEN_PATTERN), 0)
-    session = SparkSession.getActiveSession() or SparkSession(context)
-    runs, lowered = session.createDataFrame(probe).select(runs, F.lower("spaced")).first()
+    runs, lowered = spark.createDataFrame(probe).select(runs, F.lower("spaced")).first()
 
     ranges = "".join(f"{run[0]}-{run[-1]}" for run in runs)
     in_spark = pa.array(lowered.split(" "))

@@ -42,7 +42,7 @@ def score_texts(
 def _score_in_task(
     rows: DataFrame, texts: Column, matrix: Broadcast | None, pairs: Broadcast | None
 ) -> DataFrame:
-    alphabet = spark_alphabet(rows.sparkSession.sparkContext)
+    alphabet = spark_alphabet(rows.sparkSession)
 
     @F.arrow_udf(packed.SCORES)
     def text_scores(batch: pa.Array) -> pa.Array:

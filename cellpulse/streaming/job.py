@@ -107,8 +107,9 @@ class StreamJob:
         """Run live, until an output is stopped or all satisfy `until`. Raises if one fails."""
         self._require_open()
         with self._started(processingTime=interval(every)) as queries:
-            while not all(map(until, queries)):
-                if any(map(self._has_ended, queries)):
+            while True:
+                satisfied = all(map(until, queries))
+                if any(map(self._has_ended, queries)) or satisfied:
                     break
 
     def catch_up(self) -> None:

@@ -51,7 +51,7 @@ def test_the_end_of_a_long_text_counts(spark, models):
 
 @pytest.fixture(scope="module")
 def letters(spark):
-    return spark_alphabet(spark.sparkContext)
+    return spark_alphabet(spark)
 
 
 def test_spark_and_the_scorer_split_texts_alike(spark, letters):
