@@ -60,9 +60,8 @@ def remove_repeats(
     anchors = sorted({max(1, length // 6), max(1, length * 5 // 6), length})
 
     with ScratchScope(docs.sparkSession) as scope:
-        spans = _repeated_spans(texts.drop("id"), length, anchors, shard_bytes).groupBy("text_id")
-        spans = spans.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-        spans = scope.keep(spans, "repeated-spans")
+        spans = _repeated_spans(texts.drop("id"), length, anchors, shard_bytes)
+        spans = scope.keep(_by_text(spans), "repeated-spans")
     rows = texts.join(spans, "text_id", "left").select("id", "bytes", "spans")
     schema = (
         f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, "
@@ -82,17 +81,35 @@ def _repeated_spans(
     spans = _sort_shards(segments, length, shard_bytes)
     if anchors[1:]:
         sizes = segments.groupBy("key").agg(F.sum(F.length("bytes")).alias("size"))
-        crowded = Lookup(materialize(sizes.where(sizes["size"] > shard_bytes).select("key"), "keys"))
-        if crowded.size[0]:
+        crowded = sizes.where(F.col("size") > shard_bytes).select("key")
+        crowded = Lookup(materialize(crowded, "crowded-keys"))
+        if crowded.measure().rows:
             calm, rest = (crowded.join_to(segments, ["key"], how) for how in ("anti", "semi"))
-            spans = _sort_shards(calm, length, shard_bytes).unionByName(
-                _repeated_spans(rest.drop("key"), length, anchors[1:], shard_bytes)
-            )
+            finer = _repeated_spans(rest.drop("key"), length, anchors[1:], shard_bytes)
+            spans = _sort_shards(calm, length, shard_bytes).unionByName(_merged(finer))
     spans = materialize(spans.withColumnRenamed("text_id", "segment_id"), "segment-spans")
     shifted = ((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end"))
     return uses.join(spans, "segment_id").select("text_id", *shifted)
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """The overlapping `spans` of each segment as one, before all its uses multiply them."""
+
+    def add(merged: Column, span: Column) -> Column:
+        last = F.try_element_at(merged, F.lit(-1))
+        longer = last.withField("end", F.greatest(last.end, span.end))
+        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
+        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
+
+    none = F.array().cast("array<struct<start: long, end: long>>")
+    return _by_text(spans).select("text_id", F.inline_outer(F.aggregate("spans", none, add)))
+
+
+def _by_text(spans: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return spans.groupBy("text_id").agg(ordered.alias("spans"))
+
+
 def _shared_segments(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     """The segments whose anchor occurs again: (text_id, copies, offset, key, bytes, segment_id)."""
 
@@ -109,7 +126,7 @@ def _shared_segments(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     def cut_out(content: Column) -> Column:
         def segment(place: Column) -> Column:
             taken = F.substring(content, place.offset.cast("int") + 1, place["size"].cast("int"))
-            return F.struct(place.offset.alias("offset"), place.key.alias("key"), taken.alias("bytes"))
+            return place.dropFields("size").withField("bytes", taken)
 
         return F.transform("places", segment)
 
@@ -186,7 +203,8 @@ def _shard_spans(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
     segment = np.searchsorted(offsets, starts, "right") - 1
     starts -= offsets[segment]
     first = arrays.changes(segment) | (np.diff(starts, prepend=0) > length)
-    columns = [shard["text_id"].take(segment[first]), starts[first], starts[np.roll(first, -1)] + length]
+    ends = starts[np.roll(first, -1)] + length
+    columns = [shard["text_id"].take(segment[first]), starts[first], ends]
     return pa.record_batch(columns, ["text_id", "start", "end"])
 
 
