@@ -113,7 +113,7 @@ def cell_updates(
     changes = _CHANGES.format(conflate=conflate, oldest_live=oldest_live)
     # Texts are cut out after the explode, so no row ever holds more than one summary's worth.
     return (
-        _dealt_out(slices, ttl, block_size)
+        _dealt_out(slices, ttl, block_size, conflate)
         .withColumn("changes", F.expr(changes))
         .selectExpr(*CELL, "entries", "inline_outer(changes)")
         .where("at IS NOT NULL")
@@ -132,22 +132,29 @@ def cell_updates(
     )
 
 
-def _dealt_out(slices: DataFrame, ttl: timedelta, size: int) -> DataFrame:
+def _dealt_out(slices: DataFrame, ttl: timedelta, size: int, conflate: bool) -> DataFrame:
     """`slices`, with the crowded ones cut into blocks that are spread over the tasks."""
     keys = (*CELL, F.expr("get(entries, 0).at"), "skipped")
     if slices.isStreaming:
         # Treating calm slices apart would make the stream keep all its state twice.
-        return in_blocks(slices, ttl, size).repartition(*keys)
+        return in_blocks(slices, ttl, size, conflate).repartition(*keys)
     # Blocks are few bytes but much work, so adaptive execution must not merge their tasks.
     tasks = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     crowded = F.size("entries") > size
-    blocks = in_blocks(slices.where(crowded), ttl, size).repartition(tasks, *keys)
+    blocks = in_blocks(slices.where(crowded), ttl, size, conflate).repartition(tasks, *keys)
     return slices.where(~crowded).unionByName(blocks.drop("skipped"))
 
 
-def in_blocks(slices: DataFrame, ttl: timedelta, size: int) -> DataFrame:
-    """Each slice as blocks of up to `size` `own` entries and the older ones live with them."""
-    oldest_live = _OLDEST_LIVE.format(index=f"least(own, skipped + {size}) - 1", ttl=micros(ttl))
+def in_blocks(slices: DataFrame, ttl: timedelta, size: int, conflate: bool = False) -> DataFrame:
+    """Each slice as blocks of up to `size` `own` entries and the older ones live with them.
+
+    With `conflate`, a block that only continues an instant summarizes nothing, and needs no others.
+    """
+    last = f"least(own, skipped + {size}) - 1"
+    oldest_live = _OLDEST_LIVE.format(index=last, ttl=micros(ttl))
+    if conflate:
+        continues = f"get(entries, skipped - 1).at = get(entries, {last}).at"
+        oldest_live = f"if({continues}, {last}, {oldest_live})"
     starts = f"sequence(0, greatest(own - 1, 0), {size})"
     count = f"{oldest_live} - skipped + 1"
     ranges = f"transform({starts}, skipped -> struct(skipped, {count} AS count))"

@@ -1,6 +1,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import CELL
 from cellpulse.operators import lifetimes
@@ -78,10 +79,12 @@ def test_a_crowded_slice_can_be_dealt_out_to_all_tasks(spark):
     assert len(set(rows_of(tasks))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_conflation_keeps_every_point_and_each_instants_last_summary(spark):
+@pytest.mark.parametrize("block_size", [3, 1000])
+def test_conflation_keeps_every_point_and_each_instants_last_summary(spark, block_size):
     entries = replay_windows(cells_of(spark, awkward_posts(200)))
     columns = ("emit_ts", *CELL, "n", "text")
-    full, conflated = cell_updates(entries), cell_updates(entries, conflate=True)
+    full = cell_updates(entries)
+    conflated = cell_updates(entries, conflate=True, block_size=block_size)
     last = {row[:3]: row for row in rows_of(suppress_origin(full), *columns)}
     assert rows_of(suppress_origin(conflated), *columns) == sorted(last.values())
     points = (rows_of(u.dropna(subset="post_id"), "emit_ts", "post_id") for u in (conflated, full))
@@ -101,6 +104,10 @@ def test_a_block_carries_only_the_entries_that_are_live_for_it(spark):
         ([9, 8, 7, 6, 5], 3, [1]),
     ]
 
+    one_instant = slices.withColumn("entries", F.expr("array_repeat(entries[0], 10)"))
+    blocks = in_blocks(one_instant, timedelta(seconds=3), 3, conflate=True)
+    assert rows_of(blocks.selectExpr("skipped", "size(entries) AS n")) == [(0, 10), (3, 3), (6, 1)]
+
 
 def test_snapshots_hold_the_posts_of_their_instant_but_none_aged_six_seconds(spark):
     seconds = {"gone": 54, "old": 54.000001, "new": 60, "future": 60.000001}
