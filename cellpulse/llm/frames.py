@@ -6,6 +6,7 @@ on both sides, and Spark's adaptive execution then splits the hot key over as ma
 """
 
 import pickle
+import zlib
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -48,8 +49,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def share(spark: SparkSession, model: T) -> Callable[[], T]:
     """Broadcast a model of bounded size along with its class; tasks call the result to get it."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(pickled.value)
+    # Workers hold on to a broadcast between tasks, so it stays packed.
+    packed = spark.sparkContext.broadcast(zlib.compress(cloudpickle.dumps(model), 1))
+    return lambda: pickle.loads(zlib.decompress(packed.value))
 
 
 def components(links: DataFrame) -> DataFrame:
