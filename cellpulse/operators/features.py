@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from cellpulse.functions.text import STOP_WORDS, tokens
 from cellpulse.sources.lookup import Lookup
 
+_SPANS = [16**power for power in range(6)]
+
 
 def _element_counts(rows: DataFrame, keep: Sequence[str], elements: Column) -> DataFrame:
     """The columns `keep` with each distinct element `term` of a row's array and its count `tf`.
 
-    Equal elements are adjacent once sorted, so a count is the distance between two ends of runs.
+    Equal elements are adjacent once sorted. A repeated one looks for its first in the shortest of a
+    few spans that holds its whole run, so the work stays in proportion to the length of the array.
     """
-    ends = "transform(terms, (term, i) -> if(term = get(terms, i + 1), 0, i + 1))"
+    spans = (f"WHEN NOT term <=> get(terms, last - {span}) THEN {span}" for span in _SPANS)
+    first_in_span = "array_position(slice(terms, last + 2 - span, span), term)"
     return (
         rows.select(*keep, F.sort_array(elements).alias("terms"))
-        .selectExpr("*", f"array_remove({ends}, 0) AS ends")
-        .selectExpr("*", "posexplode_outer(ends) AS (run, last)")
-        .where("run IS NOT NULL")
-        .selectExpr(
-            *keep, "terms[last - 1] AS term", "bigint(last - zeroifnull(get(ends, run - 1))) AS tf"
-        )
+        .selectExpr("*", "posexplode_outer(terms) AS (last, term)")
+        .where("NOT term <=> get(terms, last + 1)")
+        .selectExpr("*", f"least(last + 1, CASE {' '.join(spans)} END) AS span")
+        .selectExpr(*keep, "term", f"if(span = 1, 1, span + 1 - {first_in_span}) AS tf")
     )
 
 
