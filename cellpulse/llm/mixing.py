@@ -17,6 +17,7 @@ from cellpulse.sources.lookup import Lookup
 from cellpulse.sources.scratch import ScratchScope, materialize
 
 _SWEEPS_PER_TABLE = 5
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -145,21 +146,38 @@ def calibrate(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _with_targets(cells: DataFrame, recipe: Recipe, compact: bool) -> tuple[DataFrame, float]:
     """`cells` with the tokens wanted from their level in each margin, and the budget in tokens."""
-    sums = [F.sum("tokens")]
+    tokens = F.col("tokens")
+    limits = [F.sum(tokens) * recipe.budget]
     for key, margin in zip(recipe.keys, recipe.margins):
-        cells = _with_total(cells, key, F.col("tokens"), compact)
-        cells = cells.withColumn(f"wish_{key}", margin.weight(F.col(key).level, F.col("total")))
-        cells = cells.withColumnRenamed("total", f"stock_{key}")
-        sums.append(F.sum(F.col(f"wish_{key}") * F.try_divide("tokens", f"stock_{key}")))
-    all_tokens, *all_wishes = cells.agg(*sums).first()
-    budget = recipe.budget * (all_tokens or 0)
-    for key, wishes in zip(recipe.keys, all_wishes):
-        wanted = F.col(f"wish_{key}") * (budget / wishes if wishes else 0.0)
-        target = F.least(wanted, F.col(f"stock_{key}") * recipe.max_copies)
+        cells = _with_total(cells, key, tokens, compact)
+        wish = F.try_divide(margin.weight(F.col(key).level, F.col("total")), "total")
+        cells = cells.withColumn(f"wish_{key}", wish).withColumnRenamed("total", f"stock_{key}")
+        limits.append(F.sum(F.when(F.col(f"wish_{key}") > 0, tokens)) * recipe.max_copies)
+    budget = min(limit or 0.0 for limit in cells.agg(*limits).first())
+    for key in recipe.keys:
+        rate = _level_rate(cells, f"wish_{key}", budget, recipe.max_copies)
+        target = F.col(f"stock_{key}") * rate
         cells = cells.withColumn(f"target_{key}", target).drop(f"wish_{key}", f"stock_{key}")
     return cells, budget
 
 
+def _level_rate(cells: DataFrame, wish_column: str, budget: float, max_copies: int) -> Column:
+    """Rates in proportion to each level's wish per token, up to `max_copies`, that fill `budget`.
+
+    Making up for one exhausted level may exhaust another, so the scale rises until none is added.
+    """
+    tokens, wish, scale = F.col("tokens"), F.col(wish_column), 0.0
+    while True:
+        exhausted = scale * wish >= max_copies
+        given, wished = cells.agg(
+            F.sum(F.when(exhausted, tokens * max_copies).otherwise(0.0)),
+            F.sum(F.when(~exhausted, tokens * wish)),
+        ).first()
+        if not wished or given + scale * wished >= budget * (1 - _ROUNDING):
+            return F.least(scale * wish, F.lit(float(max_copies)))
+        scale = (budget - given) / wished
+
+
 def _with_total(cells: DataFrame, key: str, value: Column, compact: bool) -> DataFrame:
     """`cells` with the `total` of `value` over their level of one margin.
 

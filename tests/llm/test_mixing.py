@@ -69,6 +69,18 @@ def test_a_scarce_level_gives_all_it_has_and_an_unlisted_one_nothing(spark, list
     assert counts.keys() == {1, 2} and counts[2] == sum(row[1] == 2 for row in listed)
 
 
+@pytest.mark.parametrize("languages", [[], [Margin("lang")]])
+def test_other_levels_make_up_for_scarce_ones(spark, languages):
+    # An equal share is 500. Source 2 can meet that, but not its part of what source 3 lacks.
+    stock = [2000, 1400, 560, 40]
+    rows = [(0, source, lang, 0, n // 2) for source, n in enumerate(stock) for lang in (0, 1)]
+    recipe = Recipe([Margin("source", exponent=0), *languages], "length")
+    drawn = Counter()
+    for cell in calibrate(table(spark, rows, SCHEMA), recipe).collect():
+        drawn[cell.margin_0.level] += cell.tokens * cell.rate
+    assert drawn == pytest.approx({0: 700, 1: 700, 2: 560, 3: 40})
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "", "a"), (3, "x y", None), (4, "z", "a"), (4, "z", "a")]
     rows += [(None, "word " * 300_000, "a"), (5, " ", "silent")]
