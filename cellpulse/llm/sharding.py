@@ -8,7 +8,7 @@ of the slots that change hands have to move.
 import heapq
 from bisect import bisect_left, insort
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -63,11 +63,7 @@ class SlotMap:
         """The first version: slots, heaviest first, each go to the shard that holds least."""
         if not 1 <= n_shards <= n_slots <= MAX_SLOTS:
             raise ValueError(f"need 1 <= n_shards <= n_slots <= {MAX_SLOTS}")
-        sizes = records.slot_bytes(rows, n_slots, ())
-        share = sum(sizes) / n_shards
-        scattered = tuple(slot for slot, size in enumerate(sizes) if size > share)
-        if scattered:
-            sizes = records.slot_bytes(rows, n_slots, scattered)
+        sizes, scattered = _measure(rows, records, n_shards, n_slots, ())
         shard_of = _place([n_shards] * n_slots, sizes, n_shards)
         return cls(1, n_shards, tuple(shard_of), tuple(sizes), scattered)
 
@@ -77,14 +73,14 @@ class SlotMap:
         """The next version, for today's `rows` in `n_shards` shards, with few slots moved.
 
         Slots go from the fullest to the emptiest shard until the two differ by at most `tolerance`
-        of the mean, or no single move brings them closer.
+        of the mean, or no single move brings them closer. A slot that now outweighs a shard is
+        scattered first, and one that was scattered stays so.
         """
         if not 1 <= n_shards <= len(self.shard_of):
             raise ValueError(f"n_shards must be from 1 to {len(self.shard_of)}")
-        sizes = records.slot_bytes(rows, len(self.shard_of), self.scattered)
+        sizes, scattered = _measure(rows, records, n_shards, len(self.shard_of), self.scattered)
         shard_of = _level(_place(self.shard_of, sizes, n_shards), sizes, n_shards, tolerance)
-        changed = {"n_shards": n_shards, "shard_of": tuple(shard_of), "sizes": tuple(sizes)}
-        return replace(self, version=self.version + 1, **changed)
+        return type(self)(self.version + 1, n_shards, tuple(shard_of), tuple(sizes), scattered)
 
     def moves_from(self, earlier: Self) -> dict[int, tuple[int, int]]:
         """The slots that changed hands since an `earlier` version, with old and new shard."""
@@ -133,6 +129,12 @@ def assign_shards(rows: DataFrame, records: Records, slot_map: SlotMap) -> DataF
     return rows.withColumn("virtual_slot", slot).withColumn("shard", shard)
 
 
+def moving_rows(rows: DataFrame, records: Records, earlier: SlotMap, later: SlotMap) -> DataFrame:
+    """The rows of `assign_shards` by the `later` map that had another `former_shard` before."""
+    former = assign_shards(rows, records, earlier).withColumn("former_shard", F.col("shard"))
+    return assign_shards(former, records, later).where(F.col("shard") != F.col("former_shard"))
+
+
 def number_rows(assigned: DataFrame, records: Records) -> DataFrame:
     """The rows of `assign_shards` with their `position` in their shard, gapless from 0.
 
@@ -157,6 +159,18 @@ def write_shards(rows: DataFrame, records: Records, slot_map: SlotMap, folder: s
     assigned.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
+def _measure(
+    rows: DataFrame, records: Records, n_shards: int, n_slots: int, scattered: tuple[int, ...]
+) -> tuple[list[int], tuple[int, ...]]:
+    """The slots' sizes once all that outweigh a shard are `scattered` too, and all of those."""
+    sizes = records.slot_bytes(rows, n_slots, scattered)
+    share = sum(sizes) / n_shards
+    if heavy := {slot for slot, size in enumerate(sizes) if size > share}.difference(scattered):
+        scattered = tuple(sorted(heavy.union(scattered)))
+        sizes = records.slot_bytes(rows, n_slots, scattered)
+    return sizes, scattered
+
+
 def _entry(values: Sequence[int], slot: Column) -> Column:
     """values[slot], read from one packed constant, which keeps the plan small."""
     width = max(len(str(value)) for value in values)

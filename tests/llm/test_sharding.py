@@ -7,7 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cellpulse.llm import queries
-from cellpulse.llm.sharding import Records, SlotMap, assign_shards, number_rows, write_shards
+from cellpulse.llm.sharding import (
+    Records,
+    SlotMap,
+    assign_shards,
+    moving_rows,
+    number_rows,
+    write_shards,
+)
 from tests.llm.corpora import cluttered, table
 
 SCHEMA = "doc_id long, size long, text string"
@@ -61,6 +68,20 @@ def test_rebalancing_moves_little_more_than_it_must(rows, n_shards):
     assert moved <= 1.05 * abs(n_shards - 8) / max(n_shards, 8)
 
 
+def test_a_group_that_comes_to_outweigh_a_shard_is_scattered_on_rebalancing(rows):
+    first = SlotMap.plan(rows, RECORDS, 2)
+    second = first.rebalanced(rows, RECORDS, 8)
+    sizes = loads(rows, second).values()
+    assert not first.scattered and max(sizes) < 1.02 * min(sizes)
+
+    old, new = (
+        dict(assign_shards(rows, RECORDS, version).select("doc_id", "shard").collect())
+        for version in (first, second)
+    )
+    moves = moving_rows(rows, RECORDS, first, second).select("doc_id", "former_shard", "shard")
+    assert set(moves.collect()) == {(n, old[n], new[n]) for n in old if old[n] != new[n]}
+
+
 def test_versions_are_stored_side_by_side(spark, rows, tmp_path):
     first, folder = SlotMap.plan(rows, RECORDS, 3), str(tmp_path / "map")
     second = first.rebalanced(rows.where("doc_id < 900"), RECORDS, 4)
