@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm import arrays
 from cellpulse.llm.buckets import deal_tiles, map_tiles, tile_pairs
-from cellpulse.llm.frames import components, fingerprint, is_finite, share
+from cellpulse.llm.frames import components, fingerprint, is_finite, share, with_kept
 from cellpulse.sources.scratch import ScratchScope, materialize
 
 _ITERATIONS = 20
@@ -122,15 +122,14 @@ def near_duplicate_vectors(
             found = materialize(_search(distinct, quantiser, threshold, block_rows), "neighbours")
             classes = materialize(_classes(distinct, found), "classes")
 
-        component = F.coalesce("component", "id")
         result = rows.select("id", "digest").join(classes, "digest", "left")
         result = result.select(
-            F.col("id").alias(id_column),
+            "id",
             F.zeroifnull("n_links").alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("id")).alias("kept"),
+            F.coalesce("component", "id").alias("component_id"),
         )
-        return scope.keep(result, "near-duplicate-vectors")
+        result = scope.keep(result, "near-duplicate-vectors")
+    return with_kept(result).withColumnRenamed("id", id_column)
 
 
 def _search(distinct: DataFrame, quantiser: Quantiser, threshold: float, block: int) -> DataFrame:

@@ -59,3 +59,21 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.select(*(F.struct(F.col(end).alias("id")).alias(end) for end in "ab"))
     labels = connected_components(edges).selectExpr("node.id AS id", "component.id AS component")
     return materialize(labels, "components")
+
+
+def with_kept(classes: DataFrame) -> DataFrame:
+    """Stored `classes` (id, component_id, ...) with `kept`, true for a component's least id.
+
+    Components in which one id occurs, as it does with several contents, first become one.
+    """
+    spread = classes.groupBy("id").agg(
+        F.min("component_id").alias("a"), F.max("component_id").alias("greatest")
+    )
+    divided = materialize(spread.where(spread.a < spread.greatest), "divided-ids")
+    if not divided.isEmpty():
+        links = classes.join(divided, "id").select("a", F.col("component_id").alias("b"))
+        roots = components(links.distinct()).toDF("component_id", "root")
+        merged = classes.join(roots, "component_id", "left")
+        merged = merged.withColumn("component_id", F.coalesce("root", "component_id"))
+        classes = merged.select(classes.columns)
+    return classes.withColumn("kept", F.col("component_id").eqNullSafe(F.col("id")))

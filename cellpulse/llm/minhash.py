@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm import arrays, shingles
 from cellpulse.llm.buckets import deal_tiles, map_tiles, tile_pairs
-from cellpulse.llm.frames import broadcast_if_small, components, uniform
+from cellpulse.llm.frames import broadcast_if_small, components, uniform, with_kept
 from cellpulse.sources.scratch import ScratchScope, materialize
 
 _TEXT_AT_ONCE = 1 << 18
@@ -80,14 +80,10 @@ def near_duplicates(
         labels = _link(_shared_buckets(originals), texts, settings)
         classes = originals.join(labels, "id", "left")
         classes = classes.select("digest", F.coalesce("component", "id").alias("component"))
-        component = F.coalesce("component", "id")
-        result = sketched.join(materialize(classes, "classes"), "digest", "left").select(
-            F.col("id").alias(id_column),
-            "n_shingles",
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("id")).alias("kept"),
-        )
-        return scope.keep(result, "near-duplicates")
+        rows = sketched.join(materialize(classes, "classes"), "digest", "left")
+        rows = rows.select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+        rows = scope.keep(rows, "near-duplicates")
+    return with_kept(rows).withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(

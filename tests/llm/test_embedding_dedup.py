@@ -78,6 +78,13 @@ def test_odd_rows(spark):
     assert near_duplicate_vectors(vectors.limit(0)).isEmpty()
 
 
+def test_an_id_with_several_vectors_joins_their_components(spark):
+    a, b, c = np.random.default_rng(9).standard_normal((3, 32)).tolist()
+    rows = [(1, a, 0), (2, b, 0), (3, c, 0), (9, a, 0), (9, b, 0)]
+    result = near_duplicate_vectors(table(spark, rows, VECTORS)).drop("n_links").collect()
+    assert sorted(result) == [(1, 1, True), (2, 1, False), (3, 3, True), *[(9, 1, False)] * 2]
+
+
 def test_query_links_nothing_among_unrelated_vectors(spark, corpus_dir):
     result = queries.near_duplicate_embeddings(spark, corpus_dir)
     assert result.count() == result.where("kept AND n_links = 0").count() > 0

@@ -98,6 +98,12 @@ def test_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_an_id_with_several_texts_joins_their_components(spark):
+    rows = [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (8, "a"), (8, "b"), (9, "b"), (9, "c")]
+    result = near_duplicates(table(spark, rows)).collect()
+    assert sorted(result) == [(n, 1, 4 if n == 4 else 1, n in (1, 4)) for n, _ in rows]
+
+
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text("abAB é\n\x00\x1c", max_size=60), min_size=1))
 def test_hashed_sets_mirror_the_word_sets(texts):
