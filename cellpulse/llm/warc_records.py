@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
@@ -19,6 +20,8 @@ from cellpulse.llm.frames import broadcast_if_small, fingerprint, let
 from cellpulse.sources.scratch import ScratchScope, materialize
 
 _CRLF = "\r\n"
+# Some servers end their lines with bare line feeds, and archives keep what was sent.
+_END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
 _GZIP_MAGIC = b"\x1f\x8b"
 _BYTES_AT_ONCE = 1 << 22
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
@@ -226,8 +229,8 @@ def _parse_record(stream: BinaryIO, name: str, offset: int) -> tuple[_Record | N
 
     http_head, payload = None, bytes(block)
     if fields.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(b"\r\n\r\n")
-        http_head = http_head.decode(errors="replace")
+        http_head, *body = _END_OF_HTTP_HEAD.split(payload, maxsplit=1)
+        http_head, payload = http_head.decode(errors="replace"), b"".join(body)
     record = _Record(
         name,
         offset,

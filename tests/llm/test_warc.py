@@ -104,6 +104,14 @@ def test_links_are_followed_both_ways_across_files(spark, tmp_path):
     assert not any(capture.original for capture in captures)
 
 
+def test_an_http_head_may_end_its_lines_with_bare_line_feeds(spark, tmp_path):
+    block = b"HTTP/1.0 200 OK\nServer: old\n\none\r\n\r\ntwo"
+    answer = record("response", "a", block=block, more="Content-Type: application/http\r\n")
+    (tmp_path / "old.warc").write_bytes(answer)
+    found = read_records(spark, str(tmp_path)).select("http_head", "payload").first()
+    assert found == ("HTTP/1.0 200 OK\nServer: old", b"one\r\n\r\ntwo")
+
+
 def test_a_huge_capture_is_spread_over_rows(spark, tmp_path):
     notes = [record("metadata", f"m{n}", "a") for n in range(500)]
     (tmp_path / "hot.warc").write_bytes(b"".join([record("response", "a"), *notes]))
