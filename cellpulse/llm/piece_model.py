@@ -11,24 +11,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cellpulse.llm import arrays
+from cellpulse.llm.piece_normalizer import CharacterMap
 
 # What pieces write for a space.
 SPACE_MARK = "▁"
 
 # Field numbers and enumerations of the file's protocol buffer.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX, _UNKNOWN_TEXT = 3, 24, 44
 _CHARACTER_MAP, _ADDS_SPACE, _TRIMS_SPACES, _MARKS_SPACES = 2, 3, 4, 5
-_NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
+_NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _BYTE = _KINDS = 1, 2, 3, 4, 6
 _UNIGRAM, _BPE = 1, 2
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A unigram or BPE vocabulary. Spaces in it are plain spaces."""
+    """A unigram or BPE vocabulary. Spaces in it are plain spaces.
+
+    `ids` has the learned pieces, and `reserved` the user-defined ones, which are never split.
+    """
 
     ids: dict[str, int]
+    reserved: dict[str, int]
     scores: np.ndarray
     surfaces: pa.Array
     byte_ids: np.ndarray | None
@@ -36,10 +41,15 @@ class PieceModel:
     is_bpe: bool
     adds_space: bool
     trims_spaces: bool
+    character_map: CharacterMap | None
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
-        """Read a model file. One with a character map or user-defined pieces is refused."""
+        """Read a model file.
+
+        It is refused if it is of the word or character kind, puts spaces after words or leaves them
+        unmarked, has pieces that are switched off, or rewrites text on decoding.
+        """
         model = _fields(Path(path).read_bytes())
         trainer, normalizer = (_last(b"".join(model[part])) for part in (_TRAINER, _NORMALIZER))
         entries = [_last(entry) for entry in model[_PIECES]]
@@ -47,25 +57,27 @@ class PieceModel:
         if (
             trainer.get(_ALGORITHM, _UNIGRAM) not in (_UNIGRAM, _BPE)
             or trainer.get(_SPACE_AS_SUFFIX)
-            or normalizer.get(_CHARACTER_MAP)
+            or _last(b"".join(model[_DENORMALIZER])).get(_CHARACTER_MAP)
             or not normalizer.get(_MARKS_SPACES, True)
-            or not {_NORMAL, _UNKNOWN} <= set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE}
+            or not {_NORMAL, _UNKNOWN} <= set(kinds) <= set(_KINDS)
         ):
-            raise ValueError(f"{path} is no plain unigram or BPE model with identity normalization")
+            raise ValueError(f"{path} is no plain unigram or BPE model")
 
-        ids, byte_ids, surfaces = {}, {}, []
+        ids, reserved, byte_ids, surfaces = {}, {}, {}, []
         for number, (entry, kind) in enumerate(zip(entries, kinds)):
             text = entry[_PIECE_TEXT].decode().replace(SPACE_MARK, " ")
-            if kind == _NORMAL:
-                ids[text] = number
+            if kind in (_NORMAL, _USER_DEFINED):
+                (ids if kind == _NORMAL else reserved)[text] = number
                 surfaces.append(text.encode())
             elif kind == _BYTE:
                 byte_ids[int(text[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(text[3:-1]))
             else:
                 surfaces.append(trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode()) * (kind == _UNKNOWN))
+        stored_map = normalizer.get(_CHARACTER_MAP)
         return cls(
             ids,
+            reserved,
             np.array([entry.get(_PIECE_SCORE, 0.0) for entry in entries]),
             pa.array(surfaces, pa.binary()),
             np.array([byte_ids[byte] for byte in range(256)]) if byte_ids else None,
@@ -73,18 +85,25 @@ class PieceModel:
             trainer.get(_ALGORITHM) == _BPE,
             bool(normalizer.get(_ADDS_SPACE, True)),
             bool(normalizer.get(_TRIMS_SPACES, True)),
+            CharacterMap.parse(stored_map) if stored_map else None,
         )
 
     def normalize(self, texts: pa.Array) -> pa.Array:
         """`texts` as the pieces must spell them. Null is empty."""
         texts = texts.fill_null("")
+        blank = pc.equal(texts, "")
+        if self.character_map:
+            mapped = self.character_map.apply(*arrays.raw_bytes(texts), self.reserved)
+            texts = arrays.binary_array(*mapped).cast(texts.type)
         if self.trims_spaces:
-            texts = pc.utf8_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
+            texts = pc.utf8_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
         if pc.match_substring_regex(texts, SPACE_MARK).true_count:
             texts = pc.replace_substring(texts, SPACE_MARK, " ")
+        if self.trims_spaces:
+            texts = pc.utf8_rtrim(texts, " ")
+            blank = pc.equal(texts, "")
         if self.adds_space:
-            spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, spaced)
+            texts = pc.if_else(blank, texts, pc.binary_replace_slice(texts, 0, 0, " "))
         return texts
 
     def decode(self, tokens: pa.Array) -> pa.Array:

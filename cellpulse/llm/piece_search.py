@@ -17,9 +17,12 @@ import pyarrow as pa
 
 from cellpulse.llm import arrays
 from cellpulse.llm.piece_model import PieceModel
+from cellpulse.llm.piece_normalizer import leftmost, occurrences
 
 # How far below the least likely piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
+# What a reserved piece scores for each byte after its first. Learned pieces score 0 at most.
+_RESERVED_BONUS = 0.1
 _MAX_CHARACTER_BYTES = 4
 _NONE = -1
 # Array operations on fewer fragments than this cost more than a plain loop.
@@ -136,16 +139,19 @@ class PieceEncoder:
         self._start = self._unknown + _MAX_CHARACTER_BYTES
         self._rules = MergeRules(model, self._start + 1) if model.is_bpe else None
         usable = self._rules.reachable if self._rules else model.ids
-        self._automaton = Automaton(usable, self._start)
+        self._automaton = Automaton(usable | model.reserved, self._start)
 
         lowest = model.scores[list(model.ids.values())].min()
         self._scores = np.append(model.scores, [lowest - _UNKNOWN_PENALTY] * _MAX_CHARACTER_BYTES)
         widths = np.diff(arrays.raw_bytes(model.surfaces)[1])
         self._widths = np.append(widths, np.arange(_MAX_CHARACTER_BYTES) + 1)
+        reserved = list(model.reserved.values())
+        self._scores[reserved] = np.float32(_RESERVED_BONUS * (widths[reserved] - 1))
 
         # A text may be cut before any character whose first byte follows the last in no piece.
         self._may_cut = np.tile(np.arange(256) & 0xC0 != 0x80, 256)
-        joined = [a << 8 | b for text in model.ids for a, b in pairwise(text.encode())]
+        spellings = (text.encode() for text in model.ids | model.reserved)
+        joined = [a << 8 | b for spelling in spellings for a, b in pairwise(spelling)]
         self._may_cut[joined] = False
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -157,6 +163,11 @@ class PieceEncoder:
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[offsets] = True
+        if self._rules:
+            # BPE takes reserved pieces out before it merges, so each is a fragment of its own.
+            spans = occurrences(data, offsets, self.model.reserved)
+            starts, ends = spans[:, leftmost(*spans)]
+            cuts[starts] = cuts[ends] = True
         cuts = np.flatnonzero(cuts)
         fragments = arrays.binary_array(data, cuts).dictionary_encode()
 

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from cellpulse.llm import pieces, queries
 from cellpulse.llm.piece_model import PieceModel
@@ -14,20 +14,24 @@ from cellpulse.llm.piece_search import PieceEncoder
 from tests.llm.corpora import cluttered, table, words
 
 
+def encoders(path):
+    return PieceEncoder(PieceModel.load(path)), SentencePieceProcessor(model_file=str(path))
+
+
 @pytest.fixture(scope="module")
 def bpe(piece_model_file):
-    official = SentencePieceProcessor(model_file=str(piece_model_file))
-    return PieceEncoder(PieceModel.load(piece_model_file)), official
+    return encoders(piece_model_file)
 
 
-def model_file(folder, scores, normalizer=b"\x0a\x08identity"):
-    """A unigram model file with made-up pieces."""
+def entry(text, score, kind):
+    """A piece as a model file holds it."""
+    body = bytes([0x0A, len(text.encode())]) + text.encode()
+    body += b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
+    return bytes([0x0A, len(body)]) + body
 
-    def entry(text, score, kind):
-        body = bytes([0x0A, len(text.encode())]) + text.encode()
-        body += b"\x15" + struct.pack("<f", score) + bytes([0x18, kind])
-        return bytes([0x0A, len(body)]) + body
 
+def model_file(folder, scores, normalizer=b"\x0a\x08identity"):
+    """A unigram model file with made-up pieces."""
     entries = [entry("<unk>", 0, 2), entry("<s>", 0, 3)]
     entries += [entry(text, score, 1) for text, score in scores.items()]
     path = folder / "unigram.model"
@@ -36,12 +40,16 @@ def model_file(folder, scores, normalizer=b"\x0a\x08identity"):
 
 
 @pytest.fixture(scope="module")
-def unigram(tmp_path_factory):
+def unigram_file(tmp_path_factory):
     draw = random.Random(11)
     texts = {"".join(draw.choices("abé▁", k=draw.randint(1, 4))) for _ in range(120)} | {"▁", "acb"}
     scores = {text: -draw.randrange(8, 64) / 8 for text in sorted(texts)}
-    path = model_file(tmp_path_factory.mktemp("pieces"), scores)
-    return PieceEncoder(PieceModel.load(path)), SentencePieceProcessor(model_file=str(path))
+    return model_file(tmp_path_factory.mktemp("pieces"), scores)
+
+
+@pytest.fixture(scope="module")
+def unigram(unigram_file):
+    return encoders(unigram_file)
 
 
 RUNS = st.lists(st.sampled_from([" ", "    ", "a", "aaa", "=", "-", "the", "ing", "\n", "▁", "日本"]))
@@ -72,9 +80,55 @@ def test_many_fragments_in_step_equal_the_official_encoder(request, model):
     assert encoder.encode(pa.array(texts)).to_pylist() == official.encode(texts)
 
 
-def test_a_model_with_a_character_map_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="identity normalization"):
+RESERVED = ["<sep>", "<sep>>", "p>a", "\n", "Ａﬁ", "bab"]
+# Plain, wide, combining, deleted and blank characters, jamo that compose, and parts of the above.
+AWKWARD = [*"abAce  ▁Ａﬁ①ｶﾞ´<>🙂\t\0\x01\xa0\u0301\u0323\u1100\u1161\u11a8\u200b"]
+AWKWARD += ["<se", *RESERVED]
+
+
+@pytest.mark.parametrize(
+    "model, rule, trims",
+    [
+        ("unigram_file", "nmt_nfkc", True),
+        ("unigram_file", "nfkc_cf", False),
+        ("unigram_file", "identity", True),
+        ("piece_model_file", "nmt_nfkc", False),
+    ],
+)
+def test_character_maps_and_reserved_pieces(spark, request, tmp_path, model, rule, trims):
+    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True}
+    normalizer = SentencePieceNormalizer(rule_name=rule, remove_extra_whitespaces=trims, **spaces)
+    # Fields that are appended to a protocol buffer extend or replace those before them.
+    additions = [*(entry(text, 0, 4) for text in RESERVED), normalizer.serialized_model_proto()]
+    path = tmp_path / "extended.model"
+    path.write_bytes(b"".join([request.getfixturevalue(model).read_bytes(), *additions]))
+
+    draw = random.Random(19)
+    texts = ["".join(draw.choices(AWKWARD, k=draw.randrange(20))) for _ in range(5000)]
+    encoded = pieces.encode(table(spark, enumerate(texts)), PieceModel.load(path))
+    ids = encoded.toArrow().sort_by("doc_id")["token_ids"].to_pylist()
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert [text for text, ours, theirs in zip(texts, ids, expected) if ours != theirs] == []
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["", ""], ["e", "\u0301", "\x01", None, "ﬁ"]])
+def test_a_character_map_treats_each_text_by_itself(tmp_path, unigram_file, texts):
+    normalizer = SentencePieceNormalizer(rule_name="nmt_nfkc", escape_whitespaces=True)
+    path = tmp_path / "mapped.model"
+    path.write_bytes(unigram_file.read_bytes() + normalizer.serialized_model_proto())
+    normalized = PieceModel.load(path).normalize(pa.array(texts, pa.string()))
+    marked = [text.replace(" ", "▁") for text in normalized.to_pylist()]
+    assert marked == [normalizer.normalize(text or "") for text in texts]
+
+
+def test_damaged_and_unsupported_models_are_refused(tmp_path):
+    # A deliberately corrupted character map, and then a piece that is switched off.
+    with pytest.raises(ValueError, match="character map is damaged"):
         PieceModel.load(model_file(tmp_path, {"a": -1.0}, normalizer=b"\x12\x01x"))
+    path = model_file(tmp_path, {"a": -1.0})
+    path.write_bytes(path.read_bytes() + entry("aa", -1.0, 5))
+    with pytest.raises(ValueError, match="no plain unigram or BPE model"):
+        PieceModel.load(path)
 
 
 def test_query_equals_the_official_encoder(spark, corpus_dir, bpe):
