@@ -1,14 +1,7 @@
 """Writing and reading the records of WARC 1.1 files (ISO 28500)."""
 
-import base64
-import gzip
-import hashlib
-import io
-import re
-import zlib
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
-from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from cellpulse.llm.frames import broadcast_if_small, fingerprint, let
+from cellpulse.llm.warc_parsing import parse_file
 from cellpulse.sources.scratch import ScratchScope, materialize
 
 _CRLF = "\r\n"
-# Some servers end their lines with bare line feeds, and archives keep what was sent.
-_END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
-_GZIP_MAGIC = b"\x1f\x8b"
 _BYTES_AT_ONCE = 1 << 22
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -35,22 +26,6 @@ RECORDS = (
 )
 
 
-class _Record(NamedTuple):
-    file: str
-    offset: int
-    type: str | None = "damaged"
-    record_id: str | None = None
-    concurrent_to: tuple[str, ...] = ()
-    refers_to: str | None = None
-    target_uri: str | None = None
-    date: str | None = None
-    declared_digest: str | None = None
-    http_head: str | None = None
-    payload: bytes | None = None
-    payload_bytes: int | None = None
-    payload_digest: str | None = None
-
-
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -163,7 +138,8 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
     `payloads`, only metadata records keep theirs, which spares later steps most of the bytes.
 
     A stretch that is no record gives one row of the type `damaged`, and reading goes on at the
-    next record. A task holds one file at a time as stored, so files must be under 2 GB.
+    next record. That also holds for a broken gzip member, and for a record that does not end where
+    its length says. A task holds one file at a time as stored, so files must be under 2 GB.
     """
     schema = to_arrow_schema(DataType.fromDDL(RECORDS))
 
@@ -171,7 +147,7 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
         held, size = [], 0
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in _parse_file(name, content.as_py()):
+                for record in parse_file(name, content.as_py()):
                     wanted = payloads or record.type == "metadata"
                     held.append(record if wanted else record._replace(payload=None))
                     size += 512 + len(held[-1].payload or b"")
@@ -183,67 +159,3 @@ def read_records(spark: SparkSession, path: str, *, payloads: bool = True) -> Da
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(parse, RECORDS)
-
-
-def _parse_file(name: str, content: bytes) -> Iterator[_Record]:
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    offset, damaged = 0, False
-    try:
-        while line := stream.readline():
-            record, size = None, 0
-            if line.startswith(b"WARC/"):
-                record, size = _parse_record(stream, name, offset)
-            if record or (line.strip() and not damaged):
-                yield record or _Record(name, offset)
-                damaged = not record
-            offset += len(line) + size
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield _Record(name, offset)
-
-
-def _parse_record(stream: BinaryIO, name: str, offset: int) -> tuple[_Record | None, int]:
-    """The record whose version line has just been read, if it is whole, and the bytes it took."""
-    lines = []
-    while (line := stream.readline()).strip():
-        lines.append(line)
-    head = b"".join(lines)
-    size, fields, concurrent = len(head) + len(line), {}, []
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    for field in unfolded.split("\n"):
-        key, _, value = field.partition(":")
-        key = key.lower()
-        fields[key] = value.strip()
-        if key == "warc-concurrent-to":
-            concurrent.append(fields[key])
-
-    length = fields.get("content-length", "")
-    if not length.isdecimal():
-        return None, size
-    block = bytearray()
-    while part := stream.read(min(int(length) - len(block), _BYTES_AT_ONCE)):
-        block += part
-    if len(block) < int(length):
-        return None, size + len(block)
-
-    http_head, payload = None, bytes(block)
-    if fields.get("content-type", "").startswith("application/http"):
-        http_head, *body = _END_OF_HTTP_HEAD.split(payload, maxsplit=1)
-        http_head, payload = http_head.decode(errors="replace"), b"".join(body)
-    record = _Record(
-        name,
-        offset,
-        fields.get("warc-type"),
-        fields.get("warc-record-id"),
-        tuple(concurrent),
-        fields.get("warc-refers-to"),
-        fields.get("warc-target-uri"),
-        fields.get("warc-date"),
-        fields.get("warc-payload-digest"),
-        http_head,
-        payload,
-        len(payload),
-        base64.b32encode(hashlib.sha1(payload).digest()).decode(),
-    )
-    return record, size + len(block)

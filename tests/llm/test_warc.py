@@ -3,13 +3,16 @@
 import base64
 import gzip
 import hashlib
+import random
 from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
+import pytest
 
 from cellpulse.llm import queries
 from cellpulse.llm.warc import assemble_captures, with_originals
+from cellpulse.llm.warc_parsing import parse_file
 from cellpulse.llm.warc_records import read_records, write_archives
 from tests.llm.corpora import cluttered, table
 
@@ -133,3 +136,35 @@ def test_damage_is_reported_and_skipped(spark, tmp_path):
     assert kinds == "response damaged damaged response resource damaged"
     assert found[3:5] == [("response", 10), ("resource", 10 + len(whole))]
     assert assemble_captures(records).count() == 5
+
+
+def payloads_in(content):
+    return [found.payload for found in parse_file("made-up.warc", content)]
+
+
+@pytest.mark.parametrize("length", ["3", "40", "99999", "9" * 5_000, "-1", ""], ids=len)
+def test_a_wrong_length_costs_only_its_own_record(length):
+    # The second record is deliberately corrupted.
+    parts = [record("resource", f"r{n}", block=b"text %d" % n) for n in range(4)]
+    parts[1] = parts[1].replace(b"Length: 6", f"Length: {length}".encode())
+    plain = b"".join(parts)
+    for content in (plain, gzip.compress(plain), b"".join(map(gzip.compress, parts))):
+        assert payloads_in(content) == [b"text 0", None, b"text 2", b"text 3"]
+
+
+@pytest.mark.parametrize("kept", [10, 31, 100])
+def test_a_record_may_follow_straight_on_one_that_was_cut_off(kept):
+    # Deliberately corrupted, as by a crawler that crashed and went on appending.
+    cut, whole = record("response", "a", block=b"x" * 50), record("resource", "b", block=b"text")
+    assert payloads_in(cut[:kept] + whole) == [None, b"text"]
+
+
+@pytest.mark.parametrize("size", [30, 100_000])
+def test_a_broken_gzip_member_costs_only_its_own_record(size):
+    blocks = [random.Random(n).randbytes(size) for n in range(4)]
+    first, second, *rest = (gzip.compress(record("resource", "r", block=b)) for b in blocks)
+    assert payloads_in(b"".join([first, bytes(9), second, *rest, bytes(9)])) == blocks
+    # Deliberately corrupted in its header, its data and its checksum, or cut short.
+    broken = [second[:at] + b"oops" + second[at + 4 :] for at in (0, len(second) // 2, -8)]
+    for member in (*broken, second[: len(second) // 2]):
+        assert payloads_in(b"".join([first, member, *rest])) == [blocks[0], None, *blocks[2:]]
