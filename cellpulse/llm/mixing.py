@@ -107,13 +107,14 @@ def mix(
     """The documents drawn for `recipe`, one row per draw, with their rate as any `rate_column`.
 
     A document is drawn floor(rate) times, and once more with the rest of its rate as probability.
-    Its id and `seed` alone decide that, so rows that repeat an id, or have none, share their luck.
-    Null or negative token counts are 0; such documents are drawn at their cell's rate, and a level
-    without any tokens is not drawn. All other columns are kept as they are, whatever their
-    names. An empty table gives an empty one.
+    Its id and `seed` alone decide that, so rows that repeat an id share their luck; a row without
+    an id is drawn by all its values instead. Null or negative token counts are 0; such documents
+    are drawn at their cell's rate, and a level without any tokens is not drawn. All other columns
+    are kept as they are, whatever their names. An empty table gives an empty one.
     """
     rates = Lookup(calibrate(docs, recipe).select(*recipe.keys, "rate"))
-    luck = uniform(F.lit(seed), docs[id_column]).alias("luck")
+    stand_in = F.when(docs[id_column].isNull(), F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    luck = uniform(F.lit(seed), docs[id_column], stand_in).alias("luck")
     rows = docs.select(F.struct("*").alias("row"), luck, *recipe.levels())
     draws = F.array_repeat("rate", F.ceil(F.col("rate") - F.col("luck")).cast("int"))
     drawn = rates.join_to(rows, recipe.keys).select("row", F.explode(draws).alias("rate"))

@@ -92,6 +92,17 @@ def test_odd_rows(spark):
     assert mix(docs.limit(0), recipe).isEmpty()
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.range(6_000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"),
+        F.concat(F.lit("word"), "id").alias("text"),
+        F.lit("a").alias("source"),
+        F.create_map(F.lit("any"), F.lit(b"type")).alias("extra"),
+    )
+    drawn = mix(docs, Recipe([Margin("source")], word_count("text"), budget=0.5))
+    assert drawn.where(F.isnull("doc_id")).count() == pytest.approx(1_000, rel=0.1)
+
+
 def test_keyword_topics(spark):
     keywords = {"sea": ("wave", "ship"), "sky": ("cloud", "star")}
     texts = [None, "plain", "A SHIP", "star wave", "star cloud wave"]
