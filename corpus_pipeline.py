@@ -36,7 +36,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics get their target shares of words.
 
-    A null source or language is one of its own. Rows with the same id, or none, share their luck.
+    A null source or language is one of its own. Rows with the same id share their luck, and a row
+    without one is drawn by its values.
     """
     return mixing.mix(docs, queries.training_mix())
 
