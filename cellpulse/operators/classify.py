@@ -16,7 +16,7 @@ from cellpulse.functions.text import sentiment_of, string_array, tokens
 from cellpulse.models import Models, SentimentModel, TopicModel, packed
 from cellpulse.models.alphabet import spark_alphabet
 from cellpulse.operators.features import bag_of_words, ngram_tokens, word_occurrences
-from cellpulse.operators.ordered import top_per_group
+from cellpulse.operators.ordered import top_per_group, top_within_tasks
 from cellpulse.sources.scratch import materialize
 
 
@@ -140,5 +140,10 @@ def topic_evidence(
     helping = topics.scoring_weights().where("weight > 0").withColumnRenamed("label", "topic")
     weighted = topics.weights.part(helping).join_to(words, ["topic", "term"])
     contributions = weighted.withColumn("contribution", F.col("tf") * F.col("weight"))
-    best = top_per_group(contributions, ["_row"], [F.desc("contribution"), "term"], top)
+    order = [F.desc("contribution"), "term"]
+    if topics.weights.is_small:
+        # A broadcast join leaves the words of a text in the task that read it.
+        best = top_within_tasks(contributions.drop("tf", "weight"), "_row", order, top)
+    else:
+        best = top_per_group(contributions, ["_row"], order, top)
     return best.select(*keep, "topic", "rank", "term", "contribution")

@@ -1,7 +1,9 @@
 """Ordered work on tables in which one key may hold any share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -19,6 +21,24 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= top)
 
 
+def top_within_tasks(
+    rows: DataFrame, key: str, order: Sequence[Column | str], top: int
+) -> DataFrame:
+    """`top_per_group` with no shuffle, where all rows of a non-null integer `key` share a task."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key = last_rank = 0
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            ranks = np.arange(1, len(keys) + 1) - keys.searchsorted(keys)
+            ranks[keys == last_key] += last_rank
+            last_key, last_rank = keys[-1], ranks[-1]
+            yield batch.append_column("rank", pa.array(ranks, pa.int32())).filter(ranks <= top)
+
+    ordered = rows.sortWithinPartitions(key, *order)
+    return ordered.mapInArrow(best, rows.withColumn("rank", F.lit(0)).schema)
+
+
 def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut the large keys into runs of similar size in `order`, wherever their rows crowd.
 

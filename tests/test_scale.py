@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellpulse.operators.feed import FeedSettings
-from cellpulse.operators.ordered import running_totals, with_chunks
+from cellpulse.operators.ordered import running_totals, top_within_tasks, with_chunks
 from cellpulse.plans import places, selection, state, texts, themes, windows
+from cellpulse.session import default_settings
 from cellpulse.sources import lookup, scratch
 from cellpulse.sources.tables import read_table, write_by_day
 from cellpulse.streaming import feed
@@ -31,6 +32,7 @@ def final_plan(result) -> str:
         (texts.tfidf_features, 0),
         (texts.post_topics, 0),
         (texts.post_sentiment, 0),
+        (texts.topic_evidence, 0),
         (windows.labelled_windows, 1),
         (selection.route_by_filters, 0),
         (themes.classify_cells, 2),
@@ -94,6 +96,13 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dir, query):
     assert re.search("WindowGroupLimit .*Partial", final_plan(query(spark, data_dir)))
 
 
+def test_ranks_within_a_task_carry_from_batch_to_batch(spark):
+    rows = spark.range(30, numPartitions=1).withColumn("key", F.col("id") % 3)
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        best = rows_of(top_within_tasks(rows, "key", [F.desc("id")], 5), "key", "rank", "id")
+    assert best == [(key, rank, 30 + key - 3 * rank) for key in range(3) for rank in range(1, 6)]
+
+
 def test_a_key_with_most_rows_is_cut_into_small_chunks(spark):
     rows = spark.range(30_000).withColumn("key", F.greatest("id", F.lit(20_000)))
     hot = with_chunks(rows, ["key"], ["id"]).where("key = 20000")
