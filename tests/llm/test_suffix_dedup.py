@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellpulse.llm import arrays, queries
+from cellpulse.llm import arrays, queries, suffix_dedup
 from cellpulse.llm.prefix_free import suffix_array
 from cellpulse.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import cluttered, table, words
@@ -69,6 +69,25 @@ def test_crowded_keys_are_split_without_changing_the_result(spark, many_small_ta
     assert as_bag(result) == Counter(brute_force(rows, length))
 
 
+def test_text_that_only_shares_an_anchor_is_not_sorted(monkeypatch):
+    # Random bytes, made up for the test.
+    draw = random.Random(11)
+    anchor, passage, sorted_bytes = draw.randbytes(33), draw.randbytes(210), []
+    segments = [draw.randbytes(120) + anchor + draw.randbytes(120) for _ in range(50)]
+    segments += [b"a" + passage + b"b", b"cc" + passage + b"d"]
+    copies = [2] + [1] * 49 + [3, 1]
+    shard = {"text_id": range(52), "key": [0] * 52, "bytes": segments, "copies": copies}
+
+    def counting(data, offsets, positions):
+        sorted_bytes.append(len(data))
+        return suffix_array(data, offsets, positions)
+
+    monkeypatch.setattr(suffix_dedup, "suffix_array", counting)
+    spans = suffix_dedup._shard_spans(pa.record_batch(shard), 200)
+    assert sorted(zip(*spans.to_pydict().values())) == [(0, 0, 273), (50, 0, 212), (51, 2, 212)]
+    assert sorted_bytes == [2 * len(passage)]
+
+
 def test_odd_rows(spark):
     draw = random.Random(10)
     a, b, c, d, e, f = ("".join(words(draw, 120))[:200] for _ in range(6))
