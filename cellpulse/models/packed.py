@@ -31,6 +31,15 @@ def pack_topics(weights: pa.Table, labels: list[str], max_bytes: int) -> PackedT
     return words, matrix
 
 
+def pack_vectors(vectors: pa.Table, n_labels: int) -> PackedTopics:
+    """The matrix of a table that has the `weights` of each `term` for all labels in one row."""
+    matrix, done = np.zeros((n_labels, len(vectors) + 1)), 0
+    for part in vectors["weights"].chunks:
+        matrix[:, done : done + len(part)] = part.flatten().to_numpy().reshape(-1, n_labels).T
+        done += len(part)
+    return vectors["term"].combine_chunks(), matrix
+
+
 def pack_pairs(idf: pa.Table, weights: pa.Table) -> PackedPairs:
     """idf * weight of the two-word terms that are in both tables."""
     both = idf.join(weights, "term", join_type="inner")

@@ -14,6 +14,8 @@ from cellpulse.sources.lookup import MAX_BYTES, Lookup
 
 # Every text is scored against every label, in one array per row.
 MAX_LABELS = 1_000
+# More weights than this are gathered by word on the executors, and reach the driver as a matrix.
+_MAX_LOOSE_WEIGHTS = 500_000
 
 
 class TopicModel:
@@ -54,12 +56,23 @@ class TopicModel:
         competing = F.col("label").isin(list(self.biases))
         return self.weights.rows.where(competing & ~F.col("term").isin(*STOP_WORDS))
 
+    def word_vectors(self) -> DataFrame:
+        """The `scoring_weights` as one row per `term`, with its `weights` in the labels' order."""
+        label, weight = F.col("label"), F.col("weight")
+        sums = [F.sum(F.when(label == name, weight).otherwise(0.0)) for name in self.biases]
+        return self.scoring_weights().groupBy("term").agg(F.array(*sums).alias("weights"))
+
     @cached_property
     def shipped(self) -> Broadcast | None:
         """The weights as a matrix on every executor, or None if that would be too large."""
         if not self.weights.is_small:
             return None
-        matrix = packed.pack_topics(self.weights.local, list(self.biases), MAX_BYTES)
+        if self.weights.measure().rows <= _MAX_LOOSE_WEIGHTS:
+            matrix = packed.pack_topics(self.weights.local, list(self.biases), MAX_BYTES)
+        elif 8 * len(self.biases) * self.word_vectors().count() <= MAX_BYTES:
+            matrix = packed.pack_vectors(self.word_vectors().toArrow(), len(self.biases))
+        else:
+            return None
         return matrix and self.weights.rows.sparkSession.sparkContext.broadcast(matrix)
 
 

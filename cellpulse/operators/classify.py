@@ -17,6 +17,7 @@ from cellpulse.models import Models, SentimentModel, TopicModel, packed
 from cellpulse.models.alphabet import spark_alphabet
 from cellpulse.operators.features import bag_of_words, ngram_tokens, word_occurrences
 from cellpulse.operators.ordered import top_per_group, top_within_tasks
+from cellpulse.sources.lookup import Lookup
 from cellpulse.sources.scratch import materialize
 
 
@@ -59,10 +60,10 @@ def _score_by_join(
     documents = numbered.select("_row", whole.alias("text"))
     scored, evidence, margin = numbered, F.array().cast("array<double>"), F.lit(0.0)
     if topics:
-        weights = topics.weights.part(topics.scoring_weights())
-        words = weights.join_to(word_occurrences(documents, ["_row"]), ["term"])
-        label, weight = F.col("label"), F.col("weight")
-        sums = [F.sum(F.when(label == name, weight).otherwise(0.0)) for name in topics.biases]
+        vectors = Lookup(materialize(topics.word_vectors(), "word-vectors"))
+        join = vectors.shuffle_to if topics.shipped is None else vectors.join_to
+        words = join(word_occurrences(documents, ["_row"]), ["term"])
+        sums = [F.sum(F.col("weights")[place]) for place in range(len(topics.biases))]
         totals = words.groupBy("_row").agg(F.array(*sums).alias("_evidence"))
         scored = scored.join(totals, "_row", "left")
         evidence = F.coalesce("_evidence", F.array_repeat(F.lit(0.0), len(sums)))

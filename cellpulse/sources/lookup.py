@@ -65,13 +65,18 @@ class Lookup:
         return part
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """`rows` joined with the table: an inner, left, semi or anti join.
-
-        A small table is broadcast. A large one is shuffled under several salts, so that the rows
-        with a frequent key, such as a common word, are spread over that many tasks.
-        """
+        """`rows` in an inner, left, semi or anti join with the table, broadcast if it is small."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
+        return self.shuffle_to(rows, keys, how)
+
+    def shuffle_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same join, with nothing of the table passing through the driver.
+
+        The table is shuffled under several salts, so that the rows with a frequent key, such as a
+        common word, are spread over that many tasks.
+        """
         salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        # Spark would go by the size of the table's files, and broadcast all its copies.
+        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
