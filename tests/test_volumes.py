@@ -9,6 +9,7 @@ from cellpulse.operators.classify import with_topic
 from cellpulse.session import default_settings
 from cellpulse.sources.lookup import MAX_ROWS_SETTING, Lookup
 from cellpulse.sources.scratch import materialize
+from cellpulse.streaming import playback
 from tests.samples import frame, rows_of
 
 
@@ -29,3 +30,12 @@ def test_many_topic_weights_reach_the_driver_only_as_a_matrix(spark, model_dir,
     labelled = with_topic(frame(spark, text=["a game", "the rain rain"]), model)
     assert rows_of(labelled, "topic", "score") == [("sport", 2.0), ("weather", 3.0)]
     assert model.shipped is not None and "local" not in vars(model.weights)
+
+
+def test_a_longer_table_is_played_faster_whole_and_in_order(spark, tmp_path):
+    lines = spark.range(100_000).selectExpr("id", "string(id) AS line")
+    playback.paced(lines, f"{tmp_path}/inbox", order=["id"], as_text="line")
+    batches = sorted(tmp_path.glob("inbox/part-*"), key=lambda file: file.stat().st_mtime)
+    played = [int(line) for batch in batches for line in batch.read_text().split()]
+    assert len(batches) == 40 and played == list(range(100_000))
+    assert [playback.pace_for(n) for n in (0, 200_000, 10**9)] == [500, 5_000, 10_000]
