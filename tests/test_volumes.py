@@ -1,16 +1,18 @@
 """What large jobs send to the driver, shuffle and write. All rows are made up for the tests."""
 
 import re
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from cellpulse.models import TopicModel, topics
 from cellpulse.operators.classify import with_topic
+from cellpulse.plans import feeds
 from cellpulse.session import default_settings
 from cellpulse.sources.lookup import MAX_ROWS_SETTING, Lookup
 from cellpulse.sources.scratch import materialize
 from cellpulse.streaming import playback
-from tests.samples import frame, rows_of
+from tests.samples import data_folder, frame, post, rows_of
 
 
 def plan_of(result) -> str:
@@ -39,3 +41,17 @@ def test_a_longer_table_is_played_faster_whole_and_in_order(spark, tmp_path):
     played = [int(line) for batch in batches for line in batch.read_text().split()]
     assert len(batches) == 40 and played == list(range(100_000))
     assert [playback.pace_for(n) for n in (0, 200_000, 10**9)] == [500, 5_000, 10_000]
+
+
+def test_the_played_feed_takes_many_posts_in_few_batches(spark, tmp_path, model_dir, monkeypatch):
+    played = []
+
+    def note_source(spark, source, *_, **__):
+        posts = source.read(spark, "id long")
+        played.append((len(posts.inputFiles()), posts.count()))
+        return Mock()
+
+    monkeypatch.setattr(feeds.streams, "live_feed", note_source)
+    folder = data_folder(tmp_path, model_dir, (post(i, i) for i in range(40_000)))
+    feeds.live_feed_wall_clock(spark, folder)
+    assert played == [(40, 40_000)]
