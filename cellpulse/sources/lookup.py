@@ -5,7 +5,7 @@ from functools import cached_property
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -15,6 +15,9 @@ DEFAULT_MAX_ROWS = 4_000_000
 MAX_BYTES = 128 << 20
 
 _SALTS = 16
+# A key is frequent if it has this share of a sample of the rows. No result depends on that.
+_FREQUENT_SHARE = 0.001
+_SAMPLED_SHARE = 0.01
 
 
 class Size(NamedTuple):
@@ -73,10 +76,19 @@ class Lookup:
     def shuffle_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """The same join, with nothing of the table passing through the driver.
 
-        The table is shuffled under several salts, so that the rows with a frequent key, such as a
-        common word, are spread over that many tasks.
+        The rows with a frequent key, such as a common word, are spread over several tasks by salts.
+        Only for those keys is the table repeated; finding them takes one more pass over `rows`.
         """
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        salts = F.when(self._is_frequent(rows, keys), _SALTS).otherwise(1)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         # Spark would go by the size of the table's files, and broadcast all its copies.
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def _is_frequent(self, rows: DataFrame, keys: Sequence[str]) -> Column:
+        if rows.isStreaming:
+            return F.lit(True)
+        key = F.xxhash64(*(F.col(name).try_cast(self.rows.schema[name].dataType) for name in keys))
+        sample = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key"))
+        (frequent,) = sample.freqItems(["key"], _FREQUENT_SHARE).first()
+        return key.isin(frequent)

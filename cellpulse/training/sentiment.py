@@ -17,7 +17,7 @@ from cellpulse.models import SentimentModel
 from cellpulse.operators.features import bag_of_pairs, tfidf_features
 from cellpulse.sources import schemas
 from cellpulse.sources.lookup import Lookup
-from cellpulse.sources.scratch import materialize
+from cellpulse.sources.scratch import ScratchScope, materialize
 from cellpulse.sources.tables import no_rows
 
 _MIN_SHARDS = 8
@@ -40,9 +40,11 @@ def train_sentiment_model(
     """Fit a model to the examples that are not held out."""
     idf = Lookup(materialize(fit_idf(examples).select("term", "idf"), "idf"))
     weights = no_rows(examples.sparkSession, schemas.SENTIMENT_WEIGHTS)
-    for _ in range(passes):
-        model = SentimentModel(idf, Lookup(weights))
-        weights = materialize(changed_weights(examples, model, aggressiveness), "weights")
+    with ScratchScope(examples.sparkSession) as scope:
+        features, n_shards = _features(examples, idf)
+        for _ in range(passes):
+            changed = _one_pass(features, n_shards, Lookup(weights), aggressiveness)
+            weights = scope.keep(changed, "weights")
     return SentimentModel(idf, Lookup(weights.where(F.col("weight") != 0)))
 
 
@@ -54,12 +56,23 @@ def changed_weights(
     There are as many shards as it takes to keep each small, and a shard receives only the weights
     of its own terms, so neither the examples nor the model have to fit in one place.
     """
+    return _one_pass(*_features(examples, model.idf), model.weights, aggressiveness)
+
+
+def _features(examples: DataFrame, idf: Lookup) -> tuple[DataFrame, int]:
+    """The stored features of the examples to learn from, and how many shards they need."""
     training = examples.where(~F.col("held_out") & F.col("is_positive").isNotNull())
     (text_bytes,) = training.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_shards = max(_MIN_SHARDS, math.ceil(text_bytes / _TEXT_BYTES_PER_SHARD))
-    features = tfidf_features(training, ["example_id", "is_positive"], model.idf).drop("tf")
+    features = tfidf_features(training, ["example_id", "is_positive"], idf).drop("tf")
+    return materialize(features, "features"), n_shards
+
+
+def _one_pass(
+    features: DataFrame, n_shards: int, weights: Lookup, aggressiveness: float
+) -> DataFrame:
     shards = (
-        model.weights.join_to(features, ["term"], "left")
+        weights.join_to(features, ["term"], "left")
         .fillna({"weight": 0.0})
         .withColumn("shard", F.pmod(F.xxhash64("example_id"), F.lit(n_shards)))
         .groupBy("shard")

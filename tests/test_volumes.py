@@ -55,3 +55,12 @@ def test_the_played_feed_takes_many_posts_in_few_batches(spark, tmp_path, model_
     folder = data_folder(tmp_path, model_dir, (post(i, i) for i in range(40_000)))
     feeds.live_feed_wall_clock(spark, folder)
     assert played == [(40, 40_000)]
+
+
+def test_a_large_lookup_is_repeated_only_for_frequent_keys(spark, nothing_is_small, monkeypatch):
+    rows = spark.range(20_000, numPartitions=4).selectExpr("int(id % 2 * id) AS id")
+    join, sides = type(rows).join, []
+    monkeypatch.setattr(type(rows), "join", lambda *args: sides.extend(args[:2]) or join(*args))
+    assert Lookup(spark.range(20_000)).join_to(rows, ["id"]).count() == 20_000
+    salted, copies = sides
+    assert salted.where("id = 0").distinct().count() == 4 and copies.count() < 25_000
