@@ -1,5 +1,6 @@
 """What large jobs send to the driver, shuffle and write. All rows are made up for the tests."""
 
+import random
 import re
 from unittest.mock import Mock
 
@@ -9,6 +10,7 @@ from cellpulse.models import TopicModel, topics
 from cellpulse.operators.classify import with_topic
 from cellpulse.plans import feeds
 from cellpulse.session import default_settings
+from cellpulse.sources.channels import ChannelFolders
 from cellpulse.sources.lookup import MAX_ROWS_SETTING, Lookup
 from cellpulse.sources.scratch import materialize
 from cellpulse.streaming import playback
@@ -64,3 +66,11 @@ def test_a_large_lookup_is_repeated_only_for_frequent_keys(spark, nothing_is_sma
     assert Lookup(spark.range(20_000)).join_to(rows, ["id"]).count() == 20_000
     salted, copies = sides
     assert salted.where("id = 0").distinct().count() == 4 and copies.count() < 25_000
+
+
+def test_summaries_that_repeat_their_texts_take_little_room(spark, tmp_path):
+    said = random.Random(3).randbytes(50_000).hex()
+    messages = frame(spark, message=[said[80 * i :][:80_000] for i in range(200)]).coalesce(1)
+    about = {"emit_ts": F.timestamp_seconds(F.lit(0)), "post_id": F.lit(1), "channel": F.lit("a")}
+    ChannelFolders(str(tmp_path)).publish(messages.withColumns(about))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 10 * len(said)
