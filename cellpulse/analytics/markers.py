@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import CELL
 from cellpulse.operators.ordered import running_totals
+from cellpulse.sources.lookup import Lookup
 from cellpulse.sources.scratch import materialize
 
 MARKERS = (
@@ -13,6 +14,10 @@ MARKERS = (
     "sentiment string"
 )
 _SHOWN = ("n", "lat", "lng", "text", "topic", "sentiment")
+_KEYS = [*CELL, "emit_ts", "n"]
+_STAY = ("shown_at", "removed_at", "n_messages")
+# The most entries in a summary that is cheap to shuffle.
+_SHORT_SUMMARY = 9
 
 
 def decode_summaries(log: DataFrame) -> DataFrame:
@@ -39,11 +44,12 @@ def marker_history(log: DataFrame) -> DataFrame:
     """`MARKERS`: when each stood on the map, and its earliest summary with the greatest count.
 
     A cell's markers are told apart by the removals before them. Those are counted over one row for
-    each instant, and in chunks where a cell has many.
+    each instant, and in chunks where a cell has many. Texts are fetched only at the end, so the
+    `log` is read several times and should be a stored one.
     """
     messages = decode_summaries(log).withColumn("shows", F.col("n") > 0)
     instants = messages.groupBy(*CELL, "emit_ts", "shows").agg(
-        F.count_if("shows").alias("n_messages"), F.max(F.struct(*_SHOWN)).alias("fullest")
+        F.count_if("shows").alias("n_messages"), F.max("n").alias("n")
     )
     removal = (~F.col("shows")).cast("long")
     instants = materialize(instants, "marker-instants").withColumn("removals", removal)
@@ -52,7 +58,21 @@ def marker_history(log: DataFrame) -> DataFrame:
         F.min("emit_ts").alias("shown_at"),
         F.max(F.when(~F.col("shows"), F.col("emit_ts"))).alias("removed_at"),
         F.sum("n_messages").alias("n_messages"),
-        F.max_by("fullest", F.struct("fullest.n", -F.unix_micros("emit_ts"))).alias("fullest"),
+        F.max("n").alias("n"),
+        F.max_by("emit_ts", F.struct("n", -F.unix_micros("emit_ts"))).alias("emit_ts"),
     )
-    shown = markers.where(F.col("n_messages") > 0)
-    return shown.select(*CELL, "shown_at", "removed_at", "n_messages", "fullest.*")
+    shown = materialize(markers.where("n_messages > 0").select(*_KEYS, *_STAY), "marker-stays")
+    # Several messages can agree in cell, instant and count.
+    found = _candidates(messages, shown).join(shown, _KEYS).groupBy(*_KEYS, *_STAY)
+    fullest = found.agg(F.max(F.struct(*_SHOWN)).alias("fullest"))
+    return fullest.select(*CELL, *_STAY, "fullest.*")
+
+
+def _candidates(messages: DataFrame, shown: DataFrame) -> DataFrame:
+    """The `messages` that may be a marker's fullest, so that no other long one is shuffled.
+
+    Busy cells send most of the text but have few markers, whose keys can go to every task.
+    """
+    long = F.col("n") > _SHORT_SUMMARY
+    fullest = Lookup(shown.where(long).select(_KEYS)).join_to(messages.where(long), _KEYS, "semi")
+    return messages.where(F.col("n").between(1, _SHORT_SUMMARY)).unionByName(fullest)

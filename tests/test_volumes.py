@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
+from cellpulse.analytics import markers
 from cellpulse.models import TopicModel, topics
 from cellpulse.operators.classify import with_topic
 from cellpulse.plans import feeds
@@ -74,3 +75,17 @@ def test_summaries_that_repeat_their_texts_take_little_room(spark, tmp_path):
     about = {"emit_ts": F.timestamp_seconds(F.lit(0)), "post_id": F.lit(1), "channel": F.lit("a")}
     ChannelFolders(str(tmp_path)).publish(messages.withColumns(about))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 10 * len(said)
+
+
+def test_markers_are_told_apart_without_their_texts(spark, monkeypatch):
+    stored = Mock(side_effect=materialize)
+    monkeypatch.setattr(markers, "materialize", stored)
+    sent = [(0, 20, "a"), (1, 30, "b"), (1, 30, "c"), (2, 30, "d"), (3, 0, ""), (3, 1, "e")]
+    log = frame(
+        spark,
+        second=[second for second, _, _ in sent],
+        message=[f"1.0:2.0:0.5:0.5:{n}\t{text}\tsport\tunknown" for _, n, text in sent],
+    )
+    history = markers.marker_history(log.withColumn("emit_ts", F.timestamp_seconds("second")))
+    assert rows_of(history, "n_messages", "n", "text") == [(1, 1, "e"), (4, 30, "c")]
+    assert not any("string" in call.args[0].schema.simpleString() for call in stored.mock_calls)
