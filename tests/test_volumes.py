@@ -14,6 +14,7 @@ from cellpulse.session import default_settings
 from cellpulse.sources.channels import ChannelFolders
 from cellpulse.sources.lookup import MAX_ROWS_SETTING, Lookup
 from cellpulse.sources.scratch import materialize
+from cellpulse.sources.tables import write_batch
 from cellpulse.streaming import playback
 from tests.samples import data_folder, frame, post, rows_of
 
@@ -89,3 +90,24 @@ def test_markers_are_told_apart_without_their_texts(spark, monkeypatch):
     history = markers.marker_history(log.withColumn("emit_ts", F.timestamp_seconds("second")))
     assert rows_of(history, "n_messages", "n", "text") == [(1, 1, "e"), (4, 30, "c")]
     assert not any("string" in call.args[0].schema.simpleString() for call in stored.mock_calls)
+
+
+def plans_run_by(spark, action) -> list[str]:
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def recent() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList().takeRight(60)
+        runs = [runs.apply(place) for place in range(runs.size())]
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    last = max(recent(), default=-1)
+    action()
+    return [plan for number, plan in recent().items() if number > last]
+
+
+def test_a_micro_batch_is_written_without_a_sort(spark, tmp_path):
+    rows = spark.range(6).withColumn("at", F.timestamp_seconds(F.col("id") * 43_200))
+    (plan,) = plans_run_by(spark, lambda: write_batch(rows, str(tmp_path), 0, day_of="at"))
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert len(list(tmp_path.glob("day=*/batch=0"))) == 3
