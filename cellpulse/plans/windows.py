@@ -7,6 +7,7 @@ from cellpulse.models import Models
 from cellpulse.operators import feed, windows
 from cellpulse.operators.classify import classify_cells
 from cellpulse.operators.posts import assign_cell
+from cellpulse.operators.tracking import BULK_SLICE
 from cellpulse.plans import inputs, sql
 from cellpulse.session import ready_made
 from cellpulse.sources.scratch import scratch_path
@@ -41,7 +42,9 @@ def window_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_path(spark, "window-feed")
     target, checkpoint = f"{work}/summaries", f"{work}/checkpoint"
     with inputs.arrivals(spark, data_dir) as source:
-        streams.window_feed(spark, source, target, checkpoint, data_dir, data_dir).finish()
+        streams.window_feed(
+            spark, source, target, checkpoint, data_dir, data_dir, step=BULK_SLICE
+        ).finish()
     return read_output(spark, target, streams.WINDOW_FEED)
 
 

@@ -2,20 +2,26 @@
 
 import random
 import re
+from datetime import timedelta
 from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from cellpulse.analytics import markers
+from cellpulse.functions.times import SlidingWindow
 from cellpulse.models import TopicModel, topics
 from cellpulse.operators.classify import with_topic
-from cellpulse.plans import feeds
+from cellpulse.operators.posts import on_grid, project_geo
+from cellpulse.operators.windows import summarize_windows
+from cellpulse.plans import feeds, inputs
 from cellpulse.session import default_settings
 from cellpulse.sources.channels import ChannelFolders
 from cellpulse.sources.lookup import MAX_ROWS_SETTING, Lookup
 from cellpulse.sources.scratch import materialize
 from cellpulse.sources.tables import write_batch
 from cellpulse.streaming import playback
+from cellpulse.streaming.job import StreamJob
+from tests.comparison import assert_same_rows
 from tests.samples import data_folder, frame, post, rows_of
 
 
@@ -111,3 +117,17 @@ def test_a_micro_batch_is_written_without_a_sort(spark, tmp_path):
     (plan,) = plans_run_by(spark, lambda: write_batch(rows, str(tmp_path), 0, day_of="at"))
     assert "WriteFiles" in plan and "Sort" not in plan
     assert len(list(tmp_path.glob("day=*/batch=0"))) == 3
+
+
+def test_a_backlog_keeps_one_state_row_for_many_windows(spark, tmp_path, model_dir):
+    rows = (post(i, i / 2 + (i % 3 - 1) / 1e6, text=f"t{i}" if i % 7 else None) for i in range(120))
+    folder = data_folder(tmp_path, model_dir, rows)
+    window = SlidingWindow(*(timedelta(seconds=seconds) for seconds in (5, 2, 1)))
+    job = StreamJob(spark, inputs.post_source(folder), f"{tmp_path}/checkpoint")
+    cells = job.with_watermark(on_grid(project_geo(job.input)))
+    summaries = summarize_windows(cells, window, step=timedelta(seconds=31))
+    job.append("summaries", summaries, f"{tmp_path}/summaries").finish()
+    expected = summarize_windows(inputs.cells(spark, folder), window).drop("texts")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/summaries").drop("texts"), expected)
+    state = spark.read.load(f"{tmp_path}/checkpoint/summaries", "statestore", batchId=0)
+    assert state.count() == 4 and expected.count() > 30
