@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.defaults import WINDOW
+from cellpulse.defaults import COMPRESSION, WINDOW
 from cellpulse.functions.geo import CELL
 from cellpulse.functions.times import shifted
 from cellpulse.models import Models
@@ -13,7 +13,7 @@ from cellpulse.operators.classify import classify_cells
 from cellpulse.operators.posts import on_grid
 from cellpulse.operators.windows import in_windows, summarize_cells, summarize_windows
 from cellpulse.sources import files
-from cellpulse.sources.lookup import Lookup
+from cellpulse.sources.lookup import Lookup, broadcast_if_few
 from cellpulse.sources.scratch import ScratchScope, materialize
 from cellpulse.sources.tables import (
     append_by_day,
@@ -93,11 +93,13 @@ class ErasableStore:
 
             emptied = touched.join(remade, _KEYS, "anti")
             append_by_day(emptied, f"{self._folder}/deleted", "window_end", _KEYS)
-            others = self.summaries().where(F.col("day").isin(days)).join(touched, _KEYS, "anti")
-            self._rewrite("summaries", others.drop("day").unionByName(remade), "window_end", days)
+            stored = self.summaries().where(F.col("day").isin(days))
+            others = stored.join(broadcast_if_few(touched), _KEYS, "anti")
+            corrected = others.unionByName(by_day(remade, "window_end"))
+            self._rewrite("summaries", corrected, "window_end", days)
 
             days = days_of(erased, "received_at")
-            kept = remaining.where(F.col("day").isin(days)).drop("day")
+            kept = remaining.where(F.col("day").isin(days))
             self._rewrite("posts", kept, "received_at", days)
 
     def _labelled(self, summaries: DataFrame, action: str) -> DataFrame:
@@ -105,14 +107,14 @@ class ErasableStore:
         return labelled.drop("window_start", "texts")
 
     def _rewrite(self, table: str, rows: DataFrame, time: str, days: list[date]) -> None:
-        """Make `rows` the whole content of those `days` of a table.
+        """Make `rows`, already gathered by their `day`, the whole content of those `days`.
 
         Spark replaces only the days that it writes a row to, so an emptied day gets a blank one.
         """
-        rows = materialize(rows, f"new-{table}")
+        rows = materialize(rows, f"new-{table}", COMPRESSION)
         emptied = F.lit(sorted(set(days) - set(days_of(rows, time)))).cast("array<date>")
         blanks = self._spark.range(1).select(F.explode(emptied).alias("day"))
-        content = by_day(rows, time).unionByName(blanks, allowMissingColumns=True)
+        content = rows.unionByName(blanks, allowMissingColumns=True)
         replace_partitions(content, f"{self._folder}/{table}", ["day"])
 
     def _read(self, table: str, schema: str, key: str) -> DataFrame:

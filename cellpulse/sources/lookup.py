@@ -13,6 +13,8 @@ from pyspark.sql.types import NumericType
 MAX_ROWS_SETTING = "spark.cellpulse.lookup.maxRows"
 DEFAULT_MAX_ROWS = 4_000_000
 MAX_BYTES = 128 << 20
+# The hash table of a join takes many times the bytes of bare keys, so fewer of those are sent.
+_MAX_KEY_BYTES = MAX_BYTES // 4
 
 _SALTS = 16
 # A key is frequent if it has this share of a sample of the rows. No result depends on that.
@@ -92,3 +94,9 @@ class Lookup:
         sample = rows.sample(_SAMPLED_SHARE, seed=0).select(key.alias("key"))
         (frequent,) = sample.freqItems(["key"], _FREQUENT_SHARE).first()
         return key.isin(frequent)
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored `keys` of changed rows, marked for broadcast if they measure few enough."""
+    table = Lookup(keys)
+    return F.broadcast(keys) if table.is_small and table.measure().bytes <= _MAX_KEY_BYTES else keys

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.analytics import markers
 from cellpulse.functions.times import SlidingWindow
+from cellpulse.jobs.erasure import ErasableStore
 from cellpulse.models import TopicModel, topics
 from cellpulse.operators.classify import with_topic
 from cellpulse.operators.posts import on_grid, project_geo
@@ -22,7 +23,9 @@ from cellpulse.sources.tables import write_batch
 from cellpulse.streaming import playback
 from cellpulse.streaming.job import StreamJob
 from tests.comparison import assert_same_rows
-from tests.samples import data_folder, frame, post, rows_of
+from tests.samples import data_folder, frame, post, posts_of, rows_of
+
+NO_BROADCAST_BY_FILE_SIZE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(result) -> str:
@@ -131,3 +134,15 @@ def test_a_backlog_keeps_one_state_row_for_many_windows(spark, tmp_path, model_d
     assert_same_rows(spark.read.parquet(f"{tmp_path}/summaries").drop("texts"), expected)
     state = spark.read.load(f"{tmp_path}/checkpoint/summaries", "statestore", batchId=0)
     assert state.count() == 4 and expected.count() > 30
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, models):
+    store = ErasableStore(spark, str(tmp_path), models)
+    store.create(posts_of(spark, (post(i, i) for i in range(20))))
+    with default_settings(spark, NO_BROADCAST_BY_FILE_SIZE):
+        plans = plans_run_by(spark, lambda: store.erase(frame(spark, post_id=[3])))
+    (staged,) = (plan for plan in plans if re.search(r"Command \S+/new-summaries-", plan))
+    final = [plan for plan in plans if re.search(r"Command \S+/(summaries|posts),", plan)]
+    assert "SortMergeJoin" not in staged
+    assert len(final) == 2 and not any("Exchange" in plan for plan in final)
+    assert store.posts().count() == 19
