@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.functions.geo import CELL
+from cellpulse.functions.text import STOP_WORDS, string_array, tokens
 from cellpulse.models import TopicModel
 from cellpulse.operators.features import word_occurrences
 from cellpulse.operators.ordered import top_per_group
+from cellpulse.sources.lookup import Lookup
 from cellpulse.sources.scratch import ScratchScope, materialize
 from cellpulse.sources.tables import no_rows
 from cellpulse.training.factors import WordFactors, bucket_of
@@ -23,6 +25,8 @@ from cellpulse.training.topics import label_biases, word_weights
 _LINKS_AND_MENTIONS = r"https?://\S+|@[\p{L}\p{N}_]+"
 _TOPIC_WORDS = "label string, term string, count bigint, weight double"
 _SMOOTHING = 3.0
+# The most text of one cell that is gathered in a row.
+_CALM_CELL_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,17 +92,37 @@ def discover_topics(
     if skip_links_and_mentions:
         cells = cells.withColumn("text", F.regexp_replace("text", _LINKS_AND_MENTIONS, " "))
     with ScratchScope(cells.sparkSession) as scope:
-        uses = materialize(word_occurrences(cells, CELL).distinct(), "cell-words")
-        if uses.isEmpty():
+        documents, busy_words = _documents(cells)
+        if documents.isEmpty():
             return DiscoveredTopics({}, no_rows(cells.sparkSession, _TOPIC_WORDS))
-        # There are only so many buckets, however much was said in a cell.
-        documents = uses.groupBy(*CELL).agg(F.collect_set(bucket_of("term")).alias("buckets"))
-        documents = materialize(documents, "documents")
         number = WordFactors(documents, n_topics, passes).closest("buckets") + 1
-        assigned = documents.select(*CELL, F.format_string("topic_%02d", number).alias("label"))
-        assigned = materialize(assigned, "cell-topics")
+        assigned = documents.withColumn("label", F.format_string("topic_%02d", number))
+        assigned = materialize(assigned.drop("buckets"), "cell-topics")
 
         sizes = dict(sorted(assigned.groupBy("label").count().collect()))
-        counts = uses.join(assigned, list(CELL)).groupBy("label", "term").count()
-        counts = scope.keep(counts, "topic-words")
+        busy = busy_words.join(assigned.where("terms IS NULL"), list(CELL)).select("label", "term")
+        uses = assigned.select("label", F.explode("terms").alias("term")).union(busy)
+        counts = scope.keep(uses.groupBy("label", "term").count(), "topic-words")
     return DiscoveredTopics(sizes, word_weights(counts, list(sizes), _SMOOTHING))
+
+
+def _documents(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells that have words, with their distinct `terms` and `buckets`; and busy cells' words.
+
+    A calm cell is one row throughout. A busy one has too much text for that: its `terms` are null,
+    and the second table has a row for each `term` of it.
+    """
+    said = cells.groupBy(*CELL).agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    busy = said.where(F.col("bytes") > _CALM_CELL_BYTES).select(*CELL)
+    busy = Lookup(materialize(busy, "busy-cells"))
+    busy_words = word_occurrences(busy.join_to(cells, CELL, "semi"), CELL).distinct()
+    busy_words = materialize(busy_words, "cell-words")
+    # There are only so many buckets, however much was said in a cell.
+    crowded = busy_words.groupBy(*CELL).agg(F.collect_set(bucket_of("term")).alias("buckets"))
+
+    words = tokens(F.array_join(F.collect_list("text"), " "))
+    calm = busy.join_to(cells, CELL, "anti").repartition(*CELL).groupBy(*CELL)
+    calm = calm.agg(F.array_except(words, string_array(STOP_WORDS)).alias("terms"))
+    calm = calm.withColumn("buckets", F.array_distinct(F.transform("terms", bucket_of)))
+    documents = materialize(calm.unionByName(crowded, allowMissingColumns=True), "documents")
+    return documents.where(F.size("buckets") > 0), busy_words

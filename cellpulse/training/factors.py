@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 18
 
 _ROWS_PER_STRIPE = 1 << 12
+_USES_AT_ONCE = 1 << 11
 _ROTATION_STEPS = 30
 # This many times the average use is added to each word's scale, so that chance pairs stay small.
 _DAMPING = 5
@@ -62,13 +63,14 @@ class WordFactors:
         def favoured(documents: pa.Array) -> pa.Array:
             known, loadings = shared.value
             document, row = _entries(documents, known)
-            sums = [np.bincount(document, vector[row], len(documents)) for vector in loadings]
-            return pa.array(np.argmax(sums, axis=0))
+            sums = np.zeros((len(documents), loadings.shape[1]))
+            _add_rows(sums, document, loadings, row)
+            return pa.array(np.argmax(sums, axis=1))
 
         return favoured(buckets)
 
     def _broadcast(self, block: np.ndarray):
-        vectors = np.ascontiguousarray(block.T, np.float32)
+        vectors = np.ascontiguousarray(block, np.float32)
         return self._documents.sparkSession.sparkContext.broadcast((self._buckets, vectors))
 
     def _multiply(self, block: np.ndarray) -> np.ndarray:
@@ -80,12 +82,13 @@ class WordFactors:
             product = np.zeros_like(vectors)
             for (documents,) in (batch.columns for batch in batches):
                 document, row = _entries(documents, known)
-                lengths = np.bincount(document)
-                for vector, total in zip(vectors, product):
-                    means = np.bincount(document, vector[row]) / lengths
-                    total += np.bincount(row, means[document], len(known))
+                means = np.zeros((len(documents), vectors.shape[1]))
+                _add_rows(means, document, vectors, row)
+                means /= np.bincount(document)[:, None]
+                row, document = np.divmod(np.sort(row * len(means) + document), len(means))
+                _add_rows(product, row, means, document)
             for first in range(0, len(known), _ROWS_PER_STRIPE):
-                stripe = product.T[first : first + _ROWS_PER_STRIPE].tobytes()
+                stripe = product[first : first + _ROWS_PER_STRIPE].tobytes()
                 yield pa.record_batch({"first": [first], "stripe": [stripe]})
 
         def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,6 +112,15 @@ def _entries(documents: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.nda
     return pc.list_parent_indices(documents).to_numpy(), rows[documents.flatten().to_numpy()]
 
 
+def _add_rows(totals: np.ndarray, places: np.ndarray, rows: np.ndarray, picks: np.ndarray) -> None:
+    """Add the `picks` of `rows` to the rising `places` of `totals`, a cacheful at a time."""
+    for begin in range(0, len(places), _USES_AT_ONCE):
+        part = slice(begin, begin + _USES_AT_ONCE)
+        first = np.flatnonzero(np.diff(places[part], prepend=-1))
+        picked = rows.take(picks[part], axis=0)
+        totals[places[part][first]] += np.add.reduceat(picked, first, dtype=float)
+
+
 def _varimax(loadings: np.ndarray) -> np.ndarray:
     """The columns rotated until each has a few large positive entries, the most marked first."""
     turned = loadings

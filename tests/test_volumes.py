@@ -22,8 +22,9 @@ from cellpulse.sources.scratch import materialize
 from cellpulse.sources.tables import write_batch
 from cellpulse.streaming import playback
 from cellpulse.streaming.job import StreamJob
+from cellpulse.training import discovery
 from tests.comparison import assert_same_rows
-from tests.samples import data_folder, frame, post, posts_of, rows_of
+from tests.samples import cells_of, data_folder, frame, in_cell, post, posts_of, rows_of
 
 NO_BROADCAST_BY_FILE_SIZE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -146,3 +147,13 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, models)
     assert "SortMergeJoin" not in staged
     assert len(final) == 2 and not any("Exchange" in plan for plan in final)
     assert store.posts().count() == 19
+
+
+def test_only_busy_cells_take_a_row_for_each_word(spark, monkeypatch):
+    monkeypatch.setattr(discovery, "_CALM_CELL_BYTES", 30)
+    said = [(1, "Sea the sky"), (1, "sea"), (1, None), (2, "the"), *[(3, "a song, a sea")] * 9]
+    rows = (post(i, i, in_cell(cell, 0), text) for i, (cell, text) in enumerate(said))
+    documents, busy_words = discovery._documents(cells_of(spark, rows))
+    listed = documents.selectExpr("cell_lat", "sort_array(terms) AS terms", "size(buckets) AS n")
+    assert rows_of(listed) == [(1, ["sea", "sky"], 2), (3, None, 2)]
+    assert rows_of(busy_words, "cell_lat", "term") == [(3, "sea"), (3, "song")]
