@@ -17,6 +17,8 @@ from cellpulse.operators.windows import (
     window_collect,
 )
 from cellpulse.sources.keyed_table import KeyedTable
+from cellpulse.sources.lookup import broadcast_if_few
+from cellpulse.sources.scratch import ScratchScope, materialize
 from cellpulse.sources.tables import read_output, write_by_day
 
 WINDOW_GROUPS = (
@@ -71,9 +73,15 @@ class WrittenTimeSummaries:
         """
         keys = self._table.keys
         members = in_windows(on_grid(posts), self._window, "created_at")
-        touched = members.where(self._late).select(*keys).distinct()
+        with ScratchScope(posts.sparkSession):
+            touched = materialize(members.where(self._late).select(*keys).distinct(), "touched")
+            self._remake(members, broadcast_if_few(touched))
+
+    def _remake(self, members: DataFrame, touched: DataFrame) -> None:
+        keys = self._table.keys
         remade = summarize_cells(members.join(touched, keys, "semi").groupBy(*keys), WRITING_ORDER)
-        stored = self.read().select(*keys, F.col("n").alias("stored_n"), "action")
+        stored = self.read().join(touched, keys, "semi")
+        stored = stored.select(*keys, F.col("n").alias("stored_n"), "action")
         stale = remade.join(stored, keys, "left").where(~F.col("n").eqNullSafe(F.col("stored_n")))
         action = F.when(F.col("action").isin("kept", "updated"), "updated").otherwise("inserted")
         self._table.upsert(stale.withColumn("action", action))

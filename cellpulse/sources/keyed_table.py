@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.defaults import COMPRESSION
 from cellpulse.sources import files
+from cellpulse.sources.lookup import broadcast_if_few
 from cellpulse.sources.tables import no_rows
 
 DELETED = "_deleted"
@@ -88,7 +90,7 @@ class KeyedTable:
             rows = self._newest_per_key(self._scan(folded).unionByName(rows))
         first = folded[0].first if folded else following
         commit = _Commit(version, first, f"{first}-{version}-{uuid.uuid4().hex}")
-        rows.write.parquet(f"{self.path}/{commit.folder}")
+        rows.write.parquet(f"{self.path}/{commit.folder}", compression=COMPRESSION)
         self._as_written = []
         files.write_marker(self.spark, f"{self.path}/_commits", commit.folder)
         self._as_written = _after(current, commit)
@@ -133,5 +135,5 @@ class KeyedTable:
         oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
         if len(commits) < 2:
             return oldest
-        unchanged = oldest.join(later.select(*self.keys), self.keys, "left_anti")
+        unchanged = oldest.join(broadcast_if_few(later.select(*self.keys)), self.keys, "left_anti")
         return unchanged.unionByName(later if len(commits) == 2 else self._newest_per_key(later))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellpulse.analytics import markers
 from cellpulse.functions.times import SlidingWindow
 from cellpulse.jobs.erasure import ErasableStore
+from cellpulse.jobs.windows import WrittenTimeSummaries
 from cellpulse.models import TopicModel, topics
 from cellpulse.operators.classify import with_topic
 from cellpulse.operators.posts import on_grid, project_geo
@@ -157,3 +158,14 @@ def test_only_busy_cells_take_a_row_for_each_word(spark, monkeypatch):
     listed = documents.selectExpr("cell_lat", "sort_array(terms) AS terms", "size(buckets) AS n")
     assert rows_of(listed) == [(1, ["sea", "sky"], 2), (3, None, 2)]
     assert rows_of(busy_words, "cell_lat", "term") == [(3, "sea"), (3, "song")]
+
+
+def test_a_repair_shuffles_only_what_late_posts_touch(spark, tmp_path):
+    arrival = F.expr("received_at + make_dt_interval(0, int(post_id = 3))")
+    posts = posts_of(spark, (post(i, i) for i in range(20))).withColumn("received_at", arrival)
+    table = WrittenTimeSummaries(spark, str(tmp_path))
+    table.create(posts)
+    with default_settings(spark, NO_BROADCAST_BY_FILE_SIZE):
+        plans = [*plans_run_by(spark, lambda: table.repair(posts)), plan_of(table.read())]
+    assert not any(re.search("SortMergeJoin.*Left(Semi|Anti)", plan) for plan in plans)
+    assert rows_of(table.read().select("action").distinct()) == [("kept",), ("updated",)]
